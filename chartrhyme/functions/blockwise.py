@@ -1,4 +1,4 @@
-"""Turn a NumPy function of one block of bars into a Spark generator column."""
+"""Apply a NumPy function to one block of bars per row, and turn what it finds into rows."""
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import wraps
@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Table = Iterator[tuple[np.ndarray, ...]]
@@ -32,8 +32,8 @@ def block_function(**columns: str) -> Callable[[Callable[..., Table]], Callable[
     """Decorate a generator that turns the arrays of one row into a small table.
 
     `columns` names the table's columns and their types; NaN becomes null. The decorated function
-    is used like `explode`: positional arguments are columns and keyword arguments are constants.
-    Only those columns travel to Python, in Arrow batches. The rest of the row stays in the JVM.
+    takes columns as positional arguments and constants as keyword arguments, and gives a column
+    for `unfold`. Only its inputs travel to Python, in Arrow batches; the rest stays in the JVM.
     """
     fields = [pa.field(name, _ARROW_TYPES[kind]) for name, kind in columns.items()]
     schema = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
@@ -52,16 +52,22 @@ def block_function(**columns: str) -> Callable[[Callable[..., Table]], Callable[
 
     def decorate(function: Callable[..., Table]) -> Callable[..., Column]:
         @wraps(function)
-        def generator(*inputs: Column | str, **constants) -> Column:
-            @wraps(function, assigned=("__name__",))
-            def on_batch(*batch):
+        def table(*inputs: Column | str, **constants) -> Column:
+            def on_batch(*batch: pa.Array) -> pa.Array:
                 rows = zip(*map(numpy_rows, batch))
                 return to_arrow([list(function(*row, **constants)) for row in rows])
 
-            udf = F.arrow_udf(on_batch, f"array<struct<{schema}>>", F.ArrowUDFType.SCALAR)
+            on_batch.__name__ = function.__name__
+            udf = F.arrow_udf(on_batch, f"array<struct<{schema}>>")
             # The flag stops the optimiser from copying the call into an inferred filter.
-            return F.inline(udf.asNondeterministic()(*inputs))
+            return udf.asNondeterministic()(*inputs)
 
-        return generator
+        return table
 
     return decorate
+
+
+def unfold(rows: DataFrame, table: Column) -> DataFrame:
+    """Repeat each row for every row of a block function's table, and add that table's columns."""
+    # Two steps, because Spark prunes the wrong columns around a generator that calls Python.
+    return rows.withColumn("_table", table).select("*", F.inline("_table")).drop("_table")

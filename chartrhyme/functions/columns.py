@@ -30,7 +30,7 @@ def scaled(value: Column, lo: Column, span: Column) -> Column:
 
 def comparable(score: str) -> Column:
     """A score column at the precision at which scores are ranked and held against thresholds."""
-    return F.rint(F.col(score) * 10.0**TIE_DECIMALS) / 10.0**TIE_DECIMALS
+    return F.expr(f"rint({score} * 1e{TIE_DECIMALS}) / 1e{TIE_DECIMALS}")
 
 
 def best_first(*tie_breakers: str, score: str = "similarity") -> list[Column]:
@@ -48,11 +48,6 @@ def last_of(array: str) -> Column:
     return F.try_element_at(array, F.lit(-1))
 
 
-def stretch(array: str, start: Column, length: Column | int) -> Column:
-    """Up to `length` elements of an array column from the 0-based position `start`."""
-    return F.slice(array, (start + 1).cast("int"), F.lit(length).cast("int"))
-
-
-def unzip_bars(bars: str) -> Column:
-    """Turn an array of (`ts`, `price`) into a struct of the two arrays."""
-    return F.struct(*(F.col(bars)[name].alias(name) for name in ("ts", "price")))
+def stretch(array: str, start: int | str, length: int | str) -> Column:
+    """Up to `length` elements of an array from the 0-based `start`; both may be SQL expressions."""
+    return F.expr(f"slice({array}, int({start}) + 1, int({length}))")

@@ -33,6 +33,13 @@ def best_by_price(prices: np.ndarray, snapshot: np.ndarray) -> Table:
     yield _winner(_scores(prices, snapshot))
 
 
+@block_function(pos="int", scored="long", similarity="double", correlation="double")
+def best_by_mirror(prices: np.ndarray, snapshot: np.ndarray) -> Table:
+    """The window with the lowest `correlation`, which looks like the snapshot upside down."""
+    scores = _scores(prices, snapshot)
+    yield _winner(-scores, scores)
+
+
 @block_function(
     pos="int",
     scored="long",

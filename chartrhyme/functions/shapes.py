@@ -29,7 +29,9 @@ def windows_of(values: np.ndarray, size: int) -> np.ndarray:
 
 def scale_to_steps(rows: np.ndarray) -> np.ndarray:
     """Min-max scale each row to whole millionths. A flat row becomes all zeros."""
-    steps = rows - rows.min(axis=1, keepdims=True)
+    # Column order lets every step run along the many windows instead of the few bars of one.
+    steps = np.array(rows, dtype=float, order="F")
+    steps -= steps.min(axis=1, keepdims=True)
     span = steps.max(axis=1, keepdims=True)
     steps /= np.where(span > 0, span, 1.0)
     steps *= SCALE_STEPS
@@ -99,16 +101,32 @@ def best_in_range(
     and a tile is compared only with the windows that one of its queries may choose.
     """
     first, last = (np.broadcast_to(bound, len(queries)) for bound in (first, last))
-    positions, best = np.zeros(len(queries), dtype=int), np.full(len(queries), np.nan)
+    positions, scores = np.zeros(len(queries), dtype=int), np.full(len(queries), np.nan)
     for begin in range(0, len(queries), _QUERIES_PER_TILE):
         tile = slice(begin, begin + _QUERIES_PER_TILE)
         start, stop = max(first[tile].min(), 0), min(last[tile].max() + 1, len(windows))
-        if start >= stop:
-            continue
-        scores = queries[tile].correlate(windows[start:stop])
-        columns = np.arange(start, stop)
-        scores[(columns < first[tile, None]) | (columns > last[tile, None])] = np.nan
-        winners = ranked(scores).argmax(axis=1)
-        positions[tile] = start + winners
-        best[tile] = scores[np.arange(len(scores)), winners]
-    return positions, best
+        if start < stop:
+            bounds = first[tile, None] - start, last[tile, None] - start
+            with np.errstate(divide="ignore", invalid="ignore"):
+                winners, scores[tile] = _best_in_tile(queries[tile], windows[start:stop], *bounds)
+            positions[tile] = start + winners
+    return positions, scores
+
+
+def _best_in_tile(
+    queries: Shapes, windows: Shapes, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `ranked(correlate(...)).argmax(axis=1)`, but only the winners' scores are finished."""
+    centred = queries.centred()
+    merits = centred @ windows.steps.T
+    merits *= 1 / windows.norms
+    columns = np.arange(len(windows))
+    head, tail = slice(max(first.max(), 0)), slice(max(last.min() + 1, 0), None)
+    merits[:, head][columns[head] < first] = np.nan
+    merits[:, tail][columns[tail] > last] = np.nan
+    top = np.fmax.reduce(merits, axis=1)
+    lowest_tied = (ranked(top / queries.norms) - 0.5 / 10**TIE_DECIMALS) * queries.norms
+    winners = (merits >= np.minimum(lowest_tied, top)[:, None]).argmax(axis=1)
+    best = windows[winners]
+    scores = np.einsum("ij,ij->i", centred, best.steps) / (queries.norms * best.norms)
+    return winners, np.where(np.isnan(top), np.nan, scores.clip(-1.0, 1.0))

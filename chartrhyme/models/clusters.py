@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
-from chartrhyme.functions.blockwise import Table, block_function
+from chartrhyme.functions.blockwise import Table, block_function, unfold
 from chartrhyme.functions.columns import span_of, stretch
 from chartrhyme.functions.shapes import SCALE_STEPS, Shapes
 from chartrhyme.models.training import StoredModel, sum_over_blocks
@@ -51,7 +51,7 @@ def _seed(points: np.ndarray, clusters: int, rng: np.random.Generator) -> np.nda
 def _best_seed(blocks: DataFrame, size: int, clusters: int, seed: int) -> np.ndarray:
     windows = (
         blocks.select("*", window_positions())
-        .withColumn("prices", stretch("price", F.col("pos"), size))
+        .withColumn("prices", stretch("price", "pos", size))
         .where(span_of(F.col("prices")) > 0)
     )
     ids = ["symb", "first_idx", "pos"]
@@ -125,5 +125,5 @@ class ShapeClusters(StoredModel):
 
     def assign(self, blocks: DataFrame) -> DataFrame:
         """Each non-flat window's cluster, and its squared distance to that cluster's shape."""
-        assigned = blocks.select("*", _assign("price", centres=self.centres, shapes=self.shapes))
+        assigned = unfold(blocks, _assign("price", centres=self.centres, shapes=self.shapes))
         return assigned.select("symb", start_idx(), "cluster_id", "squared_distance")

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import HORIZON, RT_SIZE
-from chartrhyme.functions.blockwise import Table, block_function
-from chartrhyme.functions.columns import stretch
+from chartrhyme.functions.blockwise import Table, block_function, unfold
 from chartrhyme.functions.shapes import SCALE_STEPS, Shapes
 from chartrhyme.models.training import StoredModel, sum_over_blocks
 
@@ -84,7 +83,7 @@ class DirectionModel(StoredModel):
 
         Bars from `cutoff` on are cut off first, so no example can see them.
         """
-        known = blocks.select(stretch("price", F.lit(0), _bars_before(cutoff)).alias("price"))
+        known = blocks.select(F.slice("price", 1, _bars_before(cutoff)).alias("price"))
         weights = np.zeros(size + 1)
         for _ in range(max_passes):
             step, gain = _newton_step(known, weights, horizon, ridge)
@@ -95,7 +94,7 @@ class DirectionModel(StoredModel):
 
     def score(self, blocks: DataFrame, since: date, horizon: int = HORIZON) -> DataFrame:
         """`went_up` and `up_probability` for each example whose last `ts` is `since` or later."""
-        scores = _predict("price", _bars_before(since), weights=self.weights, horizon=horizon)
-        return blocks.select("symb", "ts", scores).select(
+        scores = _predict("price", "first_end", weights=self.weights, horizon=horizon)
+        return unfold(blocks.withColumn("first_end", _bars_before(since)), scores).select(
             "symb", F.col("ts")[F.col("end")].alias("ts"), "went_up", "up_probability"
         )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartrhyme.functions.clock import plus_seconds, seconds_between
-from chartrhyme.functions.columns import stretch
 from chartrhyme.operators.series import Series
 
 
@@ -65,18 +64,8 @@ def fill_gaps(series: Series, sessions: DataFrame) -> DataFrame:
     Each bar generates the minutes up to the next bar, so a long gap needs no running window.
     """
     last_bar = series.runs.agg(F.max(F.array_max("ts"))).scalar()
-    own_bars = F.posexplode(stretch("ts", F.lit(0), series.block_size)).alias("pos", "source_ts")
-    next_ts = F.get("ts", F.col("pos") + 1)
-    spans = (
-        series.blocks(after=1)
-        .select("*", own_bars)
-        .select(
-            "symb",
-            "source_ts",
-            F.col("price")[F.col("pos")].alias("price"),
-            F.coalesce(next_ts, last_bar + F.expr("INTERVAL 1 MICROSECOND")).alias("until"),
-        )
-    )
+    until = F.coalesce("next_ts", last_bar + F.expr("INTERVAL 1 MICROSECOND"))
+    spans = series.steps().withColumn("until", until).withColumnRenamed("ts", "source_ts")
     daily = spans.withColumn("day", _days(F.col("source_ts"), F.col("until")))
     midnight = F.col("day").cast("timestamp_ntz")
     start = F.greatest("source_ts", "open_ts", "taken_until", midnight)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import HIST_SIZE, HORIZON, RT_SIZE
-from chartrhyme.functions.blockwise import Table, block_function
+from chartrhyme.functions.blockwise import Table, block_function, unfold
 from chartrhyme.functions.columns import comparable, last_of
 from chartrhyme.functions.shapes import Shapes, best_in_range
 from chartrhyme.operators.search import best_own_match, choose_apart, scored_windows
@@ -89,9 +89,8 @@ def backtest(
     last = F.least(own_start + series.block_size, F.col("length") - horizon) - 1
     last -= F.col("first_idx")
     trials = F.sequence(first, last, F.lit(horizon))
-    found = blocks.where(first <= last).select(
-        "*", _best_per_trial("price", trials, sizes=sizes, hist_size=hist_size, horizon=horizon)
-    )
+    bests = _best_per_trial("price", trials, sizes=sizes, hist_size=hist_size, horizon=horizon)
+    found = unfold(blocks.where(first <= last), bests)
     times, prices, trial = F.col("ts"), F.col("price"), F.col("trial")
     end = F.col("pos") + F.col("rt_size") - 1
     return found.select(

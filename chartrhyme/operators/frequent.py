@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
-from chartrhyme.functions.blockwise import Table, block_function
+from chartrhyme.functions.blockwise import Table, block_function, unfold
 from chartrhyme.functions.shapes import SCALE_STEPS, Shapes
 from chartrhyme.operators.series import Series
 from chartrhyme.sources.scratch import materialize
@@ -15,7 +15,7 @@ from chartrhyme.sources.scratch import materialize
 _LETTERS = "abcd"
 
 
-@block_function(code="long", windows="long")
+@block_function(code="long", occurrences="long")
 def _count_codes(prices: np.ndarray, *, size: int, positions: Sequence[int]) -> Table:
     """Count a block's non-flat windows by shape, read as a number with a digit per position."""
     shapes, base = Shapes.sliding(prices, size), len(_LETTERS)
@@ -33,12 +33,11 @@ def frequent_shapes(
     of the window's range to `d` for the highest. Windows are counted exactly, symbols by a sketch.
     """
     positions = np.rint(np.linspace(0, size - 1, letters)).astype(int)
-    counts = series.window_blocks(size).select(
-        "symb", _count_codes("price", size=size, positions=positions)
-    )
+    codes = _count_codes("price", size=size, positions=positions)
+    counts = unfold(series.window_blocks(size), codes)
     shapes = materialize(
         counts.groupBy("code").agg(
-            F.sum("windows").alias("window_count"),
+            F.sum("occurrences").alias("window_count"),
             F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("symb"))).alias("symbol_count"),
         )
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import HIST_SIZE
@@ -12,7 +12,7 @@ from chartrhyme.operators.messages import newest_prices
 from chartrhyme.operators.series import Series
 from chartrhyme.operators.skew import lookup_join, spread_scan, top_per_key
 from chartrhyme.sources.scratch import materialize
-from chartrhyme.sources.wide_json import decode_objects, read_files, repeats_a_label
+from chartrhyme.sources.wide_json import decode_objects, has_bad_price, read_files, repeats_a_label
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,9 @@ class HistoryFiles:
     def series(self) -> Series:
         """The good bars by symbol and label. Equal repeats collapse; conflicting ones all go."""
         agreed = self._price_ranges().where(F.col("price") == F.col("highest"))
-        whole = (
-            self.objects.where(F.col("symb").isNotNull())
-            .join(self.repeated, "symb", "anti")
-            .select("symb", F.filter("bars", lambda bar: bar["price"].isNotNull()).alias("bars"))
-        )
-        merged = Series.from_bars(agreed)
-        return merged.with_whole_series(whole.select("symb", "bars.ts", "bars.price"))
+        whole = self.objects.where(F.col("symb").isNotNull()).join(self.repeated, "symb", "anti")
+        priced = {name: _where_priced(name) for name in ("ts", "price")}
+        return Series.from_bars(agreed).with_whole_series(whole.withColumns(priced))
 
     def rejects(self) -> DataFrame:
         """Every refused file, object and price: where it stood, and the `reason`."""
@@ -55,7 +51,8 @@ class HistoryFiles:
             F.lit(None).cast("string").alias("label"),
             F.when(F.isnull("object_pos"), "malformed").otherwise("no_symbol").alias("reason"),
         )
-        bad = _entries(self.objects).where(F.col("symb").isNotNull() & F.col("price").isNull())
+        flawed = self.objects.where(F.col("symb").isNotNull() & has_bad_price())
+        bad = _entries(flawed).where(F.col("price").isNull())
         disputed = self._price_ranges().where(F.col("price") != F.col("highest"))
         conflicting = lookup_join(self._repeated_prices(), disputed, ["symb", "ts"], "semi")
         prices = bad.select(*place, F.lit("bad_price")).union(
@@ -73,7 +70,12 @@ class HistoryFiles:
 
 
 def _entries(objects: DataFrame) -> DataFrame:
-    return objects.select("file_id", "object_pos", "symb", F.inline("bars"))
+    return objects.select("file_id", "object_pos", "symb", F.inline(F.arrays_zip("ts", "price")))
+
+
+def _where_priced(array: str) -> Column:
+    priced = F.filter(array, lambda _, pos: F.col("price")[pos].isNotNull())
+    return F.when(has_bad_price(), priced).otherwise(F.col(array))
 
 
 def read_history(spark: SparkSession, path: str, hist_size: int | None = None) -> Series:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartrhyme.defaults import RT_SIZE
-from chartrhyme.functions.blockwise import Table, block_function, numpy_rows
+from chartrhyme.functions.blockwise import Table, block_function, numpy_rows, unfold
 from chartrhyme.functions.columns import span_of, stretch
 from chartrhyme.functions.shapes import SCALE_STEPS, scale_to_steps, windows_of
 from chartrhyme.operators.corrections import apply_corrections
@@ -87,7 +87,7 @@ class WindowIndex:
         deciding = materialize(deciding)
         touched = materialize(deciding.select("symb").distinct())
         old = self._table.read().join(touched, "symb", "semi")
-        own_bars = F.arrays_zip(stretch("ts", F.lit(0), F.col("own_bars")).alias("ts"), "price")
+        own_bars = F.arrays_zip(stretch("ts", 0, "own_bars").alias("ts"), "price")
         bars = old.select("symb", F.inline(own_bars)).where(F.col("ts").isNotNull())
         rebuilt = self._scale(Series.from_bars(apply_corrections(bars, deciding)))
         self._table.upsert(rebuilt, delete=touched)
@@ -124,11 +124,11 @@ class WindowIndex:
         return blocks.mapInArrow(add_scaled, StructType.fromDDL(self._table.schema))
 
     def _windows(self, blocks: DataFrame) -> DataFrame:
-        prices = stretch("price", F.col("pos"), self.size)
-        return blocks.select("*", _window_sums("scaled", size=self.size)).select(
+        prices = stretch("price", "pos", self.size)
+        return unfold(blocks, _window_sums("scaled", size=self.size)).select(
             "symb",
             *window_place(self.size),
-            bars_from(F.col("pos"), self.size).alias("bars"),
+            bars_from("pos", self.size).alias("bars"),
             F.array_min(prices).alias("lo"),
             span_of(prices).alias("span"),
             "scaled_sum",

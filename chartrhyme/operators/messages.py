@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from chartrhyme.defaults import BATCH_SECONDS, LIVE_TOPIC, RT_SIZE
 from chartrhyme.functions.clock import period_start
-from chartrhyme.functions.columns import last_of, unzip_bars
-from chartrhyme.sources.wide_json import decode_objects, repeats_a_label
+from chartrhyme.functions.columns import last_of
+from chartrhyme.sources.wide_json import decode_objects, has_bad_price, repeats_a_label
 
 RECORD_ID = ("msg_partition", "msg_offset")
 SNAPSHOT_ID = (*RECORD_ID, "object_pos")
@@ -24,7 +24,7 @@ def of_topic(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
 
 
 def validate(records: DataFrame, rt_size: int = RT_SIZE) -> DataFrame:
-    """Replace `payload` by one row per object, with `object_pos`, `symb`, `bars` and `verdict`.
+    """Replace `payload` by the rows of `decode_objects`, each with a `verdict`.
 
     A malformed payload gives a single row at position -1.
     """
@@ -32,8 +32,8 @@ def validate(records: DataFrame, rt_size: int = RT_SIZE) -> DataFrame:
         F.when(F.col("object_pos").isNull(), "malformed")
         .when(F.col("symb").isNull(), "no_symbol")
         .when(repeats_a_label(), "repeated_label")
-        .when(F.size("bars") != rt_size, "wrong_length")
-        .when(F.exists("bars.price", F.isnull), "bad_price")
+        .when(F.size("ts") != rt_size, "wrong_length")
+        .when(has_bad_price(), "bad_price")
         .otherwise("accepted")
     )
     objects = decode_objects(records, "payload")
@@ -42,9 +42,9 @@ def validate(records: DataFrame, rt_size: int = RT_SIZE) -> DataFrame:
 
 def accepted(verdicts: DataFrame) -> DataFrame:
     """The accepted snapshots, with `last_label` and their bars as `live` (arrays `ts`, `price`)."""
-    columns = {"last_label": last_of("bars.ts"), "live": unzip_bars("bars")}
+    columns = {"last_label": last_of("ts"), "live": F.struct("ts", "price")}
     snapshots = verdicts.where(F.col("verdict") == "accepted")
-    return snapshots.withColumns(columns).drop("bars", "verdict")
+    return snapshots.withColumns(columns).drop("ts", "price", "verdict")
 
 
 def accepted_snapshots(

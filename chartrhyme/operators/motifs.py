@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
-from chartrhyme.functions.blockwise import Table, block_function
+from chartrhyme.functions.blockwise import Table, block_function, unfold
 from chartrhyme.functions.columns import best_first, comparable
 from chartrhyme.functions.shapes import Shapes, best_in_range, ranked
 from chartrhyme.operators.graphs import follow_to_roots
@@ -53,7 +53,7 @@ def nearest_neighbours(
         tiles = tiles.where(shift >= 0)
     nearest = _nearest_in_tile("price", "other.price", shift, size=size, earlier_only=earlier_only)
     match_pos = F.when(F.col("similarity").isNotNull(), F.col("match_pos"))
-    candidates = tiles.select("*", nearest).select(
+    candidates = unfold(tiles, nearest).select(
         *keys,
         "block",
         start_idx(),
@@ -107,7 +107,7 @@ def match_chains(series: Series, size: int = RT_SIZE, threshold: float = 0.8) ->
     links = F.sort_array(F.collect_list(F.struct("start_idx", parent.alias("parent"))))
     neighbours = nearest_neighbours(series, size, earlier_only=True)
     blocks = neighbours.groupBy(*keys, "block").agg(links.alias("links"))
-    nodes = blocks.select(*keys, _climb_within_block("links.start_idx", "links.parent"))
+    nodes = unfold(blocks, _climb_within_block("links.start_idx", "links.parent")).drop("links")
     return follow_to_roots(nodes, keys, "start_idx").select(
         *keys,
         "start_idx",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
-from chartrhyme.functions.blockwise import Table, block_function, numpy_rows
+from chartrhyme.functions.blockwise import Table, block_function, numpy_rows, unfold
 from chartrhyme.functions.columns import best_first, span_of
 from chartrhyme.functions.shapes import Shapes, windows_of
 from chartrhyme.operators.probes import probe_blocks, snapshot_blocks
@@ -122,12 +122,13 @@ def nearest_other_symbols(
     cells = _windows_by_cell(targets, pivots, size)
 
     def shortlist(askers: DataFrame, probed: int) -> DataFrame:
-        probes = askers.select("*", _closest_cells("shape", pivots=pivots, count=probed))
+        probes = unfold(askers, _closest_cells("shape", pivots=pivots, count=probed))
         inputs = ("owner", "block", "units", "probes.asker", "probes.shape")
-        found = attach_probes(cells, materialize(probes), ["cell"]).select(
-            "probes", _closest_windows(*inputs, count=2 * count)
+        tiles = attach_probes(cells, materialize(probes), ["cell"])
+        asker = F.col("probes")[F.col("probe")]["symb"].alias("symb")
+        named = unfold(tiles, _closest_windows(*inputs, count=2 * count)).select(
+            asker, "match_owner", "match_block", "estimate"
         )
-        named = found.withColumn("symb", F.col("probes")[F.col("probe")]["symb"]).drop("probes")
         order = [F.desc("estimate"), "match_owner", "match_block"]
         return top_per_key(named, ["symb"], order, 2 * count, "place")
 

@@ -11,11 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartrhyme.functions.blockwise import Table, block_function
+from chartrhyme.functions.blockwise import Table, block_function, unfold
 from chartrhyme.functions.columns import best_first, first_of
 from chartrhyme.functions.shapes import Shapes, best_in_range, windows_of
 from chartrhyme.operators.index import unpack_steps
-from chartrhyme.operators.series import bars_from, start_idx
+from chartrhyme.operators.series import bars_from, window_place
 from chartrhyme.operators.skew import attach_probes, top_per_key
 
 MATCH_COLUMNS = ("start_idx", "start_ts", "end_ts", "similarity", "past", "next_price")
@@ -70,20 +70,17 @@ def probe_blocks(
     """
     first, last = between or (F.lit(0), F.col("windows") - 1)
     packed = F.col("scaled") if "scaled" in blocks.columns else F.lit(None).cast("binary")
-    found = attach_probes(blocks, probes, keys).select(
-        "*", _best_per_probe("price", packed, "probes.shape", first, last)
-    )
-    probe, pos = F.col("probes")[F.col("probe")], F.col("pos")
-    size = F.size(probe["shape"])
+    tiles = attach_probes(blocks, probes, keys).withColumns({"_first": first, "_last": last})
+    found = unfold(tiles, _best_per_probe("price", packed, "probes.shape", "_first", "_last"))
+    own_columns = [name for name in probes.columns if name not in (*keys, "shape")]
+    size = "size(probes[probe].shape)"
     return found.select(
         *(name for name in blocks.columns if name not in ("ts", "price", "scaled")),
-        *(probe[name].alias(name) for name in probes.columns if name not in (*keys, "shape")),
-        start_idx(),
-        F.col("ts")[pos].alias("start_ts"),
-        F.col("ts")[pos + size - 1].alias("end_ts"),
+        *(F.expr(f"probes[probe].{name} AS {name}") for name in own_columns),
+        *window_place(size),
         "similarity",
-        bars_from(pos, size).alias("past"),
-        F.get("price", pos + size).alias("next_price"),
+        bars_from("pos", size).alias("past"),
+        F.expr(f"get(price, pos + {size}) AS next_price"),
     )
 
 
@@ -115,13 +112,14 @@ def past_only_matches(blocks: DataFrame, snapshots: DataFrame) -> DataFrame:
         first_of("live.ts").alias("live_from"),
         F.explode(F.lit([False, True])).alias("past_only"),
     )
-
-    def last_start(probe: Column) -> Column:
-        earlier_bars = F.size(F.filter("ts", lambda ts: ts < probe["live_from"]))
-        limit = F.when(probe["past_only"], earlier_bars - F.size(probe["shape"]))
-        return F.least(limit, F.col("windows") - 1)
-
-    found = probe_blocks(blocks, probes, between=(F.lit(0), F.transform("probes", last_start)))
+    snapshot = first_of("probes")
+    earlier_bars = F.size(F.filter("ts", lambda ts: ts < snapshot["live_from"]))
+    last_starts = F.zip_with(
+        "probes.past_only",
+        F.array_repeat(earlier_bars - F.size(snapshot["shape"]), F.size("probes")),
+        lambda past_only, last_past: F.least(F.when(past_only, last_past), F.col("windows") - 1),
+    )
+    found = probe_blocks(blocks, probes, between=(F.lit(0), last_starts))
     best = top_per_key(found, ["symb", "past_only"], best_first("start_idx"))
     past_only, is_past = F.col("past_only"), F.col("end_ts") < F.col("live_from")
     return best.groupBy("symb").agg(

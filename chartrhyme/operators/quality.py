@@ -40,18 +40,48 @@ def symbol_coverage(
 
 def price_mismatches(history: Series, snapshots: DataFrame) -> DataFrame:
     """The history bars for which some snapshot gives another price, with the range of those."""
-    quotes = live_bars(snapshots).groupBy("symb", "label", "price").agg(F.count("*").alias("quotes"))
+    quotes = live_bars(snapshots).groupBy("symb", "label", "price").count()
     stored = labelled_bars(history).withColumnRenamed("price", "hist_price")
     differs = F.col("price") != F.col("hist_price")
     compared = quotes.join(stored, ["symb", "label"]).groupBy("symb", "label", "hist_price")
     return compared.agg(
-        F.sum("quotes").alias("snapshot_count"),
-        F.sum(F.when(differs, F.col("quotes"))).alias("differing_count"),
+        F.sum("count").alias("snapshot_count"),
+        F.sum(F.when(differs, F.col("count"))).alias("differing_count"),
         F.min(F.when(differs, F.col("price"))).alias("min_live_price"),
         F.max(F.when(differs, F.col("price"))).alias("max_live_price"),
     ).where("differing_count > 0")
 
 
+def price_jumps(history: Series, min_move: float = 0.1) -> DataFrame:
+    """The bars whose price differs from the one before by at least the share `min_move` of it.
+
+    A split or a mistyped price takes up the whole range of every window that holds it.
+    """
+    before, after = F.col("price"), F.col("next_price")
+    jumps = history.steps().where(after != before)
+    return jumps.where(F.abs(after - before) >= min_move * F.abs(before)).select(
+        "symb",
+        F.col("next_ts").alias("label"),
+        after.alias("price"),
+        F.col("ts").alias("previous_label"),
+        before.alias("previous_price"),
+        F.try_divide(after, before).alias("growth"),
+    )
+
+
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """The ranges of offsets that are missing between the records of each topic and partition."""
+    keys, offset = ["topic", "msg_partition"], ["msg_offset"]
+    offsets = Series.from_bars(messages.select(*keys, *offset).distinct(), keys, offset, offset)
+    gaps = offsets.steps().where("next_msg_offset > msg_offset + 1")
+    return gaps.selectExpr(
+        *keys,
+        "msg_offset + 1 AS first_missing",
+        "next_msg_offset - 1 AS last_missing",
+        "next_msg_offset - msg_offset - 1 AS missing_count",
+    )
+
+
 def feed_delays(ticks: DataFrame, seconds: int = BATCH_SECONDS, accuracy: int = 1000) -> DataFrame:
     """Per period of receipt: trades, active symbols, and the delays of delivery in seconds.
 

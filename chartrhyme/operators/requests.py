@@ -57,7 +57,7 @@ def _blocks_for(series: Series, questions: DataFrame) -> DataFrame:
         (F.max("rt_size") - 1).alias("reach"), F.max("as_of").alias("last_asked")
     )
     needs = materialize(needs)
-    blocks = series.joined(needs).blocks(before=F.col("reach"), after=1).join(needs, "symb")
+    blocks = series.joined(needs).blocks(before="reach", after=1).join(needs, "symb")
     own_start = (F.col("block") * series.block_size - F.col("first_idx")).cast("int")
     return blocks.select(
         "symb",
@@ -89,7 +89,7 @@ def _probes(blocks: DataFrame, questions: DataFrame, block_size: int) -> DataFra
     snapshot_idx = F.col("first_idx") + F.col("pos")
     ranges = placed.select(
         *_QUESTION,
-        stretch("price", F.col("pos"), size).alias("shape"),
+        stretch("price", "pos", "rt_size").alias("shape"),
         (F.greatest(snapshot_idx - F.col("hist_size"), F.lit(0)) + size - 1).alias("first_end"),
         (snapshot_idx - 1).alias("last_end"),
     )

@@ -10,16 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
-from chartrhyme.functions.columns import best_first, comparable, stretch
+from chartrhyme.functions.blockwise import unfold
+from chartrhyme.functions.columns import best_first, comparable
 from chartrhyme.functions.scoring import best_by_price, window_scores
-from chartrhyme.operators.series import Series, bars_from, window_place, window_prices
+from chartrhyme.operators.series import Series, bars_from, window_place, window_values
 from chartrhyme.operators.skew import top_per_key
 
 
 def scored_windows(series: Series, size: int = RT_SIZE, follow: int = 0) -> DataFrame:
     """One row per past window: its block's columns, `live`, its `pos` and its `similarity`."""
     blocks = series.past_beside_snapshot(size, follow)
-    return blocks.select("*", window_scores(window_prices(size), "live.price"))
+    return unfold(blocks, window_scores(window_values("price", size), "live.price"))
 
 
 def similarity_profile(series: Series, size: int = RT_SIZE) -> DataFrame:
@@ -42,19 +43,15 @@ def best_own_match(
     window `past`, and `following`, up to `follow` bars between the window and the snapshot.
     """
     blocks = series.past_beside_snapshot(size, follow)
-    inputs = [
-        values
-        for name in compared
-        for values in (stretch(name, F.lit(0), F.col("windows") + size - 1), F.col("live")[name])
-    ]
-    found = blocks.select("*", measure(*inputs))
+    inputs = [side for name in compared for side in (window_values(name, size), f"live.{name}")]
+    found = unfold(blocks, measure(*inputs))
     scores = [name for name in found.columns if name not in (*blocks.columns, "pos", "scored")]
     match = F.struct(
         *window_place(size),
         *scores,
         "live",
-        bars_from(F.col("pos"), size).alias("past"),
-        bars_from(F.col("pos") + size, follow).alias("following"),
+        bars_from("pos", size).alias("past"),
+        bars_from(f"pos + {size}", follow).alias("following"),
     )
     order = F.struct(-comparable("similarity"), "block")
     best = found.groupBy(*series.keys).agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.functions.columns import stretch
@@ -20,10 +20,7 @@ from chartrhyme.operators.skew import pack_runs, task_count
 
 BLOCK_SIZE_SETTING = "spark.chartrhyme.blockSize"
 _DEFAULT_BLOCK_SIZE = 2048
-
-
-def _block_size(spark: SparkSession) -> int:
-    return int(spark.conf.get(BLOCK_SIZE_SETTING, str(_DEFAULT_BLOCK_SIZE)))
+_LANES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -38,6 +35,7 @@ class Series:
     keys: tuple[str, ...]
     fields: tuple[str, ...]
     block_size: int
+    tasks: int
 
     @classmethod
     def from_bars(
@@ -48,30 +46,31 @@ class Series:
         fields: Sequence[str] = ("ts", "price"),
     ) -> Series:
         """Number rows whose keys are not null and whose `order` is unique within a key."""
-        block_size = _block_size(bars.sparkSession)
+        spark = bars.sparkSession
+        block_size = int(spark.conf.get(BLOCK_SIZE_SETTING, str(_DEFAULT_BLOCK_SIZE)))
         runs = pack_runs(bars, keys, order, fields, block_size)
         parts = runs.groupBy(*keys, "part").agg(
             F.min("row").alias("first_row"), F.sum("run_size").alias("bars")
         )
-        whole = Window.partitionBy(*keys)
-        earlier_bars = F.sum("bars").over(whole.orderBy("part")) - F.col("bars")
-        offsets = parts.select(
+        series = f"PARTITION BY {', '.join(keys)}"
+        offsets = parts.selectExpr(
             *keys,
             "part",
-            (earlier_bars - F.col("first_row")).alias("shift"),
-            F.sum("bars").over(whole).alias("length"),
+            f"sum(bars) OVER ({series} ORDER BY part) - bars - first_row AS shift",
+            f"sum(bars) OVER ({series}) AS length",
         )
-        first_idx = (F.col("row") + F.col("shift")).alias("first_idx")
-        numbered = runs.join(offsets, [*keys, "part"]).select(
-            *keys, "length", first_idx, "run_size", *fields
+        numbered = runs.join(offsets, [*keys, "part"]).selectExpr(
+            *keys, "length", "row + shift AS first_idx", "run_size", *fields
         )
-        return cls(numbered, tuple(keys), tuple(fields), block_size)
+        return cls(numbered, tuple(keys), tuple(fields), block_size, task_count(spark))
 
     def with_whole_series(self, rows: DataFrame) -> Series:
         """Add further series that each lie whole in one row, as ordered arrays per field."""
-        size = F.size(self.fields[0]).cast("long")
-        runs = rows.withColumns({"length": size, "first_idx": F.lit(0), "run_size": size})
-        return replace(self, runs=self.runs.unionByName(runs.select(*self.runs.columns)))
+        size = f"size({self.fields[0]})"
+        runs = rows.selectExpr(
+            *self.keys, f"{size} AS length", "0 AS first_idx", f"{size} AS run_size", *self.fields
+        )
+        return replace(self, runs=self.runs.unionByName(runs))
 
     def joined(self, lookup: DataFrame) -> Series:
         """Keep the series that have a row in `lookup`, whose columns `blocks` may then use."""
@@ -79,123 +78,119 @@ class Series:
 
     def last(self, count: int) -> Series:
         """The latest `count` bars of each series, or all if it has fewer, numbered from 0."""
-        start = F.greatest(F.col("length") - count, F.lit(0))
-        runs = self._clip(self.runs, start, F.col("length")).withColumns(
-            {"first_idx": F.col("first_idx") - start, "length": F.col("length") - start}
-        )
-        return replace(self, runs=runs)
+        start = f"greatest(length - {count}, 0)"
+        shifted = {name: F.expr(f"{name} - {start}") for name in ("first_idx", "length")}
+        return replace(self, runs=self._clip(self.runs, start, "length").withColumns(shifted))
 
     def without_last(self, count: int) -> Series:
         """Each series up to where its latest `count` bars begin."""
-        stop = F.col("length") - count
-        return replace(self, runs=self._clip(self.runs, F.lit(0), stop).withColumn("length", stop))
+        stop = f"length - {count}"
+        runs = self._clip(self.runs, "0", stop)
+        return replace(self, runs=runs.withColumn("length", F.expr(stop)))
 
     def bars(self) -> DataFrame:
         """One row per bar: the keys, the fields and the bar's position `bar_idx`."""
-        bars = F.posexplode(F.arrays_zip(*self.fields)).alias("pos", "bar")
-        return self.runs.select(*self.keys, "first_idx", bars).select(
-            *self.keys, "bar.*", (F.col("first_idx") + F.col("pos")).alias("bar_idx")
+        bars = f"posexplode(arrays_zip({', '.join(self.fields)})) AS (pos, bar)"
+        placed = self.runs.selectExpr(*self.keys, "first_idx", bars)
+        return placed.selectExpr(*self.keys, "bar.*", "first_idx + pos AS bar_idx")
+
+    def steps(self) -> DataFrame:
+        """Like `bars`, with each field of the next bar as `next_<field>`; null at the end."""
+        own_bars = f"least(length - first_idx, {self.block_size})"
+        placed = self.blocks(after=1).selectExpr(
+            "*", f"explode(sequence(0, int({own_bars}) - 1)) AS pos"
+        )
+        return placed.selectExpr(
+            *self.keys,
+            *(f"{name}[pos] AS {name}" for name in self.fields),
+            *(f"get({name}, pos + 1) AS next_{name}" for name in self.fields),
+            "first_idx + pos AS bar_idx",
         )
 
     def snapshots(self, size: int) -> DataFrame:
         """Keys, `length` and the latest `size` bars as `live`, for series that have so many."""
-        length = F.col("length")
-        tails = self._clip(self.runs.where(length >= size), length - size, length)
-        return self._stitch(tails).select(
-            *self.keys, "length", F.struct(*self.fields).alias("live")
-        )
+        tails = self._clip(self.runs.where(f"length >= {size}"), f"length - {size}", "length")
+        live = f"struct({', '.join(self.fields)}) AS live"
+        return self._stitch(tails).selectExpr(*self.keys, "length", live)
 
-    def blocks(self, before: Column | int = 0, after: Column | int = 0) -> DataFrame:
-        """Cut each series into blocks of `block_size` bars, with some context on either side.
+    def blocks(self, before: int | str = 0, after: int | str = 0) -> DataFrame:
+        """Cut each series into blocks of `block_size` bars, with more bars on either side.
 
-        A row has the keys, `length`, `block`, `lane`, one array per field, and `first_idx`, the
-        position of the arrays' first bar. Blocks are spread evenly by their keys and lane.
+        `before` and `after` count those, as a number or a column's name. A row has the keys,
+        `length`, `block`, `lane`, one array per field, and `first_idx`, the position of the
+        arrays' first bar. Blocks are spread evenly over the tasks by their keys and lane.
         """
-        first, size = F.col("first_idx"), self.block_size
-        last = F.least(first + F.col("run_size") + before, F.col("length")) - 1
-        reached = F.sequence(
-            F.floor(F.greatest(first - after, F.lit(0)) / size),
-            F.floor(F.greatest(last, F.lit(0)) / size),
-        )
-        start = F.col("block") * size
-        pieces = self._clip(
-            self.runs.withColumn("block", F.explode(reached)), start - before, start + size + after
-        )
-        spread = pieces.withColumn("lane", F.col("block") % self._lanes).repartition(
-            task_count(pieces.sparkSession), *self.keys, "lane"
-        )
-        return self._stitch(spread, "lane", "block")
+        size = self.block_size
+        first = f"greatest(first_idx - {after}, 0) div {size}"
+        last = f"greatest(least(first_idx + run_size + {before}, length) - 1, 0) div {size}"
+        reached = self.runs.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        pieces = self._clip(reached, f"block * {size} - {before}", f"(block + 1) * {size} + {after}")
+        lanes = pieces.selectExpr("*", f"block % {self.tasks * _LANES_PER_TASK} AS lane")
+        return self._stitch(lanes.repartition(self.tasks, *self.keys, "lane"), "lane", "block")
 
     def window_blocks(self, size: int, follow: int = 0) -> DataFrame:
         """Blocks in which at least one window starts, with up to `follow` bars after the last.
 
         `windows` counts the windows of `size` bars that start in the block.
         """
-        if size < 2:
-            raise ValueError(f"a window needs at least 2 bars, not {size}")
         blocks = self.blocks(after=size - 1 + follow)
         return blocks.withColumn("windows", self.windows_in_block(size)).where("windows > 0")
 
     def windows_in_block(self, size: int) -> Column:
         """The number of windows of `size` bars that start in a row of `blocks`."""
-        remaining = F.col("length") - size + 1 - F.col("block") * self.block_size
-        return F.greatest(F.least(remaining, F.lit(self.block_size)), F.lit(0)).cast("int")
+        if size < 2:
+            raise ValueError(f"a window needs at least 2 bars, not {size}")
+        remaining = f"length - {size - 1} - block * {self.block_size}"
+        return F.expr(f"int(greatest(least({remaining}, {self.block_size}), 0))")
 
     def past_beside_snapshot(self, size: int, follow: int = 0) -> DataFrame:
         """The window blocks before each series' snapshot, each with that snapshot as `live`.
 
         The snapshot is copied to every lane of its series, so the blocks are not shuffled again.
         """
-        last_lane = F.least(F.floor(F.col("length") / self.block_size), F.lit(self._lanes - 1))
-        copies = self.snapshots(size).select(
-            *self.keys, "live", F.explode(F.sequence(F.lit(0), last_lane)).alias("lane")
-        )
+        last_lane = f"least(length div {self.block_size}, {self.tasks * _LANES_PER_TASK - 1})"
+        lanes = f"explode(sequence(0, {last_lane})) AS lane"
+        copies = self.snapshots(size).selectExpr(*self.keys, "live", lanes)
         past = self.without_last(size).window_blocks(size, follow)
         return past.join(copies.hint("merge"), [*self.keys, "lane"])
 
-    @property
-    def _lanes(self) -> int:
-        return 8 * task_count(self.runs.sparkSession)
-
-    def _clip(self, runs: DataFrame, start: Column, stop: Column) -> DataFrame:
+    def _clip(self, runs: DataFrame, start: str, stop: str) -> DataFrame:
         """Cut the runs down to the bars from `start` up to, but not including, `stop`."""
-        first = F.greatest(F.col("first_idx"), start)
-        count = F.least(F.col("first_idx") + F.col("run_size"), stop) - first
-        arrays = {name: stretch(name, first - F.col("first_idx"), count) for name in self.fields}
-        return runs.where(count > 0).withColumns({"first_idx": first, "run_size": count, **arrays})
+        first = f"greatest(first_idx, {start})"
+        count = f"least(first_idx + run_size, {stop}) - {first}"
+        arrays = {name: stretch(name, f"{first} - first_idx", count) for name in self.fields}
+        extent = {"first_idx": F.expr(first), "run_size": F.expr(count)}
+        return runs.where(f"{count} > 0").withColumns(extent | arrays)
 
     def _stitch(self, pieces: DataFrame, *groups: str) -> DataFrame:
         """Join the adjacent runs of each series and group into one."""
         identity = [*self.keys, "length", *groups]
-        gathered = pieces.groupBy(*identity).agg(
-            F.min("first_idx").alias("first_idx"),
-            F.sort_array(F.collect_list(F.struct("first_idx", *self.fields))).alias("pieces"),
-        )
-        arrays = [F.flatten(F.col("pieces")[name]).alias(name) for name in self.fields]
-        return gathered.select(*identity, "first_idx", *arrays)
+        piece = f"struct(first_idx, {', '.join(self.fields)})"
+        gathered = pieces.groupBy(*identity).agg(F.expr(f"sort_array(collect_list({piece})) AS runs"))
+        arrays = [f"flatten(runs.{name}) AS {name}" for name in self.fields]
+        return gathered.selectExpr(*identity, "runs[0].first_idx AS first_idx", *arrays)
 
 
 def window_positions() -> Column:
     """A generator of `pos`, the position in a window block of each window that starts there."""
-    return F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("pos")
+    return F.expr("explode(sequence(0, windows - 1)) AS pos")
 
 
-def window_prices(size: int) -> Column:
-    """A window block's prices without the bars that merely follow its last window."""
-    return stretch("price", F.lit(0), F.col("windows") + size - 1)
+def window_values(field: str, size: int) -> Column:
+    """A field of a window block, without the bars that merely follow its last window."""
+    return stretch(field, 0, f"windows + {size - 1}")
 
 
 def start_idx() -> Column:
     """The position in its series of the window that starts at `pos` of a block."""
-    return (F.col("first_idx") + F.col("pos")).alias("start_idx")
+    return F.expr("first_idx + pos AS start_idx")
 
 
-def window_place(size: int) -> list[Column]:
+def window_place(size: int | str) -> list[Column]:
     """`start_idx`, `start_ts` and `end_ts` of the window that starts at `pos` of a block."""
-    times, pos = F.col("ts"), F.col("pos")
-    return [start_idx(), times[pos].alias("start_ts"), times[pos + size - 1].alias("end_ts")]
+    return [start_idx(), F.expr("ts[pos] AS start_ts"), F.expr(f"ts[pos + {size} - 1] AS end_ts")]
 
 
-def bars_from(start: Column, count: Column | int) -> Column:
+def bars_from(start: str, count: int | str) -> Column:
     """Up to `count` bars of a block from the position `start`, as arrays `ts` and `price`."""
     return F.struct(*(stretch(name, start, count).alias(name) for name in ("ts", "price")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
-from chartrhyme.functions.blockwise import Table, block_function
+from chartrhyme.functions.blockwise import Table, block_function, unfold
 from chartrhyme.functions.columns import comparable
 from chartrhyme.functions.shapes import Shapes
 from chartrhyme.operators.search import similarity_profile
@@ -59,8 +59,7 @@ def match_significance(
     own_seed = F.shiftrightunsigned(F.xxhash64(*keys, F.lit(seed)), 1)
     bests = _best_per_shuffle("price", "live.price", own_seed, shuffles=shuffles)
     draws = (
-        series.past_beside_snapshot(size)
-        .select(*keys, bests)
+        unfold(series.past_beside_snapshot(size), bests)
         .groupBy(*keys, "shuffle")
         .agg(F.max("by_chance").alias("by_chance"), F.max("similarity").alias("similarity"))
     )

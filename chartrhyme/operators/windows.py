@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
-from chartrhyme.functions.columns import scaled, span_of, stretch, unzip_bars
+from chartrhyme.functions.columns import scaled, span_of, stretch
 from chartrhyme.functions.shapes import Shapes
 from chartrhyme.operators.series import Series, start_idx, window_positions
 from chartrhyme.operators.skew import top_per_key
@@ -26,7 +26,7 @@ def sliding_windows(series: Series, size: int = RT_SIZE) -> DataFrame:
     ]
     starts = series.window_blocks(size).select("*", window_positions())
     windows = starts.select(
-        *series.keys, start_idx(), *ends, stretch("price", F.col("pos"), size).alias("prices")
+        *series.keys, start_idx(), *ends, stretch("price", "pos", size).alias("prices")
     )
     return windows.withColumns({"lo": F.array_min("prices"), "span": span_of(F.col("prices"))})
 
@@ -38,9 +38,8 @@ def latest_bars(bars: DataFrame, count: int, min_count: int = 1) -> DataFrame:
     """
     latest = top_per_key(bars, ["symb"], [F.desc("ts")], count).groupBy("symb")
     symbols = latest.agg(F.sort_array(F.collect_list(F.struct("ts", "price"))).alias("bars"))
-    return symbols.where(F.size("bars") >= min_count).select(
-        "symb", unzip_bars("bars").alias("live")
-    )
+    live = "struct(bars.ts AS ts, bars.price AS price) AS live"
+    return symbols.where(F.size("bars") >= min_count).selectExpr("symb", live)
 
 
 def scaled_snapshot_bars(snapshots: DataFrame) -> DataFrame:

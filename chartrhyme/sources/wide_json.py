@@ -7,6 +7,8 @@ One object holds one symbol's bars, with a key per time label::
 A text holds one such object, an array of them, or several separated by commas or line breaks.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Read each file below a path as one row: `file_id`, which is its path, and `body`."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("body"))
+    return files.selectExpr("_metadata.file_path AS file_id", "value AS body")
 
 
 def parse_objects(array_text: Column, element_type: str) -> Column:
@@ -42,23 +44,25 @@ def parse_objects(array_text: Column, element_type: str) -> Column:
 
 
 def _as_array_text(text: Column) -> Column:
-    listed = F.regexp_replace(text, _OBJECT_BEFORE_LINE_BREAK, "},")
+    commas_added = F.regexp_replace(text, _OBJECT_BEFORE_LINE_BREAK, "},")
+    listed = F.when(text.contains("\n"), commas_added).otherwise(text)
     return F.when(text.rlike(_OPENS_ARRAY), text).otherwise(
         F.concat(F.lit("["), listed, F.lit("]"))
     )
 
 
 def _bar(entry: Column) -> Column:
-    number = entry["value"].try_cast("double")
-    price = F.when(entry["value"].rlike(_JSON_NUMBER) & is_finite(number), number)
+    text = entry["value"]
+    number = text.try_cast("double")
+    price = F.when(text.rlike(_JSON_NUMBER) & is_finite(number), number)
     return F.struct(entry["key"].alias("ts"), price.alias("price"))
 
 
 def _decode_object(fields: Column, typed: Column) -> Column:
-    names_one_symbol = F.size(F.array_remove(F.map_keys(fields), "symb")) == F.size(fields) - 1
+    has_one_symb = F.size(F.array_remove(F.map_keys(fields), "symb")) == F.size(fields) - 1
     entries = F.filter(F.map_entries(fields), lambda entry: entry["key"] != "symb")
     return F.struct(
-        F.when(names_one_symbol, non_empty_string(typed["symb"])).alias("symb"),
+        F.when(has_one_symb, non_empty_string(typed["symb"])).alias("symb"),
         F.sort_array(F.transform(entries, _bar)).alias("bars"),
     )
 
@@ -70,26 +74,33 @@ def non_empty_string(value: Column) -> Column:
 
 
 def decode_objects(rows: DataFrame, text: str) -> DataFrame:
-    """Replace a text column by `object_pos`, `symb` and `bars`, with one row per object.
+    """Replace a text column by one row per object, with `object_pos`, `symb`, `ts` and `price`.
 
-    `bars` lists (`ts`, `price`) in label order, repeated labels included; `price` is null unless
-    the value is a finite JSON number, bare or quoted. `symb` is null unless the object has exactly
-    one, a non-empty string. A malformed text gives one row in which all three are null.
+    The arrays `ts` and `price` are in label order, repeated labels included. A price is null
+    unless it is a finite JSON number, bare or quoted. `symb` is null unless the object has exactly
+    one, a non-empty string. A malformed text gives one row in which all four are null.
     """
     kept = [name for name in rows.columns if name != text]
-    listed = rows.withColumn(text, _as_array_text(F.col(text)))
     # A map of strings keeps repeated keys but cannot tell "7" from 7; a variant can.
     objects = parse_objects(F.col(text), "map<string,string>")
     typed = F.from_json(text, "array<struct<symb:variant>>", _STRICT)
     decoded = F.posexplode_outer(F.zip_with(objects, typed, _decode_object))
-    return listed.select(*kept, decoded.alias("object_pos", "object")).select(
-        *kept, "object_pos", "object.symb", "object.bars"
+    return (
+        rows.withColumn(text, _as_array_text(F.col(text)))
+        .select(*kept, decoded.alias("object_pos", "object"))
+        .select(*kept, "object_pos", "object.symb", "object.bars.ts", "object.bars.price")
     )
 
 
 def repeats_a_label() -> Column:
     """Whether a row of `decode_objects` names some label more than once."""
-    return F.size(F.array_distinct("bars.ts")) < F.size("bars")
+    return F.size(F.array_distinct("ts")) < F.size("ts")
+
+
+def has_bad_price() -> Column:
+    """Whether a row of `decode_objects` has a null among its prices."""
+    # No price is infinite, so the search ends in null exactly if it passes a null.
+    return F.array_contains("price", math.inf).isNull()
 
 
 def encode_object(symb: Column, labels: Column, prices: Column) -> Column:

@@ -76,7 +76,7 @@ class BatchLog:
             *batch_window(self._options),
             "verdict",
             F.when(is_accepted, F.col("symb")).alias("symb"),
-            F.when(is_accepted, last_of("bars.ts")).alias("last_label"),
+            F.when(is_accepted, last_of("ts")).alias("last_label"),
         ).agg(
             F.count_if(is_record).alias("verdicts"),
             F.count_if(is_record & (F.col("object_pos") <= 0)).alias("messages"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartrhyme.defaults import BATCH_SECONDS
 from chartrhyme.streaming.feed import Feed
 
 
@@ -40,15 +39,19 @@ def kafka_feed(
     servers: str,
     topic: str,
     group_id: str | None = None,
-    trigger_seconds: int = BATCH_SECONDS,
+    poll_seconds: int = 10,
     grace_seconds: int = 10,
 ) -> Feed:
-    """Subscribe to a topic. `grace_seconds` must cover the clock skew between brokers and Spark."""
+    """Subscribe to a topic. `grace_seconds` must cover the clock skew between brokers and Spark.
+
+    A batch is searched two polls after its end and the grace have passed, so `poll_seconds` sets
+    how soon its report appears. How often there is one is up to the job's batch length.
+    """
     source = spark.readStream.format("kafka").options(**kafka_options(servers, topic, group_id))
     return Feed(
         records=as_messages(source.load()),
         clock=wall_clock(spark, "arrived_at"),
         arrival="arrived_at",
-        trigger={"processingTime": f"{trigger_seconds} seconds"},
+        trigger={"processingTime": f"{poll_seconds} seconds"},
         grace_seconds=grace_seconds,
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartrhyme.functions.blockwise import Table, block_function
+from chartrhyme.functions.blockwise import Table, block_function, unfold
 from chartrhyme.functions.columns import comparable, last_of
 from chartrhyme.operators import messages
 from chartrhyme.operators.probes import match_snapshots
@@ -149,7 +149,7 @@ class ForecastOutcomes:
         entries = self._open.read(before=trigger).union(new.select(*self._open.columns))
         entry = F.struct("batch_start", "last_label", "forecast_sign", "last_price")
         timelines = entries.groupBy("symb").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        linked = timelines.select("*", _next_greater("entries.last_label")).select(
+        linked = unfold(timelines, _next_greater("entries.last_label")).select(
             "symb",
             F.get("entries", "pos").alias("entry"),
             F.get("entries", "later_pos")["batch_start"].alias("settled_in"),
