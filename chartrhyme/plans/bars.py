@@ -34,9 +34,9 @@ def snapshot_message_export(
     lines = spark.read.text(path).withColumn("payload", F.col("value"))
     return decode_objects(lines, "value").select(
         "symb",
-        first_of("bars.ts").alias("first_label"),
-        last_of("bars.ts").alias("last_label"),
-        last_of("bars.price").alias("last_price"),
+        first_of("ts").alias("first_label"),
+        last_of("ts").alias("last_label"),
+        last_of("price").alias("last_price"),
         "payload",
     )
 
@@ -48,9 +48,8 @@ def history_file_export(
     path = f"{inputs.output_folder(spark, output_dir)}/history"
     wide_objects(last_prices(inputs.minute_bars(spark, data_dir), 60), HIST_SIZE).write.text(path)
     objects = decode_objects(spark.read.text(path), "value")
-    return objects.select("symb", F.posexplode("bars").alias("bar_idx", "bar")).select(
-        "symb", F.col("bar.ts").alias("label"), "bar.price", F.col("bar_idx").cast("long")
-    )
+    bars = objects.select("*", F.posexplode("ts").alias("pos", "label"))
+    return bars.selectExpr("symb", "label", "price[pos] AS price", "bigint(pos) AS bar_idx")
 
 
 def bar_corrections_merge(

@@ -12,6 +12,7 @@ from chartrhyme.sources.archive import restore_files
 from chartrhyme.sources.catalog import read_table
 from chartrhyme.sources.scratch import materialize, scratch_folder
 from chartrhyme.streaming.replay import Replay
+from chartrhyme.streaming.service import MatchService
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -74,7 +75,13 @@ def history_folder(spark: SparkSession, data_dir: str) -> str:
 def names_folder(spark: SparkSession, data_dir: str) -> str:
     """A folder with the archived name files, restored in their order of delivery."""
     archive = read_table(spark, data_dir, "name_files")
-    return restore_files(archive, f"{scratch_folder(spark)}/names", keep_order=True)
+    return restore_files(archive, f"{scratch_folder(spark)}/names")
+
+
+def match_service(spark: SparkSession, data_dir: str) -> MatchService:
+    """The live service, prepared from the archived history and name files."""
+    hist_path, names_path = history_folder(spark, data_dir), names_folder(spark, data_dir)
+    return MatchService.from_files(spark, hist_path, names_path)
 
 
 def message_replay(spark: SparkSession, data_dir: str) -> Replay:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartrhyme.operators import messages, quality
 from chartrhyme.operators.history import HistoryFiles, labelled_bars, read_history, roll_forward
 from chartrhyme.operators.index import WindowIndex
-from chartrhyme.operators.names import load_names
+from chartrhyme.operators.names import read_names
 from chartrhyme.operators.windows import scaled_snapshot_bars
 from chartrhyme.plans import inputs
 from chartrhyme.sources.catalog import read_table, write_table
@@ -56,14 +56,14 @@ def window_index_build(
 
 def symbol_names_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON name files into one display name per symbol."""
-    return load_names(read_files(spark, inputs.names_folder(spark, data_dir)))
+    return read_names(spark, inputs.names_folder(spark, data_dir))
 
 
 def snapshot_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each object in each live message its verdict: accepted, or why it is refused."""
     records = messages.of_topic(read_table(spark, data_dir, "snapshot_messages")).distinct()
     return messages.validate(records).select(
-        *messages.SNAPSHOT_ID, "symb", F.array_size("bars").alias("bar_count"), "verdict"
+        *messages.SNAPSHOT_ID, "symb", F.array_size("ts").alias("bar_count"), "verdict"
     )
 
 
@@ -86,3 +86,13 @@ def live_history_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bars on which live snapshots disagree with the loaded history."""
     history = inputs.daily_history(spark, data_dir)
     return quality.price_mismatches(history, inputs.snapshots(spark, data_dir))
+
+
+def history_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the history bars that leap by a tenth or more, as splits and typing errors do."""
+    return quality.price_jumps(inputs.daily_history(spark, data_dir))
+
+
+def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the offsets that the message archive lacks, before a replay relies on it."""
+    return quality.offset_gaps(read_table(spark, data_dir, "snapshot_messages"))

@@ -78,6 +78,13 @@ def returns_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("symb", *_PLACE, "similarity")
 
 
+def mirror_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the past stretch that ran most nearly opposite to each symbol's latest bars."""
+    series = inputs.minute_series(spark, data_dir)
+    matches = best_own_match(series, measure=scoring.best_by_mirror)
+    return matches.select("symb", *_PLACE, "correlation")
+
+
 def price_volume_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the past stretch that resembles the present in both price and traded volume."""
     volume = F.coalesce(F.col("volume").cast("double"), F.lit(0.0))

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartrhyme.defaults import LIVE_TOPIC, RT_SIZE
+from chartrhyme.defaults import RT_SIZE
 from chartrhyme.functions.columns import is_finite
 from chartrhyme.operators import messages, report
 from chartrhyme.operators.bars import minute_prices
-from chartrhyme.operators.history import read_history
 from chartrhyme.operators.index import WindowIndex
-from chartrhyme.operators.names import load_names
 from chartrhyme.operators.probes import match_snapshots, past_only_matches
 from chartrhyme.operators.series import Series
 from chartrhyme.operators.windows import latest_bars
@@ -18,24 +16,7 @@ from chartrhyme.sources.catalog import read_table
 from chartrhyme.sources.documents import ReportDocuments
 from chartrhyme.sources.report_csv import ReportFolder, read_report, write_report
 from chartrhyme.sources.scratch import materialize
-from chartrhyme.sources.wide_json import read_files
-
-
-def report_backlog(
-    backlog: DataFrame,
-    hist_path: str,
-    names_path: str,
-    output_dir: str,
-    topic: str = LIVE_TOPIC,
-    rt_size: int = RT_SIZE,
-    hist_size: int | None = None,
-) -> None:
-    """Treat a table of messages as one batch, and add its report to a CSV folder."""
-    spark = backlog.sparkSession
-    blocks = read_history(spark, hist_path, hist_size).window_blocks(rt_size)
-    names = load_names(read_files(spark, names_path))
-    newest = materialize(messages.newest(messages.accepted_snapshots(backlog, topic, rt_size)))
-    write_report(report.match_report(blocks, newest, names), output_dir)
+from chartrhyme.streaming.service import report_backlog
 
 
 def batch_match_report(
