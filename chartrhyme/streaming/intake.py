@@ -22,11 +22,11 @@ def _once(feed: Feed, records: DataFrame) -> DataFrame:
 
 
 class SnapshotIntake:
-    """`bars` gets the bars of accepted snapshots, `quarantine` each record with a refusal."""
+    """Lands the bars of accepted snapshots, and puts each record with a refusal in `quarantine`."""
 
     def __init__(self, spark: SparkSession, folder: str, options: LiveOptions = LiveOptions()):
         self._folder, self._options = folder, options
-        self.bars = AppendTable(
+        self._bars = AppendTable(
             spark,
             f"{folder}/bars",
             "msg_partition int, msg_offset long, object_pos int, pos int, symb string,"
@@ -44,9 +44,13 @@ class SnapshotIntake:
         records = _once(feed, messages.of_topic(feed.records, self._options.topic))
         return feed.start(records, self._folder, self._land)
 
+    def read(self) -> DataFrame:
+        """The bars landed so far."""
+        return self._bars.read()
+
     def _land(self, records: DataFrame, trigger: int) -> None:
         verdicts = materialize(messages.validate(records, self._options.rt_size))
-        self.bars.append(messages.live_bars(messages.accepted(verdicts)), trigger)
+        self._bars.append(messages.live_bars(messages.accepted(verdicts)), trigger)
         refusal = F.struct("object_pos", F.col("verdict").alias("reason"))
         refused = verdicts.where(F.col("verdict") != "accepted").groupBy(*RECORD_ID)
         refusals = refused.agg(F.sort_array(F.collect_list(refusal)).alias("refusals"))
@@ -54,11 +58,11 @@ class SnapshotIntake:
 
 
 class BatchLog:
-    """`log` gets a row per finished batch: what arrived, what was refused, and its version."""
+    """Logs a line per finished batch: what arrived, what was refused, and its version."""
 
     def __init__(self, spark: SparkSession, folder: str, options: LiveOptions = LiveOptions()):
         self._folder, self._options = folder, options
-        self.log = AppendTable(
+        self._log = AppendTable(
             spark,
             f"{folder}/log",
             "batch_start timestamp_ntz, message_count long, malformed_count long,"
@@ -83,6 +87,10 @@ class BatchLog:
         )
         return feed.start(tallies.where("verdicts > 0").drop("window"), self._folder, self._write)
 
+    def read(self) -> DataFrame:
+        """The lines of all finished batches."""
+        return self._log.read()
+
     def _write(self, tallies: DataFrame, trigger: int) -> None:
         verdict = F.col("verdict")
         kinds = {
@@ -101,4 +109,4 @@ class BatchLog:
                 for name, applies in kinds.items()
             ),
         )
-        self.log.append(lines, trigger)
+        self._log.append(lines, trigger)

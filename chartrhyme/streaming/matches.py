@@ -20,11 +20,11 @@ from chartrhyme.streaming.service import LiveOptions, batch_snapshots, snapshot_
 
 
 class CurrentMatches:
-    """`table` holds each symbol's newest snapshot and its best match, if it has one."""
+    """Keeps a table of each symbol's newest snapshot and its best match, if it has one."""
 
     def __init__(self, blocks: DataFrame, folder: str, options: LiveOptions = LiveOptions()):
         self._blocks, self._folder, self._options = blocks, folder, options
-        self.table = KeyedTable(
+        self._matches = KeyedTable(
             blocks.sparkSession,
             f"{folder}/matches",
             "symb string, last_label string, last_price double, start_label string,"
@@ -37,14 +37,18 @@ class CurrentMatches:
         newest = messages.newest(snapshot_stream(feed, self._options))
         return feed.start(newest, self._folder, self._upsert, output_mode="update")
 
+    def read(self) -> DataFrame:
+        """The serving table as it is."""
+        return self._matches.read()
+
     def _upsert(self, snapshots: DataFrame, trigger: int) -> None:
         matches = match_snapshots(self._blocks, snapshots, how="left")
         renamed = matches.withColumnsRenamed({"start_ts": "start_label", "end_ts": "end_label"})
-        self.table.upsert(renamed.withColumn("last_price", last_of("live.price")), trigger)
+        self._matches.upsert(renamed.withColumn("last_price", last_of("live.price")), trigger)
 
 
 class MatchAlerts:
-    """`alerts` gets a row whenever a symbol's best similarity crosses `threshold`."""
+    """Raises or clears an alert whenever a symbol's best similarity crosses `threshold`."""
 
     def __init__(
         self,
@@ -57,7 +61,7 @@ class MatchAlerts:
         self._threshold = threshold
         spark = blocks.sparkSession
         self._standing = KeyedTable(spark, f"{folder}/standing", "symb string", keys=["symb"])
-        self.alerts = AppendTable(
+        self._alerts = AppendTable(
             spark,
             f"{folder}/alerts",
             "symb string, batch_start timestamp_ntz, alert string, start_label string,"
@@ -68,6 +72,10 @@ class MatchAlerts:
         """Start or resume the alerts. Those that stand at a stop still stand afterwards."""
         return feed.start(batch_snapshots(feed, self._options), self._folder, self._raise_and_clear)
 
+    def read(self) -> DataFrame:
+        """Every alert raised or cleared so far."""
+        return self._alerts.read()
+
     def _raise_and_clear(self, snapshots: DataFrame, trigger: int) -> None:
         matches = match_snapshots(self._blocks, snapshots, ["batch_start"]).select(
             "symb",
@@ -86,7 +94,7 @@ class MatchAlerts:
         )
         changes = timeline.where("batch_start IS NOT NULL AND is_strong != was_strong")
         alert = F.when(F.col("is_strong"), "raised").otherwise("cleared")
-        self.alerts.append(changes.withColumn("alert", alert), trigger)
+        self._alerts.append(changes.withColumn("alert", alert), trigger)
         self._standing.replace_all(timeline.where("is_last AND is_strong"), trigger)
 
 
