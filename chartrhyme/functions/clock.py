@@ -21,6 +21,11 @@ def plus_seconds(ts: Column, seconds: Column | int) -> Column:
     return ts + F.expr("INTERVAL 1 SECOND") * seconds
 
 
+def from_epoch_seconds(seconds: Column | int) -> Column:
+    """The time a whole number of seconds after the start of 1970."""
+    return plus_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01'"), seconds)
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The signed difference in seconds, with fractions."""
     return (later - earlier).cast("decimal(18,6)").cast("double")
@@ -28,8 +33,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def period_start(ts: Column, seconds: Column | int) -> Column:
     """Floor a time to a period. Periods that divide a day are aligned to midnight."""
-    elapsed = F.floor(epoch_seconds(ts) / seconds) * seconds
-    return plus_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01'"), elapsed)
+    return from_epoch_seconds(F.floor(epoch_seconds(ts) / seconds) * seconds)
 
 
 def as_instant(ts: Column) -> Column:

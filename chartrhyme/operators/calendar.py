@@ -11,12 +11,23 @@ from chartrhyme.functions.clock import plus_seconds, seconds_between
 from chartrhyme.operators.series import Series
 
 
-def _days(start: Column, end: Column) -> Column:
-    return F.explode(F.sequence(start.cast("date"), end.cast("date")))
+def _each_between(first: Column, last: Column) -> Column:
+    return F.explode(F.when(first <= last, F.sequence(first, last)))
+
+
+def _calendar_days(sessions: DataFrame, start: str, end: str) -> Column:
+    """A generator of the days from `start` to `end`, as far as the calendar reaches."""
+    reach = sessions.selectExpr(
+        "min(least(session_date, date(open_ts)))", "max(greatest(session_date, date(close_ts)))"
+    )
+    first_day, last_day = map(F.lit, reach.first())
+    first, last = (F.col(name).cast("date") for name in (start, end))
+    return _each_between(F.greatest(first, first_day), F.least(last, last_day))
 
 
 def _by_day(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("day", _days(F.col("open_ts"), F.col("close_ts")))
+    days = _each_between(F.col("open_ts").cast("date"), F.col("close_ts").cast("date"))
+    return sessions.withColumn("day", days)
 
 
 def _minutes_since_open(ts: Column) -> Column:
@@ -28,36 +39,33 @@ def session_coverage(bars: DataFrame, sessions: DataFrame) -> DataFrame:
 
     `longest_gap` is the longest run of minutes without one. `bars` may hold repeats.
     """
-    ts = F.col("ts")
-    lifetimes = bars.groupBy("symb").agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
-    expected = lifetimes.withColumn("session_date", _days(F.col("first"), F.col("last")))
+    session_minutes = F.greatest(F.ceil(_minutes_since_open(F.col("close_ts"))), F.lit(0))
+    lifetimes = bars.groupBy("symb").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    expected = lifetimes.withColumn("session_date", _calendar_days(sessions, "first", "last"))
     covered = (
-        bars.withColumn("day", ts.cast("date"))
+        bars.withColumn("day", F.col("ts").cast("date"))
         .join(_by_day(sessions), "day")
-        .where((F.col("open_ts") <= ts) & (_minutes_since_open(ts) < _session_minutes()))
+        .withColumn("minute", F.floor(_minutes_since_open(F.col("ts"))))
+        .where(F.col("minute").between(0, session_minutes - 1))
         .groupBy("symb", "session_date")
-        .agg(F.sort_array(F.collect_set(F.floor(_minutes_since_open(ts)))).alias("minutes"))
+        .agg(F.sort_array(F.collect_set("minute")).alias("minutes"))
     )
     minutes = F.coalesce("minutes", F.array())
     gaps = F.zip_with(
         F.array_prepend(minutes, F.lit(-1).cast("long")),
-        F.array_append(minutes, _session_minutes()),
+        F.array_append(minutes, session_minutes),
         lambda earlier, later: later - earlier - 1,
     )
     both = expected.join(sessions, "session_date").join(covered, ["symb", "session_date"], "left")
     return both.select(
         "symb",
         "session_date",
-        _session_minutes().alias("session_minutes"),
+        session_minutes.alias("session_minutes"),
         F.size(minutes).cast("long").alias("covered_minutes"),
         F.array_max(gaps).alias("longest_gap"),
     )
 
 
-def _session_minutes() -> Column:
-    return F.greatest(F.ceil(_minutes_since_open(F.col("close_ts"))), F.lit(0))
-
-
 def fill_gaps(series: Series, sessions: DataFrame) -> DataFrame:
     """Give every symbol a price at every session minute from its first bar to the market's last.
 
@@ -66,16 +74,15 @@ def fill_gaps(series: Series, sessions: DataFrame) -> DataFrame:
     last_bar = series.runs.agg(F.max(F.array_max("ts"))).scalar()
     until = F.coalesce("next_ts", last_bar + F.expr("INTERVAL 1 MICROSECOND"))
     spans = series.steps().withColumn("until", until).withColumnRenamed("ts", "source_ts")
-    daily = spans.withColumn("day", _days(F.col("source_ts"), F.col("until")))
+    daily = spans.withColumn("day", _calendar_days(sessions, "source_ts", "until"))
     midnight = F.col("day").cast("timestamp_ntz")
     start = F.greatest("source_ts", "open_ts", "taken_until", midnight)
     stop = F.least("until", "close_ts", plus_seconds(midnight, 86_400))
     ranges = daily.join(_by_day(_without_overlap(sessions)), "day").withColumns(
         {"first": F.ceil(_minutes_since_open(start)), "last": F.ceil(_minutes_since_open(stop)) - 1}
     )
-    minutes = F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last")))
     ts = plus_seconds(F.col("open_ts"), 60 * F.col("minute"))
-    return ranges.withColumn("minute", minutes).select(
+    return ranges.withColumn("minute", _each_between(F.col("first"), F.col("last"))).select(
         "symb", ts.alias("ts"), "price", "source_ts", (ts != F.col("source_ts")).alias("is_filled")
     )
 
@@ -83,5 +90,6 @@ def fill_gaps(series: Series, sessions: DataFrame) -> DataFrame:
 def _without_overlap(sessions: DataFrame) -> DataFrame:
     """Add `taken_until`, up to which earlier sessions already supply the same minutes."""
     same_grid = Window.partitionBy(F.date_part(F.lit("SECOND"), "open_ts"))
-    earlier = same_grid.orderBy("open_ts", "session_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = same_grid.orderBy("open_ts", "session_date")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return sessions.withColumn("taken_until", F.max("close_ts").over(earlier))

@@ -39,9 +39,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other edge."""
     roles = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = roles.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return nodes.where("is_high = 1 AND edges > 1").isEmpty()
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return roles.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
 def follow_to_roots(nodes: DataFrame, keys: Sequence[str], node: str) -> DataFrame:

@@ -29,8 +29,7 @@ class HistoryFiles:
     @classmethod
     def decode(cls, files: DataFrame) -> HistoryFiles:
         """Parse rows of `file_id` and `body`, once."""
-        bodies = spread_scan(files.select("file_id", "body"), "file_id")
-        decoded = decode_objects(bodies, "body")
+        decoded = decode_objects(spread_scan(files.select("file_id", "body")), "body")
         objects = materialize(decoded.withColumn("repeats", repeats_a_label()))
         symbols = objects.where(F.col("symb").isNotNull()).groupBy("symb")
         repeated = symbols.agg(((F.count("*") > 1) | F.bool_or("repeats")).alias("repeats"))

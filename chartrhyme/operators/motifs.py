@@ -80,7 +80,9 @@ def motifs_and_outliers(series: Series, size: int = RT_SIZE) -> DataFrame:
     return both.select(*series.keys, F.inline("extremes"))
 
 
-@block_function(start_idx="long", parent_idx="long", ancestor="long", depth="int", at_root="boolean")
+@block_function(
+    start_idx="long", parent_idx="long", ancestor="long", depth="int", at_root="boolean"
+)
 def _climb_within_block(nodes: np.ndarray, parents: np.ndarray) -> Table:
     """Follow parents as far as one block's sorted `nodes` allow. A root is its own parent."""
     ancestors, depths = parents.copy(), (parents != nodes).astype(int)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import HIST_SIZE, RT_SIZE
-from chartrhyme.functions.columns import best_first, stretch
+from chartrhyme.functions.columns import best_first, last_of, stretch
 from chartrhyme.operators.probes import probe_blocks
 from chartrhyme.operators.series import Series
 from chartrhyme.operators.skew import grid_join, lookup_join, top_per_key
@@ -27,15 +27,7 @@ def answer_requests(
         & F.col("as_of").isNotNull()
         & F.col("rt_size").between(2, F.col("hist_size"))
     )
-    questions = filled.where(is_valid).select(*_QUESTION).distinct()
-    blocks = materialize(_blocks_for(series, questions))
-    probes = materialize(_probes(blocks, questions, series.block_size))
-
-    def positions(bound: str) -> Column:
-        return F.transform(f"probes.{bound}", lambda idx: idx - F.col("first_idx"))
-
-    found = probe_blocks(blocks, probes, ["symb", "block"], (positions("first"), positions("last")))
-    best = top_per_key(found, _QUESTION, best_first("start_idx"))
+    best = _best_windows(series, filled.where(is_valid).select(*_QUESTION).distinct())
     status = (
         F.when(~is_valid, "invalid")
         .when(F.col("similarity").isNull(), "no_match")
@@ -46,59 +38,63 @@ def answer_requests(
     )
 
 
-def _blocks_for(series: Series, questions: DataFrame) -> DataFrame:
-    """Blocks of the requested symbols, reaching back far enough for their longest snapshot.
+def _best_windows(series: Series, questions: DataFrame) -> DataFrame:
+    """Search blocks that reach back far enough for the longest snapshot asked of their symbol."""
+    extents = series.runs.groupBy("symb", "length").agg(F.max(last_of("ts")).alias("last_ts"))
+    possible = lookup_join(questions, extents, ["symb"]).where("rt_size <= length / 2")
+    questions = materialize(possible.selectExpr(*_QUESTION, "least(as_of, last_ts) AS moment"))
+    reaches = questions.groupBy("symb").agg((F.max("rt_size") - 1).alias("reach"))
+    blocks = materialize(series.joined(materialize(reaches)).blocks(before="reach", after=1))
+    located = _with_snapshot_block(questions, blocks, series.block_size)
+    probes = materialize(_probes(located, blocks, series.block_size))
+
+    def positions(bound: str) -> Column:
+        return F.transform(f"probes.{bound}", lambda idx: idx - F.col("first_idx"))
+
+    found = probe_blocks(blocks, probes, ["symb", "block"], (positions("first"), positions("last")))
+    return top_per_key(found, _QUESTION, best_first("start_idx"))
+
+
+def _with_snapshot_block(questions: DataFrame, blocks: DataFrame, block_size: int) -> DataFrame:
+    """Add the `block` of the last bar at or before each question's `moment`, if there is one.
 
-    A block answers for the moments from `valid_from`, its first own bar, to the next block's.
+    This as-of lookup is an equi-join: a block is listed under each day up to the next block.
     """
-    lengths = series.runs.select("symb", "length").distinct()
-    possible = lookup_join(questions, lengths, ["symb"]).where("rt_size <= length / 2")
-    needs = possible.groupBy("symb").agg(
-        (F.max("rt_size") - 1).alias("reach"), F.max("as_of").alias("last_asked")
-    )
-    needs = materialize(needs)
-    blocks = series.joined(needs).blocks(before="reach", after=1).join(needs, "symb")
-    own_start = (F.col("block") * series.block_size - F.col("first_idx")).cast("int")
-    return blocks.select(
+    own_start = f"int(block * {block_size} - first_idx)"
+    periods = blocks.selectExpr(
         "symb",
         "block",
-        "first_idx",
-        "ts",
-        "price",
-        "last_asked",
-        F.get("ts", own_start).alias("valid_from"),
-        F.get("ts", own_start + series.block_size).alias("valid_until"),
+        f"ts[{own_start}] AS since",
+        f"get(ts, {own_start} + {block_size}) AS until",
+        f"explode(sequence(date(ts[{own_start}]), date(element_at(ts, -1)))) AS day",
+    )
+    same_day = questions.withColumn("day", F.col("moment").cast("date")).join(
+        periods, ["symb", "day"]
     )
+    return same_day.where("since <= moment AND (until IS NULL OR moment < until)")
 
 
-def _probes(blocks: DataFrame, questions: DataFrame, block_size: int) -> DataFrame:
+def _probes(questions: DataFrame, blocks: DataFrame, block_size: int) -> DataFrame:
     """Each question's snapshot, once for every block in which one of its windows ends.
 
     `first` and `last` bound the `start_idx` of those windows.
     """
-    as_of, size = F.col("as_of"), F.col("rt_size")
-    # An as-of lookup by equi-join: a block is listed under each day that it answers for.
-    until = F.least("valid_until", "last_asked")
-    days = F.sequence(F.col("valid_from").cast("date"), until.cast("date"))
-    by_day = blocks.where("valid_from <= last_asked").withColumn("day", F.explode(days))
-    located = grid_join(
-        questions.withColumn("day", as_of.cast("date")), by_day, ["symb", "day"], cell=(1024, 16)
-    ).where((F.col("valid_from") <= as_of) & F.nvl(as_of < F.col("valid_until"), F.lit(True)))
-    snapshot_pos = F.size(F.filter("ts", lambda ts: ts <= as_of)) - size
-    placed = located.withColumn("pos", snapshot_pos).where("first_idx + pos >= rt_size")
-    snapshot_idx = F.col("first_idx") + F.col("pos")
-    ranges = placed.select(
+    placed = (
+        grid_join(questions, blocks, ["symb", "block"], cell=(1024, 1))
+        .withColumn("pos", F.expr("size(filter(ts, t -> t <= moment)) - rt_size"))
+        .where("first_idx + pos >= rt_size")
+    )
+    ranges = placed.withColumn("shape", stretch("price", "pos", "rt_size")).selectExpr(
         *_QUESTION,
-        stretch("price", "pos", "rt_size").alias("shape"),
-        (F.greatest(snapshot_idx - F.col("hist_size"), F.lit(0)) + size - 1).alias("first_end"),
-        (snapshot_idx - 1).alias("last_end"),
+        "shape",
+        "greatest(first_idx + pos - hist_size, 0) + rt_size - 1 AS first_end",
+        "first_idx + pos - 1 AS last_end",
     )
-    reached = F.sequence(*(F.floor(F.col(end) / block_size) for end in ("first_end", "last_end")))
-    block_start = F.col("block") * block_size
-    return ranges.withColumn("block", F.explode(reached)).select(
+    reached = f"explode(sequence(first_end div {block_size}, last_end div {block_size})) AS block"
+    return ranges.selectExpr("*", reached).selectExpr(
         *_QUESTION,
         "block",
         "shape",
-        (F.greatest("first_end", block_start) - size + 1).alias("first"),
-        (F.least("last_end", block_start + block_size - 1) - size + 1).alias("last"),
+        f"greatest(first_end, block * {block_size}) - rt_size + 1 AS first",
+        f"least(last_end + 1, (block + 1) * {block_size}) - rt_size AS last",
     )

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.functions.columns import stretch
-from chartrhyme.operators.skew import pack_runs, task_count
+from chartrhyme.operators.skew import pack_runs
+from chartrhyme.session import task_count
 
 BLOCK_SIZE_SETTING = "spark.chartrhyme.blockSize"
 _DEFAULT_BLOCK_SIZE = 2048
@@ -124,7 +125,8 @@ class Series:
         first = f"greatest(first_idx - {after}, 0) div {size}"
         last = f"greatest(least(first_idx + run_size + {before}, length) - 1, 0) div {size}"
         reached = self.runs.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
-        pieces = self._clip(reached, f"block * {size} - {before}", f"(block + 1) * {size} + {after}")
+        start, stop = f"block * {size} - {before}", f"(block + 1) * {size} + {after}"
+        pieces = self._clip(reached, start, stop)
         lanes = pieces.selectExpr("*", f"block % {self.tasks * _LANES_PER_TASK} AS lane")
         return self._stitch(lanes.repartition(self.tasks, *self.keys, "lane"), "lane", "block")
 
@@ -165,8 +167,8 @@ class Series:
     def _stitch(self, pieces: DataFrame, *groups: str) -> DataFrame:
         """Join the adjacent runs of each series and group into one."""
         identity = [*self.keys, "length", *groups]
-        piece = f"struct(first_idx, {', '.join(self.fields)})"
-        gathered = pieces.groupBy(*identity).agg(F.expr(f"sort_array(collect_list({piece})) AS runs"))
+        runs = f"sort_array(collect_list(struct(first_idx, {', '.join(self.fields)}))) AS runs"
+        gathered = pieces.groupBy(*identity).agg(F.expr(runs))
         arrays = [f"flatten(runs.{name}) AS {name}" for name in self.fields]
         return gathered.selectExpr(*identity, "runs[0].first_idx AS first_idx", *arrays)
 

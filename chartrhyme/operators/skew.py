@@ -1,10 +1,15 @@
 """Ranking, packing and joining that stay parallel when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartrhyme.session import task_count
 from chartrhyme.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.chartrhyme.maxBroadcastProbeBytes"
@@ -13,18 +18,12 @@ _PROBES_PER_PACK = 512
 _MAX_SPLIT_KEYS = 20_000
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose work is far larger than its bytes, and which AQE must not merge."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
-def spread_scan(rows: DataFrame, key: str) -> DataFrame:
+def spread_scan(rows: DataFrame) -> DataFrame:
     """Repartition a scan of fewer files than there are cores, ahead of costly per-row work."""
     spark = rows.sparkSession
     if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
         return rows
-    return rows.repartition(task_count(spark), key)
+    return rows.repartition(task_count(spark))
 
 
 def top_per_key(
@@ -60,18 +59,30 @@ def pack_runs(
     has the keys, one array per field, `run_size`, and its place in the sort: partition `part` and
     row number `row`. Range bounds come from a sample, so the result is written down once.
     """
-    placed = (
-        rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
-    )
-    runs = placed.groupBy(*keys, "part", F.expr(f"row div {limit}")).agg(
-        F.min("row").alias("row"),
-        F.count("*").alias("run_size"),
-        F.sort_array(F.collect_list(F.struct("row", *fields))).alias("run"),
+
+    # `collect_list` would shuffle the sorted rows once more; Arrow only lays offsets over them.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, earlier_rows = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            is_start = np.arange(len(batch)) % limit == 0
+            for key in keys:
+                changes = pc.not_equal(batch[key][1:], batch[key][:-1]).fill_null(True)
+                is_start[1:] |= changes.to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(is_start)
+            offsets = np.append(starts, len(batch)).astype(np.int32)
+            labels = batch.select(keys).take(starts)
+            places = np.full(len(starts), part), earlier_rows + starts, np.diff(offsets)
+            arrays = (pa.ListArray.from_arrays(offsets, batch[name]) for name in fields)
+            yield pa.record_batch([*labels.columns, *places, *arrays], names)
+            earlier_rows += len(batch)
+
+    layout = rows.selectExpr(
+        *keys, "0L AS part", "0L AS row", "0 AS run_size", *(f"array({f}) AS {f}" for f in fields)
     )
-    arrays = [F.col("run")[name].alias(name) for name in fields]
-    return materialize(runs.select(*keys, "part", "row", "run_size", *arrays))
+    names = layout.columns
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    ordered = ranges.sortWithinPartitions(*keys, *order).select(*keys, *fields)
+    return materialize(ordered.mapInArrow(pack, layout.schema))
 
 
 def lookup_join(

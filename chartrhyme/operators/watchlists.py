@@ -44,7 +44,8 @@ def match_across_list(series: Series, members: DataFrame, size: int = RT_SIZE) -
     snapshots, and a task hands on only the best candidate for each entry.
     """
     past = materialize(series.without_last(size).window_blocks(size))
-    blocks = grid_join(members, past, ["symb"], cell=(64, 4)).withColumnRenamed("symb", "match_symb")
+    listed = grid_join(members, past, ["symb"], cell=(64, 4))
+    blocks = listed.withColumnRenamed("symb", "match_symb")
     snapshots = series.snapshots(size).select("symb", F.col("live.price").alias("shape"))
     probes = materialize(lookup_join(members, snapshots, ["symb"]))
     found = probe_blocks(blocks, probes, ["list_id"]).where("symb != match_symb")

@@ -49,7 +49,8 @@ def supplier_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the search and report to each supplier's daily top line price, in cents."""
     lines = read_table(spark, data_dir, "lineitem").where(is_finite(F.col("l_extendedprice")))
     days = lines.dropna(subset=["l_suppkey", "l_shipdate"]).groupBy(
-        F.col("l_suppkey").cast("string").alias("symb"), F.col("l_shipdate").cast("date").alias("ts")
+        F.col("l_suppkey").cast("string").alias("symb"),
+        F.col("l_shipdate").cast("date").alias("ts"),
     )
     bars = days.agg(F.round(F.max("l_extendedprice") * 100).alias("price"))
     names = read_table(spark, data_dir, "supplier").select(
@@ -115,5 +116,6 @@ def match_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether a symbol's batches keep following one past stretch or jump between them."""
-    blocks, snapshots = inputs.daily_blocks(spark, data_dir), inputs.batch_snapshots(spark, data_dir)
+    blocks = inputs.daily_blocks(spark, data_dir)
+    snapshots = inputs.batch_snapshots(spark, data_dir)
     return report.drift(match_snapshots(blocks, snapshots, ["batch_start"]))

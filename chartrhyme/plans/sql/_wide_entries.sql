@@ -17,7 +17,8 @@ parsed AS (
 ),
 checked AS (
   SELECT id, items,
-    coalesce(list_bool_and(list_transform(items, lambda o: json_type(o) = 'OBJECT')), false) AS sound
+    coalesce(list_bool_and(list_transform(items, lambda o: json_type(o) = 'OBJECT')), false)
+      AS sound
   FROM parsed
 ),
 objects AS (

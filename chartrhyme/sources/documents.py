@@ -14,7 +14,8 @@ class ReportDocuments:
     """A keyed table that takes the service's batches in any order, and any number of times."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, f"batch_start timestamp_ntz, {report_schema()}", _KEYS)
+        schema = f"batch_start timestamp_ntz, {report_schema()}"
+        self._table = KeyedTable(spark, path, schema, _KEYS)
 
     def load(self, batches: DataFrame) -> None:
         """Replace all rows of each symbol and version for which `batches` has a newer report."""

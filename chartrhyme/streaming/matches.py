@@ -148,7 +148,8 @@ class ForecastOutcomes:
     def _with_settling_batch(self, snapshots: DataFrame, trigger: int) -> DataFrame:
         """Open and new forecasts, each with the batch `settled_in` that shows its outcome.
 
-        A symbol's timeline has one small entry per batch, however many messages it had.
+        A symbol's timeline has one small entry per open forecast and per batch of this trigger,
+        however many messages it had.
         """
         move = F.col("next_price") - last_of("past.price")
         new = match_snapshots(self._blocks, snapshots, ["batch_start"], how="left").withColumns(
@@ -156,7 +157,8 @@ class ForecastOutcomes:
         )
         entries = self._open.read(before=trigger).union(new.select(*self._open.columns))
         entry = F.struct("batch_start", "last_label", "forecast_sign", "last_price")
-        timelines = entries.groupBy("symb").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        timeline = F.sort_array(F.collect_list(entry))
+        timelines = entries.groupBy("symb").agg(timeline.alias("entries"))
         linked = unfold(timelines, _next_greater("entries.last_label")).select(
             "symb",
             F.get("entries", "pos").alias("entry"),

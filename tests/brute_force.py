@@ -38,7 +38,8 @@ def warp_cost(first: Sequence[float], second: Sequence[float], band: int) -> flo
     cost = {(-1, -1): 0.0}
     for i, value in enumerate(first):
         for j in range(max(i - band, 0), min(i + band + 1, len(second))):
-            before = min(cost.get(cell, math.inf) for cell in ((i - 1, j), (i, j - 1), (i - 1, j - 1)))
+            sources = ((i - 1, j), (i, j - 1), (i - 1, j - 1))
+            before = min(cost.get(cell, math.inf) for cell in sources)
             cost[i, j] = before + (value - second[j]) ** 2
     return cost[len(first) - 1, len(second) - 1]
 
@@ -51,10 +52,16 @@ def correlations(first: Sequence, second: Sequence) -> np.ndarray:
 
 def bars_by_symbol(data_dir: str, column: str = "price") -> dict[str, list]:
     """One column of the clean minute bars, in time order per symbol."""
-    query = f"SELECT symb, list({column} ORDER BY ts) FROM ({statement('clean_bars')}) GROUP BY symb"
+    query = f"SELECT symb, list({column} ORDER BY ts) FROM ({statement('clean_bars')}) GROUP BY 1"
     return dict(zip(*(values.to_pylist() for values in run_sql(query, data_dir).columns)))
 
 
+def scores_by_symbol(data_dir: str) -> dict[str, dict[int, float]]:
+    """`own_scores` of each symbol that has any, in the order of the symbols."""
+    series = sorted(bars_by_symbol(data_dir).items())
+    return {symb: scores for symb, prices in series if (scores := own_scores(prices))}
+
+
 def scaled_windows(data_dir: str) -> dict[tuple[str, int], list[float]]:
     """Every non-flat window of the minute bars, by symbol and start."""
     return {

@@ -180,7 +180,7 @@ def _watchlists() -> list[dict]:
 
 
 def _requests(rng: random.Random) -> list[dict]:
-    moments = [None, datetime(2020, 1, 1), datetime(2024, 3, 12), datetime(2030, 1, 1)]
+    moments = [None, datetime(2020, 1, 1), datetime(2024, 3, 12), datetime(9999, 12, 31)]
     moments += [opening + rng.randrange(SESSION_MINUTES) * MINUTE for opening in OPENINGS * 3]
     return [
         dict(
@@ -218,7 +218,8 @@ def _line_items(rng: random.Random) -> list[dict]:
         for supplier, days in ((1, 200), (2, 150), (3, 70), (None, 200))
         for price in walk(rng, 400)
     ]
-    lines += [(1, None, 5.0), (1, datetime(1999, 1, 1), math.nan), (3, datetime(1998, 1, 1), -0.125)]
+    lines += [(1, None, 5.0), (1, datetime(1999, 1, 1), math.nan)]
+    lines += [(3, datetime(1998, 1, 1), -0.125)]
     return [dict(zip(("l_suppkey", "l_shipdate", "l_extendedprice"), line)) for line in lines]
 
 

@@ -33,7 +33,7 @@ def options(spark, tmp_path):
 
 
 def report_lines(folder):
-    lines = (line for path in folder.rglob("*.csv") for line in path.read_text("utf-8").splitlines())
+    lines = "".join(path.read_text("utf-8") for path in folder.rglob("*.csv")).splitlines()
     return sorted([*row[:7], f"{float(row[7]):.12f}"] for row in csv.reader(lines))
 
 

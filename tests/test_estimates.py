@@ -32,10 +32,10 @@ def snapshots_of(spark, charts):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_similarity_quantiles(spark, market):
-    scores = {s: brute_force.own_scores(p) for s, p in brute_force.bars_by_symbol(market).items()}
+    scores = brute_force.scores_by_symbol(market)
     found = rows_of(matching.approx_similarity_quantiles(spark, market))
     assert [row[:3] for row in found] == [
-        (symb, pct, len(own)) for symb, own in sorted(scores.items()) if own for pct in (10, 50, 90, 99)
+        (symb, pct, len(own)) for symb, own in scores.items() for pct in (10, 50, 90, 99)
     ]
     for symb, pct, count, similarity in found:
         assert rank_error(similarity, scores[symb].values(), pct / 100) <= 0.005 * count + 1
@@ -57,7 +57,8 @@ def test_frequent_shapes(spark, market):
 
 def test_feed_delays(spark, market):
     query = """
-        SELECT time_bucket(INTERVAL 5 MINUTE, received_at) AS start, count(DISTINCT symb) AS symbols,
+        SELECT time_bucket(INTERVAL 5 MINUTE, received_at) AS start,
+          count(DISTINCT symb) AS symbols,
           list((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS delays
         FROM (SELECT DISTINCT * FROM ticks WHERE symb IS NOT NULL AND ts IS NOT NULL)
         GROUP BY start ORDER BY start
@@ -74,7 +75,7 @@ def test_feed_delays(spark, market):
 def test_significance_agrees_with_an_independent_simulation(spark, market, request):
     found = rows_of(matching.match_significance(spark, market))
     series, rng = brute_force.bars_by_symbol(market), random.Random(5)
-    assert [row[0] for row in found] == sorted(s for s in series if brute_force.own_scores(series[s]))
+    assert [row[0] for row in found] == list(brute_force.scores_by_symbol(market))
     for symb, similarity, p_value in found:
         prices, scores = series[symb], brute_force.own_scores(series[symb])
         changes = np.diff(prices[-59:]).tolist()

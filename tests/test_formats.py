@@ -55,8 +55,8 @@ def test_an_object_needs_exactly_one_symbol_that_is_a_string(spark):
     good = {'"7"': "7", '"true"': "true", '" a "': " a ", '"\\uac00\\""': '가"'}
     bad = ["7", "true", "null", '""', '["A"]', '"A", "symb": "A"', "1e999", '{"a": 1, "a": 2}']
     symbols = good | dict.fromkeys(bad)
-    found = decoded(spark, [f'{A},{{"symb": {text}}},{B}' for text in symbols], "object_pos", "symb")
-    assert found == [
+    payloads = [f'{A},{{"symb": {text}}},{B}' for text in symbols]
+    assert decoded(spark, payloads, "object_pos", "symb") == [
         (i, pos, symb)
         for i, middle in enumerate(symbols.values())
         for pos, symb in enumerate(["A", middle, "B"])
@@ -115,7 +115,8 @@ def test_a_wide_table_unpivots_to_bars(spark):
 
 
 @pytest.mark.parametrize(
-    ("time_type", "time"), [("string", "007"), ("timestamp_ntz", datetime(2024, 3, 10, 2, 5, 0, 7))]
+    ("time_type", "time"),
+    [("string", "007"), ("string", ""), ("timestamp_ntz", datetime(2024, 3, 10, 2, 5, 0, 7))],
 )
 def test_the_csv_report_comes_back_unchanged(spark, tmp_path, time_type, time):
     names = [None, " padded ", 'a "b", c', "back\\", '\\"', "가𠮷", "#1", "a\nb", "a\r\nb", "a\r"]

@@ -1,7 +1,7 @@
 """The learned models against plain NumPy versions and held-out data."""
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -103,11 +103,11 @@ def test_direction_model_learns_a_pull_to_the_mean_and_ignores_later_bars(spark)
         series = Series.from_bars(frame(spark, "symb string, ts timestamp_ntz, price double", bars))
         return series.window_blocks(59, follow=10)
 
-    model = DirectionModel.fit(blocks(prices), date(2024, 3, 18))
-    scored = rows_of(model.score(blocks(prices), date(2024, 3, 18)), "went_up", "up_probability")
+    model = DirectionModel.fit(blocks(prices), CUTOFF.date())
+    scored = rows_of(model.score(blocks(prices), CUTOFF.date()), "went_up", "up_probability")
     assert roc_area(*zip(*scored)) > 0.75
     other_future = blocks(prices[:1500] + sorted(prices[1500:]))
-    assert np.array_equal(DirectionModel.fit(other_future, date(2024, 3, 18)).weights, model.weights)
+    assert np.array_equal(DirectionModel.fit(other_future, CUTOFF.date()).weights, model.weights)
 
 
 def test_blend_equals_least_squares_on_the_settled_trials(spark, market):

@@ -86,9 +86,9 @@ def test_warped_match_equals_brute_force(spark, market):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_screening_reports_a_true_score_close_to_the_best(spark, market):
-    scores = {s: brute_force.own_scores(p) for s, p in brute_force.bars_by_symbol(market).items()}
+    scores = brute_force.scores_by_symbol(market)
     found = matching.approx_best_match(spark, market).collect()
-    assert sorted(row.symb for row in found) == sorted(symb for symb in scores if scores[symb])
+    assert sorted(row.symb for row in found) == list(scores)
     for row in found:
         assert row.similarity == pytest.approx(scores[row.symb][row.start_idx], abs=1e-12)
         assert row.similarity >= max(scores[row.symb].values()) - 1e-4

@@ -25,7 +25,9 @@ def test_correlation_equals_the_textbook_value(history, snapshot):
 
 
 @relaxed
-@given(st.lists(st.integers(0, 3), min_size=4, max_size=150), st.integers(-9, 20), st.integers(0, 30))
+@given(
+    st.lists(st.integers(0, 3), min_size=4, max_size=150), st.integers(-9, 20), st.integers(0, 30)
+)
 def test_best_in_range_takes_the_earliest_of_many_ties(history, behind, width):
     windows = Shapes.sliding(np.array(history, dtype=float), 4)
     first = np.arange(len(windows)) - behind

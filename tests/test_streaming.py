@@ -92,7 +92,8 @@ def daily_blocks(spark, market):
     ],
 )
 def test_message_streams_survive_a_crash(spark, market, daily_blocks, tmp_path, result, job_type):
-    job = job_type(daily_blocks if job_type.__module__ == matches.__name__ else spark, f"{tmp_path}/out")
+    source = daily_blocks if job_type.__module__ == matches.__name__ else spark
+    job = job_type(source, f"{tmp_path}/out")
     cuts = ("2024-03-10 02:21:00", "2024-03-15 10:06:00")
     run_in_cuts_with_a_crash(job, spark, market, tmp_path, "snapshot_messages", "arrived_at", cuts)
     assert_same_table(job.read().toArrow(), run_sql(statement(result), market))
@@ -133,7 +134,8 @@ def test_the_clock_alone_closes_a_batch_and_empty_batches_write_nothing(spark, t
     paths = (f"{tmp_path}/{name}.json" for name in ("history", "names"))
     service = MatchService.from_files(spark, *paths, LiveOptions(rt_size=3))
     inbox, reports = Inbox(spark, tmp_path), ReportFolder(spark, f"{tmp_path}/out")
-    query = service.start(replace(inbox.feed, trigger={"processingTime": "0 seconds"}), reports, reports.path)
+    running_feed = replace(inbox.feed, trigger={"processingTime": "0 seconds"})
+    query = service.start(running_feed, reports, reports.path)
     try:
         inbox.send((0, 1, "made-up junk"), (1, 11, SNAPSHOT))
         query.processAllAvailable()
