@@ -21,7 +21,7 @@ from chartrhyme.functions.blockwise import Table, block_function, numpy_rows, un
 from chartrhyme.functions.columns import span_of, stretch
 from chartrhyme.functions.shapes import SCALE_STEPS, scale_to_steps, windows_of
 from chartrhyme.operators.corrections import apply_corrections
-from chartrhyme.operators.series import Series, bars_from, window_place
+from chartrhyme.operators.series import Series, bars_from, window_place, window_positions
 from chartrhyme.sources.scratch import materialize
 from chartrhyme.sources.stored import KeyedTable
 
@@ -79,6 +79,21 @@ class WindowIndex:
         """
         return self._windows(self.blocks())
 
+    def scaled_windows(self) -> DataFrame:
+        """One row per stored window: its place and its values as the array of doubles `scaled`."""
+        size, width = self.size, self.size * _STEP_TYPE.itemsize
+
+        @F.arrow_udf("array<double>")
+        def unpack(packed: pa.Array) -> pa.Array:
+            values = unpack_steps(b"".join(packed.to_pylist()), size) / SCALE_STEPS
+            offsets = np.arange(0, values.size + 1, size, dtype=np.int32)
+            is_flat = pa.array(~values.any(axis=1))
+            return pa.ListArray.from_arrays(offsets, values.ravel(), mask=is_flat)
+
+        scaled = unpack(F.expr(f"substring(scaled, pos * {width} + 1, {width})"))
+        windows = self.blocks().select("*", window_positions())
+        return windows.select("symb", *window_place(size), scaled.alias("scaled"))
+
     def refresh(self, deciding: DataFrame) -> DataFrame:
         """Apply deciding corrections, and list the windows that they add, remove or change.
 

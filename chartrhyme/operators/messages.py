@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartrhyme.defaults import BATCH_SECONDS, LIVE_TOPIC, RT_SIZE
 from chartrhyme.functions.clock import period_start
 from chartrhyme.functions.columns import last_of
+from chartrhyme.operators.skew import spread_scan
 from chartrhyme.sources.wide_json import decode_objects, has_bad_price, repeats_a_label
 
 RECORD_ID = ("msg_partition", "msg_offset")
@@ -23,6 +24,11 @@ def of_topic(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
     return messages.where(F.col("topic") == topic).select(*RECORD_ID, "arrived_at", "payload")
 
 
+def distinct_records(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
+    """Each record of one topic in a table once, however often it was delivered."""
+    return spread_scan(of_topic(messages, topic).distinct())
+
+
 def validate(records: DataFrame, rt_size: int = RT_SIZE) -> DataFrame:
     """Replace `payload` by the rows of `decode_objects`, each with a `verdict`.
 
@@ -51,7 +57,7 @@ def accepted_snapshots(
     messages: DataFrame, topic: str = LIVE_TOPIC, rt_size: int = RT_SIZE
 ) -> DataFrame:
     """The accepted snapshots in a table of messages, counting each record once."""
-    return accepted(validate(of_topic(messages, topic).distinct(), rt_size))
+    return accepted(validate(distinct_records(messages, topic), rt_size))
 
 
 def newest(snapshots: DataFrame, *groups: Column | str) -> DataFrame:

@@ -21,7 +21,7 @@ from chartrhyme.session import task_count
 
 BLOCK_SIZE_SETTING = "spark.chartrhyme.blockSize"
 _DEFAULT_BLOCK_SIZE = 2048
-_LANES_PER_TASK = 8
+_LANES = 65_536
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,6 @@ class Series:
     keys: tuple[str, ...]
     fields: tuple[str, ...]
     block_size: int
-    tasks: int
 
     @classmethod
     def from_bars(
@@ -63,7 +62,7 @@ class Series:
         numbered = runs.join(offsets, [*keys, "part"]).selectExpr(
             *keys, "length", "row + shift AS first_idx", "run_size", *fields
         )
-        return cls(numbered, tuple(keys), tuple(fields), block_size, task_count(spark))
+        return cls(numbered, tuple(keys), tuple(fields), block_size)
 
     def with_whole_series(self, rows: DataFrame) -> Series:
         """Add further series that each lie whole in one row, as ordered arrays per field."""
@@ -127,8 +126,9 @@ class Series:
         reached = self.runs.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
         start, stop = f"block * {size} - {before}", f"(block + 1) * {size} + {after}"
         pieces = self._clip(reached, start, stop)
-        lanes = pieces.selectExpr("*", f"block % {self.tasks * _LANES_PER_TASK} AS lane")
-        return self._stitch(lanes.repartition(self.tasks, *self.keys, "lane"), "lane", "block")
+        lanes = pieces.selectExpr("*", f"block % {_LANES} AS lane")
+        spread = lanes.repartition(task_count(self.runs), *self.keys, "lane")
+        return self._stitch(spread, "lane", "block")
 
     def window_blocks(self, size: int, follow: int = 0) -> DataFrame:
         """Blocks in which at least one window starts, with up to `follow` bars after the last.
@@ -150,7 +150,7 @@ class Series:
 
         The snapshot is copied to every lane of its series, so the blocks are not shuffled again.
         """
-        last_lane = f"least(length div {self.block_size}, {self.tasks * _LANES_PER_TASK - 1})"
+        last_lane = f"least(length div {self.block_size}, {_LANES - 1})"
         lanes = f"explode(sequence(0, {last_lane})) AS lane"
         copies = self.snapshots(size).selectExpr(*self.keys, "live", lanes)
         past = self.without_last(size).window_blocks(size, follow)

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartrhyme.session import task_count
+from chartrhyme.session import file_count, task_count
 from chartrhyme.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.chartrhyme.maxBroadcastProbeBytes"
@@ -19,11 +19,9 @@ _MAX_SPLIT_KEYS = 20_000
 
 
 def spread_scan(rows: DataFrame) -> DataFrame:
-    """Repartition a scan of fewer files than there are cores, ahead of costly per-row work."""
-    spark = rows.sparkSession
-    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return rows
-    return rows.repartition(task_count(spark))
+    """Repartition rows from fewer files than there are cores, ahead of costly per-row work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if file_count(rows) >= cores else rows.repartition(cores)
 
 
 def top_per_key(
@@ -43,9 +41,8 @@ def top_per_key(
         place = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
         return candidates.withColumn("_rank", place).where(F.col("_rank") <= limit)
 
-    spark = rows.sparkSession
-    if limit >= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, F.pmod(F.xxhash64(*rows.columns), task_count(spark))).drop("_rank")
+    if limit >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, F.pmod(F.xxhash64(*rows.columns), task_count(rows))).drop("_rank")
     kept = cut(rows)
     return kept.withColumnRenamed("_rank", rank) if rank else kept.drop("_rank")
 
@@ -80,9 +77,8 @@ def pack_runs(
         *keys, "0L AS part", "0L AS row", "0 AS run_size", *(f"array({f}) AS {f}" for f in fields)
     )
     names = layout.columns
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
-    ordered = ranges.sortWithinPartitions(*keys, *order).select(*keys, *fields)
-    return materialize(ordered.mapInArrow(pack, layout.schema))
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return materialize(ordered.select(*keys, *fields).mapInArrow(pack, layout.schema))
 
 
 def lookup_join(
@@ -105,7 +101,7 @@ def grid_join(
     `cell` rows on a side is hashed into lanes on that side and copied across the other side's
     lanes, so that every pair meets exactly once. Both inputs are read twice, first for their keys.
     """
-    tasks = task_count(left.sparkSession)
+    tasks = task_count(left, right)
     grids = _grid_sizes(left, right, keys, cell, cells=4 * tasks)
     cell_keys = list(keys) if grids is None else [*keys, "_left", "_right"]
 

@@ -61,7 +61,7 @@ def symbol_names_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each object in each live message its verdict: accepted, or why it is refused."""
-    records = messages.of_topic(read_table(spark, data_dir, "snapshot_messages")).distinct()
+    records = messages.distinct_records(read_table(spark, data_dir, "snapshot_messages"))
     return messages.validate(records).select(
         *messages.SNAPSHOT_ID, "symb", F.array_size("ts").alias("bar_count"), "verdict"
     )

@@ -1,6 +1,6 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The session settings that the jobs are tuned for, and how many tasks they ask of a cluster."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -16,7 +16,17 @@ def session_builder(app_name: str = "chartrhyme") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose work is far larger than its bytes, and which AQE must not merge."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def task_count(*inputs: DataFrame) -> int:
+    """Tasks for a stage whose work is far larger than its bytes, and which AQE must not merge.
+
+    That is one per core, or for larger inputs one per file, up to the shuffle partitions.
+    """
+    spark = inputs[0].sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if most <= cores else max(cores, min(sum(map(file_count, inputs)), most))
+
+
+def file_count(rows: DataFrame) -> int:
+    """The number of files that a plan reads. `inputFiles` would fetch their names one by one."""
+    return len(rows._jdf.inputFiles())

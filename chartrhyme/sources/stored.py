@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartrhyme.sources.folders import child_names, publish
+from chartrhyme.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,8 @@ class KeyedTable(_NumberedFolders):
         return self._read("changes", numbers, ", _deleted boolean, _commit long")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
+        # Once stored, the changed keys have a known size; if they are few, nothing is shuffled.
+        newest = materialize(changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit")))
         changed = changes.where(~F.col("_deleted")).join(newest, [*self.keys, "_commit"], "semi")
         untouched = rows.join(newest, list(self.keys), "anti")
         return untouched.select(*self.columns).union(changed.select(*self.columns))

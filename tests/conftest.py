@@ -10,7 +10,7 @@ from chartrhyme.operators.series import BLOCK_SIZE_SETTING
 from chartrhyme.operators.skew import BROADCAST_SETTING
 from chartrhyme.session import session_builder
 from tests.market import write_market
-from tests.support import settings
+from tests.support import KEEP_PARTITIONS, settings
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,6 @@ def market(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the paths that large data takes: many blocks per series, and no broadcast of probes."""
-    with settings(spark, {BLOCK_SIZE_SETTING: 47, BROADCAST_SETTING: 0}):
+    """Take the paths of large data: series span partitions and blocks; probes are not broadcast."""
+    with settings(spark, {BLOCK_SIZE_SETTING: 47, BROADCAST_SETTING: 0, **KEEP_PARTITIONS}):
         yield

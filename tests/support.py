@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from chartrhyme.operators.series import Series
 
+KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A small table that is held by the JVM, so that reading it starts no Python worker."""

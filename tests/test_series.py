@@ -5,14 +5,14 @@ import pytest
 from chartrhyme.operators.series import BLOCK_SIZE_SETTING
 from chartrhyme.operators.windows import sliding_windows
 from tests import brute_force
-from tests.support import rows_of, series_of, settings
+from tests.support import KEEP_PARTITIONS, rows_of, series_of, settings
 
 PRICES = {"long": list(range(100, 160)), "exact": list(range(14)), "one": [5]}
 
 
 @pytest.fixture(scope="module", params=[1, 7, 2048])
 def series(spark, request):
-    with settings(spark, {BLOCK_SIZE_SETTING: request.param}):
+    with settings(spark, {BLOCK_SIZE_SETTING: request.param, **KEEP_PARTITIONS}):
         return series_of(spark, **PRICES)
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from chartrhyme.operators import skew
 from chartrhyme.operators.graphs import connected_components, follow_to_roots
 from chartrhyme.operators.series import Series
-from tests.support import frame, rows_of, settings
+from chartrhyme.sources.scratch import materialize
+from tests.support import KEEP_PARTITIONS, frame, rows_of, settings
 
 
 def skewed(spark, count):
-    """Nine rows in ten have the key `hot`."""
+    """Nine rows in ten have the key `hot`. They lie in eight files."""
     key = F.when(F.col("id") % 10 > 0, "hot").otherwise(F.col("id").cast("string"))
-    return spark.range(count).select(key.alias("symb"), F.col("id").alias("ts"))
+    rows = spark.range(0, count, 1, 8).select(key.alias("symb"), F.col("id").alias("ts"))
+    return materialize(rows)
 
 
 def largest_task_share(rows):
@@ -28,7 +30,7 @@ def final_plan(rows, capsys):
 
 @pytest.fixture(autouse=True)
 def eight_tasks(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": 8}):
+    with settings(spark, {"spark.sql.shuffle.partitions": 8, **KEEP_PARTITIONS}):
         yield
 
 

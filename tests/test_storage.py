@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from chartrhyme.operators.index import WindowIndex, unpack_steps
+from chartrhyme.operators.index import WindowIndex
 from chartrhyme.plans.bars import bar_corrections_merge
 from chartrhyme.sources.catalog import read_table
 from chartrhyme.sources.documents import ReportDocuments
@@ -70,17 +70,15 @@ def test_documents_keep_the_newest_batch_whatever_the_order_of_loads(spark, tmp_
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_refreshed_index_equals_a_new_one_and_rewrites_only_touched_symbols(spark, tmp_path):
-    prices = [i * i % 17 for i in range(120)]
+    prices = [i * i % 17 for i in range(120)] + [3, 3, 3]
     index = WindowIndex.build(series_of(spark, A=prices, B=prices, C=[1, 5]), str(tmp_path), size=3)
     schema = "symb string, ts long, is_delete boolean, price double"
     index.refresh(frame(spark, schema, [("A", 0, True, None), ("C", 2, False, 2.0)]))
-    stored = {}
-    for symb, _, packed in rows_of(index.blocks(), "symb", "first_idx", "scaled"):
-        stored.setdefault(symb, []).extend((unpack_steps(packed, 3) / 1e6).tolist())
-    assert stored == {
-        symb: [brute_force.scale(window) for window in brute_force.windows(values, 3)]
+    assert rows_of(index.scaled_windows(), "symb", "start_idx", "scaled") == [
+        (symb, start, brute_force.scale(window))
         for symb, values in {"A": prices[1:], "B": prices, "C": [1, 5, 2]}.items()
-    }
+        for start, window in enumerate(brute_force.windows(values, 3))
+    ]
     assert {row.symb for row in spark.read.parquet(f"{tmp_path}/changes-1").collect()} == {"A", "C"}
 
 

@@ -163,6 +163,13 @@ def test_intake_lands_a_record_once_however_late_its_copy_and_keeps_refusals(spa
     ]
 
 
+def test_late_trades_are_set_aside_once(spark, market, tmp_path):
+    job = ticks.MinuteBars(spark, str(tmp_path))
+    inputs.tick_replay(spark, market).run(job.start)
+    late = f"{statement('clean_ticks')} WHERE received_at > ts + INTERVAL 10 MINUTE"
+    assert_same_table(job.late_ticks.read().toArrow(), run_sql(late, market))
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(spark, market):
     archive, spans = read_table(spark, market, "ticks"), []
 
