@@ -7,6 +7,7 @@ times that fall into a daylight-saving gap. These expressions give the same resu
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR_SECONDS = 3_600
 _SECONDS_BEFORE_1970 = 62_135_596_800
 
 
@@ -16,6 +17,11 @@ def epoch_seconds(ts: Column) -> Column:
     return (ts - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("long") - _SECONDS_BEFORE_1970
 
 
+def epoch_hour(ts: Column) -> Column:
+    """Whole hours since 1970, rounded down."""
+    return F.floor(epoch_seconds(ts) / HOUR_SECONDS)
+
+
 def plus_seconds(ts: Column, seconds: Column | int) -> Column:
     """The time a whole number of seconds later."""
     return ts + F.expr("INTERVAL 1 SECOND") * seconds

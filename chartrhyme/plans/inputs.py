@@ -8,6 +8,7 @@ from chartrhyme.operators.bars import clean_bars, clean_ticks
 from chartrhyme.operators.history import HistoryFiles
 from chartrhyme.operators.names import load_names
 from chartrhyme.operators.series import Series
+from chartrhyme.operators.skew import spread_scan
 from chartrhyme.sources.archive import restore_files
 from chartrhyme.sources.catalog import read_table
 from chartrhyme.sources.scratch import materialize, scratch_folder
@@ -86,7 +87,7 @@ def match_service(spark: SparkSession, data_dir: str) -> MatchService:
 
 def message_replay(spark: SparkSession, data_dir: str) -> Replay:
     """The archived live topic, ready to be streamed again."""
-    return Replay(read_table(spark, data_dir, "snapshot_messages"), "arrived_at")
+    return Replay(spread_scan(read_table(spark, data_dir, "snapshot_messages")), "arrived_at")
 
 
 def tick_replay(spark: SparkSession, data_dir: str) -> Replay:

@@ -14,6 +14,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = hadoop_path(spark, folder)

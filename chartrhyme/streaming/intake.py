@@ -11,21 +11,16 @@ from chartrhyme.operators.skew import lookup_join
 from chartrhyme.sources.scratch import materialize
 from chartrhyme.sources.stored import AppendTable
 from chartrhyme.streaming.feed import Feed
+from chartrhyme.streaming.ledger import Ledger
 from chartrhyme.streaming.service import LiveOptions, batch_window
 
 
-def _once(feed: Feed, records: DataFrame) -> DataFrame:
-    """Each record once. A copy has its original's arrival time, so it is either still known or
-    behind the watermark, however much later it is delivered.
-    """
-    return feed.with_watermark(records).dropDuplicates([*RECORD_ID, "event_time"])
-
-
 class SnapshotIntake:
     """Lands the bars of accepted snapshots, and puts each record with a refusal in `quarantine`."""
 
     def __init__(self, spark: SparkSession, folder: str, options: LiveOptions = LiveOptions()):
         self._folder, self._options = folder, options
+        self._ledger = Ledger(f"{folder}/ledger", RECORD_ID, "arrived_at")
         self._bars = AppendTable(
             spark,
             f"{folder}/bars",
@@ -40,15 +35,16 @@ class SnapshotIntake:
         )
 
     def start(self, feed: Feed) -> StreamingQuery:
-        """Start or resume the intake."""
-        records = _once(feed, messages.of_topic(feed.records, self._options.topic))
-        return feed.start(records, self._folder, self._land)
+        """Start or resume the intake. Records may come in any order, and any number of times."""
+        records = messages.of_topic(feed.records, self._options.topic)
+        return feed.start(records, self._folder, self._land, condense=lambda rows: rows.distinct())
 
     def read(self) -> DataFrame:
         """The bars landed so far."""
         return self._bars.read()
 
-    def _land(self, records: DataFrame, trigger: int) -> None:
+    def _land(self, delivered: DataFrame, trigger: int) -> None:
+        records = self._ledger.admit(delivered, trigger)
         verdicts = materialize(messages.validate(records, self._options.rt_size))
         self._bars.append(messages.live_bars(messages.accepted(verdicts)), trigger)
         refusal = F.struct("object_pos", F.col("verdict").alias("reason"))
@@ -71,42 +67,35 @@ class BatchLog:
         )
 
     def start(self, feed: Feed) -> StreamingQuery:
-        """Start or resume the log. Its state is a tally per open batch, symbol and last label."""
-        records = feed.with_clock(messages.of_topic(feed.records, self._options.topic))
-        verdicts = messages.validate(_once(feed, records), self._options.rt_size)
+        """Start or resume the log. Its state is one small row per object of an open batch."""
+        records = messages.of_topic(feed.records, self._options.topic)
         is_accepted = F.col("verdict") == "accepted"
-        is_record = F.col("msg_offset").isNotNull()
-        tallies = verdicts.groupBy(
-            *batch_window(self._options),
-            "verdict",
-            F.when(is_accepted, F.col("symb")).alias("symb"),
-            F.when(is_accepted, last_of("ts")).alias("last_label"),
-        ).agg(
-            F.count_if(is_record).alias("verdicts"),
-            F.count_if(is_record & (F.col("object_pos") <= 0)).alias("messages"),
+        facts = {
+            "symb": F.when(is_accepted, F.col("symb")),
+            "last_label": F.when(is_accepted, last_of("ts")),
+        }
+        verdicts = messages.validate(records, self._options.rt_size).withColumns(facts)
+        # Grouping by an object's id merges the copies of a record, first of all within each task.
+        objects = feed.with_watermark(verdicts).groupBy(
+            *batch_window(self._options), *messages.SNAPSHOT_ID, "verdict", *facts
         )
-        return feed.start(tallies.where("verdicts > 0").drop("window"), self._folder, self._write)
+        counted = objects.agg(F.count("verdict").alias("copies")).where("copies > 0")
+        return feed.start(counted.drop("window"), self._folder, self._write)
 
     def read(self) -> DataFrame:
         """The lines of all finished batches."""
         return self._log.read()
 
-    def _write(self, tallies: DataFrame, trigger: int) -> None:
+    def _write(self, objects: DataFrame, trigger: int) -> None:
         verdict = F.col("verdict")
-        kinds = {
-            "malformed_count": verdict == "malformed",
-            "accepted_count": verdict == "accepted",
-            "refused_count": ~verdict.isin("malformed", "accepted"),
-            "stale_count": F.col("last_label") < F.col("version"),
-        }
-        versions = tallies.groupBy("batch_start").agg(F.max("last_label").alias("version"))
-        batches = lookup_join(tallies, versions, ["batch_start"]).groupBy("batch_start", "version")
+        versions = objects.groupBy("batch_start").agg(F.max("last_label").alias("version"))
+        batches = lookup_join(objects, versions, ["batch_start"]).groupBy("batch_start", "version")
         lines = batches.agg(
-            F.sum("messages").alias("message_count"),
+            F.count_if(F.col("object_pos") <= 0).alias("message_count"),
+            F.count_if(verdict == "malformed").alias("malformed_count"),
+            F.count_if(verdict == "accepted").alias("accepted_count"),
+            F.count_if(~verdict.isin("malformed", "accepted")).alias("refused_count"),
             F.count_distinct("symb").alias("symbol_count"),
-            *(
-                F.sum(F.when(applies, F.col("verdicts")).otherwise(0)).alias(name)
-                for name, applies in kinds.items()
-            ),
+            F.count_if(F.col("last_label") < F.col("version")).alias("stale_count"),
         )
         self._log.append(lines, trigger)

@@ -148,11 +148,11 @@ def test_the_clock_alone_closes_a_batch_and_empty_batches_write_nothing(spark, t
     assert rows_of(reports.read(), "batch_start", "hist_date") == [(start, ts) for ts in "234"]
 
 
-def test_intake_lands_a_record_once_however_late_its_copy_and_keeps_refusals(spark, tmp_path):
+def test_intake_takes_each_record_once_in_any_order_and_keeps_refusals(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     job = intake.SnapshotIntake(spark, f"{tmp_path}/out", LiveOptions(rt_size=3))
     first, mixed = (0, 0, SNAPSHOT), (1, 9000, f"{{}},{SNAPSHOT}")
-    for delivery in ([first, first], [mixed], [first, mixed, (2, 9000, "made-up junk")]):
+    for delivery in ([first, first], [mixed], [first, mixed, (2, 1, "made-up junk")]):
         inbox.send(*delivery)
         job.start(inbox.feed).awaitTermination()
     landed = job.read().groupBy("msg_offset", "object_pos").count()
@@ -163,9 +163,13 @@ def test_intake_lands_a_record_once_however_late_its_copy_and_keeps_refusals(spa
     ]
 
 
-def test_late_trades_are_set_aside_once(spark, market, tmp_path):
-    job = ticks.MinuteBars(spark, str(tmp_path))
-    inputs.tick_replay(spark, market).run(job.start)
+def test_minute_bars_take_trades_in_any_order_and_set_late_ones_aside(spark, market, tmp_path):
+    inbox = Inbox(spark, tmp_path, "ticks", "received_at")
+    job = ticks.MinuteBars(spark, f"{tmp_path}/out")
+    for overlapping_part in ("tick_id % 3 > 0", "tick_id % 3 < 2"):
+        inbox.put(read_table(spark, market, "ticks").where(overlapping_part))
+        job.start(inbox.feed).awaitTermination()
+    assert_same_table(job.read().toArrow(), run_sql(statement("stream_minute_bars"), market))
     late = f"{statement('clean_ticks')} WHERE received_at > ts + INTERVAL 10 MINUTE"
     assert_same_table(job.late_ticks.read().toArrow(), run_sql(late, market))
 
