@@ -7,8 +7,6 @@ One object holds one symbol's bars, with a key per time label::
 A text holds one such object, an array of them, or several separated by commas or line breaks.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,28 +24,37 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS file_id", "value AS body")
 
 
-def parse_objects(array_text: Column, element_type: str) -> Column:
-    """Parse a JSON array of objects; null unless the whole text is exactly such an array.
+def parse_objects(array_text: Column) -> Column:
+    """Parse a JSON array of objects into maps; null unless the whole text is such an array.
 
     `from_json` stops at the end of the first value and ignores what follows. The text is therefore
     parsed with its own hash appended as a seal, which is reached only if nothing is left over.
+    Unlike structs, maps keep repeated keys and are never filled in part from a broken text.
     """
     seal = F.xxhash64(array_text).cast("string")
     sealed = F.concat(F.lit("["), array_text, F.lit(',[{"symb":"'), seal, F.lit('"}]]'))
-    parsed = F.from_json(sealed, f"array<array<{element_type}>>", _STRICT)
+    parsed = F.from_json(sealed, "array<array<map<string,string>>>", _STRICT)
 
     def is_whole(parts: Column) -> Column:
-        found = F.get(F.get(parts, 1), 0)["symb"].cast("string")
+        found = F.get(F.get(parts, 1), 0)["symb"]
         return (F.size(parts) == 2) & (found == seal) & F.forall(F.get(parts, 0), F.isnotnull)
 
     return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
 
 
 def _as_array_text(text: Column) -> Column:
-    commas_added = F.regexp_replace(text, _OBJECT_BEFORE_LINE_BREAK, "},")
-    listed = F.when(text.contains("\n"), commas_added).otherwise(text)
-    return F.when(text.rlike(_OPENS_ARRAY), text).otherwise(
-        F.concat(F.lit("["), listed, F.lit("]"))
+    """Rewrite any layout as an array; null if a line break stands for a comma inside an object."""
+
+    def listed(joint: str) -> Column:
+        return F.format_string("[%s]", F.regexp_replace(text, _OBJECT_BEFORE_LINE_BREAK, joint))
+
+    # A filler element lengthens the array only at breaks between its own elements.
+    outer_breaks = F.json_array_length(listed("},0,")) - F.json_array_length(listed("},"))
+    all_are_outer = outer_breaks == F.regexp_count(text, F.lit(_OBJECT_BEFORE_LINE_BREAK))
+    return (
+        F.when(text.rlike(_OPENS_ARRAY), text)
+        .when(~text.contains("\n"), F.format_string("[%s]", text))
+        .when(~text.contains("[") | all_are_outer, listed("},"))
     )
 
 
@@ -81,8 +88,8 @@ def decode_objects(rows: DataFrame, text: str) -> DataFrame:
     one, a non-empty string. A malformed text gives one row in which all four are null.
     """
     kept = [name for name in rows.columns if name != text]
-    # A map of strings keeps repeated keys but cannot tell "7" from 7; a variant can.
-    objects = parse_objects(F.col(text), "map<string,string>")
+    objects = parse_objects(F.col(text))
+    # A map of strings cannot tell "7" from 7; a variant can.
     typed = F.from_json(text, "array<struct<symb:variant>>", _STRICT)
     decoded = F.posexplode_outer(F.zip_with(objects, typed, _decode_object))
     return (
@@ -99,8 +106,7 @@ def repeats_a_label() -> Column:
 
 def has_bad_price() -> Column:
     """Whether a row of `decode_objects` has a null among its prices."""
-    # No price is infinite, so the search ends in null exactly if it passes a null.
-    return F.array_contains("price", math.inf).isNull()
+    return F.exists("price", F.isnull)
 
 
 def encode_object(symb: Column, labels: Column, prices: Column) -> Column:
