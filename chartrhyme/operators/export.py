@@ -1,11 +1,11 @@
 """The producer's side: turn bars into the wide JSON objects that the service reads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrhyme.functions.clock import minute_label
 from chartrhyme.operators.windows import latest_bars
-from chartrhyme.sources.wide_json import encode_object
+from chartrhyme.sources.wide_json import decode_objects, encode_object
 
 
 def wide_objects(minute_bars: DataFrame, count: int, min_count: int = 1) -> DataFrame:
@@ -16,3 +16,10 @@ def wide_objects(minute_bars: DataFrame, count: int, min_count: int = 1) -> Data
     labels = F.transform("live.ts", minute_label)
     payload = encode_object(F.col("symb"), labels, F.col("live.price"))
     return latest_bars(minute_bars, count, min_count).select(payload.alias("payload"))
+
+
+def read_exported(spark: SparkSession, path: str) -> DataFrame:
+    """Read `wide_objects` back from lines of text: `payload`, `symb`, `ts` and `price`."""
+    lines = spark.read.text(path).withColumn("payload", F.col("value"))
+    # Every exported object has a symbol, so one that the decoder refuses is the empty string.
+    return decode_objects(lines, "value").fillna({"symb": ""}).drop("object_pos")

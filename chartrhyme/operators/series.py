@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chartrhyme.functions.columns import stretch
 from chartrhyme.operators.skew import pack_runs
 from chartrhyme.session import task_count
+from chartrhyme.sources.scratch import materialize
 
 BLOCK_SIZE_SETTING = "spark.chartrhyme.blockSize"
 _DEFAULT_BLOCK_SIZE = 2048
@@ -59,7 +60,8 @@ class Series:
             f"sum(bars) OVER ({series} ORDER BY part) - bars - first_row AS shift",
             f"sum(bars) OVER ({series}) AS length",
         )
-        numbered = runs.join(offsets, [*keys, "part"]).selectExpr(
+        # Once stored, the offsets have a known size; if they are few, the runs are not shuffled.
+        numbered = runs.join(materialize(offsets), [*keys, "part"]).selectExpr(
             *keys, "length", "row + shift AS first_idx", "run_size", *fields
         )
         return cls(numbered, tuple(keys), tuple(fields), block_size)

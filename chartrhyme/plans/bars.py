@@ -8,14 +8,13 @@ from chartrhyme.functions.columns import first_of, last_of
 from chartrhyme.operators import corrections, quality
 from chartrhyme.operators.bars import is_usable, last_prices, minute_prices, resample
 from chartrhyme.operators.calendar import fill_gaps, session_coverage
-from chartrhyme.operators.export import wide_objects
+from chartrhyme.operators.export import read_exported, wide_objects
 from chartrhyme.operators.index import WindowIndex
 from chartrhyme.operators.windows import scaled_snapshot_bars, sliding_windows
 from chartrhyme.plans import inputs
 from chartrhyme.sources.catalog import read_table, write_table
 from chartrhyme.sources.scratch import materialize
 from chartrhyme.sources.stored import KeyedTable
-from chartrhyme.sources.wide_json import decode_objects
 
 
 def resampled_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,8 +30,7 @@ def snapshot_message_export(
     path = f"{inputs.output_folder(spark, output_dir)}/messages"
     bars = minute_prices(read_table(spark, data_dir, "ticks"))
     wide_objects(bars, RT_SIZE, min_count=RT_SIZE).write.text(path)
-    lines = spark.read.text(path).withColumn("payload", F.col("value"))
-    return decode_objects(lines, "value").select(
+    return read_exported(spark, path).select(
         "symb",
         first_of("ts").alias("first_label"),
         last_of("ts").alias("last_label"),
@@ -47,8 +45,7 @@ def history_file_export(
     """Write each symbol's latest minute bars as history files, and list the bars they hold."""
     path = f"{inputs.output_folder(spark, output_dir)}/history"
     wide_objects(last_prices(inputs.minute_bars(spark, data_dir), 60), HIST_SIZE).write.text(path)
-    objects = decode_objects(spark.read.text(path), "value")
-    bars = objects.select("*", F.posexplode("ts").alias("pos", "label"))
+    bars = read_exported(spark, path).select("*", F.posexplode("ts").alias("pos", "label"))
     return bars.selectExpr("symb", "label", "price[pos] AS price", "bigint(pos) AS bar_idx")
 
 

@@ -2,7 +2,7 @@
 
 `HOT` holds over a third of the bars, `LOOP` repeats itself exactly, `HALT` stands still in the
 middle, `DEAD` at the end, `EDGE` has exactly one past window, `NEW` only a snapshot and `TINY` not
-even that. `ECHO` and `TWIN` follow `HOT`.
+even that. `ECHO` and `TWIN` follow `HOT`. One symbol is the empty string.
 """
 
 import json
@@ -38,6 +38,7 @@ def _minute_bars(rng: random.Random) -> list[dict]:
         "EDGE": zip(times[::5], walk(rng, 118)),
         "NEW": zip(times[-59:], walk(rng, 59)),
         "TINY": zip(times[100::200], walk(rng, 3)),
+        "": zip(times, hot[400:465]),
     }
     bars = [(symb, ts, price) for symb, points in series.items() for ts, price in points]
     bars += [("HOT", times[7], 1234.5), ("HOT", times[9] + timedelta(seconds=20.5), 999.0)]
@@ -83,6 +84,7 @@ def _ticks(rng: random.Random) -> list[dict]:
             second = rng.choice([rng.uniform(0, 6000), rng.randrange(0, 6000, 300)])
             trades.append((symb, rng.choice(OPENINGS[::2]) + timedelta(seconds=second), price))
     trades += [("DEAD", OPENINGS[2] + i * MINUTE, 800.0) for i in range(125)]
+    trades += [("", OPENINGS[2] + i * MINUTE, 800.0 + i % 7) for i in range(70)]
     trades += [("HOT", OPENINGS[2], price) for price in BAD_PRICES]
     delays = [0.004] * 20 + [-0.5, -1500, 45, 600, 600.000001, 90_000]
     rows = [

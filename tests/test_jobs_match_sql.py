@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartrhyme.plans import sql
@@ -39,3 +40,13 @@ def test_on_odd_rows_with_series_that_span_many_blocks(spark, market, name):
 @pytest.mark.parametrize("name", ONE_OF_EACH_KIND)
 def test_on_the_sample_tables(spark, sample_tables, name):
     assert_matches_sql(spark, name, sample_tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["approx_market_match", "batch_match_report", "shape_clusters", "stream_match_restart"],
+)
+def test_empty_tables_give_no_rows(spark, market, tmp_path, name):
+    for table in Path(market).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), tmp_path / table.name)
+    assert JOBS[name](spark, str(tmp_path)).count() == 0
