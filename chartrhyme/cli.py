@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chartrhyme.defaults import BATCH_SECONDS, LIVE_TOPIC, RT_SIZE
+from chartrhyme.plans.inputs import output_folder
 from chartrhyme.plans.registry import JOBS
 from chartrhyme.session import session_builder
 from chartrhyme.sources.catalog import SCHEMAS
@@ -52,26 +53,27 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(SCHEMAS["snapshot_messages"]).parquet(args.messages)
 
 
-def _start_service(feed: Feed, args: argparse.Namespace) -> StreamingQuery:
+def _service(
+    spark: SparkSession, args: argparse.Namespace, folder: str
+) -> Callable[[Feed], StreamingQuery]:
     options = LiveOptions(args.topic, args.rt_size, args.batch_interval)
-    service = MatchService.from_files(
-        feed.spark, args.hist_path, args.names_path, options, args.hist_size
-    )
-    if args.search_index:
-        return service.start(feed, SearchIndex(*args.search_index), args.output_dir)
-    return service.start(feed, ReportFolder(feed.spark, args.output_dir), args.output_dir)
+    paths = args.hist_path, args.names_path
+    service = MatchService.from_files(spark, *paths, options, args.hist_size)
+    sink = SearchIndex(*args.search_index) if args.search_index else ReportFolder(spark, folder)
+    return lambda feed: service.start(feed, sink, folder)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = kafka_feed(
         spark, args.kafka_bootstrap_servers, args.topic, args.kafka_group_id, args.poll_interval
     )
-    _start_service(feed, args).awaitTermination()
+    start = _service(spark, args, args.output_dir)
+    start(feed).awaitTermination()
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    replay = Replay(_archive(spark, args), "arrived_at", deliveries=1)
-    replay.run(lambda feed: _start_service(feed, args))
+    start = _service(spark, args, output_folder(spark, args.output_dir))
+    Replay(_archive(spark, args), "arrived_at", deliveries=1).run(start)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,10 +83,10 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = JOBS[args.job]
+    job, folder = JOBS[args.job], output_folder(spark, args.output_dir)
     writes = "output_dir" in inspect.signature(job).parameters
-    options = {"output_dir": f"{args.output_dir}/stored"} if writes else {}
-    job(spark, args.data_dir, **options).write.parquet(f"{args.output_dir}/result")
+    options = {"output_dir": f"{folder}/stored"} if writes else {}
+    job(spark, args.data_dir, **options).write.parquet(f"{folder}/result")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,5 +1,5 @@
 """Complete jobs. Each takes a session and the folder of the input tables and returns its result.
 
-Jobs that write files or tables take an optional `output_dir`; without one they write to a scratch
-folder that lasts as long as the application. `sql/` states the same results in plain SQL.
+Jobs that write files or tables take an optional, empty `output_dir`; without one they write to a
+scratch folder that lasts as long as the application. `sql/` states the same results in plain SQL.
 """

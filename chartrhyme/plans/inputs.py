@@ -11,13 +11,19 @@ from chartrhyme.operators.series import Series
 from chartrhyme.operators.skew import spread_scan
 from chartrhyme.sources.archive import restore_files
 from chartrhyme.sources.catalog import read_table
+from chartrhyme.sources.folders import child_names
 from chartrhyme.sources.scratch import materialize, scratch_folder
 from chartrhyme.streaming.replay import Replay
 from chartrhyme.streaming.service import MatchService
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: the folder that the caller named, or else a new scratch folder."""
+    """Where a job writes: the folder that the caller named, or else a new scratch folder.
+
+    It must be empty, since a job would take an earlier run's output and progress for its own.
+    """
+    if output_dir and child_names(spark, output_dir):
+        raise FileExistsError(f"{output_dir} is not empty")
     return output_dir or scratch_folder(spark)
 
 

@@ -63,6 +63,12 @@ def test_run_writes_the_result_beside_what_the_job_stores(spark, market, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/result").count() == stored.count() > 0
 
 
+def test_a_replay_refuses_the_folder_of_an_earlier_run(options, tmp_path):
+    (tmp_path / "output-dir" / "_checkpoint").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="not empty"):
+        main(["replay", *options])
+
+
 def test_a_snapshot_of_one_bar_is_refused(options, capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["report", *options, "--rt-size=1"])
