@@ -9,19 +9,24 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartrhyme.session import file_count, task_count
+from chartrhyme.session import file_count, input_bytes, task_count
 from chartrhyme.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.chartrhyme.maxBroadcastProbeBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _PROBES_PER_PACK = 512
 _MAX_SPLIT_KEYS = 20_000
+_SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
 def spread_scan(rows: DataFrame) -> DataFrame:
-    """Repartition rows from fewer files than there are cores, ahead of costly per-row work."""
+    """Repartition a small input from fewer files than there are cores, ahead of costly row work.
+
+    A large input is left as it is: its scan is split into enough tasks without a shuffle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if file_count(rows) >= cores else rows.repartition(cores)
+    is_spread = file_count(rows) >= cores or input_bytes(rows) >= cores * _SPREAD_BYTES_PER_CORE
+    return rows if is_spread else rows.repartition(cores)
 
 
 def top_per_key(

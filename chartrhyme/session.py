@@ -9,6 +9,7 @@ RECOMMENDED_SETTINGS = {
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def session_builder(app_name: str = "chartrhyme") -> SparkSession.Builder:
@@ -19,12 +20,22 @@ def session_builder(app_name: str = "chartrhyme") -> SparkSession.Builder:
 def task_count(*inputs: DataFrame) -> int:
     """Tasks for a stage whose work is far larger than its bytes, and which AQE must not merge.
 
-    That is one per core, or for larger inputs one per file, up to the shuffle partitions.
+    That is one per core, or for larger inputs one per 8 MiB of files, up to the shuffle partitions.
     """
     spark = inputs[0].sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return cores if most <= cores else max(cores, min(sum(map(file_count, inputs)), most))
+    if most <= cores:
+        return cores
+    return max(cores, min(sum(map(input_bytes, inputs)) // _BYTES_PER_TASK, most))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a plan reads, as far as Spark knows it."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+    return sum(size for size in sizes if size < unknown)
 
 
 def file_count(rows: DataFrame) -> int:
