@@ -29,19 +29,20 @@ _REMEMBERED = 200_000
 # Characters, and the letters that they stand in for: leetspeak, then Cyrillic and Greek look-alikes.
 _STANDS_FOR = {
     **{"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b"},
-    **{"9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"},
+    **{"9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"},
     **dict(zip("асеіјорѕхуαειον", "aceijopsxyaeiov")),
 }
-_SPACERS = " ._*-­​‌‍"
+_SPACERS = " ._*-\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
 # What the channel charges, in nats.
-_SUBSTITUTED, _LITERAL_SYMBOL, _SPACED, _STRETCHED, _DOUBLED = 1.5, 4.0, 1.0, 0.3, 5.0
+_SUBSTITUTED, _LITERAL_SYMBOL, _SPACED, _STRETCHED, _DOUBLED = 1.5, 4.0, 1.0, 0.3, 8.0
 
 _LETTER = r"[^\W\d_]"
 _UNIT = r"(?:[^\W_]|[@$])"
 _INNER = f"[!|+{re.escape(_SPACERS.strip())}]{{1,3}}"
 _SPELLED_OUT = rf"{_UNIT}(?: {{1,2}}(?:{_UNIT}|!)(?!{_UNIT})){{2,}}"
-_MIXED_SCRIPT = r"[a-z][Ͱ-ӿ]|[Ͱ-ӿ][a-z]"
+_GREEK_OR_CYRILLIC = "[α-ωа-џ]"
+_MIXED_SCRIPT = f"[a-z]{_GREEK_OR_CYRILLIC}|{_GREEK_OR_CYRILLIC}[a-z]"
 _ODDITY = rf"[\d@$]|({_LETTER})\1|{_INNER}{_UNIT}|{_MIXED_SCRIPT}"
 _SUSPICIOUS = re.compile(
     rf"(?<![^\W_])(?<![@$])"
@@ -58,8 +59,8 @@ def character_counts(docs: DataFrame, max_grams: int = MAX_GRAMS) -> dict[str, i
 
     def count(rows: pa.RecordBatch) -> list:
         codes = fold(" ".join(["", *rows["text"].to_pylist(), ""]), letters)
-        codes = codes[np.append(True, (codes[1:] | codes[:-1]) > 0)].astype("<u2")
-        grams = np.ndarray(max(len(codes) - _ORDER + 1, 0), "<i8", codes, strides=(2,))
+        codes = np.pad(codes[1:][(codes[1:] | codes[:-1]) > 0], (_ORDER - 1, 0)).astype("<u2")
+        grams = np.ndarray(len(codes) - _ORDER + 1, "<i8", codes, strides=(2,))
         return pc.value_counts(pa.array(grams.copy())).flatten()
 
     counted = map_slices(texts(docs), count, "gram long, n long", slice_bytes=1 << 21)

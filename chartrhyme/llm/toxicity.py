@@ -8,6 +8,7 @@ A null or empty text has no evidence and gets the model's base rate. Each row is
 its text only. Null labels, and labels without an id, teach nothing; with no toxic label all score 0.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -81,14 +82,20 @@ def _labelled_terms(
 
 
 def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
-    """The terms that lean most significantly towards toxic rows, with their uses in clean ones."""
+    """The terms that lean most significantly towards toxic rows, with their uses in clean ones.
+
+    Among n terms, chance alone gives about one a likelihood ratio of n, so a term must exceed that.
+    """
+    toxic, clean = F.col("in_toxic"), F.col("in_clean")
     uses = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    uses = uses.agg(F.count("*").alias("uses"), F.count_if("toxic").alias("in_toxic"))
-    expected = F.col("uses") * toxic_share
-    surplus = (F.col("in_toxic") - expected) / F.sqrt(expected * (1 - toxic_share))
-    leaning = uses.where((F.col("in_toxic") >= 2) & (surplus > 1.5))
-    top = leaning.orderBy(surplus.desc(), "term").limit(max_terms)
-    return top.selectExpr("term", "uses - in_toxic AS in_clean").toArrow()
+    uses = uses.agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+    recurring = store(uses.where(toxic >= 2))
+
+    share = toxic / (toxic + clean)
+    against = F.nvl(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0.0))
+    log_ratio = toxic * F.log(share / toxic_share) + against
+    leaning = recurring.where((share > toxic_share) & (log_ratio > math.log1p(recurring.count())))
+    return leaning.orderBy(log_ratio.desc(), "term").limit(max_terms).toArrow()
 
 
 def _numbered_terms(sample: DataFrame, names: pa.Array) -> pa.ChunkedArray:

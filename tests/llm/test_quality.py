@@ -56,7 +56,8 @@ def test_the_filter_keeps_columns_and_stays_in_the_jvm(spark):
     docs = documents(spark, ODD_ROWS).repartition(2)
     kept = quality.drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert [doc_id for doc_id, in rows_of(kept, "doc_id")] == [None, None, 907, 910, 910, 911, 911]
+    with_ten_plain_words = [None, None, 906, 907, 910, 910, 911, 911]
+    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == with_ten_plain_words
     assert not re.search("Python|Arrow", kept._jdf.queryExecution().executedPlan().toString())
 
 
