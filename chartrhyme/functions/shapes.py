@@ -130,3 +130,37 @@ def _best_in_tile(
     best = windows[winners]
     scores = np.einsum("ij,ij->i", centred, best.steps) / (queries.norms * best.norms)
     return winners, np.where(np.isnan(top), np.nan, scores.clip(-1.0, 1.0))
+
+
+def best_both_ways(later: Shapes, earlier: Shapes, reach: int) -> list[tuple[np.ndarray, ...]]:
+    """Pair row i of `later` with the rows of `earlier` up to i + `reach`, scoring each pair once.
+
+    Returns, for each row of `later` and then of `earlier`, the position and score of its best
+    partner. The earliest wins a tie, and the score is NaN where there is none.
+    """
+    rows, columns = later.varying(), earlier.varying()
+    limits = np.searchsorted(columns, rows + reach, "right")
+    rows, limits, partners = rows[limits > 0], limits[limits > 0], earlier[columns]
+    back, ahead = np.full(len(later), -1), np.full(len(earlier), -1)
+    leading = np.full(len(columns), -np.inf)
+    for begin in range(0, len(rows), _QUERIES_PER_TILE):
+        tile = slice(begin, begin + _QUERIES_PER_TILE)
+        own, low, high = later[rows[tile]], limits[tile][0], limits[tile][-1]
+        merits = own.centred() @ partners.steps[:high].T
+        merits *= 1 / partners.norms[:high]
+        merits *= 10**TIE_DECIMALS / own.norms[:, None]
+        np.rint(merits, out=merits)
+        merits[:, low:][np.arange(low, high) >= limits[tile, None]] = -np.inf
+        back[rows[tile]] = columns[merits.argmax(axis=1)]
+        top = merits.max(axis=0)
+        improved = np.flatnonzero(top > leading[:high])
+        leading[improved] = top[improved]
+        ahead[columns[improved]] = rows[tile][merits[:, improved].argmax(axis=0)]
+    return [_with_scores(later, earlier, back), _with_scores(earlier, later, ahead)]
+
+
+def _with_scores(own: Shapes, others: Shapes, partners: np.ndarray) -> tuple[np.ndarray, ...]:
+    chosen = others[partners]
+    norms = np.where(partners >= 0, own.norms * chosen.norms, np.nan)
+    scores = np.einsum("ij,ij->i", own.centred(), chosen.steps) / norms
+    return np.maximum(partners, 0), scores.clip(-1.0, 1.0)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,73 +10,70 @@ from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
 from chartrhyme.functions.blockwise import Table, block_function, unfold
-from chartrhyme.functions.columns import span_of, stretch
+from chartrhyme.functions.columns import stretch
 from chartrhyme.functions.shapes import SCALE_STEPS, Shapes
 from chartrhyme.models.training import StoredModel, sum_over_blocks
-from chartrhyme.operators.series import start_idx, window_positions
-from chartrhyme.operators.windows import sample_shapes
+from chartrhyme.operators.series import start_idx
 
-_SEED_WINDOWS = 8192
-_SEED_RESTARTS = 6
-_SEED_PASSES = 25
 
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (np.square(centres).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
-
-
-def _sums_and_counts(points: np.ndarray, labels: np.ndarray, clusters: int) -> np.ndarray:
-    members = np.eye(clusters)[labels].T
-    return np.column_stack([members @ points, members.sum(axis=1)])
+def _offsets(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances to the centres of one or several runs, less each point's own square."""
+    return np.square(centres).sum(axis=-1) - 2 * np.tensordot(points, centres, (1, -1))
 
 
-def _means(sums_and_counts: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    sums, counts = sums_and_counts[:, :-1], sums_and_counts[:, -1:]
-    return np.where(counts > 0, sums / np.maximum(counts, 1), fallback)
-
-
-def _seed(points: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
-    """One k-means++ run (Arthur and Vassilvitskii, 2007) on a small sample."""
-    centres = points[[rng.integers(len(points))]]
-    distances = np.square(points - centres[0]).sum(axis=1)
-    while len(centres) < clusters and distances.any():
-        centres = np.vstack([centres, rng.choice(points, p=distances / distances.sum())])
-        distances = np.minimum(distances, np.square(points - centres[-1]).sum(axis=1))
-    for _ in range(_SEED_PASSES):
-        centres = _means(_sums_and_counts(points, _nearest(points, centres), len(centres)), centres)
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return _offsets(points, centres).argmin(axis=-1)
+
+
+@block_function(run="int", pos="int", wait="double")
+def _race(prices: np.ndarray, lot: int, *, centres: np.ndarray) -> Table:
+    """Per run, the window whose exponential clock rings first, at the rate of its squared distance.
+
+    The first of all blocks is then an exact draw in proportion to that distance.
+    """
+    runs, chosen, size = centres.shape
+    shapes = Shapes.sliding(prices, size)
+    pos = shapes.varying()
+    points, rates = shapes.steps[pos], np.ones((len(pos), runs))
+    if chosen:
+        rates = _offsets(points, centres).min(axis=-1) + np.square(points).sum(axis=1)[:, None]
+    clocks = np.random.default_rng([abs(int(lot)), chosen]).exponential(size=rates.shape)
+    waits = np.where(rates > 0, clocks / np.maximum(rates, 1), np.inf)
+    if len(pos):
+        yield np.arange(runs), pos[waits.argmin(axis=0)], waits.min(axis=0)
+
+
+def _seeds(blocks: DataFrame, runs: int, clusters: int, size: int, seed: int) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007) over all windows, with one pass per centre."""
+    centres = np.zeros((runs, clusters, size))
+    lot, window = F.xxhash64("symb", "first_idx", F.lit(seed)), stretch("price", "pos", size)
+    for chosen in range(clusters):
+        entrants = unfold(blocks, _race("price", lot, centres=centres[:, :chosen]))
+        for run, prices in entrants.groupBy("run").agg(F.min_by(window, "wait")).collect():
+            centres[run, chosen] = Shapes.from_prices(np.array(prices)).steps[0]
     return centres
 
 
-def _best_seed(blocks: DataFrame, size: int, clusters: int, seed: int) -> np.ndarray:
-    windows = (
-        blocks.select("*", window_positions())
-        .withColumn("prices", stretch("price", "pos", size))
-        .where(span_of(F.col("prices")) > 0)
-    )
-    ids = ["symb", "first_idx", "pos"]
-    points = sample_shapes(windows, "prices", ids, size, _SEED_WINDOWS, windows.count()).steps
-    if not len(points):
-        return np.zeros((1, size))
-    rng = np.random.default_rng(seed)
-    seeds = (_seed(points, clusters, rng) for _ in range(_SEED_RESTARTS))
-    return min(seeds, key=lambda c: np.square(points - c[_nearest(points, c)]).sum())
-
+def _lloyd_pass(blocks: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple:
+    """Per run: the clusters' means, the share of windows that changed cluster, and a merit.
 
-def _lloyd_pass(
-    blocks: DataFrame, centres: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Each cluster's mean under `centres`, and the share of windows that changed cluster."""
-    clusters, size = centres.shape
+    The merit is the windows' total square less their squared distances to those means.
+    """
+    runs, clusters, size = centres.shape
 
     def summarise(prices: np.ndarray) -> np.ndarray:
         shapes = Shapes.sliding(prices, size)
         points = shapes.steps[shapes.varying()]
         labels = _nearest(points, centres)
-        arrivals = np.bincount(labels[labels != _nearest(points, previous)], minlength=clusters)
-        return np.column_stack([_sums_and_counts(points, labels, clusters), arrivals])
+        members = np.eye(clusters)[labels]
+        arrivals = np.einsum("nrk,nr->rk", members, labels != _nearest(points, previous))
+        return np.dstack([np.tensordot(members, points, (0, 0)), members.sum(axis=0), arrivals])
 
-    totals = sum_over_blocks(blocks.select("price"), summarise, (clusters, size + 2))
-    return _means(totals[:, :-1], centres), totals[:, -1].sum() / max(totals[:, -2].sum(), 1)
+    totals = sum_over_blocks(blocks.select("price"), summarise, (runs, clusters, size + 2))
+    sums, counts, arrivals = np.split(totals, [size, size + 1], axis=2)
+    means = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
+    moved = arrivals.sum(axis=(1, 2)) / max(counts[0].sum(), 1)
+    return means, moved, (sums * means).sum(axis=(1, 2))
 
 
 @block_function(pos="int", cluster_id="int", squared_distance="double")
@@ -104,24 +100,24 @@ class ShapeClusters(StoredModel):
         clusters: int = 8,
         tolerance: float = 0.02,
         max_passes: int = 100,
+        runs: int = 8,
         seed: int = 0,
     ) -> ShapeClusters:
         """Learn from materialized window blocks.
 
-        A bounded sample supplies the starting centres. Passes over all windows then refine them
-        until at most the share `tolerance` would change cluster. The sums are whole numbers, so
-        every run finds the same clusters.
+        Several independent `runs` share every pass over all windows. The tightest of them is taken
+        once at most the share `tolerance` of windows would change cluster in it. The sums are whole
+        numbers, so every call finds the same clusters.
         """
-        centres = _best_seed(blocks, size, clusters, seed)
-        means, _ = _lloyd_pass(blocks, centres, centres)
+        centres = _seeds(blocks, runs, clusters, size, seed)
+        means, _, merits = _lloyd_pass(blocks, centres, centres)
         for _ in range(max_passes):
-            next_means, moved = _lloyd_pass(blocks, means, centres)
-            if moved <= tolerance:
-                break
+            best = merits.argmax()
+            next_means, moved, merits = _lloyd_pass(blocks, means, centres)
+            if moved[best] <= tolerance:
+                return cls(centres[best], means[best] / SCALE_STEPS)
             centres, means = means, next_means
-        else:
-            warnings.warn(f"the clusters did not settle in {max_passes} passes", stacklevel=2)
-        return cls(centres, means / SCALE_STEPS)
+        raise ArithmeticError(f"the clusters did not settle in {max_passes} passes")
 
     def assign(self, blocks: DataFrame) -> DataFrame:
         """Each non-flat window's cluster, and its squared distance to that cluster's shape."""

@@ -89,8 +89,8 @@ class DirectionModel(StoredModel):
             step, gain = _newton_step(known, weights, horizon, ridge)
             weights = weights + step
             if gain < tolerance:
-                break
-        return cls(weights.round(_WEIGHT_DECIMALS))
+                return cls(weights.round(_WEIGHT_DECIMALS))
+        raise ArithmeticError(f"the weights did not settle in {max_passes} passes")
 
     def score(self, blocks: DataFrame, since: date, horizon: int = HORIZON) -> DataFrame:
         """`went_up` and `up_probability` for each example whose last `ts` is `since` or later."""

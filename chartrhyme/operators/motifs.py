@@ -2,37 +2,71 @@
 
 An exact nearest neighbour for every window (the matrix profile of Yeh et al., 2016) takes work that
 is quadratic in the series' length. It is done in tiles of one block against another, spread over a
-grid of tasks. A tile hands on one candidate per window, never the pairs of windows.
+grid of tasks. Each tile is scored once and serves both its blocks, and a task keeps a running best
+over its tiles, so it hands on one candidate per window and never the pairs of windows.
 """
 
+from collections.abc import Iterator, Sequence
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
 from chartrhyme.functions.blockwise import Table, block_function, unfold
 from chartrhyme.functions.columns import best_first, comparable
-from chartrhyme.functions.shapes import Shapes, best_in_range, ranked
+from chartrhyme.functions.shapes import Shapes, best_both_ways, ranked
 from chartrhyme.operators.graphs import follow_to_roots
-from chartrhyme.operators.series import Series, start_idx
+from chartrhyme.operators.series import Series
 from chartrhyme.operators.skew import grid_join, top_per_key
 from chartrhyme.sources.scratch import materialize
 
+_BLOCKS_PER_TASK_IN_MEMORY = 512
+
+
+def _candidates(own: pa.Scalar, other: pa.Scalar, match: np.ndarray, scores: np.ndarray) -> dict:
+    """The columns that describe each window of a block and its match in another."""
+    is_missing, pos = np.isnan(scores), np.arange(len(scores))
+    return {
+        "block": pa.repeat(own["block"], len(pos)),
+        "start_idx": own["first_idx"].as_py() + pos,
+        "start_ts": own["ts"].values[: len(pos)],
+        "match_idx": pa.array(other["first_idx"].as_py() + match, mask=is_missing),
+        "match_start_ts": other["ts"].values.take(pa.array(match, mask=is_missing)),
+        "similarity": pa.array(scores, mask=is_missing),
+    }
+
+
+def _better_of(held: pa.RecordBatch, new: pa.RecordBatch) -> pa.RecordBatch:
+    before, after = (ranked(rows["similarity"].to_numpy(False)) for rows in (held, new))
+    is_earlier = new["match_idx"].to_numpy(False) < held["match_idx"].to_numpy(False)
+    wins = pa.array((after > before) | ((after == before) & is_earlier))
+    return pa.record_batch([pc.if_else(wins, *pair) for pair in zip(new, held)], held.schema.names)
+
 
-@block_function(pos="int", match_pos="int", similarity="double")
-def _nearest_in_tile(
-    prices: np.ndarray, other_prices: np.ndarray, shift: int, *, size: int, earlier_only: bool
-) -> Table:
-    """For each non-flat window, the best window of the other block that shares no bar with it."""
-    windows, others = Shapes.sliding(prices, size), Shapes.sliding(other_prices, size)
-    pos = windows.varying()
-    queries, itself = windows[pos], pos + shift
-    match, scores = best_in_range(queries, others, 0, itself - size)
-    if not earlier_only:
-        later_match, later_scores = best_in_range(queries, others, itself + size, len(others))
-        wins = ranked(later_scores) > ranked(scores)
-        match[wins], scores[wins] = later_match[wins], later_scores[wins]
-    yield pos, match, scores
+def _running_best(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], size: int, earlier_only: bool
+) -> Iterator[pa.RecordBatch]:
+    """For each non-flat window, its best match in a task's tiles of a `later` and an `earlier` block."""
+    best: dict[tuple, pa.RecordBatch] = {}
+    for *key, later, earlier in (tile for batch in batches for tile in zip(*batch.columns)):
+        blocks = later, earlier
+        shapes = [Shapes.sliding(block["price"].values.to_numpy(), size) for block in blocks]
+        reach = later["first_idx"].as_py() - earlier["first_idx"].as_py() - size
+        for side, found in enumerate(best_both_ways(*shapes, reach)[: 1 if earlier_only else 2]):
+            labels = {name: pa.repeat(value, len(shapes[side])) for name, value in zip(keys, key)}
+            rows = pa.record_batch(labels | _candidates(blocks[side], blocks[1 - side], *found))
+            rows = rows.take(shapes[side].varying())
+            place = tuple(value.as_py() for value in (*key, blocks[side]["block"]))
+            best[place] = _better_of(best[place], rows) if place in best else rows
+        if len(best) >= _BLOCKS_PER_TASK_IN_MEMORY:
+            yield pa.concat_batches(best.values())
+            best.clear()
+    if best:
+        yield pa.concat_batches(best.values())
 
 
 def nearest_neighbours(
@@ -45,23 +79,20 @@ def nearest_neighbours(
     """
     keys = series.keys
     blocks = materialize(series.window_blocks(size))
-    own = blocks.select(*keys, "block", "first_idx", "ts", "price")
-    others = blocks.select(*keys, F.struct("first_idx", "ts", "price").alias("other"))
-    shift = F.col("first_idx") - F.col("other.first_idx")
-    tiles = grid_join(own, others, keys, cell=(1, 4))
-    if earlier_only:
-        tiles = tiles.where(shift >= 0)
-    nearest = _nearest_in_tile("price", "other.price", shift, size=size, earlier_only=earlier_only)
-    match_pos = F.when(F.col("similarity").isNotNull(), F.col("match_pos"))
-    candidates = unfold(tiles, nearest).select(
+    block = F.struct("block", "first_idx", "ts", "price")
+    sides = (blocks.select(*keys, block.alias(side)) for side in ("later", "earlier"))
+    tiles = grid_join(*sides, keys, cell=(2, 2)).where("earlier.block <= later.block")
+    layout = blocks.selectExpr(
         *keys,
         "block",
-        start_idx(),
-        F.col("ts")[F.col("pos")].alias("start_ts"),
-        (F.col("other.first_idx") + match_pos).alias("match_idx"),
-        F.col("other.ts")[match_pos].alias("match_start_ts"),
-        "similarity",
+        "0L AS start_idx",
+        "get(ts, 0) AS start_ts",
+        "bigint(NULL) AS match_idx",
+        "get(ts, 0) AS match_start_ts",
+        "double(NULL) AS similarity",
     )
+    scan = partial(_running_best, keys=keys, size=size, earlier_only=earlier_only)
+    candidates = tiles.mapInArrow(scan, layout.schema)
     return top_per_key(candidates, [*keys, "start_idx"], best_first("match_idx"))
 
 

@@ -2,8 +2,11 @@
 
 Scaled to unit length, two shapes correlate by their dot product. A sample of snapshots serves as
 pivots that divide the shapes into cells: a window belongs to the cell of its closest pivot, and a
-snapshot is compared only with the windows in its few closest cells (an inverted file, as in Jegou
-et al., 2011). The candidates found there are then scored exactly.
+snapshot is compared only with the windows in its closest cells (an inverted file, as in Jegou et
+al., 2011). The candidates found there are then scored exactly.
+
+How many cells that takes depends on the data: few for trending charts, most for noise. So a sample of
+snapshots is first searched in every cell, which shows how far down its true neighbours lie.
 """
 
 import math
@@ -20,14 +23,18 @@ from chartrhyme.functions.columns import best_first, span_of
 from chartrhyme.functions.shapes import Shapes, windows_of
 from chartrhyme.operators.probes import probe_blocks, snapshot_blocks
 from chartrhyme.operators.series import Series
-from chartrhyme.operators.skew import attach_probes, pack_runs, top_per_key
+from chartrhyme.operators.skew import attach_probes, spread_scan, top_per_key
 from chartrhyme.operators.windows import sample_shapes
+from chartrhyme.session import task_count
 from chartrhyme.sources.scratch import materialize
 
+RECALL = 0.98
+CALIBRATION_SNAPSHOTS = 400
+
 _MAX_PIVOTS = 16_384
 _WINDOWS_PER_PASS = 16_384
 _WINDOWS_PER_PIECE = 128
-_PIECES_PER_ROW = 64
+_WINDOWS_PER_ROW = 8192
 _ROWS_PER_TILE = 256
 
 
@@ -71,13 +78,27 @@ def _windows_by_cell(blocks: DataFrame, pivots: np.ndarray, size: int) -> DataFr
     assigned = blocks.select("owner", "block", "windows", "price").mapInArrow(
         assign, "cell int, owner array<long>, block array<long>, units binary"
     )
-    salted = assigned.withColumn("salt", F.xxhash64("owner", "block", "units"))
-    return pack_runs(salted, ["cell"], ["salt"], ["owner", "block", "units"], _PIECES_PER_ROW)
+    return materialize(assigned)
 
 
-@block_function(cell="int")
-def _closest_cells(shape: np.ndarray, *, pivots: np.ndarray, count: int) -> Table:
-    yield (np.argsort(-pivots @ _unit_vectors(Shapes.from_prices(shape))[0])[:count],)
+def _packed(pieces: DataFrame, cell_sizes: np.ndarray) -> DataFrame:
+    """Gather each cell's pieces into as many rows as its number of windows calls for."""
+    rows_per_cell = F.from_json(F.lit(str((cell_sizes // _WINDOWS_PER_ROW + 1).tolist())), "array<long>")
+    lane = F.pmod(F.xxhash64("owner", "block", "units"), rows_per_cell[F.col("cell")])
+    piece = F.struct("owner", "block", "units")
+    rows = pieces.withColumn("lane", lane).repartition(task_count(pieces), "cell", "lane")
+    packs = rows.groupBy("cell", "lane").agg(F.collect_list(piece).alias("pieces"))
+    return materialize(packs.select("cell", "pieces.owner", "pieces.block", "pieces.units"))
+
+
+@block_function(cell="int", depth="int")
+def _closest_cells(
+    shape: np.ndarray, needed: int, *, pivots: np.ndarray, cell_sizes: np.ndarray, depth: int
+) -> Table:
+    """The `depth` closest cells, or as many more as it takes to hold `needed` windows."""
+    order = np.argsort(-pivots @ _unit_vectors(Shapes.from_prices(shape))[0], kind="stable")
+    cells = order[: max(depth, np.searchsorted(np.cumsum(cell_sizes[order]), needed) + 1)]
+    yield cells, np.arange(1, len(cells) + 1)
 
 
 @block_function(probe="int", match_owner="long", match_block="long", estimate="double")
@@ -102,56 +123,77 @@ def _closest_windows(
         yield tile.start + rows, owners[found], blocks[found], estimates[rows, found]
 
 
+def _depth_for_recall(estimates: DataFrame, count: int, slack: float, recall: float) -> int:
+    """From searches of all cells, the depth that finds the share `recall` of good enough windows."""
+    leaders = top_per_key(estimates, ["symb"], [F.desc("estimate")], count)
+    bars = leaders.groupBy("symb").agg((F.min("estimate") - slack).alias("bar"))
+    good = estimates.join(bars, "symb").where("estimate >= bar")
+    found_first = top_per_key(good, ["symb"], ["depth"], count)
+    return math.ceil(found_first.agg(F.percentile("depth", recall)).first()[0] or 1)
+
+
 def nearest_other_symbols(
-    blocks: DataFrame, snapshots: DataFrame, size: int, count: int, cells_probed: int
+    blocks: DataFrame,
+    snapshots: DataFrame,
+    size: int,
+    count: int,
+    slack: float = 0.0,
+    recall: float = RECALL,
+    calibration_snapshots: int = CALIBRATION_SNAPSHOTS,
 ) -> DataFrame:
     """For each snapshot, close windows from `count` blocks of other symbols, with true scores.
 
-    More `cells_probed` find closer windows at a higher cost. A snapshot whose cells hold too few
-    candidates is searched again in all of them, so none is left short.
+    About the share `recall` of them score no more than `slack` below the true `count`-th best, as
+    measured on up to `calibration_snapshots`. Every window is indexed, and no snapshot is left short.
     """
     owner = F.xxhash64("symb")
+    targets = materialize(blocks.withColumn("owner", owner).withColumnRenamed("symb", "match_symb"))
+    own = targets.groupBy(F.col("owner").alias("asker")).agg(F.sum("windows").alias("own_windows"))
     shapes = snapshots.select("symb", owner.alias("asker"), F.col("live.price").alias("shape"))
-    queries = materialize(shapes.where(span_of(F.col("shape")) > 0))
+    queries = materialize(shapes.where(span_of(F.col("shape")) > 0).join(own, "asker", "left"))
+
+    # Assigning a window costs a product per pivot, so their number follows that of the snapshots.
     total = queries.count()
     wanted = min(2 * math.isqrt(total), _MAX_PIVOTS)
     pivots = _unit_vectors(sample_shapes(queries, "shape", ["symb"], size, wanted, total))
     if not len(pivots):
         pivots = np.ones((1, size), dtype=np.float32)
-    targets = materialize(blocks.withColumn("owner", owner).withColumnRenamed("symb", "match_symb"))
-    cells = _windows_by_cell(targets, pivots, size)
-
-    def shortlist(askers: DataFrame, probed: int) -> DataFrame:
-        probes = unfold(askers, _closest_cells("shape", pivots=pivots, count=probed))
+    pieces, cell_sizes = _windows_by_cell(targets, pivots, size), np.zeros(len(pivots), np.int64)
+    for cell, windows in pieces.groupBy("cell").agg(F.sum(F.size("owner"))).collect():
+        cell_sizes[cell] = windows
+    cells = _packed(pieces, cell_sizes)
+
+    def estimates(askers: DataFrame, depth: int) -> DataFrame:
+        needed = F.nvl("own_windows", F.lit(0)) + count
+        closest = _closest_cells("shape", needed, pivots=pivots, cell_sizes=cell_sizes, depth=depth)
+        tiles = attach_probes(cells, materialize(unfold(spread_scan(askers), closest)), ["cell"])
         inputs = ("owner", "block", "units", "probes.asker", "probes.shape")
-        tiles = attach_probes(cells, materialize(probes), ["cell"])
-        asker = F.col("probes")[F.col("probe")]["symb"].alias("symb")
-        named = unfold(tiles, _closest_windows(*inputs, count=2 * count)).select(
-            asker, "match_owner", "match_block", "estimate"
+        return unfold(tiles, _closest_windows(*inputs, count=2 * count)).selectExpr(
+            *(f"probes[probe].{name} AS {name}" for name in ("symb", "depth")),
+            "match_owner AS owner",
+            "match_block AS block",
+            "estimate",
         )
-        order = [F.desc("estimate"), "match_owner", "match_block"]
-        return top_per_key(named, ["symb"], order, 2 * count, "place")
-
-    candidates = materialize(shortlist(queries, cells_probed))
-    starved = queries.join(candidates.where(F.col("place") == count), "symb", "anti")
-    if cells_probed < len(pivots) and not starved.isEmpty():
-        candidates = candidates.union(shortlist(starved, len(pivots)))
-    places = candidates.select("symb", "match_owner", "match_block").toDF("symb", "owner", "block")
-    probes = materialize(places.distinct().join(queries, "symb"))
-    scored = probe_blocks(targets, probes, ["owner", "block"])
+
+    sample = materialize(queries.orderBy("asker").limit(calibration_snapshots))
+    depth = _depth_for_recall(materialize(estimates(sample, len(pivots))), count, slack, recall)
+    order = [F.desc("estimate"), "owner", "block"]
+    candidates = top_per_key(estimates(queries, depth), ["symb"], order, 2 * count)
+    places = candidates.select("symb", "owner", "block").distinct()
+    scored = probe_blocks(targets, materialize(places.join(queries, "symb")), ["owner", "block"])
     return top_per_key(scored, ["symb"], best_first("match_symb", "start_idx"), count, "match_rank")
 
 
-def market_matches(series: Series, size: int = RT_SIZE, cells_probed: int = 4) -> DataFrame:
-    """For each symbol's snapshot, a close match in the past of any other symbol."""
+def market_matches(series: Series, size: int = RT_SIZE, slack: float = 0.025) -> DataFrame:
+    """For each symbol's snapshot, a match in another's past that is mostly within `slack` of the best."""
     past = series.without_last(size).window_blocks(size)
-    found = nearest_other_symbols(past, series.snapshots(size), size, 1, cells_probed)
+    found = nearest_other_symbols(past, series.snapshots(size), size, 1, slack)
     return found.select("symb", "match_symb", "start_idx", "start_ts", "end_ts", "similarity")
 
 
 def lookalikes(
-    snapshots: DataFrame, size: int = RT_SIZE, count: int = 5, cells_probed: int = 16
+    snapshots: DataFrame, size: int = RT_SIZE, count: int = 5, recall: float = RECALL
 ) -> DataFrame:
     """For each symbol's snapshot, `count` other symbols whose snapshots are closest to it."""
-    found = nearest_other_symbols(snapshot_blocks(snapshots), snapshots, size, count, cells_probed)
+    found = nearest_other_symbols(snapshot_blocks(snapshots), snapshots, size, count, recall=recall)
     return found.select("symb", "match_rank", "match_symb", "similarity")

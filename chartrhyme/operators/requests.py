@@ -1,16 +1,19 @@
 """Answer many searches at once, each with its own symbol, moment and sizes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import HIST_SIZE, RT_SIZE
-from chartrhyme.functions.columns import best_first, last_of, stretch
+from chartrhyme.functions.columns import best_first, stretch
 from chartrhyme.operators.probes import probe_blocks
 from chartrhyme.operators.series import Series
-from chartrhyme.operators.skew import grid_join, lookup_join, top_per_key
+from chartrhyme.operators.skew import grid_join, lookup_join, spread_scan, top_per_key
 from chartrhyme.sources.scratch import materialize
 
 _QUESTION = ("symb", "as_of", "rt_size", "hist_size")
+_SECTION = ("symb", "reach", "section")
+_LEAST_REACH = 256
+_BLOCK_CELL = (1024, 1)
 
 
 def answer_requests(
@@ -39,62 +42,73 @@ def answer_requests(
 
 
 def _best_windows(series: Series, questions: DataFrame) -> DataFrame:
-    """Search blocks that reach back far enough for the longest snapshot asked of their symbol."""
-    extents = series.runs.groupBy("symb", "length").agg(F.max(last_of("ts")).alias("last_ts"))
-    possible = lookup_join(questions, extents, ["symb"]).where("rt_size <= length / 2")
-    questions = materialize(possible.selectExpr(*_QUESTION, "least(as_of, last_ts) AS moment"))
-    reaches = questions.groupBy("symb").agg((F.max("rt_size") - 1).alias("reach"))
-    blocks = materialize(series.joined(materialize(reaches)).blocks(before="reach", after=1))
-    located = _with_snapshot_block(questions, blocks, series.block_size)
-    probes = materialize(_probes(located, blocks, series.block_size))
+    """Search *sections* of the series, which are cut to suit each class of snapshot size.
+
+    A section holds the windows of up to `reach` bars that end in one stretch of the series. Only
+    what some question needs is built, so a long snapshot costs the other questions nothing.
+    """
+    blocks, size = materialize(series.blocks(after=1)), series.block_size
+    reach = f"shiftleft(1L, int(ceil(log2(greatest(rt_size, {_LEAST_REACH})))))"
+    located = _with_last_bar(materialize(questions), blocks, size).selectExpr(
+        *_QUESTION, "stop - rt_size AS start", "stop", f"{reach} AS reach"
+    )
+    snapshots = _with_bars(located.where("start >= rt_size"), blocks, size, "price")
+
+    span = f"greatest(reach, {size})"
+    first_end, last_end = "(greatest(start - hist_size, 0) + rt_size - 1)", "(start - 1)"
+    reached = f"explode(sequence({first_end} div {span}, {last_end} div {span})) AS section"
+    probes = materialize(
+        snapshots.selectExpr("*", reached).selectExpr(
+            *_QUESTION,
+            *_SECTION[1:],
+            "price AS shape",
+            f"greatest({first_end}, section * {span}) - rt_size + 1 AS first",
+            f"least(start, (section + 1) * {span}) - rt_size AS last",
+        )
+    )
+    extents = probes.groupBy(*_SECTION).agg(
+        F.min("first").alias("start"), F.max(F.col("last") + F.col("rt_size")).alias("stop")
+    )
+    sections = _with_bars(extents, blocks, size, "ts", "price")
+    sections = spread_scan(materialize(sections.withColumnRenamed("start", "first_idx")))
 
     def positions(bound: str) -> Column:
         return F.transform(f"probes.{bound}", lambda idx: idx - F.col("first_idx"))
 
-    found = probe_blocks(blocks, probes, ["symb", "block"], (positions("first"), positions("last")))
+    found = probe_blocks(sections, probes, _SECTION, (positions("first"), positions("last")))
     return top_per_key(found, _QUESTION, best_first("start_idx"))
 
 
-def _with_snapshot_block(questions: DataFrame, blocks: DataFrame, block_size: int) -> DataFrame:
-    """Add the `block` of the last bar at or before each question's `moment`, if there is one.
+def _with_last_bar(questions: DataFrame, blocks: DataFrame, block_size: int) -> DataFrame:
+    """Add `stop`, the number of bars at or before each question's `as_of`, if there are any.
 
-    This as-of lookup is an equi-join: a block is listed under each day up to the next block.
+    This as-of lookup is an equi-join: a question tries the blocks that begin on its day, and the
+    one before them. A symbol's window holds one row per day on which there is a block or a question.
     """
-    own_start = f"int(block * {block_size} - first_idx)"
-    periods = blocks.selectExpr(
-        "symb",
-        "block",
-        f"ts[{own_start}] AS since",
-        f"get(ts, {own_start} + {block_size}) AS until",
-        f"explode(sequence(date(ts[{own_start}]), date(element_at(ts, -1)))) AS day",
-    )
-    same_day = questions.withColumn("day", F.col("moment").cast("date")).join(
-        periods, ["symb", "day"]
-    )
-    return same_day.where("since <= moment AND (until IS NULL OR moment < until)")
-
-
-def _probes(questions: DataFrame, blocks: DataFrame, block_size: int) -> DataFrame:
-    """Each question's snapshot, once for every block in which one of its windows ends.
-
-    `first` and `last` bound the `start_idx` of those windows.
-    """
-    placed = (
-        grid_join(questions, blocks, ["symb", "block"], cell=(1024, 1))
-        .withColumn("pos", F.expr("size(filter(ts, t -> t <= moment)) - rt_size"))
-        .where("first_idx + pos >= rt_size")
-    )
-    ranges = placed.withColumn("shape", stretch("price", "pos", "rt_size")).selectExpr(
-        *_QUESTION,
-        "shape",
-        "greatest(first_idx + pos - hist_size, 0) + rt_size - 1 AS first_end",
-        "first_idx + pos - 1 AS last_end",
-    )
-    reached = f"explode(sequence(first_end div {block_size}, last_end div {block_size})) AS block"
-    return ranges.selectExpr("*", reached).selectExpr(
-        *_QUESTION,
-        "block",
-        "shape",
-        f"greatest(first_end, block * {block_size}) - rt_size + 1 AS first",
-        f"least(last_end + 1, (block + 1) * {block_size}) - rt_size AS last",
+    periods = blocks.selectExpr("symb", "block", "ts[0] AS since", f"get(ts, {block_size}) AS until")
+    dated = questions.withColumn("day", F.col("as_of").cast("date"))
+    marks = periods.selectExpr("symb", "date(since) AS day", "block")
+    days = marks.union(dated.select("symb", "day", F.lit(0))).groupBy("symb", "day")
+    in_order = Window.partitionBy("symb").orderBy("day")
+    ranges = (
+        days.agg(F.max("block").alias("block"))
+        .withColumn("last", F.max("block").over(in_order))
+        .select("symb", "day", "last", F.lag("last", default=0).over(in_order).alias("first"))
     )
+    tried = lookup_join(dated, ranges, ["symb", "day"])
+    tried = tried.select(*_QUESTION, F.explode(F.sequence("first", "last")).alias("block"))
+    placed = tried.join(periods, ["symb", "block"]).where("since <= as_of AND nvl(as_of < until, true)")
+    beside = grid_join(materialize(placed), blocks.drop("price"), ["symb", "block"], _BLOCK_CELL)
+    return beside.selectExpr(*_QUESTION, "first_idx + size(filter(ts, t -> t <= as_of)) AS stop")
+
+
+def _with_bars(ranges: DataFrame, blocks: DataFrame, block_size: int, *fields: str) -> DataFrame:
+    """Add, as arrays, the fields of the bars from each distinct row's `start` up to its `stop`."""
+    reached = f"explode(sequence(start div {block_size}, (stop - 1) div {block_size})) AS block"
+    wanted = materialize(ranges.selectExpr("*", reached))
+    first = "greatest(start - first_idx, 0)"
+    count = f"least(stop - first_idx, {block_size}) - {first}"
+    piece = F.struct("block", *(stretch(name, first, count).alias(name) for name in fields))
+    pieces = grid_join(wanted, blocks, ["symb", "block"], _BLOCK_CELL).groupBy(*ranges.columns)
+    gathered = pieces.agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return gathered.selectExpr(*ranges.columns, *(f"flatten(pieces.{n}) AS {n}" for n in fields))

@@ -9,7 +9,7 @@ window to lie whole in one of them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -45,11 +45,15 @@ class Series:
         keys: Sequence[str] = ("symb",),
         order: Sequence[str] = ("ts",),
         fields: Sequence[str] = ("ts", "price"),
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Series:
-        """Number rows whose keys are not null and whose `order` is unique within a key."""
+        """Number rows whose keys are not null and whose `order` is unique within a key.
+
+        `condense` may make it so by grouping on the keys and the order, at no further shuffle.
+        """
         spark = bars.sparkSession
         block_size = int(spark.conf.get(BLOCK_SIZE_SETTING, str(_DEFAULT_BLOCK_SIZE)))
-        runs = pack_runs(bars, keys, order, fields, block_size)
+        runs = pack_runs(bars, keys, order, fields, block_size, condense)
         parts = runs.groupBy(*keys, "part").agg(
             F.min("row").alias("first_row"), F.sum("run_size").alias("bars")
         )
@@ -74,10 +78,6 @@ class Series:
         )
         return replace(self, runs=self.runs.unionByName(runs))
 
-    def joined(self, lookup: DataFrame) -> Series:
-        """Keep the series that have a row in `lookup`, whose columns `blocks` may then use."""
-        return replace(self, runs=self.runs.join(lookup, list(self.keys)))
-
     def last(self, count: int) -> Series:
         """The latest `count` bars of each series, or all if it has fewer, numbered from 0."""
         start = f"greatest(length - {count}, 0)"
@@ -115,12 +115,12 @@ class Series:
         live = f"struct({', '.join(self.fields)}) AS live"
         return self._stitch(tails).selectExpr(*self.keys, "length", live)
 
-    def blocks(self, before: int | str = 0, after: int | str = 0) -> DataFrame:
+    def blocks(self, before: int = 0, after: int = 0) -> DataFrame:
         """Cut each series into blocks of `block_size` bars, with more bars on either side.
 
-        `before` and `after` count those, as a number or a column's name. A row has the keys,
-        `length`, `block`, `lane`, one array per field, and `first_idx`, the position of the
-        arrays' first bar. Blocks are spread evenly over the tasks by their keys and lane.
+        `before` and `after` count those. A row has the keys, `length`, `block`, `lane`, one array
+        per field, and `first_idx`, the position of the arrays' first bar. Blocks are spread evenly
+        over the tasks by their keys and lane.
         """
         size = self.block_size
         first = f"greatest(first_idx - {after}, 0) div {size}"

@@ -1,6 +1,6 @@
 """Ranking, packing and joining that stay parallel when one key holds much of the data."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -53,13 +53,19 @@ def top_per_key(
 
 
 def pack_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], limit: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fields: Sequence[str],
+    limit: int,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Sort the rows and gather consecutive ones of a key into arrays of at most `limit`.
 
     Range partitioning gives a large key as many tasks as its share of the rows. Each result row
     has the keys, one array per field, `run_size`, and its place in the sort: partition `part` and
     row number `row`. Range bounds come from a sample, so the result is written down once.
+    `condense` is applied once rows with equal keys and order lie in one partition.
     """
 
     # `collect_list` would shuffle the sorted rows once more; Arrow only lays offsets over them.
@@ -82,7 +88,7 @@ def pack_runs(
         *keys, "0L AS part", "0L AS row", "0 AS run_size", *(f"array({f}) AS {f}" for f in fields)
     )
     names = layout.columns
-    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ordered = condense(rows.repartitionByRange(*keys, *order)).sortWithinPartitions(*keys, *order)
     return materialize(ordered.select(*keys, *fields).mapInArrow(pack, layout.schema))
 
 
@@ -155,20 +161,34 @@ def attach_probes(blocks: DataFrame, probes: DataFrame, keys: Sequence[str]) ->
     """Give each block the probes that share its keys, as an array of bounded size `probes`.
 
     A probe is a row with the prices to look for in `shape`; `probes` must be cheap to read twice.
-    If their measured size is within `BROADCAST_SETTING` they are broadcast and the blocks stay
-    where they are. Otherwise they are cut into packs, and a block occurs once for each pack.
+    A key's probes are cut into packs, and a block occurs once for each, spread over a grid of tasks.
+    If the probes' measured size is within `BROADCAST_SETTING`, those of keys with a single pack are
+    broadcast instead, and their blocks stay where they are.
     """
-    spark = blocks.sparkSession
+    spark, keys = blocks.sparkSession, list(keys)
     limit = int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     texts = F.concat_ws("", *(name for name, kind in probes.dtypes if kind == "string"))
     row_bytes = 8 * (F.size("shape") + 2 * len(probes.columns)) + F.octet_length(texts)
-    total_bytes = probes.agg(F.sum(row_bytes)).first()[0] or 0
+    sizes = probes.groupBy(*keys).agg(
+        F.sum(row_bytes).alias("bytes"), (F.count("*") > _PROBES_PER_PACK).alias("is_busy")
+    )
+    total_bytes, has_busy_keys = sizes.agg(F.sum("bytes"), F.max("is_busy")).first()
+
+    def in_grid(searched: DataFrame, asking: DataFrame) -> DataFrame:
+        salted = asking.withColumn("salt", F.xxhash64("probes"))
+        packs = pack_runs(salted, keys, ["salt"], ["probes"], _PROBES_PER_PACK)
+        return grid_join(searched, packs.select(*keys, "probes"), keys, cell=(16, 2))
+
+    def in_place(asking: DataFrame) -> DataFrame:
+        packs = asking.groupBy(*keys).agg(F.collect_list("probes").alias("probes"))
+        return blocks.join(F.broadcast(packs), keys)
 
     payload = [name for name in probes.columns if name not in keys]
     keyed = probes.select(*keys, F.struct(*payload).alias("probes"))
-    if total_bytes <= limit:
-        packs = keyed.groupBy(*keys).agg(F.collect_list("probes").alias("probes"))
-        return blocks.join(F.broadcast(packs), list(keys))
-    salted = keyed.withColumn("salt", F.xxhash64("probes"))
-    packs = pack_runs(salted, keys, ["salt"], ["probes"], _PROBES_PER_PACK)
-    return grid_join(blocks, packs.select(*keys, "probes"), keys, cell=(16, 2))
+    if (total_bytes or 0) > limit:
+        return in_grid(blocks, keyed)
+    if not has_busy_keys:
+        return in_place(keyed)
+    busy = F.broadcast(materialize(sizes.where("is_busy").select(*keys)))
+    spread = in_grid(materialize(blocks.join(busy, keys, "semi")), keyed.join(busy, keys, "semi"))
+    return in_place(keyed.join(busy, keys, "anti")).unionByName(spread)

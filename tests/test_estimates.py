@@ -116,14 +116,14 @@ def test_market_match_is_close_although_most_cells_are_skipped(spark):
     assert np.mean(shortfalls <= 0.03) >= 0.95
 
 
-@pytest.mark.parametrize(("cells_probed", "recall"), [(16, 0.97), (1, 0.4)])
-def test_lookalikes_always_give_five_and_mostly_the_true_ones(spark, cells_probed, recall):
+@pytest.mark.parametrize(("aim", "recall"), [(0.98, 0.97), (0.0, 0.4)])
+def test_lookalikes_always_give_five_and_mostly_the_true_ones(spark, aim, recall):
     rng = random.Random(3)
     charts = [walk(rng, 59) for _ in range(400)]
     scores = brute_force.correlations(charts, charts)
     np.fill_diagonal(scores, -2)
     snapshots = snapshots_of(spark, [*charts, [7.0] * 59])
-    found = rows_of(lookalikes(snapshots, cells_probed=cells_probed))
+    found = rows_of(lookalikes(snapshots, recall=aim))
     assert [row[:2] for row in found] == [(f"{i:03}", r) for i in range(400) for r in range(1, 6)]
     reported = np.reshape([row[3] for row in found], (400, 5))
     assert reported.ravel() == pytest.approx([scores[int(row[0]), int(row[2])] for row in found])
@@ -131,6 +131,41 @@ def test_lookalikes_always_give_five_and_mostly_the_true_ones(spark, cells_probe
     assert np.mean(reported >= np.sort(scores)[:, [-5]] - 1e-12) >= recall
 
 
+def autoregressive(memory, symbols, bars):
+    """Charts from random walks (memory 1) to white noise (memory 0)."""
+    charts = np.random.default_rng(6).normal(size=(symbols, bars))
+    for bar in range(1, bars):
+        charts[:, bar] += memory * charts[:, bar - 1]
+    return charts + 100
+
+
+def unit_rows(rows):
+    centred = rows - rows.mean(axis=-1, keepdims=True)
+    return centred / np.linalg.norm(centred, axis=-1, keepdims=True)
+
+
+@pytest.mark.parametrize("memory", [1.0, 0.5, 0.0])
+def test_both_searches_hold_their_bounds_on_a_large_market_of_any_kind(spark, memory):
+    charts = autoregressive(memory, 4000, 121)
+    live = unit_rows(charts[:, -59:])
+
+    def scores_with_others(start):
+        scores = live @ unit_rows(charts[:, start : start + 59]).T
+        np.fill_diagonal(scores, -1)
+        return scores
+
+    fifth = np.partition(scores_with_others(62), -5)[:, -5]
+    found = rows_of(lookalikes(snapshots_of(spark, charts[:, -59:].tolist())), "symb", "similarity")
+    assert len(found) == 5 * 4000
+    assert np.mean([score >= fifth[int(symb)] - 1e-5 for symb, score in found]) >= 0.95
+
+    best = np.max([scores_with_others(start).max(axis=1) for start in range(4)], axis=0)
+    series = series_of(spark, **{str(i): chart for i, chart in enumerate(charts)})
+    found = rows_of(market_matches(series), "symb", "similarity")
+    assert len(found) == 4000
+    assert np.mean([score >= best[int(symb)] - 0.03 for symb, score in found]) >= 0.95
+
+
 def test_lookalikes_among_few_symbols(spark):
     rng = random.Random(4)
     charts = [walk(rng, 59) for _ in range(3)]

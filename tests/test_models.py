@@ -10,11 +10,11 @@ from chartrhyme.models.blend import ForecastBlend
 from chartrhyme.models.clusters import ShapeClusters
 from chartrhyme.models.components import WindowComponents
 from chartrhyme.models.direction import DirectionModel
-from chartrhyme.operators.series import Series
+from chartrhyme.operators.series import BLOCK_SIZE_SETTING, Series
 from chartrhyme.plans import discovery, forecasting
 from chartrhyme.plans.sql import statement
 from tests import brute_force
-from tests.support import frame, rows_of, run_sql, series_of
+from tests.support import frame, rows_of, run_sql, series_of, settings
 
 CUTOFF = datetime(2024, 3, 18)
 
@@ -22,7 +22,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def squared_distances(points, centres):
-    return np.square(points[:, None] - centres).sum(axis=2)
+    squares = np.square(points).sum(axis=1, keepdims=True) + np.square(centres).sum(axis=1)
+    return squares - 2 * points @ centres.T
 
 
 def converged_k_means_cost(points, rng):
@@ -53,6 +54,28 @@ def test_clusters_are_settled_tight_and_saved(spark, market, tmp_path):
     assert rows_of(discovery.shape_clusters(spark, market)) == found
 
 
+def test_clusters_of_many_windows_are_as_good_as_converged_runs(spark, sample_tables):
+    bars = brute_force.bars_by_symbol(sample_tables)
+    with settings(spark, {BLOCK_SIZE_SETTING: 2048}):
+        found = rows_of(discovery.shape_clusters(spark, sample_tables))
+    assert len(found) > 20_000
+    points = np.array([brute_force.scale(bars[row[0]][row[1] : row[1] + 59]) for row in found])
+    labels, reported = (np.array([row[column] for row in found]) for column in (2, 3))
+    means = np.array([points[labels == k].mean(axis=0) for k in range(8)])
+    assert np.mean(squared_distances(points, means).argmin(axis=1) == labels) >= 0.97
+    rng = np.random.default_rng(0)
+    assert reported.sum() <= 1.03 * min(converged_k_means_cost(points, rng) for _ in range(10))
+
+
+def test_models_that_do_not_settle_are_refused(spark):
+    rng = random.Random(1)
+    blocks = series_of(spark, A=[rng.random() for _ in range(300)]).window_blocks(5, follow=10)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        ShapeClusters.fit(blocks, size=5, clusters=2, tolerance=0, max_passes=1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        DirectionModel.fit(blocks, cutoff=300, size=5, max_passes=1)
+
+
 def test_clusters_of_fewer_shapes_than_clusters(spark):
     blocks = series_of(spark, A=[1, 2] * 10, B=[3] * 10).window_blocks(4)
     assigned = ShapeClusters.fit(blocks, size=4).assign(blocks)

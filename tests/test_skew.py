@@ -1,5 +1,7 @@
 """One key with most of the rows must not end up in one task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def final_plan(rows, capsys):
 
 
 @pytest.fixture(autouse=True)
-def eight_tasks(spark):
+def eight_tasks(spark, monkeypatch):
+    monkeypatch.setattr("chartrhyme.session._BYTES_PER_TASK", 1)
     with settings(spark, {"spark.sql.shuffle.partitions": 8, **KEEP_PARTITIONS}):
         yield
 
@@ -75,10 +78,17 @@ def test_probes_are_broadcast_only_within_the_limit(spark, capsys, limit, is_bro
     blocks = frame(spark, "symb string, block int", [("hot", 0), ("hot", 1), ("10", 0), ("x", 0)])
     with settings(spark, {skew.BROADCAST_SETTING: limit}):
         tiles = skew.attach_probes(blocks, probes, ["symb"])
-    assert ("SortMergeJoin" not in final_plan(tiles, capsys)) == is_broadcast
+    assert bool(re.search(r"BroadcastHashJoin .*Inner", final_plan(tiles, capsys))) == is_broadcast
     total, largest = tiles.agg(F.sum(F.size("probes")), F.max(F.size("probes"))).first()
-    assert total == 2 * 2700 + 1
-    assert is_broadcast or largest <= 512
+    assert total == 2 * 2700 + 1 and largest <= 512
+
+
+def test_a_busy_key_is_spread_over_all_tasks_with_the_default_settings(spark):
+    probes = skewed(spark, 111_112).withColumn("shape", F.lit([1.0] * 59))
+    tiles = skew.attach_probes(frame(spark, "symb string", [("hot",)]), probes, ["symb"])
+    packs = rows_of(tiles.select(F.spark_partition_id(), F.size("probes")))
+    assert sum(size for _, size in packs) == 100_000 and max(size for _, size in packs) <= 512
+    assert len({task for task, _ in packs}) >= spark.sparkContext.defaultParallelism
 
 
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
