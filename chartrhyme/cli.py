@@ -2,13 +2,17 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chartrhyme.defaults import BATCH_SECONDS, LIVE_TOPIC, RT_SIZE
-from chartrhyme.plans.inputs import output_folder
+from chartrhyme.defaults import BATCH_SECONDS, LIVE_TOPICS, RT_SIZE
+from chartrhyme.operators.history import read_history
+from chartrhyme.operators.index import WindowIndex
+from chartrhyme.plans.inputs import output_folder, stream_folder
 from chartrhyme.plans.registry import JOBS
 from chartrhyme.session import session_builder
 from chartrhyme.sources.catalog import SCHEMAS
@@ -29,18 +33,30 @@ def _at_least(minimum: int) -> Callable[[str], int]:
     return number
 
 
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(name.strip() for name in text.split(","))
+
+
+def _add_history_options(parser: argparse.ArgumentParser, or_index: bool = False) -> None:
+    source, add = parser.add_mutually_exclusive_group(required=True), parser.add_argument
+    source.add_argument("--hist-path", help="wide JSON history, a file or a folder")
+    if or_index:
+        source.add_argument("--index-path", help="a window index that was saved before")
+    add("--rt-size", type=_at_least(2), default=RT_SIZE, help="bars in a snapshot (%(default)s)")
+    add("--hist-size", type=_at_least(2), help="take only the latest bars of the history files")
+
+
 def _add_search_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
-    add("--hist-path", required=True, help="wide JSON history, a file or a folder")
     add("--names-path", required=True, help="JSON display names, a file or a folder")
     add("--output-dir", required=True, help="folder for the CSV report and a stream's progress")
-    add("--topic", default=LIVE_TOPIC, help="topic of the snapshots (default: %(default)s)")
-    add("--rt-size", type=_at_least(2), default=RT_SIZE, help="bars in a snapshot (%(default)s)")
-    add("--hist-size", type=_at_least(2), help="search only this many of the latest history bars")
+    add("--topic", type=_names, default=LIVE_TOPICS, help="topics, separated by commas")
 
 
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    _add_history_options(parser, or_index=True)
     add = parser.add_argument
+    add("--no-cache", action="store_true", help="read each batch's buckets of the index anew")
     add("--batch-interval", type=_at_least(1), default=BATCH_SECONDS, help="seconds (%(default)s)")
     add("--search-index", nargs=2, metavar=("URL", "NAME"), help="report there instead of as CSV")
 
@@ -53,27 +69,37 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(SCHEMAS["snapshot_messages"]).parquet(args.messages)
 
 
+@contextmanager
 def _service(
     spark: SparkSession, args: argparse.Namespace, folder: str
-) -> Callable[[Feed], StreamingQuery]:
+) -> Iterator[Callable[[Feed], StreamingQuery]]:
     options = LiveOptions(args.topic, args.rt_size, args.batch_interval)
-    paths = args.hist_path, args.names_path
-    service = MatchService.from_files(spark, *paths, options, args.hist_size)
+    if args.index_path:
+        service = MatchService.from_index(spark, args.index_path, args.names_path, options)
+    else:
+        paths = args.hist_path, args.names_path
+        service = MatchService.from_files(spark, *paths, options, args.hist_size)
     sink = SearchIndex(*args.search_index) if args.search_index else ReportFolder(spark, folder)
-    return lambda feed: service.start(feed, sink, folder)
+    with nullcontext(service.index) if args.no_cache else service.index.held() as index:
+        yield lambda feed: replace(service, index=index).start(feed, sink, folder)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    feed = kafka_feed(
-        spark, args.kafka_bootstrap_servers, args.topic, args.kafka_group_id, args.poll_interval
-    )
-    start = _service(spark, args, args.output_dir)
-    start(feed).awaitTermination()
+    seconds = args.poll_interval or args.batch_interval
+    feed = kafka_feed(spark, args.kafka_bootstrap_servers, args.topic, args.kafka_group_id, seconds)
+    with _service(spark, args, args.output_dir) as start:
+        start(feed).awaitTermination()
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    start = _service(spark, args, output_folder(spark, args.output_dir))
-    Replay(_archive(spark, args), "arrived_at", deliveries=1).run(start)
+    folder = stream_folder(spark, args.output_dir)
+    with _service(spark, args, folder) as start:
+        Replay(_archive(spark, args), "arrived_at", folder, deliveries=1).run(start)
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    folder = output_folder(spark, args.output_dir)
+    WindowIndex.build(read_history(spark, args.hist_path, args.hist_size), folder, args.rt_size)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,7 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_stream_options(serve)
     serve.add_argument("--kafka-bootstrap-servers", required=True, metavar="HOST:PORT")
     serve.add_argument("--kafka-group-id")
-    serve.add_argument("--poll-interval", type=_at_least(1), default=10, help="seconds (10)")
+    serve.add_argument("--poll-interval", type=_at_least(1), help="seconds (the batch interval)")
 
     replay = commands.add_parser("replay", help="report every batch of an archived topic")
     replay.set_defaults(action=_replay)
@@ -110,9 +136,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="report each symbol's newest archived snapshot")
     report.set_defaults(action=_report)
+    _add_history_options(report)
     _add_search_options(report)
     _add_archive_option(report)
 
+    index = commands.add_parser("index", help="save a window index for `serve` and `replay`")
+    index.set_defaults(action=_index)
+    _add_history_options(index)
+    index.add_argument("--output-dir", required=True, help="new folder for the index")
+
     summaries = (f"  {name:29}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     run = commands.add_parser(
         "run",

@@ -15,5 +15,5 @@ BATCH_SECONDS = 300
 LATE_SECONDS = 600
 """A trade that is received more than this long after it was made is late."""
 
-LIVE_TOPIC = "live_bars"
-"""The topic that carries live snapshots."""
+LIVE_TOPICS = ("live_bars",)
+"""The topics that carry live snapshots."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3_600
 _SECONDS_BEFORE_1970 = 62_135_596_800
+_OPEN_HOUR = 999_999_999
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -22,6 +23,16 @@ def epoch_hour(ts: Column) -> Column:
     return F.floor(epoch_seconds(ts) / HOUR_SECONDS)
 
 
+def epoch_day(ts: Column) -> Column:
+    """Whole days since 1970, rounded down."""
+    return F.unix_date(ts.cast("date"))
+
+
+def hour_or_open(ts: Column) -> Column:
+    """Like `epoch_hour`, with a time that is not yet known counting as later than any other."""
+    return F.coalesce(epoch_hour(ts), F.lit(_OPEN_HOUR))
+
+
 def plus_seconds(ts: Column, seconds: Column | int) -> Column:
     """The time a whole number of seconds later."""
     return ts + F.expr("INTERVAL 1 SECOND") * seconds
@@ -42,11 +53,6 @@ def period_start(ts: Column, seconds: Column | int) -> Column:
     return from_epoch_seconds(F.floor(epoch_seconds(ts) / seconds) * seconds)
 
 
-def as_instant(ts: Column) -> Column:
-    """Read a clock time as UTC, to the second. Watermarks accept only this type."""
-    return F.timestamp_seconds(epoch_seconds(ts))
-
-
 def minute_label(ts: Column) -> Column:
     """Format a time as yyyyMMddHHmm."""
     return F.translate(F.substring(ts.cast("string"), 1, 16), "-: ", "")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import HIST_SIZE, HORIZON, RT_SIZE
@@ -12,6 +12,7 @@ from chartrhyme.functions.columns import comparable, last_of
 from chartrhyme.functions.shapes import Shapes, best_in_range
 from chartrhyme.operators.search import best_own_match, choose_apart, scored_windows
 from chartrhyme.operators.series import Series, start_idx
+from chartrhyme.sources.scratch import materialize
 
 SIMILARITY_BANDS = (-100, 0, 50, 70, 80, 90, 95)
 """Lower bounds, in percent, of the bands that `calibration` reports."""
@@ -116,3 +117,44 @@ def calibration(trials: DataFrame, bands: Sequence[int] = SIMILARITY_BANDS) -> D
         F.avg(F.abs(forecast - actual)).alias("forecast_error"),
         F.avg(F.abs(actual - 1)).alias("no_change_error"),
     )
+
+
+@block_function(pos="int", equity="double", peak="double", hold_equity="double")
+def _compound(growth: np.ndarray, is_bought: np.ndarray, *, only_last: bool) -> Table:
+    """Both accounts after each trial of a run, and the traded one's peak, if they start at 1."""
+    equity = np.cumprod(np.where(is_bought, growth, 1.0))
+    columns = np.arange(len(growth)), equity, np.maximum.accumulate(equity), np.cumprod(growth)
+    yield tuple(column[-1:] if only_last else column for column in columns)
+
+
+def trading_curve(trials: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Compound each symbol's account over its materialized backtest trials, without fees.
+
+    A trial `is_bought` if its match scores at least `threshold` and forecasts a rise. `peak_ratio`
+    is `equity` over its highest value so far, and `hold_equity` is the account that buys always.
+    Trials are compounded within runs; only one row per run passes through a symbol's window.
+    """
+    is_bought = (comparable("similarity") >= threshold) & (F.col("forecast_growth") > 1)
+    fields = "actual_growth", "is_bought"
+    runs = Series.from_bars(trials.withColumn("is_bought", is_bought), fields=("ts", *fields)).runs
+    earlier = Window.partitionBy("symb").orderBy("first_idx")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+
+    def opening(account: str) -> Column:
+        return F.nvl(F.product(account).over(earlier), F.lit(1.0))
+
+    high = F.greatest(F.max(F.col("open") * F.col("peak")).over(earlier), F.lit(1.0))
+    openings = (
+        unfold(runs, _compound(*fields, only_last=True))
+        .withColumns({"open": opening("equity"), "hold_open": opening("hold_equity")})
+        .select("symb", "first_idx", "open", "hold_open", high.alias("high"))
+    )
+    opened = runs.join(materialize(openings), ["symb", "first_idx"])
+    return unfold(opened, _compound(*fields, only_last=False)).selectExpr(
+        "symb",
+        "ts[pos] AS ts",
+        "is_bought[pos] AS is_bought",
+        "open * equity AS equity",
+        "open * equity / greatest(high, open * peak) AS peak_ratio",
+        "hold_open * hold_equity AS hold_equity",
+    )

@@ -3,18 +3,20 @@
 A row of the index is a block of a series (see `Series.blocks`) with one more column, `scaled`: the
 scaled values of the block's windows, window after window, as little-endian 32-bit millionths.
 That is exact, half the size of doubles, and a task can use it as a matrix without decoding it.
+Blocks are stored in buckets by a hash of their symbol, and a search reads only its symbols' buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chartrhyme.defaults import RT_SIZE
 from chartrhyme.functions.blockwise import Table, block_function, numpy_rows, unfold
@@ -22,10 +24,15 @@ from chartrhyme.functions.columns import span_of, stretch
 from chartrhyme.functions.shapes import SCALE_STEPS, scale_to_steps, windows_of
 from chartrhyme.operators.corrections import apply_corrections
 from chartrhyme.operators.series import Series, bars_from, window_place, window_positions
+from chartrhyme.session import input_bytes, task_count
+from chartrhyme.sources.folders import read_json, write_json
 from chartrhyme.sources.scratch import materialize
-from chartrhyme.sources.stored import KeyedTable
+from chartrhyme.sources.stored import BUCKETS, KeyedTable, bucket_of
 
 _STEP_TYPE = np.dtype("<i4")
+_HISTORY_BYTES_PER_BUCKET = 8 * 1024 * 1024
+_MAX_BUCKETS = 16_384
+_BLOCKS_PER_FILE = 256
 
 # Rows are large, so keep pages and row groups, and with them the readers' buffers, small.
 _PARQUET_OPTIONS = {
@@ -56,20 +63,45 @@ class WindowIndex:
 
     spark: SparkSession
     path: str
-    size: int = RT_SIZE
-    time_type: str = "string"
+    size: int
+    time_type: str
+    buckets: int
+    held_blocks: DataFrame | None = None
 
     @classmethod
     def build(cls, history: Series, path: str, size: int = RT_SIZE) -> WindowIndex:
         """Scale and store all windows of a history that is keyed by `symb`."""
-        time_type = history.runs.schema["ts"].dataType.elementType.simpleString()
-        index = cls(history.runs.sparkSession, path, size, time_type)
-        index._table.replace_all(index._scale(history))
+        spark, wanted = history.runs.sparkSession, input_bytes(history.runs)
+        layout = {
+            "size": size,
+            "time_type": history.runs.schema["ts"].dataType.elementType.simpleString(),
+            "buckets": min(max(wanted // _HISTORY_BYTES_PER_BUCKET, BUCKETS), _MAX_BUCKETS),
+        }
+        index = cls(spark, path, **layout)
+        index._table.replace(index._scale(history), is_arranged=True)
+        write_json(spark, f"{path}/_index.json", layout)
         return index
 
-    def blocks(self) -> DataFrame:
-        """The stored window blocks, which `operators.probes` searches."""
-        return self._table.read().where("windows > 0")
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> WindowIndex:
+        """An index that `build` saved."""
+        return cls(spark, path, **read_json(spark, f"{path}/_index.json"))
+
+    @contextmanager
+    def held(self) -> Iterator[WindowIndex]:
+        """The same index, kept in the executors' memory and disks until the block ends."""
+        blocks = self.blocks().withColumn("bucket", bucket_of("symb", self.buckets)).persist()
+        try:
+            yield replace(self, held_blocks=blocks)
+        finally:
+            blocks.unpersist()
+
+    def blocks(self, symbols: DataFrame | None = None) -> DataFrame:
+        """The window blocks that `operators.probes` searches: all, or the buckets of `symbols`."""
+        buckets = range(self.buckets) if symbols is None else self._table.parts_of(symbols)
+        if self.held_blocks is not None:
+            return self.held_blocks.where(F.col("bucket").isin(*buckets)).drop("bucket")
+        return self._table.read(buckets).where("windows > 0")
 
     def windows(self) -> DataFrame:
         """One row per stored window: its place, `bars`, `lo`, `span` and two checksums.
@@ -97,24 +129,27 @@ class WindowIndex:
     def refresh(self, deciding: DataFrame) -> DataFrame:
         """Apply deciding corrections, and list the windows that they add, remove or change.
 
-        Only the corrected symbols are scaled and written again. The index holds their old bars.
+        Only the corrected symbols are scaled again, from the old bars that the index holds, and
+        only their buckets are written.
         """
         deciding = materialize(deciding)
         touched = materialize(deciding.select("symb").distinct())
-        old = self._table.read().join(touched, "symb", "semi")
+        buckets = self._table.parts_of(touched)
+        old = self._table.read(buckets).join(touched, "symb", "semi")
         own_bars = F.arrays_zip(stretch("ts", 0, "own_bars").alias("ts"), "price")
         bars = old.select("symb", F.inline(own_bars)).where(F.col("ts").isNotNull())
         rebuilt = self._scale(Series.from_bars(apply_corrections(bars, deciding)))
         self._table.upsert(rebuilt, delete=touched)
-        return self._differences(old, self._table.read().join(touched, "symb", "semi"))
+        return self._differences(old, self._table.read(buckets).join(touched, "symb", "semi"))
 
-    @property
+    @cached_property
     def _table(self) -> KeyedTable:
         schema = (
             "symb string, first_idx long, own_bars int, windows int,"
             f" ts array<{self.time_type}>, price array<double>, scaled binary"
         )
-        return KeyedTable(self.spark, self.path, schema, ["symb"], options=_PARQUET_OPTIONS)
+        bucket = bucket_of("symb", self.buckets)
+        return KeyedTable(self.spark, self.path, schema, ["symb"], bucket, _PARQUET_OPTIONS)
 
     def _scale(self, history: Series) -> DataFrame:
         size = self.size
@@ -127,8 +162,11 @@ class WindowIndex:
                     packed = pa.array([steps.astype(_STEP_TYPE).tobytes()], pa.binary())
                     yield batch.slice(row, 1).append_column("scaled", packed)
 
-        # One bar beyond the last window, so that a match knows what came next.
-        blocks = history.blocks(after=size).select(
+        # Blocks reach one bar beyond their last window, so that a match knows what came next. They
+        # are brought to their files while they are still small.
+        files = bucket_of("symb", self.buckets), F.floor(F.col("block") / _BLOCKS_PER_FILE)
+        arranged = history.blocks(after=size).repartition(task_count(history.runs), *files)
+        blocks = arranged.select(
             "symb",
             "first_idx",
             F.least(F.size("price"), F.lit(history.block_size)).alias("own_bars"),
@@ -136,7 +174,7 @@ class WindowIndex:
             "ts",
             "price",
         )
-        return blocks.mapInArrow(add_scaled, StructType.fromDDL(self._table.schema))
+        return blocks.mapInArrow(add_scaled, self._table.schema)
 
     def _windows(self, blocks: DataFrame) -> DataFrame:
         prices = stretch("price", "pos", self.size)

@@ -3,10 +3,12 @@
 `validate` and `accepted` work row by row, so they serve streams and tables alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartrhyme.defaults import BATCH_SECONDS, LIVE_TOPIC, RT_SIZE
+from chartrhyme.defaults import BATCH_SECONDS, LIVE_TOPICS, RT_SIZE
 from chartrhyme.functions.clock import period_start
 from chartrhyme.functions.columns import last_of
 from chartrhyme.operators.skew import spread_scan
@@ -15,18 +17,19 @@ from chartrhyme.sources.wide_json import decode_objects, has_bad_price, repeats_
 RECORD_ID = ("msg_partition", "msg_offset")
 SNAPSHOT_ID = (*RECORD_ID, "object_pos")
 
-RECENCY = ("last_label", "arrived_at", *SNAPSHOT_ID)
+RECENCY = ("last_label", "arrived_at", "topic", *SNAPSHOT_ID)
 """Orders a symbol's snapshots. The label leads, so a stale one that arrives late never wins."""
 
 
-def of_topic(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
-    """The deliveries of one topic: record id, `arrived_at` and `payload`."""
-    return messages.where(F.col("topic") == topic).select(*RECORD_ID, "arrived_at", "payload")
+def of_topics(messages: DataFrame, topics: Sequence[str] = LIVE_TOPICS) -> DataFrame:
+    """The deliveries of some topics: `topic`, the id within it, `arrived_at` and `payload`."""
+    listed = messages.where(F.col("topic").isin(*topics))
+    return listed.select("topic", *RECORD_ID, "arrived_at", "payload")
 
 
-def distinct_records(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
-    """Each record of one topic in a table once, however often it was delivered."""
-    return spread_scan(of_topic(messages, topic).distinct())
+def distinct_records(messages: DataFrame, topics: Sequence[str] = LIVE_TOPICS) -> DataFrame:
+    """Each record of some topics in a table once, however often it was delivered."""
+    return spread_scan(of_topics(messages, topics).distinct())
 
 
 def validate(records: DataFrame, rt_size: int = RT_SIZE) -> DataFrame:
@@ -54,10 +57,10 @@ def accepted(verdicts: DataFrame) -> DataFrame:
 
 
 def accepted_snapshots(
-    messages: DataFrame, topic: str = LIVE_TOPIC, rt_size: int = RT_SIZE
+    messages: DataFrame, topics: Sequence[str] = LIVE_TOPICS, rt_size: int = RT_SIZE
 ) -> DataFrame:
     """The accepted snapshots in a table of messages, counting each record once."""
-    return accepted(validate(distinct_records(messages, topic), rt_size))
+    return accepted(validate(distinct_records(messages, topics), rt_size))
 
 
 def newest(snapshots: DataFrame, *groups: Column | str) -> DataFrame:
@@ -67,6 +70,14 @@ def newest(snapshots: DataFrame, *groups: Column | str) -> DataFrame:
     )
 
 
+def newest_per_batch(snapshots: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """`live` and the `recency` of each symbol's newest snapshot in each batch."""
+    recency = F.struct(*RECENCY)
+    return snapshots.groupBy(batch_start(seconds), "symb").agg(
+        F.max(recency).alias("recency"), F.max_by("live", recency).alias("live")
+    )
+
+
 def batch_start(seconds: int = BATCH_SECONDS) -> Column:
     """The start of the batch in which a record arrived."""
     return period_start(F.col("arrived_at"), seconds).alias("batch_start")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import HIST_SIZE, RT_SIZE
+from chartrhyme.functions.clock import epoch_day
 from chartrhyme.functions.columns import first_of, last_of
 from chartrhyme.operators import corrections, quality
 from chartrhyme.operators.bars import is_usable, last_prices, minute_prices, resample
 from chartrhyme.operators.calendar import fill_gaps, session_coverage
 from chartrhyme.operators.export import read_exported, wide_objects
 from chartrhyme.operators.index import WindowIndex
-from chartrhyme.operators.windows import scaled_snapshot_bars, sliding_windows
+from chartrhyme.operators.windows import latest_bars, scaled_snapshot_bars, sliding_windows
 from chartrhyme.plans import inputs
 from chartrhyme.sources.catalog import read_table, write_table
 from chartrhyme.sources.scratch import materialize
@@ -58,9 +59,10 @@ def bar_corrections_merge(
         spark,
         f"{folder}/bars",
         "symb string, ts timestamp_ntz, price double, volume long, origin string",
-        keys=["symb", "ts"],
+        ["symb", "ts"],
+        epoch_day(F.col("ts")),
     )
-    table.replace_all(inputs.minute_bars(spark, data_dir).withColumn("origin", F.lit("loaded")))
+    table.replace(inputs.minute_bars(spark, data_dir).withColumn("origin", F.lit("loaded")))
     issued = read_table(spark, data_dir, "bar_corrections")
     write_table(corrections.unusable_corrections(issued), folder, "unusable_corrections")
     deciding = materialize(corrections.deciding_corrections(issued))
@@ -80,8 +82,11 @@ def window_index_refresh(
 
 def trailing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each symbol's latest minute bars as its snapshot, and count the history before them."""
-    bars = scaled_snapshot_bars(inputs.minute_series(spark, data_dir).snapshots(RT_SIZE))
-    return bars.withColumn("history_bars", F.col("length") - RT_SIZE).drop("length")
+    bars = inputs.minute_bars(spark, data_dir)
+    counts = bars.groupBy("symb").agg((F.count("*") - RT_SIZE).alias("history_bars"))
+    snapshots = latest_bars(bars, RT_SIZE, min_count=RT_SIZE).join(counts, "symb")
+    scaled = scaled_snapshot_bars(snapshots)
+    return scaled.select("symb", "pos", "ts", "price", "scaled", "history_bars")
 
 
 def tick_window_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

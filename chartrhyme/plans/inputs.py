@@ -1,21 +1,29 @@
 """The cleaned inputs that many jobs start from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartrhyme.defaults import RT_SIZE
 from chartrhyme.operators import messages
-from chartrhyme.operators.bars import clean_bars, clean_ticks
+from chartrhyme.operators.adjustment import adjustment_steps
+from chartrhyme.operators.bars import clean_bars, clean_ticks, is_usable
 from chartrhyme.operators.history import HistoryFiles
+from chartrhyme.operators.index import WindowIndex
 from chartrhyme.operators.names import load_names
 from chartrhyme.operators.series import Series
 from chartrhyme.operators.skew import spread_scan
+from chartrhyme.operators.watchlists import only_symbols
 from chartrhyme.sources.archive import restore_files
 from chartrhyme.sources.catalog import read_table
 from chartrhyme.sources.folders import child_names
 from chartrhyme.sources.scratch import materialize, scratch_folder
-from chartrhyme.streaming.replay import Replay
+from chartrhyme.streaming.replay import INBOX, Replay
 from chartrhyme.streaming.service import MatchService
 
+PRICE_BASIS_DAY = date(2024, 3, 20)
+"""By default, adjusted prices are on the basis of this day."""
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the folder that the caller named, or else a new scratch folder.
@@ -27,14 +35,22 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark)
 
 
+def stream_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Like `output_folder`, but the folder of an earlier replay is accepted, to continue it."""
+    is_begun = output_dir and INBOX in child_names(spark, output_dir)
+    return output_dir if is_begun else output_folder(spark, output_dir)
+
+
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean archived minute bars."""
     return clean_bars(read_table(spark, data_dir, "minute_bars"))
 
 
-def minute_series(spark: SparkSession, data_dir: str) -> Series:
-    """The archived minute bars as one series per symbol."""
-    return Series.from_bars(minute_bars(spark, data_dir))
+def minute_series(spark: SparkSession, data_dir: str, symbols: DataFrame | None = None) -> Series:
+    """The archived minute bars as one series per symbol, for all or for the given `symbols`."""
+    bars = read_table(spark, data_dir, "minute_bars").where(is_usable())
+    wanted = bars if symbols is None else only_symbols(bars, symbols)
+    return Series.from_bars(wanted, condense=clean_bars)
 
 
 def tick_series(spark: SparkSession, data_dir: str, *extra_fields: str) -> Series:
@@ -53,11 +69,21 @@ def daily_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_history(spark, data_dir).window_blocks(RT_SIZE, follow=1)
 
 
+def daily_index(spark: SparkSession, data_dir: str) -> WindowIndex:
+    """The daily history as a window index in a scratch folder."""
+    return WindowIndex.build(daily_history(spark, data_dir), scratch_folder(spark))
+
+
 def names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display name of each symbol."""
     return load_names(read_table(spark, data_dir, "name_files"))
 
 
+def price_steps(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """What the corporate actions up to a day do to each symbol's earlier prices."""
+    return adjustment_steps(read_table(spark, data_dir, "corporate_actions"), as_of)
+
+
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted snapshot of the live topic."""
     return messages.accepted_snapshots(read_table(spark, data_dir, "snapshot_messages"))
@@ -91,11 +117,12 @@ def match_service(spark: SparkSession, data_dir: str) -> MatchService:
     return MatchService.from_files(spark, hist_path, names_path)
 
 
-def message_replay(spark: SparkSession, data_dir: str) -> Replay:
-    """The archived live topic, ready to be streamed again."""
-    return Replay(spread_scan(read_table(spark, data_dir, "snapshot_messages")), "arrived_at")
+def message_replay(spark: SparkSession, data_dir: str, folder: str) -> Replay:
+    """The archived live topics, ready to be streamed again to the job in `folder`."""
+    archive = spread_scan(read_table(spark, data_dir, "snapshot_messages"))
+    return Replay(archive, "arrived_at", folder)
 
 
-def tick_replay(spark: SparkSession, data_dir: str) -> Replay:
-    """The archived trades, ready to be streamed again."""
-    return Replay(read_table(spark, data_dir, "ticks"), "received_at")
+def tick_replay(spark: SparkSession, data_dir: str, folder: str) -> Replay:
+    """The archived trades, ready to be streamed again to the job in `folder`."""
+    return Replay(read_table(spark, data_dir, "ticks"), "received_at", folder)

@@ -1,16 +1,21 @@
 """Jobs that load the JSON feeds and check them against each other."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartrhyme.defaults import HIST_SIZE
 from chartrhyme.operators import messages, quality
+from chartrhyme.operators.adjustment import adjusted_bars
 from chartrhyme.operators.history import HistoryFiles, labelled_bars, read_history, roll_forward
 from chartrhyme.operators.index import WindowIndex
 from chartrhyme.operators.names import read_names
 from chartrhyme.operators.windows import scaled_snapshot_bars
 from chartrhyme.plans import inputs
 from chartrhyme.sources.catalog import read_table, write_table
-from chartrhyme.sources.stored import KeyedTable
+from chartrhyme.sources.scratch import materialize
+from chartrhyme.sources.stored import KeyedTable, bucket_of
 from chartrhyme.sources.wide_json import read_files
 
 
@@ -36,14 +41,31 @@ def history_roll_forward(
         spark,
         inputs.output_folder(spark, output_dir),
         "symb string, label string, price double, origin string",
-        keys=["symb", "label"],
+        ["symb"],
+        bucket_of("symb"),
     )
-    loaded = labelled_bars(inputs.daily_history(spark, data_dir))
-    table.replace_all(loaded.withColumn("origin", F.lit("unchanged")))
-    table.replace_all(roll_forward(table.read(), inputs.snapshots(spark, data_dir)))
+    history = inputs.daily_history(spark, data_dir)
+    table.replace(labelled_bars(history).withColumn("origin", F.lit("unchanged")))
+    snapshots = materialize(inputs.snapshots(spark, data_dir))
+    too_long = history.runs.where(F.col("length") > HIST_SIZE)
+    changing = materialize(snapshots.select("symb").union(too_long.select("symb")).distinct())
+    stored = table.read(table.parts_of(changing)).join(changing, "symb", "semi")
+    table.upsert(roll_forward(stored, snapshots))
     return table.read()
 
 
+def split_adjusted_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = inputs.PRICE_BASIS_DAY,
+) -> DataFrame:
+    """Store the history restated for splits and dividends, beside its raw prices."""
+    history, steps = inputs.daily_history(spark, data_dir), inputs.price_steps(spark, data_dir, as_of)
+    folder = inputs.output_folder(spark, output_dir)
+    return write_table(adjusted_bars(history, steps), folder, "adjusted_history")
+
+
 def window_index_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

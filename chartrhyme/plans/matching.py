@@ -114,7 +114,7 @@ def approx_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the analysts' searches, each for its own symbol, moment and sizes."""
     requests = read_table(spark, data_dir, "search_requests")
-    return answer_requests(inputs.minute_series(spark, data_dir), requests)
+    return answer_requests(inputs.minute_series(spark, data_dir, symbols=requests), requests)
 
 
 def approx_similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Jobs that produce the side-by-side report, and views of the live service's matches."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
 from chartrhyme.functions.columns import is_finite
 from chartrhyme.operators import messages, report
+from chartrhyme.operators.adjustment import raw_and_adjusted_matches
 from chartrhyme.operators.bars import minute_prices
 from chartrhyme.operators.index import WindowIndex
 from chartrhyme.operators.probes import match_snapshots, past_only_matches
@@ -74,7 +77,7 @@ def report_documents_upsert(
         inputs.names(spark, data_dir),
         batch=["batch_start"],
     )
-    reports.append(rows, trigger=0)
+    reports.publish(rows, replaced=reports.read(), trigger=0)
     documents, batches = ReportDocuments(spark, f"{folder}/documents"), reports.batch_folders()
     half = len(batches) // 2
     for load in (batches[half:], batches[:half]):
@@ -89,7 +92,8 @@ def snapshot_replay_matches(
     history = inputs.daily_history(spark, data_dir)
     index = WindowIndex.build(history, inputs.output_folder(spark, output_dir))
     snapshots = materialize(inputs.snapshots(spark, data_dir))
-    return match_snapshots(index.blocks(), snapshots, messages.SNAPSHOT_ID, how="left").select(
+    blocks = index.blocks(snapshots)
+    return match_snapshots(blocks, snapshots, messages.SNAPSHOT_ID, how="left").select(
         *messages.SNAPSHOT_ID,
         "symb",
         "last_label",
@@ -106,6 +110,17 @@ def past_only_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return past_only_matches(blocks, inputs.newest_snapshots(spark, data_dir))
 
 
+def split_adjusted_match(
+    spark: SparkSession, data_dir: str, as_of: date = inputs.PRICE_BASIS_DAY
+) -> DataFrame:
+    """Search raw prices and prices adjusted for splits and dividends; show which matches change."""
+    return raw_and_adjusted_matches(
+        inputs.daily_history(spark, data_dir),
+        inputs.newest_snapshots(spark, data_dir),
+        inputs.price_steps(spark, data_dir, as_of),
+    )
+
+
 def match_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten symbols with the closest past match in every batch."""
     snapshots = inputs.batch_snapshots(spark, data_dir)

@@ -24,6 +24,9 @@ SCHEMAS = {
     "search_requests": (
         "request_id long, symb string, as_of timestamp_ntz, rt_size int, hist_size int"
     ),
+    "corporate_actions": (
+        "action_id long, symb string, effective_date date, action_kind string, price_factor double"
+    ),
     "chart_patterns": "pattern_id long, pattern_name string, points array<double>",
     "trading_sessions": "session_date date, open_ts timestamp_ntz, close_ts timestamp_ntz",
 }

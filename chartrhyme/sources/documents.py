@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartrhyme.sources.report_csv import report_schema
 from chartrhyme.sources.scratch import materialize
-from chartrhyme.sources.stored import KeyedTable
+from chartrhyme.sources.stored import KeyedTable, bucket_of
 
 _KEYS = ["symb", "version"]
 
@@ -15,7 +15,7 @@ class ReportDocuments:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"batch_start timestamp_ntz, {report_schema()}"
-        self._table = KeyedTable(spark, path, schema, _KEYS)
+        self._table = KeyedTable(spark, path, schema, _KEYS, bucket_of("version"))
 
     def load(self, batches: DataFrame) -> None:
         """Replace all rows of each symbol and version for which `batches` has a newer report."""

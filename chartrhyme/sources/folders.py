@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,16 +30,35 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
-    """Create `folder/name` whole or not at all, and leave it alone if it is already there.
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Create a small JSON file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(json.dumps(value, sort_keys=True).encode()))
+
+
+def read_json(spark: SparkSession, path: str):
+    """Read a small JSON file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> bool:
+    """Create `folder/name` whole or not at all. If it is already there, leave it and return False.
 
     `write` fills a hidden sibling, which is then renamed. Readers never see half a result, and a
     step that is repeated after a crash adds nothing. The rename must be atomic, as on HDFS.
     """
     file_system, target = hadoop_path(spark, f"{folder}/{name}")
     if file_system.exists(target):
-        return
+        return False
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    write(draft)
-    if not file_system.rename(hadoop_path(spark, draft)[1], target):
-        raise OSError(f"could not publish {draft} as {folder}/{name}")
+    location = hadoop_path(spark, draft)[1]
+    try:
+        write(draft)
+        if not file_system.rename(location, target):
+            raise OSError(f"could not publish {draft} as {folder}/{name}")
+    finally:
+        file_system.delete(location, True)
+    return True

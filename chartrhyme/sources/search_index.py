@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TOO_MANY_REQUESTS = 429
@@ -33,16 +33,19 @@ class SearchIndex:
     documents_per_request: int = 1000
     retry_pauses: Sequence[float] = (1, 4, 16)
 
-    def append(self, report: DataFrame, trigger: int) -> None:
-        """Index a report's rows, from the tasks that hold them.
+    def publish(self, report: DataFrame, replaced: DataFrame, trigger: int) -> None:
+        """Index a report's rows from the tasks that hold them, and delete the rest of `replaced`.
 
         A document's id follows from its batch, symbol and live time, so a task or trigger that
         runs again overwrites its own documents.
         """
-        identity = F.sha2(F.to_json(F.struct("batch_start", "symb", "rt_date")), 256)
+        keys = ["batch_start", "symb", "rt_date"]
+        identity = F.sha2(F.to_json(F.struct(*keys)), 256)
         target = F.struct(F.lit(self.name).alias("_index"), identity.alias("_id"))
         document = F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"})
-        lines = F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), document, F.lit(""))
+
+        def lines(action: str, *body: Column) -> Column:
+            return F.concat_ws("\n", F.to_json(F.struct(target.alias(action))), *body, F.lit(""))
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -50,7 +53,9 @@ class SearchIndex:
                     self._send(batch[0].slice(start, self.documents_per_request).to_pylist())
                 yield pa.record_batch({"sent": [len(batch)]})
 
-        sent = report.select(lines.alias("lines")).mapInArrow(send_all, "sent long")
+        withdrawn = replaced.join(report, keys, "anti").select(lines("delete"))
+        actions = report.select(lines("index", document).alias("lines")).union(withdrawn)
+        sent = actions.mapInArrow(send_all, "sent long")
         sent.write.format("noop").mode("append").save()
 
     def _send(self, actions: list[str]) -> None:
@@ -63,7 +68,7 @@ class SearchIndex:
             except OSError as error:
                 problem = error
                 continue
-            results = [item["index"] for item in json.loads(reply)["items"]]
+            results = [result for item in json.loads(reply)["items"] for result in item.values()]
             failed = [pair for pair in zip(actions, results, strict=True) if "error" in pair[1]]
             if not failed:
                 return

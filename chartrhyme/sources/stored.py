@@ -1,6 +1,6 @@
 """Parquet tables that jobs and streams update safely.
 
-Every write adds one numbered folder and touches no earlier one. Streams pass their trigger number,
+Every write adds one numbered folder and changes no earlier one. Streams pass their trigger number,
 so a trigger that runs again after a crash finds its folder and writes nothing. A table has one
 writer at a time.
 """
@@ -8,111 +8,173 @@ writer at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartrhyme.sources.folders import child_names, publish
+from chartrhyme.sources.folders import child_names, hadoop_path, publish, read_json, write_json
 from chartrhyme.sources.scratch import materialize
 
+BUCKETS = 16
 
-@dataclass(frozen=True)
-class _NumberedFolders:
-    spark: SparkSession
-    path: str
-    schema: str
-    options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+def bucket_of(column: str, buckets: int = BUCKETS) -> Column:
+    """A partition number from a hash of a column."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
 
-    def _numbers(self, kind: str, before: float = math.inf) -> list[int]:
-        names = (name.partition("-") for name in child_names(self.spark, self.path))
-        numbers = (int(number) for prefix, _, number in names if prefix == kind)
-        return sorted(number for number in numbers if number < before)
 
-    def _read(self, kind: str, numbers: Sequence[int], extra_columns: str = "") -> DataFrame:
-        paths = [f"{self.path}/{kind}-{number}" for number in numbers]
-        return self.spark.read.schema(self.schema + extra_columns).parquet(*paths)
+def _commits(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    names = (name for name in child_names(spark, path) if name.startswith(prefix))
+    return sorted(int(name.removeprefix(prefix)) for name in names)
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        writer = rows.write.options(**self.options)
-        publish(self.spark, self.path, f"{kind}-{number}", writer.parquet)
 
-
-@dataclass(frozen=True)
-class AppendTable(_NumberedFolders):
+class AppendTable:
     """A table that only grows."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
+
     def append(self, rows: DataFrame, commit: int) -> None:
         """Add the rows, unless this commit was already made."""
-        self._write("rows", commit, rows.select(*self.columns))
+        writer = rows.select(*self._schema.names).write
+        publish(self._spark, self._path, f"rows-{commit}", writer.parquet)
 
     def read(self) -> DataFrame:
         """All rows added so far."""
-        return self._read("rows", self._numbers("rows"))
+        paths = [f"{self._path}/rows-{n}" for n in _commits(self._spark, self._path, "rows-")]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
 
-@dataclass(frozen=True)
-class KeyedTable(_NumberedFolders):
-    """A table in which all rows of a key are replaced or deleted together.
+class Partitions:
+    """Sub-folders that are replaced several at a time, as `<path>/<prefix><commit>/<name>`.
 
-    An upsert writes only its own rows, and a read lays them over the newest full version. After
-    `max_pending` upserts the next one writes a full version, which makes all older folders
-    obsolete; they are left for the storage's retention rules.
+    A commit lists in `_partitions.json` which commit holds the current version of each name. A
+    version that this object wrote is removed one commit after it was replaced; those of earlier
+    runs are never touched.
     """
 
-    keys: Sequence[str]
-    max_pending: int = 24
+    def __init__(self, spark: SparkSession, path: str, prefix: str):
+        self._spark, self._path, self._prefix = spark, path, prefix
+        self._written: dict[int, set[str]] = {}
+
+    def next_commit(self) -> int:
+        """The number after that of the last commit."""
+        return max(_commits(self._spark, self._path, self._prefix), default=-1) + 1
+
+    def folders(self, before: float = math.inf) -> dict[str, str]:
+        """The folder of each partition as it is, or as it was before the given commit."""
+        return {name: f"{self._folder(n)}/{name}" for name, n in self._listing(before).items()}
+
+    def replace(self, names: Iterable[str], write: Callable[[str], None], commit: int) -> None:
+        """Put the sub-folders that `write` makes in the place of the named partitions, at once."""
+        earlier, replaced = self._listing(commit), set(names)
+        current = {name: holder for name, holder in earlier.items() if name not in replaced}
+
+        def write_and_list(draft: str) -> None:
+            write(draft)
+            made = (name for name in child_names(self._spark, draft) if "=" in name)
+            current.update(dict.fromkeys(made, commit))
+            write_json(self._spark, f"{draft}/_partitions.json", current)
+
+        if publish(self._spark, self._path, f"{self._prefix}{commit}", write_and_list):
+            self._expire(earlier)
+            self._written[commit] = {name for name, holder in current.items() if holder == commit}
+
+    def _folder(self, commit: int) -> str:
+        return f"{self._path}/{self._prefix}{commit}"
+
+    def _listing(self, before: float) -> dict[str, int]:
+        commits = [n for n in _commits(self._spark, self._path, self._prefix) if n < before]
+        if not commits:
+            return {}
+        return read_json(self._spark, f"{self._folder(commits[-1])}/_partitions.json")
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is, or as it was before the given commit."""
-        full, pending = self._current(before)
-        rows = self._read("full", full)
-        return self._apply(rows, self._changes(pending)) if pending else rows
+    def _expire(self, needed: Mapping[str, int]) -> None:
+        for commit in sorted(self._written)[:-1]:
+            folder, names = self._folder(commit), self._written.pop(commit)
+            if alive := {name for name in names if needed.get(name) == commit}:
+                self._written[commit] = alive
+            for path in [f"{folder}/{name}" for name in names - alive] if alive else [folder]:
+                file_system, location = hadoop_path(self._spark, path)
+                file_system.delete(location, True)
 
-    def replace_all(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Make `rows` the whole content of the table."""
-        self._write("full", self._commit(commit), rows.select(*self.columns))
+
+class KeyedTable:
+    """A table of which a change rewrites only the partitions that it touches.
+
+    `part` is a whole number that follows from a row, such as an hour or a `bucket_of` a key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        part: Column,
+        options: Mapping[str, str] | None = None,
+    ):
+        self.schema, self._keys, self._part = StructType.fromDDL(schema), list(keys), part
+        self._spark, self._options = spark, options or {}
+        self._partitions = Partitions(spark, path, "version-")
+
+    def parts(self, since: float = -math.inf, before: float = math.inf) -> list[int]:
+        """The partitions from number `since` on that hold rows, or did before a commit."""
+        numbers = (int(name.removeprefix("part=")) for name in self._partitions.folders(before))
+        return sorted(number for number in numbers if number >= since)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The partitions to which some rows belong."""
+        return sorted(part for (part,) in rows.select(self._part).distinct().collect())
+
+    def read(self, parts: Iterable[int] | None = None, before: float = math.inf) -> DataFrame:
+        """All partitions or the given ones, as they are or as they were before a commit."""
+        folders = self._partitions.folders(before)
+        names = folders.keys() if parts is None else {f"part={part}" for part in parts}
+        paths = [folder for name, folder in folders.items() if name in names]
+        return self._spark.read.schema(self.schema).parquet(*paths)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        parts: Iterable[int] | None = None,
+        commit: int | None = None,
+        is_arranged: bool = False,
+    ) -> None:
+        """Make `rows` the content of the given partitions, or of the whole table.
+
+        Unless the rows come arranged by partition, they are shuffled so as to fill few files.
+        """
+        commit = self._commit(commit)
+        names = (f"part={part}" for part in (self.parts(before=commit) if parts is None else parts))
+        placed = rows.select(*self.schema.names, self._part.alias("part"))
+        writer = (placed if is_arranged else placed.hint("rebalance", "part")).write
+        write = writer.options(**self._options).partitionBy("part").parquet
+        self._partitions.replace(names, write, commit)
+
+    def merge(
+        self, new: DataFrame, combine: Callable[[DataFrame], DataFrame], commit: int
+    ) -> list[int]:
+        """Store what `combine` makes of new rows and those in their partitions; return these."""
+        parts = self.parts_of(new)
+        self.replace(combine(self.read(parts, commit).union(self._fitted(new))), parts, commit)
+        return parts
 
     def upsert(
         self, rows: DataFrame, commit: int | None = None, delete: DataFrame | None = None
     ) -> None:
-        """Replace the keys that occur in `rows`, and remove those that occur only in `delete`."""
-        commit = self._commit(commit)
-        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
-        if delete is not None:
-            removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_commit", F.lit(commit).cast("long"))
-        full, pending = self._current(commit)
-        if not full:
-            self.replace_all(rows, commit)
-        elif len(pending) >= self.max_pending:
-            self.replace_all(self._apply(self.read(commit), changes), commit)
-        else:
-            self._write("changes", commit, changes)
-
-    def _current(self, before: float) -> tuple[list[int], list[int]]:
-        full = self._numbers("full", before)[-1:]
-        return full, [number for number in self._numbers("changes", before) if [number] > full]
+        """Replace all rows of the keys in `rows`, and remove the keys that are only in `delete`."""
+        commit, rows = self._commit(commit), materialize(self._fitted(rows))
+        keys = rows.select(*self._keys)
+        keys = keys if delete is None else keys.union(delete.select(*self._keys))
+        parts = self.parts_of(keys)
+        kept = self._fitted(self.read(parts, commit).join(keys, self._keys, "anti"))
+        self.replace(kept.union(rows), parts, commit)
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names)
 
     def _commit(self, commit: int | None) -> int:
-        if commit is not None:
-            return commit
-        full, pending = self._current(math.inf)
-        return max(full + pending, default=-1) + 1
-
-    def _changes(self, numbers: Sequence[int]) -> DataFrame:
-        return self._read("changes", numbers, ", _deleted boolean, _commit long")
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        # Once stored, the changed keys have a known size; if they are few, nothing is shuffled.
-        newest = materialize(changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit")))
-        changed = changes.where(~F.col("_deleted")).join(newest, [*self.keys, "_commit"], "semi")
-        untouched = rows.join(newest, list(self.keys), "anti")
-        return untouched.select(*self.columns).union(changed.select(*self.columns))
+        return self._partitions.next_commit() if commit is None else commit

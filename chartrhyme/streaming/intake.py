@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartrhyme.functions.clock import epoch_hour
 from chartrhyme.functions.columns import last_of
 from chartrhyme.operators import messages
-from chartrhyme.operators.messages import RECORD_ID
 from chartrhyme.operators.skew import lookup_join
 from chartrhyme.sources.scratch import materialize
-from chartrhyme.sources.stored import AppendTable
+from chartrhyme.sources.stored import AppendTable, KeyedTable
 from chartrhyme.streaming.feed import Feed
 from chartrhyme.streaming.ledger import Ledger
-from chartrhyme.streaming.service import LiveOptions, batch_window
+from chartrhyme.streaming.service import LiveOptions
+
+_RECORD = ("topic", *messages.RECORD_ID)
 
 
 class SnapshotIntake:
@@ -20,74 +22,83 @@ class SnapshotIntake:
 
     def __init__(self, spark: SparkSession, folder: str, options: LiveOptions = LiveOptions()):
         self._folder, self._options = folder, options
-        self._ledger = Ledger(f"{folder}/ledger", RECORD_ID, "arrived_at")
+        self._ledger = Ledger(f"{folder}/ledger", _RECORD, "arrived_at")
         self._bars = AppendTable(
             spark,
             f"{folder}/bars",
             "msg_partition int, msg_offset long, object_pos int, pos int, symb string,"
-            " arrived_at timestamp_ntz, label string, price double",
+            " arrived_at timestamp_ntz, label string, price double, topic string",
         )
         self.quarantine = AppendTable(
             spark,
             f"{folder}/quarantine",
             "msg_partition int, msg_offset long, arrived_at timestamp_ntz, payload string,"
-            " refusals array<struct<object_pos: int, reason: string>>",
+            " refusals array<struct<object_pos: int, reason: string>>, topic string",
         )
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume the intake. Records may come in any order, and any number of times."""
-        records = messages.of_topic(feed.records, self._options.topic)
+        records = messages.of_topics(feed.records, self._options.topics)
         return feed.start(records, self._folder, self._land, condense=lambda rows: rows.distinct())
 
     def read(self) -> DataFrame:
-        """The bars landed so far."""
-        return self._bars.read()
+        """The bars landed so far, with their `topic` if there are several."""
+        bars = self._bars.read()
+        return bars if len(self._options.topics) > 1 else bars.drop("topic")
 
     def _land(self, delivered: DataFrame, trigger: int) -> None:
         records = self._ledger.admit(delivered, trigger)
         verdicts = materialize(messages.validate(records, self._options.rt_size))
         self._bars.append(messages.live_bars(messages.accepted(verdicts)), trigger)
         refusal = F.struct("object_pos", F.col("verdict").alias("reason"))
-        refused = verdicts.where(F.col("verdict") != "accepted").groupBy(*RECORD_ID)
+        refused = verdicts.where(F.col("verdict") != "accepted").groupBy(*_RECORD)
         refusals = refused.agg(F.sort_array(F.collect_list(refusal)).alias("refusals"))
-        self.quarantine.append(records.join(refusals, list(RECORD_ID)), trigger)
+        self.quarantine.append(records.join(refusals, list(_RECORD)), trigger)
 
 
 class BatchLog:
-    """Logs a line per finished batch: what arrived, what was refused, and its version."""
+    """Logs a line per batch: what arrived, what was refused, and its version."""
 
     def __init__(self, spark: SparkSession, folder: str, options: LiveOptions = LiveOptions()):
-        self._folder, self._options = folder, options
-        self._log = AppendTable(
+        self._folder, self._options, hour = folder, options, epoch_hour(F.col("batch_start"))
+        self._objects = KeyedTable(
+            spark,
+            f"{folder}/objects",
+            "batch_start timestamp_ntz, topic string, msg_partition int, msg_offset long,"
+            " object_pos int, verdict string, symb string, last_label string",
+            ["batch_start", *_RECORD, "object_pos"],
+            hour,
+        )
+        self._log = KeyedTable(
             spark,
             f"{folder}/log",
             "batch_start timestamp_ntz, message_count long, malformed_count long,"
             " accepted_count long, refused_count long, symbol_count long, version string,"
             " stale_count long",
+            ["batch_start"],
+            hour,
         )
 
     def start(self, feed: Feed) -> StreamingQuery:
-        """Start or resume the log. Its state is one small row per object of an open batch."""
-        records = messages.of_topic(feed.records, self._options.topic)
+        """Start or resume the log. Records may come in any order, and any number of times."""
+        records = messages.of_topics(feed.records, self._options.topics)
         is_accepted = F.col("verdict") == "accepted"
         facts = {
+            "batch_start": messages.batch_start(self._options.batch_seconds),
             "symb": F.when(is_accepted, F.col("symb")),
             "last_label": F.when(is_accepted, last_of("ts")),
         }
         verdicts = messages.validate(records, self._options.rt_size).withColumns(facts)
-        # Grouping by an object's id merges the copies of a record, first of all within each task.
-        objects = feed.with_watermark(verdicts).groupBy(
-            *batch_window(self._options), *messages.SNAPSHOT_ID, "verdict", *facts
-        )
-        counted = objects.agg(F.count("verdict").alias("copies")).where("copies > 0")
-        return feed.start(counted.drop("window"), self._folder, self._write)
+        objects = verdicts.select(*self._objects.schema.names)
+        return feed.start(objects, self._folder, self._revise, condense=lambda rows: rows.distinct())
 
     def read(self) -> DataFrame:
-        """The lines of all finished batches."""
+        """The lines of all batches so far."""
         return self._log.read()
 
-    def _write(self, objects: DataFrame, trigger: int) -> None:
-        verdict = F.col("verdict")
+    def _revise(self, new: DataFrame, trigger: int) -> None:
+        hours = self._objects.merge(new, lambda rows: rows.distinct(), trigger)
+        objects, verdict = self._objects.read(hours), F.col("verdict")
         versions = objects.groupBy("batch_start").agg(F.max("last_label").alias("version"))
         batches = lookup_join(objects, versions, ["batch_start"]).groupBy("batch_start", "version")
         lines = batches.agg(
@@ -98,4 +109,4 @@ class BatchLog:
             F.count_distinct("symb").alias("symbol_count"),
             F.count_if(F.col("last_label") < F.col("version")).alias("stale_count"),
         )
-        self._log.append(lines, trigger)
+        self._log.replace(lines, hours, trigger)

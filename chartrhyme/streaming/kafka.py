@@ -1,14 +1,23 @@
-"""The live topic as a feed. Needs Spark's `spark-sql-kafka-0-10` package on the class path."""
+"""The live topics as a feed. Needs Spark's `spark-sql-kafka-0-10` package on the class path."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartrhyme.defaults import BATCH_SECONDS
 from chartrhyme.streaming.feed import Feed
 
 
-def kafka_options(servers: str, topic: str, group_id: str | None = None) -> dict[str, str]:
+def kafka_options(
+    servers: str, topics: Sequence[str], group_id: str | None = None
+) -> dict[str, str]:
     """Source options that start at the latest offset. A restart continues from its checkpoint."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": ",".join(topics),
+        "startingOffsets": "latest",
+    }
     return options | {"kafka.group.id": group_id} if group_id else options
 
 
@@ -28,30 +37,17 @@ def as_messages(kafka_rows: DataFrame) -> DataFrame:
     )
 
 
-def wall_clock(spark: SparkSession, column: str) -> DataFrame:
-    """A stream of the current time, which lets batches close while a topic is quiet."""
-    readings = spark.readStream.format("rate").option("numPartitions", 1).load()
-    return readings.select(F.col("timestamp").cast("timestamp_ntz").alias(column))
-
-
 def kafka_feed(
     spark: SparkSession,
     servers: str,
-    topic: str,
+    topics: Sequence[str],
     group_id: str | None = None,
-    poll_seconds: int = 10,
-    grace_seconds: int = 10,
+    poll_seconds: int = BATCH_SECONDS,
 ) -> Feed:
-    """Subscribe to a topic. `grace_seconds` must cover the clock skew between brokers and Spark.
+    """Subscribe to topics.
 
-    A batch is searched two polls after its end and the grace have passed, so `poll_seconds` sets
-    how soon its report appears. How often there is one is up to the job's batch length.
+    Polls fall on multiples of `poll_seconds`, as batches do, so by default a batch is reported as it
+    ends. With shorter polls it is reported early, and revised by each of them.
     """
-    source = spark.readStream.format("kafka").options(**kafka_options(servers, topic, group_id))
-    return Feed(
-        records=as_messages(source.load()),
-        clock=wall_clock(spark, "arrived_at"),
-        arrival="arrived_at",
-        trigger={"processingTime": f"{poll_seconds} seconds"},
-        grace_seconds=grace_seconds,
-    )
+    source = spark.readStream.format("kafka").options(**kafka_options(servers, topics, group_id))
+    return Feed(as_messages(source.load()), {"processingTime": f"{poll_seconds} seconds"})

@@ -1,8 +1,6 @@
-"""Streams that follow each symbol's matches: a serving table, alerts, and forecast outcomes.
+"""Streams that follow each symbol's matches: a serving table, alerts, and forecast outcomes."""
 
-All take the history as `blocks`, from `WindowIndex.blocks` or a materialized
-`Series.window_blocks(size, follow=1)`.
-"""
+from abc import ABC, abstractmethod
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -10,26 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartrhyme.functions.blockwise import Table, block_function, unfold
-from chartrhyme.functions.columns import comparable, last_of
+from chartrhyme.functions.clock import epoch_hour, hour_or_open
+from chartrhyme.functions.columns import comparable, first_of, last_of
 from chartrhyme.operators import messages
+from chartrhyme.operators.index import WindowIndex
 from chartrhyme.operators.probes import match_snapshots
-from chartrhyme.sources.scratch import materialize
-from chartrhyme.sources.stored import AppendTable, KeyedTable
+from chartrhyme.sources.stored import KeyedTable, bucket_of
 from chartrhyme.streaming.feed import Feed
-from chartrhyme.streaming.service import LiveOptions, batch_snapshots, snapshot_stream
+from chartrhyme.streaming.service import BatchMatches, LiveOptions, snapshot_stream
 
 
 class CurrentMatches:
     """Keeps a table of each symbol's newest snapshot and its best match, if it has one."""
 
-    def __init__(self, blocks: DataFrame, folder: str, options: LiveOptions = LiveOptions()):
-        self._blocks, self._folder, self._options = blocks, folder, options
+    def __init__(self, index: WindowIndex, folder: str, options: LiveOptions = LiveOptions()):
+        self._index, self._folder, self._options = index, folder, options
         self._matches = KeyedTable(
-            blocks.sparkSession,
+            index.spark,
             f"{folder}/matches",
             "symb string, last_label string, last_price double, start_label string,"
             " end_label string, similarity double",
-            keys=["symb"],
+            ["symb"],
+            bucket_of("symb"),
         )
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -42,60 +42,81 @@ class CurrentMatches:
         return self._matches.read()
 
     def _upsert(self, snapshots: DataFrame, trigger: int) -> None:
-        matches = match_snapshots(self._blocks, snapshots, how="left")
+        matches = match_snapshots(self._index.blocks(snapshots), snapshots, how="left")
         renamed = matches.withColumnsRenamed({"start_ts": "start_label", "end_ts": "end_label"})
         self._matches.upsert(renamed.withColumn("last_price", last_of("live.price")), trigger)
 
 
-class MatchAlerts:
+class _Timeline(ABC):
+    """Entries that one batch of a symbol opens and a later one, `settled_in`, closes.
+
+    They are stored by the hour in which they were settled. To go over the batches from some hour on
+    again, as a late record demands, it is enough to read the entries that were unsettled then.
+    """
+
+    columns: str
+
+    def __init__(self, index: WindowIndex, folder: str, options: LiveOptions = LiveOptions()):
+        self._matches = BatchMatches(index, folder, options)
+        self._entries = KeyedTable(
+            index.spark,
+            f"{folder}/entries",
+            f"symb string, batch_start timestamp_ntz, {self.columns}, settled_in timestamp_ntz",
+            ["symb", "batch_start"],
+            hour_or_open(F.col("settled_in")),
+        )
+
+    def start(self, feed: Feed) -> StreamingQuery:
+        """Start or resume, with the entries that were open at the stop."""
+        return self._matches.start(feed, self._revise)
+
+    def read(self) -> DataFrame:
+        """All entries so far."""
+        return self._entries.read().drop("settled_in")
+
+    @abstractmethod
+    def _continue(self, unsettled: DataFrame, batches: DataFrame) -> DataFrame:
+        """The unsettled entries and those of the batches after them."""
+
+    def _revise(self, _: DataFrame, hours: list[int], trigger: int) -> None:
+        since, kept = hours[0], self._matches.table
+        parts = self._entries.parts(since, before=trigger)
+        is_earlier = epoch_hour(F.col("batch_start")) < since
+        unsettled = self._entries.read(parts, before=trigger).where(is_earlier)
+        entries = self._continue(unsettled, kept.read(kept.parts(since)))
+        self._entries.replace(entries, parts, trigger)
+
+
+class MatchAlerts(_Timeline):
     """Raises or clears an alert whenever a symbol's best similarity crosses `threshold`."""
 
+    columns = "alert string, start_label string, similarity double"
+
     def __init__(
         self,
-        blocks: DataFrame,
+        index: WindowIndex,
         folder: str,
         options: LiveOptions = LiveOptions(),
         threshold: float = 0.9,
     ):
-        self._blocks, self._folder, self._options = blocks, folder, options
+        super().__init__(index, folder, options)
         self._threshold = threshold
-        spark = blocks.sparkSession
-        self._standing = KeyedTable(spark, f"{folder}/standing", "symb string", keys=["symb"])
-        self._alerts = AppendTable(
-            spark,
-            f"{folder}/alerts",
-            "symb string, batch_start timestamp_ntz, alert string, start_label string,"
-            " similarity double",
-        )
-
-    def start(self, feed: Feed) -> StreamingQuery:
-        """Start or resume the alerts. Those that stand at a stop still stand afterwards."""
-        return feed.start(batch_snapshots(feed, self._options), self._folder, self._raise_and_clear)
 
-    def read(self) -> DataFrame:
-        """Every alert raised or cleared so far."""
-        return self._alerts.read()
-
-    def _raise_and_clear(self, snapshots: DataFrame, trigger: int) -> None:
-        matches = match_snapshots(self._blocks, snapshots, ["batch_start"]).select(
+    def _continue(self, unsettled: DataFrame, batches: DataFrame) -> DataFrame:
+        is_strong = comparable("similarity") >= self._threshold
+        matches = batches.where(F.col("similarity").isNotNull()).select(
             "symb",
             "batch_start",
-            F.col("start_ts").alias("start_label"),
+            F.when(is_strong, "raised").otherwise("cleared").alias("alert"),
+            first_of("past.ts").alias("start_label"),
             "similarity",
-            (comparable("similarity") >= self._threshold).alias("is_strong"),
         )
-        # A standing alert counts as a strong match without a time, which sorts before the new ones.
-        standing = self._standing.read(before=trigger).withColumn("is_strong", F.lit(True))
         in_order = Window.partitionBy("symb").orderBy("batch_start")
-        timeline = materialize(
-            matches.unionByName(standing, allowMissingColumns=True)
-            .withColumn("was_strong", F.lag("is_strong", default=False).over(in_order))
-            .withColumn("is_last", F.lead("symb").over(in_order).isNull())
-        )
-        changes = timeline.where("batch_start IS NOT NULL AND is_strong != was_strong")
-        alert = F.when(F.col("is_strong"), "raised").otherwise("cleared")
-        self._alerts.append(changes.withColumn("alert", alert), trigger)
-        self._standing.replace_all(timeline.where("is_last AND is_strong"), trigger)
+        timeline = matches.union(unsettled.drop("settled_in"))
+        before = F.lag("alert", default="cleared").over(in_order)
+        changes = timeline.withColumn("before", before).where("alert != before")
+        cleared_in = F.when(F.col("alert") == "raised", F.lead("batch_start").over(in_order))
+        return changes.withColumn("settled_in", cleared_in.otherwise(F.col("batch_start")))
 
 
 @block_function(pos="int", later_pos="int")
@@ -109,55 +130,43 @@ def _next_greater(labels: np.ndarray) -> Table:
     yield np.arange(len(labels)), later
 
 
-class ForecastOutcomes:
+class ForecastOutcomes(_Timeline):
     """Forecasts a symbol's next bar from each match, and settles it when a snapshot shows one."""
 
-    _FORECAST = "symb string, batch_start timestamp_ntz, last_label string, forecast_sign int"
-
-    def __init__(self, blocks: DataFrame, folder: str, options: LiveOptions = LiveOptions()):
-        self._blocks, self._folder, self._options = blocks, folder, options
-        spark = blocks.sparkSession
-        self._open = KeyedTable(
-            spark, f"{folder}/open", f"{self._FORECAST}, last_price double", ["symb", "batch_start"]
-        )
-        self._settled = AppendTable(
-            spark, f"{folder}/settled", f"{self._FORECAST}, outcome_label string, actual_sign int"
-        )
-
-    def start(self, feed: Feed) -> StreamingQuery:
-        """Start or resume forecasting."""
-        return feed.start(batch_snapshots(feed, self._options), self._folder, self._settle)
+    columns = (
+        "last_label string, forecast_sign int, last_price double, outcome_label string,"
+        " actual_sign int"
+    )
 
     def read(self) -> DataFrame:
         """All forecasts so far; `outcome_label` and `actual_sign` are null for the open ones."""
-        still_open = self._open.read().drop("last_price")
-        return self._settled.read().unionByName(still_open, allowMissingColumns=True)
+        return super().read().drop("last_price")
 
-    def _settle(self, snapshots: DataFrame, trigger: int) -> None:
-        forecasts = materialize(self._with_settling_batch(snapshots, trigger))
-        shown = snapshots.select("symb", F.col("batch_start").alias("settled_in"), "live")
+    def _continue(self, unsettled: DataFrame, batches: DataFrame) -> DataFrame:
+        shown = batches.select("symb", F.col("batch_start").alias("settled_in"), "live")
         pos = F.size(F.filter("live.ts", lambda label: label <= F.col("last_label")))
         outcome = {
-            "outcome_label": F.col("live.ts")[pos],
-            "actual_sign": F.signum(F.col("live.price")[pos] - F.col("last_price")).cast("int"),
+            "outcome_label": F.get("live.ts", pos),
+            "actual_sign": F.signum(F.get("live.price", pos) - F.col("last_price")).cast("int"),
         }
-        settled = forecasts.join(shown, ["symb", "settled_in"]).withColumns(outcome)
-        self._settled.append(settled, trigger)
-        self._open.replace_all(forecasts.where(F.col("settled_in").isNull()), trigger)
+        forecasts = self._with_settling_batch(unsettled, batches)
+        return forecasts.join(shown, ["symb", "settled_in"], "left").withColumns(outcome)
 
-    def _with_settling_batch(self, snapshots: DataFrame, trigger: int) -> DataFrame:
+    def _with_settling_batch(self, unsettled: DataFrame, batches: DataFrame) -> DataFrame:
         """Open and new forecasts, each with the batch `settled_in` that shows its outcome.
 
-        A symbol's timeline has one small entry per open forecast and per batch of this trigger,
-        however many messages it had.
+        A symbol's timeline has one small entry per open forecast and per batch, however many
+        messages it had.
         """
-        move = F.col("next_price") - last_of("past.price")
-        new = match_snapshots(self._blocks, snapshots, ["batch_start"], how="left").withColumns(
-            {"forecast_sign": F.signum(move).cast("int"), "last_price": last_of("live.price")}
+        new = batches.select(
+            "symb",
+            "batch_start",
+            "recency.last_label",
+            F.signum(F.col("next_price") - last_of("past.price")).cast("int").alias("forecast_sign"),
+            last_of("live.price").alias("last_price"),
         )
-        entries = self._open.read(before=trigger).union(new.select(*self._open.columns))
-        entry = F.struct("batch_start", "last_label", "forecast_sign", "last_price")
-        timeline = F.sort_array(F.collect_list(entry))
+        entries = new.union(unsettled.select(*new.columns))
+        timeline = F.sort_array(F.collect_list(F.struct(*new.columns[1:])))
         timelines = entries.groupBy("symb").agg(timeline.alias("entries"))
         linked = unfold(timelines, _next_greater("entries.last_label")).select(
             "symb",

@@ -168,7 +168,22 @@ def _messages(rng: random.Random, daily: dict[str, list[float]]) -> list[dict]:
         for i, (arrived_at, payload) in enumerate(sent)
     ]
     trial = rows[0] | {"topic": "live_bars_trial", "payload": _wide("HOT", good, 900)}
-    return [*rows, *rows[::5], trial]
+    tied = rows[4] | {"topic": "live_bars_trial", "msg_offset": -1}
+    return [*rows, *rows[::5], trial, tied, trial | {"topic": "other", "arrived_at": OPENINGS[2]}]
+
+
+def _actions() -> list[dict]:
+    day = date(2023, 3, 1)
+    actions = [("HOT", day, 0.5), ("HOT", day, 0.97), ("HOT", date(2024, 1, 9), 0.9)]
+    actions += [("ECHO", date(2023, 2, 9), 3.0), ("ECHO", date(2024, 3, 20), 0.99)]
+    actions += [("HALT", date(2023, 1, 20), 0.5), ("LOOP", date(2024, 3, 21), 0.5)]
+    actions += [("LOOP", None, 0.5), ("LOOP", date(2020, 1, 1), 0.5), (None, day, 0.5)]
+    actions += [("hot", day, 0.5), *(("EDGE", day, factor) for factor in BAD_PRICES)]
+    rows = [
+        dict(action_id=i, symb=symb, effective_date=day, action_kind="split", price_factor=factor)
+        for i, (symb, day, factor) in enumerate(actions)
+    ]
+    return rows + rows[::2]
 
 
 def _watchlists() -> list[dict]:
@@ -244,6 +259,7 @@ def write_market(folder: Path, seed: int = 1) -> str:
         "trading_sessions": _sessions(),
         "lineitem": _line_items(rng),
         "supplier": [dict(s_suppkey=1, s_name="Supplier 1"), dict(s_suppkey=9, s_name=None)],
+        "corporate_actions": _actions(),
     }
     for name, rows in tables.items():
         table = pa.Table.from_pylist(rng.sample(rows, len(rows)))

@@ -52,6 +52,14 @@ def test_the_report_pairs_live_and_matched_bars(options, tmp_path, command):
     ]
 
 
+def test_the_service_starts_from_a_saved_index_and_takes_a_list_of_topics(options, tmp_path):
+    main(["index", options[0], "--rt-size=4", f"--output-dir={tmp_path}/index"])
+    (tmp_path / "hist-path").unlink()
+    for _ in range(2):
+        main(["replay", f"--index-path={tmp_path}/index", *options[1:], "--topic=other,bars"])
+    assert [line[4] for line in report_lines(tmp_path)] == [f"2024010{day}" for day in "12344567"]
+
+
 def test_the_history_size_hides_older_windows(options, tmp_path):
     main(["report", *options, "--hist-size=6"])
     assert report_lines(tmp_path)[0][4:] == ["20240103", "11.0", "20240204", "0.980580717931"]

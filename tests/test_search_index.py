@@ -37,11 +37,25 @@ def engine(folder, first_status):
 
 def test_busy_answers_are_retried_and_a_repeated_trigger_adds_no_document(spark, tmp_path):
     for _ in range(2):
-        engine(tmp_path, 429).append(frame(spark, SCHEMA, ROWS).coalesce(1), trigger=0)
+        report = frame(spark, SCHEMA, ROWS).coalesce(1)
+        engine(tmp_path, 429).publish(report, replaced=report, trigger=0)
     documents = [json.loads(path.read_bytes()) for path in tmp_path.glob("charts-*")]
     assert sorted((d["rt_date"], d["name"]) for d in documents) == [(r[3], r[2]) for r in ROWS]
 
 
 def test_a_refused_document_fails_the_trigger(spark, tmp_path):
     with pytest.raises(PythonException, match="did not take"):
-        engine(tmp_path, 400).append(frame(spark, SCHEMA, ROWS), trigger=0)
+        engine(tmp_path, 400).publish(frame(spark, SCHEMA, ROWS), frame(spark, SCHEMA, []), 0)
+
+
+def test_a_revised_batch_deletes_the_documents_that_it_no_longer_has(spark, tmp_path):
+    def post(url, body, headers):
+        lines = map(json.loads, body.splitlines())
+        actions = [next(iter(line.items())) for line in lines if len(line) == 1]
+        for action, target in actions:
+            (tmp_path / f"{action}-{target['_id']}").touch()
+        return json.dumps({"items": [{action: {"status": 200}} for action, _ in actions]}).encode()
+
+    sink = SearchIndex("http://search.invalid", "charts", post=post)
+    sink.publish(frame(spark, SCHEMA, ROWS[1:]), frame(spark, SCHEMA, ROWS[:2]), trigger=1)
+    assert sorted(path.name.split("-")[0] for path in tmp_path.iterdir()) == ["delete", *["index"] * 2]

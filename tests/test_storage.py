@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartrhyme.operators.index import WindowIndex
 from chartrhyme.plans.bars import bar_corrections_merge
@@ -13,7 +14,7 @@ from chartrhyme.sources.documents import ReportDocuments
 from chartrhyme.sources.folders import child_names, publish
 from chartrhyme.sources.report_csv import report_schema
 from chartrhyme.sources.scratch import scratch_folder, scratch_scope
-from chartrhyme.sources.stored import AppendTable, KeyedTable
+from chartrhyme.sources.stored import AppendTable, KeyedTable, bucket_of
 from tests import brute_force
 from tests.support import frame, rows_of, series_of
 
@@ -27,7 +28,7 @@ def test_a_failed_write_publishes_nothing_and_can_be_repeated(spark, tmp_path):
 
     with pytest.raises(OSError, match="disk full"):
         publish(spark, str(tmp_path), "result", fail_midway)
-    assert "result" not in child_names(spark, str(tmp_path))
+    assert child_names(spark, str(tmp_path)) == []
     publish(spark, str(tmp_path), "result", lambda path: Path(path).mkdir())
     assert "result" in child_names(spark, str(tmp_path))
 
@@ -40,9 +41,9 @@ def test_a_repeated_append_adds_nothing(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
 
 
-@pytest.mark.parametrize("max_pending", [1, 24])
-def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, max_pending):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_pending)
+@pytest.mark.parametrize("buckets", [1, 16])
+def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, buckets):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_of("key", buckets))
     steps = [
         ([("a", 1), ("a", 2), ("b", 1)], [], [("a", 1), ("a", 2), ("b", 1)]),
         ([("a", 3), ("c", 1)], ["a"], [("a", 3), ("b", 1), ("c", 1)]),
@@ -54,7 +55,21 @@ def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, max_pending):
         for _ in range(2):
             table.upsert(frame(spark, SCHEMA, rows), commit, delete=removals)
         assert rows_of(table.read()) == expected
-    assert rows_of(table.read(before=11)) == steps[1][2]
+    assert rows_of(table.read(before=12)) == steps[2][2]
+
+
+def test_only_touched_partitions_are_rewritten_and_own_old_versions_expire(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.length("key"))
+
+    opened().replace(frame(spark, SCHEMA, [("a", 0)]))
+    table = opened()
+    table.upsert(frame(spark, SCHEMA, [("a", 1), ("bb", 1)]))
+    for value in range(2, 5):
+        table.upsert(frame(spark, SCHEMA, [("a", value)]))
+    left = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/part=*"))
+    assert left == ["version-0/part=1", "version-1/part=2", "version-3/part=1", "version-4/part=1"]
+    assert rows_of(opened().read()) == [("a", 4), ("bb", 1)]
 
 
 def test_documents_keep_the_newest_batch_whatever_the_order_of_loads(spark, tmp_path):
@@ -79,7 +94,20 @@ def test_a_refreshed_index_equals_a_new_one_and_rewrites_only_touched_symbols(sp
         for symb, values in {"A": prices[1:], "B": prices, "C": [1, 5, 2]}.items()
         for start, window in enumerate(brute_force.windows(values, 3))
     ]
-    assert {row.symb for row in spark.read.parquet(f"{tmp_path}/changes-1").collect()} == {"A", "C"}
+    assert {row.symb for row in spark.read.parquet(f"{tmp_path}/version-1").collect()} == {"A", "C"}
+
+
+def test_a_saved_index_reads_one_bucket_for_one_symbol(spark, tmp_path):
+    history = series_of(spark, **{f"S{i}": [1, 3, 2, i] for i in range(60)})
+    WindowIndex.build(history, str(tmp_path), size=3)
+    index, wanted = WindowIndex.open(spark, str(tmp_path)), frame(spark, "symb string", [("S7",)])
+    folders = [{Path(f).parent for f in index.blocks(s).inputFiles()} for s in (wanted, None)]
+    assert len(folders[0]) == 1 and len(folders[1]) > 10
+    assert ("S7",) in rows_of(index.blocks(wanted), "symb")
+    with index.held() as held:
+        assert rows_of(held.blocks(wanted)) == rows_of(index.blocks(wanted))
+        assert held.held_blocks.storageLevel.useMemory
+    assert not held.held_blocks.storageLevel.useMemory
 
 
 def test_unusable_corrections_are_set_aside_once(spark, market, tmp_path):

@@ -1,7 +1,6 @@
 """Streams give the same results however they are cut, stopped and resumed."""
 
 import json
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -12,7 +11,6 @@ from chartrhyme.plans import inputs
 from chartrhyme.plans.sql import statement
 from chartrhyme.sources.catalog import SCHEMAS, read_table
 from chartrhyme.sources.report_csv import ReportFolder
-from chartrhyme.sources.scratch import materialize
 from chartrhyme.streaming import intake, kafka, matches, ticks
 from chartrhyme.streaming.drill import restart_drill
 from chartrhyme.streaming.feed import Feed
@@ -38,14 +36,11 @@ class CrashingFeed(Feed):
 class Inbox:
     """A feed that a test fills by hand."""
 
-    def __init__(self, spark, folder, table="snapshot_messages", arrival="arrived_at"):
+    def __init__(self, spark, folder, table="snapshot_messages"):
         self._spark, self._folder, self._schema = spark, folder, SCHEMAS[table]
-        self._clock_schema = f"{arrival} timestamp_ntz"
-        streams = []
-        for name, schema in (("records", self._schema), ("clock", self._clock_schema)):
-            (folder / name).mkdir()
-            streams.append(spark.readStream.schema(schema).parquet(str(folder / name)))
-        self.feed = Feed(*streams, arrival, {"availableNow": True}, grace_seconds=0)
+        (folder / "records").mkdir()
+        records = spark.readStream.schema(self._schema).parquet(str(folder / "records"))
+        self.feed = Feed(records, {"availableNow": True})
 
     def put(self, rows):
         rows.write.parquet(str(self._folder / "records"), "append")
@@ -57,33 +52,47 @@ class Inbox:
         ]
         self.put(frame(self._spark, self._schema, rows))
 
-    def set_clock(self, time):
-        reading = frame(self._spark, self._clock_schema, [(time,)])
-        reading.write.parquet(str(self._folder / "clock"), "append")
 
+class Reports:
+    """The service with its CSV folder, in the form of the other stream jobs."""
 
-def run_in_cuts_with_a_crash(job, spark, market, folder, table, arrival, cuts):
-    """Deliver a table in three parts, cut in mid-batch; the run of the second part crashes."""
-    inbox, archive = Inbox(spark, folder, table, arrival), read_table(spark, market, table)
-    part = " + ".join(f"int({arrival} >= TIMESTAMP_NTZ '{cut}')" for cut in cuts)
-    inbox.put(archive.where(f"{part} = 0"))
+    def __init__(self, service, folder):
+        self._service, self._reports = service, ReportFolder(service.index.spark, folder)
+        self.read = self._reports.read
+
+    def start(self, feed):
+        return self._service.start(feed, self._reports, self._reports.path)
+
+
+def run_out_of_order_with_a_crash(job, inbox, archive, parts):
+    """Deliver the rows that meet each of three conditions in turn; the second run crashes."""
+    inbox.put(archive.where(parts[0]))
     job.start(inbox.feed).awaitTermination()
-    inbox.put(archive.where(f"{part} = 1"))
+    inbox.put(archive.where(parts[1]))
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         job.start(CrashingFeed(**vars(inbox.feed))).awaitTermination()
-    inbox.put(archive.where(f"{part} = 2"))
-    inbox.set_clock(datetime(2030, 1, 1))
+    inbox.put(archive.where(parts[2]))
     job.start(inbox.feed).awaitTermination()
 
 
+def disorder(arrival, lane, early_cut, late_cut):
+    """One lane's latest rows come first, then all older rows, and last what the lanes still owe.
+
+    The cuts fall in mid-batch.
+    """
+    early, late = (f"{arrival} >= TIMESTAMP_NTZ '{cut}'" for cut in (early_cut, late_cut))
+    return f"{late} AND {lane}", f"NOT {late} AND ({lane} OR NOT {early})", f"{early} AND NOT {lane}"
+
+
 @pytest.fixture(scope="module")
-def daily_blocks(spark, market):
-    return materialize(inputs.daily_blocks(spark, market))
+def service(spark, market):
+    return inputs.match_service(spark, market)
 
 
 @pytest.mark.parametrize(
     ("result", "job_type"),
     [
+        ("stream_match_report", Reports),
         ("stream_current_matches", matches.CurrentMatches),
         ("stream_match_alerts", matches.MatchAlerts),
         ("stream_forecast_outcomes", matches.ForecastOutcomes),
@@ -91,11 +100,12 @@ def daily_blocks(spark, market):
         ("stream_batch_log", intake.BatchLog),
     ],
 )
-def test_message_streams_survive_a_crash(spark, market, daily_blocks, tmp_path, result, job_type):
-    source = daily_blocks if job_type.__module__ == matches.__name__ else spark
-    job = job_type(source, f"{tmp_path}/out")
-    cuts = ("2024-03-10 02:21:00", "2024-03-15 10:06:00")
-    run_in_cuts_with_a_crash(job, spark, market, tmp_path, "snapshot_messages", "arrived_at", cuts)
+def test_message_streams_take_any_order(spark, market, service, tmp_path, result, job_type):
+    sources = {matches.__name__: service.index, intake.__name__: spark, __name__: service}
+    job = job_type(sources[job_type.__module__], f"{tmp_path}/out")
+    parts = disorder("arrived_at", "msg_partition = 0", "2024-03-15 10:01", "2024-03-18 10:11")
+    archive = read_table(spark, market, "snapshot_messages")
+    run_out_of_order_with_a_crash(job, Inbox(spark, tmp_path), archive, parts)
     assert_same_table(job.read().toArrow(), run_sql(statement(result), market))
 
 
@@ -108,18 +118,19 @@ def test_message_streams_survive_a_crash(spark, market, daily_blocks, tmp_path,
         ("stream_feed_silences", ticks.FeedSilences),
     ],
 )
-def test_trade_streams_survive_a_crash(spark, market, tmp_path, result, job_type):
+def test_trade_streams_take_any_order(spark, market, tmp_path, result, job_type):
     source = spark
     if job_type is ticks.TickMatches:
         source = WindowIndex.build(inputs.minute_series(spark, market), f"{tmp_path}/index")
     job = job_type(source, f"{tmp_path}/out")
-    cuts = ("2024-03-10 02:47:30", "2024-03-18 09:32:10")
-    run_in_cuts_with_a_crash(job, spark, market, tmp_path, "ticks", "received_at", cuts)
+    parts = disorder("received_at", "tick_id % 2 = 0", "2024-03-10 03:17:30", "2024-03-18 09:32:10")
+    archive = read_table(spark, market, "ticks")
+    run_out_of_order_with_a_crash(job, Inbox(spark, tmp_path, "ticks"), archive, parts)
     assert_same_table(job.read().toArrow(), run_sql(statement(result), market))
 
 
-def test_the_drill_stops_the_service_and_a_further_restart_changes_nothing(spark, market, tmp_path):
-    service, replay = inputs.match_service(spark, market), inputs.message_replay(spark, market)
+def test_the_drill_stops_the_service_and_a_restart_changes_nothing(spark, market, service, tmp_path):
+    replay = inputs.message_replay(spark, market, str(tmp_path))
     reports = ReportFolder(spark, str(tmp_path))
     assert restart_drill(service, replay, reports)
     files = sorted(tmp_path.rglob("*.csv"))
@@ -128,24 +139,26 @@ def test_the_drill_stops_the_service_and_a_further_restart_changes_nothing(spark
     assert_same_table(reports.read().toArrow(), run_sql(statement("stream_match_report"), market))
 
 
-def test_the_clock_alone_closes_a_batch_and_empty_batches_write_nothing(spark, tmp_path):
+def test_empty_batches_write_nothing_and_a_late_record_revises_only_its_batch(spark, tmp_path):
     (tmp_path / "history.json").write_text('{"1": 9, "2": 1, "3": 2, "4": 4, "symb": "A"}')
     (tmp_path / "names.json").write_text("[]")
     paths = (f"{tmp_path}/{name}.json" for name in ("history", "names"))
     service = MatchService.from_files(spark, *paths, LiveOptions(rt_size=3))
     inbox, reports = Inbox(spark, tmp_path), ReportFolder(spark, f"{tmp_path}/out")
-    running_feed = replace(inbox.feed, trigger={"processingTime": "0 seconds"})
-    query = service.start(running_feed, reports, reports.path)
-    try:
-        inbox.send((0, 1, "made-up junk"), (1, 11, SNAPSHOT))
-        query.processAllAvailable()
-        assert reports.batch_folders() == [] and reports.read().count() == 0
-        inbox.set_clock(NINE + timedelta(minutes=16))
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    start = NINE + timedelta(minutes=10)
-    assert rows_of(reports.read(), "batch_start", "hist_date") == [(start, ts) for ts in "234"]
+
+    def report_after(*messages):
+        inbox.send(*messages)
+        service.start(inbox.feed, reports, reports.path).awaitTermination()
+        return rows_of(reports.read(), "batch_start", "hist_date", "version")
+
+    assert report_after((0, 1, "made-up junk")) == [] and not list(tmp_path.rglob("*.csv"))
+    now, far = (NINE + timedelta(minutes=minute) for minute in (10, 10**8))
+    future = [(far, label, "9") for label in "234"]
+    assert report_after((1, 10**8, SNAPSHOT)) == future
+    assert report_after((2, 11, SNAPSHOT)) == [(now, label, "9") for label in "234"] + future
+    newer = json.dumps({"8": 9, "9": 1, "99": 2, "symb": "A"})
+    assert report_after((3, 10, newer)) == [(now, label, "99") for label in "123"] + future
+    assert [folder.split("/")[-2] for folder in reports.batch_folders()] == ["trigger=3", "trigger=1"]
 
 
 def test_intake_takes_each_record_once_in_any_order_and_keeps_refusals(spark, tmp_path):
@@ -174,27 +187,32 @@ def test_minute_bars_take_trades_in_any_order_and_set_late_ones_aside(spark, mar
     assert_same_table(job.late_ticks.read().toArrow(), run_sql(late, market))
 
 
-def test_a_replay_delivers_every_row_once_and_in_order(spark, market):
+def test_a_replay_resumes_from_its_folder_and_delivers_every_row_once(spark, market, tmp_path):
     archive, spans = read_table(spark, market, "ticks"), []
 
     def note(rows, trigger):
         spans.append(rows.selectExpr("min(received_at)", "max(received_at)", "count(*)").first())
 
-    replay = Replay(archive, "received_at", deliveries=3)
-    progress = inputs.output_folder(spark, None)
-    replay.run(lambda feed: feed.start(feed.records, progress, note))
+    folder = str(tmp_path)
+    broken_off = Replay(archive, "received_at", folder, deliveries=3)
+    broken_off.deliver()
+    broken_off.feed.start(broken_off.feed.records, folder, note).awaitTermination()
+    broken_off.deliver()
+
+    resumed = Replay(archive, "received_at", inputs.stream_folder(spark, folder))
+    resumed.run(lambda feed: feed.start(feed.records, folder, note))
     assert len(spans) > 1 and sum(span[2] for span in spans) == archive.count()
     assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
 
 
 def test_kafka_options_start_at_the_latest_offset():
-    assert kafka.kafka_options("broker.invalid:9092", "bars", "charts") == {
+    assert kafka.kafka_options("broker.invalid:9092", ["bars", "trial"], "charts") == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
-        "subscribe": "bars",
+        "subscribe": "bars,trial",
         "startingOffsets": "latest",
         "kafka.group.id": "charts",
     }
-    assert "kafka.group.id" not in kafka.kafka_options("broker.invalid:9092", "bars")
+    assert "kafka.group.id" not in kafka.kafka_options("broker.invalid:9092", ["bars"])
 
 
 def test_kafka_records_become_messages(spark):
@@ -203,4 +221,3 @@ def test_kafka_records_become_messages(spark):
         " 7L AS offset, TIMESTAMP '2024-01-02 09:00:00' AS timestamp"
     )
     assert rows_of(kafka.as_messages(record)) == [(7, 2, "bars", NINE, None, "가")]
-    assert kafka.wall_clock(spark, "arrived_at").dtypes == [("arrived_at", "timestamp_ntz")]
