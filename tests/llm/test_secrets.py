@@ -91,5 +91,11 @@ def test_redaction_replaces_overlapping_findings_once_and_nothing_else(spark, le
     assert rows_of(redacted, "doc_id", "text", "n_chars") == expected
 
 
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark, ledger):
+    clear = "\N{ZERO WIDTH NO-BREAK SPACE}\U0001f600 " * 10
+    redacted = redact_secrets(documents(spark, numbered([f"{clear}{HEX}" * 50_000])), ledger)
+    assert rows_of(redacted, "text") == [(f"{clear}[SECRET]" * 50_000,)]
+
+
 def test_an_empty_table_has_no_findings(spark, ledger):
     assert redact_secrets(documents(spark, []), ledger).count() == 0
