@@ -135,7 +135,7 @@ def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def folding_table(categories: str) -> np.ndarray:
-    """For each 16-bit code point its lower case, or 0 unless its Unicode major category is listed."""
+    """Each 16-bit code point's lower case, or 0 unless its Unicode major category is listed."""
     characters = map(chr, range(0x10000))
     folded = (ord(c.lower()[0]) * (unicodedata.category(c)[0] in categories) for c in characters)
     return np.fromiter(folded, np.uint16)

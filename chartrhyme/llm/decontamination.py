@@ -1,12 +1,13 @@
 """Benchmark decontamination by spaced seeds, which finds passages despite substituted words.
 
-A seed is a hash of the tokens under the ones of a fixed mask; the tokens under its zeros are ignored
-(Ma, Tromp and Li, "PatternHunter", 2002). Seeds of the benchmark and of the corpus are joined, each
-hit aligns an item with a document, and the tokens along that alignment are then compared.
+A seed is a hash of the tokens under the ones of a fixed mask; the tokens under its zeros are
+ignored (Ma, Tromp and Li, "PatternHunter", 2002). Seeds of the benchmark and of the corpus are
+joined, each hit aligns an item with a document, and the tokens along that alignment are then
+compared.
 
 Tokens are runs of letters and digits, or single ideographs, after NFKC and lower-casing, so case,
-punctuation and line breaks hide nothing. A null or empty text has none and overlaps nothing. Nor does
-an item with fewer tokens than the shortest mask, which could not be told from chance.
+punctuation and line breaks hide nothing. A null or empty text has none and overlaps nothing. Nor
+does an item with fewer tokens than the shortest mask, which could not be told from chance.
 """
 
 import unicodedata
@@ -72,16 +73,14 @@ def _tokens(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarr
     is_cut = ~(joins[:-1] & joins[1:])
     before, last = np.flatnonzero(is_cut & is_letter[1:]), np.flatnonzero(is_cut & is_letter[:-1])
 
+    # A token's polynomial hash is a difference of running sums, divided by the power at its start.
     powers = np.full(len(codes), _BASE, np.uint64).cumprod()
     sums = (codes * powers).cumsum()
-    hashes = scramble((sums[last] - sums[before]) * powers[::-1][before] * _unwind(len(codes)))
+    inverses = powers[::-1][before] * np.uint64(pow(_BASE, -len(codes), 1 << 64))
+    hashes = scramble((sums[last] - sums[before]) * inverses)
     return hashes, np.searchsorted(before, np.cumsum([0, *(len(text) + 1 for text in normal)]))
 
 
-def _unwind(exponent: int) -> np.uint64:
-    return np.uint64(pow(_BASE, -exponent, 1 << 64))
-
-
 def _seeds(tokens: np.ndarray, mask: str) -> np.ndarray:
     """The mask's seed at every position where it fits."""
     count = max(len(tokens) - len(mask) + 1, 0)
@@ -95,7 +94,7 @@ def _seeds(tokens: np.ndarray, mask: str) -> np.ndarray:
 def _seeded(
     docs: DataFrame, tolerance: Tolerance, select: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Store each text's `key`, 32-bit `tokens` and the `seeds` that `select` picks, if it has any."""
+    """Store each text's `key`, 32-bit `tokens` and the `seeds` that `select` picks, if any."""
     letters = folding_table("LMN")
 
     def compute(rows: pa.RecordBatch) -> list:
@@ -154,7 +153,7 @@ def _bloom_filter(seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 def _verify(
     own: np.ndarray, item: np.ndarray, needed: int, window: int
 ) -> tuple[int, int, int] | tuple[None, None, int]:
-    """The first place, the end and the number of the equal tokens in windows with enough of them."""
+    """The start, end and number of the equal tokens that lie in windows with enough of them."""
     is_equal, ones = own == item[: len(own)], np.ones(window, np.int32)
     is_enough = np.convolve(is_equal, ones) >= needed
     matched = np.flatnonzero(is_equal & (np.convolve(is_enough, ones, "valid") > 0))
@@ -166,13 +165,13 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """A row for each alignment at which a document overlaps a benchmark item (`item_id`, `text`).
 
-    It has the document's `KEY`, the `item_id`, the overlap's `start_token` and exclusive `end_token`
-    in the document, and its `matched_tokens`. Repeated rows on either side count once.
+    It has the document's `KEY`, the `item_id`, the overlap's `start_token` and exclusive
+    `end_token` in the document, and its `matched_tokens`. Repeated rows on either side count once.
     """
     as_docs = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     items = _seeded(as_docs, tolerance, lambda seeds: np.arange(len(seeds)))
     items = items.toDF("item", "item_tokens", "seeds")
-    item_seeds = items.select("item", F.length("item_tokens").alias("item_bytes"), F.inline("seeds"))
+    item_seeds = items.selectExpr("item", "length(item_tokens) AS item_bytes", "inline(seeds)")
     suspects = _seeded(docs, tolerance, _bloom_filter(item_seeds))
 
     hits = grid_join(
@@ -190,7 +189,7 @@ def benchmark_overlaps(
     def verify(rows: pa.RecordBatch) -> list:
         verdicts = []
         for row in rows.select(["tokens", "item_tokens", "shift"]).to_pylist():
-            own, item = np.frombuffer(row["tokens"], "<u4"), np.frombuffer(row["item_tokens"], "<u4")
+            own, item = (np.frombuffer(row[name], "<u4") for name in ("tokens", "item_tokens"))
             needed = min(tolerance.window - tolerance.substitutions, len(item))
             verdicts.append(_verify(own, item[max(-row["shift"], 0) :], needed, tolerance.window))
         return [*rows.select([*KEY, "shift"]).columns, rows["item"].field(0), *zip(*verdicts)]

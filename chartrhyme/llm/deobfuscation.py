@@ -1,8 +1,8 @@
 """Noisy-channel restoration of words disguised by leetspeak, spacing and repeated characters.
 
 Each character of a suspicious stretch has a few readings: itself, a letter that it resembles, or
-nothing. A reading costs what the channel charges for it, plus its surprise under a character language
-model of the corpus. The Viterbi algorithm finds the cheapest path through this lattice.
+nothing. A reading costs what the channel charges for it, plus its surprise under a character
+language model of the corpus. The Viterbi algorithm finds the cheapest path through this lattice.
 """
 
 import math
@@ -26,7 +26,7 @@ _SMOOTHING = 5.0
 _UNSEEN_LETTER = 1e-4
 _REMEMBERED = 200_000
 
-# Characters, and the letters that they stand in for: leetspeak, then Cyrillic and Greek look-alikes.
+# Characters and the letters they stand in for: leetspeak, then Cyrillic and Greek look-alikes.
 _STANDS_FOR = {
     **{"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b"},
     **{"9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"},

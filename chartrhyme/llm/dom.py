@@ -38,8 +38,9 @@ _FURNITURE = re.compile(
     r"\b(?:ads?|adv|nav|side|rail|foot|tags|aside|form|dialog|alert|search|login|pager)\b"
     r"|advert|adsby|adslot|adbox|sponsor|promo|banner|menu|navbar|navig|topbar|toolbar|masthead"
     r"|header|footer|contentinfo|sidebar|complementary|widget|crumb|pagination|cookie|consent|gdpr"
-    r"|notice|popup|modal|overlay|legal|copyright|disclaimer|comment|discuss|disqus|repl[yi]|respond"
-    r"|related|recommend|teaser|trending|popular|share|sharing|social|newsletter|subscri|signup"
+    r"|notice|popup|modal|overlay|legal|copyright|disclaimer|comment|discuss|disqus|repl[yi]"
+    r"|respond|related|recommend|teaser|trending|popular|share|sharing|social|newsletter|subscri"
+    r"|signup"
 )
 _MAIN = re.compile(r"\b(?:article|main|content|post|entry|story|body|text|prose)\b")
 # Words with which furniture tends to open, in English, German, French and Spanish.
@@ -111,7 +112,8 @@ class _TreeBuilder:
         is_hidden = is_hidden or bool(_INVISIBLE.search(attributes.get("style", "")))
         if tag in _BLOCKS:
             names = [attributes[name] for name in ("class", "id", "role") if name in attributes]
-            node = self._add(node, tag, _hint(" ".join([tag, *names])) if names else _TAG_HINTS[tag])
+            hint = _hint(" ".join([tag, *names])) if names else _TAG_HINTS[tag]
+            node = self._add(node, tag, hint)
         self._places[tag].append(len(self._open))
         self._open.append((tag, node, is_link or (tag == "a" and "href" in attributes), is_hidden))
 
@@ -150,7 +152,7 @@ class _TreeBuilder:
 
 
 def parse(html: str) -> Page:
-    """Read any text as HTML. A text block has its references decoded and its white space collapsed."""
+    """Read any text as HTML. Blocks have their references decoded and white space collapsed."""
     builder, at = _TreeBuilder(), 0
     while found := _MARKUP.search(html, at):
         if found.start() > at:
@@ -180,38 +182,45 @@ def parse(html: str) -> Page:
 
 
 def _headline(page: Page) -> int:
-    """The heading that most likely opens the article, or 0."""
-
-    def merit(place: int) -> tuple:
-        node = page.nodes[place]
-        text = next(block.text for block in page.nodes[place : node.end] if block.text)
-        is_plain = 2 * node.link_chars < node.chars
-        return len(text) * (text in page.title), node.tag == "h1", is_plain, node.depth, -place
-
-    headings = [i for i, node in enumerate(page.nodes) if node.tag in ("h1", "h2") and node.chars]
-    best = max(headings, key=merit, default=0)
-    return best if best and any(merit(best)[:2]) else 0
+    """The heading that most likely opens the article, or 0. A site's name in its header is none."""
+    nodes, zones, merits = page.nodes, [""], []
+    for place, node in enumerate(nodes[1:], 1):
+        is_wrapper = node.hint == "furniture" and node.blocks > 3 and node.tag != "header"
+        is_wrapper = is_wrapper and 2 * node.chars > nodes[0].chars
+        zones.append(zones[node.parent] or ("" if is_wrapper else node.hint))
+        heading = nodes[node.parent]
+        if node.text and heading.tag in ("h1", "h2") and zones[place] != "furniture":
+            weight = 3 * (node.text in page.title) + (heading.tag == "h1")
+            if weight or zones[place] == "main":
+                is_logo = node.link_chars == node.chars and zones[place] != "main"
+                merits.append((not is_logo, weight * node.chars, -place))
+    is_plain, _, place = max(merits, default=(False, 0, 0))
+    return -place if is_plain else 0
+
+
+def _in_furniture(nodes: list[Node], headline: int) -> list[bool]:
+    """Whether each node lies in announced furniture, other than one that holds the headline."""
+    inside = [False]
+    for place, node in enumerate(nodes[1:], 1):
+        is_own = node.hint == "furniture" and not place <= headline < node.end
+        inside.append(inside[node.parent] or is_own)
+    return inside
 
 
 def _core(nodes: list[Node], headline: int) -> int:
-    """The element that holds most running text close beneath it, preferring announced main text."""
-    merits, trust = [0.0] * len(nodes), [1.0] * len(nodes)
-    for place, node in enumerate(nodes[1:], 1):
-        trust[place] = trust[node.parent]
-        if node.hint == "furniture" and not place <= headline < node.end:
-            trust[place] = 0.02
-        elif node.hint == "main" and trust[place] >= 1:
-            trust[place] = 3.0
-        if node.text:
-            holder = node.parent if nodes[node.parent].blocks > 1 else nodes[node.parent].parent
-            merits[max(holder, 0)] += node.chars - node.link_chars
+    """The element with most running text close beneath it, preferring that near the headline."""
     near = max(nodes[headline].parent, 0)
-    while near and nodes[near].blocks <= 2:
+    while near and nodes[near].blocks <= 1:
         near = nodes[near].parent
-    return max(
-        range(len(nodes)),
-        key=lambda i: merits[i] * trust[i] * (10 if near <= i < nodes[near].end else 1),
-    )
+    merits, in_main = [0.0] * len(nodes), [False] * len(nodes)
+    for place, (node, is_furniture) in enumerate(zip(nodes, _in_furniture(nodes, headline))):
+        in_main[place] = in_main[node.parent] or node.hint == "main"
+        if node.text:
+            is_near = near < place < nodes[near].end
+            trust = 0.001**is_furniture * 5 ** in_main[place] * 10**is_near
+            holder = node.parent if nodes[node.parent].blocks > 1 else nodes[node.parent].parent
+            merits[max(holder, 0)] += trust * (node.chars - node.link_chars)
+    return merits.index(max(merits))
 
 
 def _relation(place: int, node: Node, landmark: int, landmark_end: int) -> str:
@@ -227,6 +236,7 @@ def node_features(page: Page) -> list[tuple[str, ...]]:
     while headline and not story <= headline < nodes[story].end:
         story = nodes[story].parent
     landmarks = [(place, nodes[place].end) for place in (core, story, headline)]
+    in_furniture = _in_furniture(nodes, headline)
 
     features, cue = [], False
     for place in range(len(nodes) - 1, -1, -1):
@@ -234,6 +244,7 @@ def node_features(page: Page) -> list[tuple[str, ...]]:
         if node.text:
             cue = node.chars < 200 and bool(_FURNITURE_CUE.search(node.text, 0, 60))
         to_core, to_story, to_headline = (_relation(place, node, *mark) for mark in landmarks)
+        to_headline = to_headline if headline else "none"
         shape = "text" if node.text else ("empty", "single", "group")[min(node.blocks, 2)]
         links = bisect((0.01, 0.25, 0.5, 0.8), node.link_chars / max(node.chars, 1))
         block_size = bisect((15, 40, 100), node.chars / max(node.blocks, 1))
@@ -241,10 +252,10 @@ def node_features(page: Page) -> list[tuple[str, ...]]:
         features.append(
             (
                 f"tag {node.tag}",
-                f"hint {node.hint} {is_central}",
+                f"hint {node.hint} {to_core if is_central else ''} {to_headline == 'holds'}",
                 f"links {links} {shape}",
                 f"block size {block_size} {shape}",
-                f"place {to_core} {to_story}",
+                f"place {to_core} {to_story} {in_furniture[place]}",
                 f"headline {to_headline} {to_story}",
                 f"cue {cue and not is_central} {shape} {node.tag in ('div', 'section')}",
             )

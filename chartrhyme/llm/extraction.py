@@ -1,12 +1,12 @@
 """Main-text extraction from HTML with a tree-structured graphical model.
 
-Every node of a page's tree is furniture, content, or the frame around the content. A node's features
-and its parent's state both bear on its own, so that a long reader comment goes with its thread and a
-one-word list item with its article. Sum-product passes messages up and down the tree, and a text block
-is kept if its marginal probability of being content is over a half.
+Every node of a page's tree is furniture, content, or the frame around the content. A node's
+features and its parent's state both bear on its own, so that a long reader comment goes with its
+thread and a one-word list item with its article. Sum-product passes messages up and down the tree,
+and a text block is kept if its marginal probability of being content is over a half.
 
-Null, empty and broken HTML is read as far as it goes, and gives an empty text if nothing is content.
-Each page is treated alone, repeated ones alike.
+Null, empty and broken HTML is read as far as it goes, and gives an empty text if nothing is
+content. Each page is treated alone, repeated ones alike.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -28,10 +28,11 @@ MAX_TRAINING_PAGES = 1000
 
 FURNITURE, CONTENT, FRAME = range(3)
 _PAGES_PER_STEP = 20
+_TREE = "digest long, names array<string>, parent array<int>, depth array<int>, state array<int>"
 
 
 def sample_pages(pages: DataFrame, max_pages: int) -> DataFrame:
-    """At most `max_pages` distinct pages, chosen by hash. Only hashes are sorted, never the HTML."""
+    """At most `max_pages` distinct pages, chosen by hash. Only the hashes are sorted."""
     digest = F.xxhash64(whole_text("html"))
     chosen = store(pages.select(digest.alias("drawn")).distinct().orderBy("drawn").limit(max_pages))
     return pages.join(F.broadcast(chosen), digest == chosen.drawn, "semi").dropDuplicates(["html"])
@@ -47,19 +48,20 @@ def _marked_up_text(page: Page) -> str | None:
         node = nodes[place]
         has_headline = any(below.tag == "h1" for below in nodes[place : min(node.end, place + 4)])
         is_link_list = node.blocks > 1 and 2 * node.link_chars > node.chars
-        if node.parent in inside and (has_headline or not (node.hint == "furniture" or is_link_list)):
+        is_furniture = (node.hint == "furniture" or is_link_list) and not has_headline
+        if node.parent in inside and not is_furniture:
             inside.add(place)
     return "\n".join(nodes[place].text for place in sorted(inside) if nodes[place].text)
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
-    """Labelled pages (`html`, `main_text`) for free: those of a sample that have one `<article>`."""
+    """Labelled pages (`html`, `main_text`) for free: those of a sample with one `<article>`."""
 
     def label(rows: pa.RecordBatch) -> list:
         return [rows["html"], [_marked_up_text(parse(html)) for html in rows["html"].to_pylist()]]
 
-    marked = pages.select("html").where(F.col("html").contains("<article"))
-    labelled = map_slices(sample_pages(marked, max_pages), label, "html string, main_text string", "html")
+    marked = sample_pages(pages.select("html").where(F.col("html").contains("<article")), max_pages)
+    labelled = map_slices(marked, label, "html string, main_text string", sized_by="html")
     return labelled.where("main_text != ''")
 
 
@@ -67,7 +69,8 @@ def _states(nodes: Sequence[Node], main_text: str) -> list[int]:
     """Label the blocks that line up with the main text, and the elements that lead to them."""
     blocks = [place for place, node in enumerate(nodes) if node.text]
     lines = [" ".join(line.split()) for line in main_text.split("\n")]
-    runs = SequenceMatcher(None, [nodes[place].text for place in blocks], lines).get_matching_blocks()
+    shown = [nodes[place].text for place in blocks]
+    runs = SequenceMatcher(None, shown, lines).get_matching_blocks()
     content = [place for first, _, size in runs for place in blocks[first : first + size]]
     states = [FURNITURE] * len(nodes)
     for place in content:
@@ -128,8 +131,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> E
 
     usable = labelled.select("html", "main_text").dropna()
     sample = sample_pages(usable, max_pages).withColumn("digest", F.xxhash64("html"))
-    schema = "digest long, names array<string>, parent array<int>, depth array<int>, state array<int>"
-    trees = map_slices(sample, describe, schema, sized_by="html").toArrow().sort_by("digest")
+    trees = map_slices(sample, describe, _TREE, sized_by="html").toArrow().sort_by("digest")
 
     known = pc.unique(pc.list_flatten(trees["names"]))
     batches = []

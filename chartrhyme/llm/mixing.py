@@ -5,8 +5,8 @@ each document draws an exponential key divided by its quality weight, and docume
 order until their sizes add up to it (Efraimidis and Spirakis, "Weighted Random Sampling with a
 Reservoir", 2006). Keys come from a hash of the document, so reruns agree under any partitioning.
 
-The order is a range-partitioned sort with a subtotal per partition, so a large source is spread over
-many tasks. It ends in one cut-off key per source; texts are never sorted or grouped by source.
+The order is a range-partitioned sort with a subtotal per partition, so a large source is spread
+over many tasks. It ends in one cut-off key per source; texts are never sorted or grouped by source.
 
 A null source is a source of its own. A null or empty text has size 0 and adds nothing. A null, NaN
 or non-positive quality weight is drawn last. Repeated rows share a key, and so a decision.
@@ -166,7 +166,8 @@ def mix_sources(
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 12)
     positive = F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_LEAST_QUALITY))
     key = -F.log((bits + 0.5) / 2**52) / positive
-    draws = store(spread_scan(docs).select("doc_id", _origin(), size.alias("size"), key.alias("key")))
+    drawn = "doc_id", _origin(), size.alias("size"), key.alias("key")
+    draws = store(spread_scan(docs).select(*drawn))
 
     usable = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
     sizes = draws.groupBy("origin").agg(F.sum("size").alias("source_size"))

@@ -101,8 +101,8 @@ def hamming_links(
     hits = store(occupied.where(~F.col("own") | (F.col("count") > 1)).drop("count"))
 
     is_close = F.bit_count(value.bitwiseXOR(F.col("probe"))) <= max_distance
-    fetched = grid_join(hits, table, bucket, _BUCKET_CELL)
-    return fetched.where(is_close & (~F.col("own") | (F.col("probe") > value))).select("probe", value)
+    fetched = grid_join(hits, table, bucket, _BUCKET_CELL).where("NOT own OR probe > fingerprint")
+    return fetched.where(is_close).select("probe", value)
 
 
 def _spanning_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ _PERIODIC_STRIDE = 256
 
 
 class Segment(NamedTuple):
-    """Bytes that occur `copies` times after the byte `before`, which is empty at a document's start.
+    """Bytes that occur `copies` times after the byte `before`, or none at a text's start.
 
     Only a `periodic` segment can hold the same window twice.
     """
@@ -55,8 +55,9 @@ def cut_segments(
 ) -> list[np.ndarray]:
     """Cut texts into runs of windows with one anchor: their substring of least hash (a minimizer).
 
-    The anchor depends on a window's bytes alone, so equal windows always have equal anchors. Returns
-    for each segment its text's number, its start there, its size, its anchor, and `periodic`.
+    The anchor depends on a window's bytes alone, so equal windows always have equal anchors.
+    Returns for each segment its text's number, its start there, its size, its anchor, and
+    `periodic`.
     """
     edges = np.union1d(bounds, bounds - window + 1)
     found = [(np.empty(0, np.int64),) * 4 + (np.empty(0, bool),)]
@@ -91,7 +92,8 @@ def _common_prefix(a: bytes, b: bytes) -> int:
 def suffix_array(segments: Sequence[Segment], window: int | None) -> list[tuple]:
     """The suffixes of at least `window` bytes, or the whole segments if that is None, in order.
 
-    Each is a tuple of its bytes, its left extension, its copies, its segment's number and its offset.
+    Each is a tuple of its bytes, its left extension, its copies, its segment's number and its
+    offset.
     """
     suffixes = []
     for number, (_, before, text, _, copies) in enumerate(segments):
@@ -105,8 +107,8 @@ def prefix_intervals(suffixes: Sequence[tuple], window: int) -> Iterator[Interva
     """Walk the tree of common-prefix intervals of at least `window` bytes, children first.
 
     One scan of the common-prefix array keeps the open intervals on a stack, each with the byte that
-    precedes all its suffixes (Abouelhoda, Kurtz and Ohlebusch, "Replacing Suffix Trees with Enhanced
-    Suffix Arrays", 2004). An interval without such a byte is a maximal repeat.
+    precedes all its suffixes (Abouelhoda, Kurtz and Ohlebusch, "Replacing Suffix Trees with
+    Enhanced Suffix Arrays", 2004). An interval without such a byte is a maximal repeat.
     """
     neighbours = pairwise(suffix[0] for suffix in suffixes)
     shared = [_common_prefix(a, b) if b.startswith(a[:window]) else 0 for a, b in neighbours] + [0]
@@ -125,7 +127,7 @@ def prefix_intervals(suffixes: Sequence[tuple], window: int) -> Iterator[Interva
 
 
 def scan_bucket(segments: Sequence[Segment], window: int) -> Iterator[tuple[bytes, int, int, bool]]:
-    """Every occurrence of the repeats in one anchor's segments: segment id, offset, length, `is_head`.
+    """Every occurrence of the repeats in one bucket: segment id, offset, length and `is_head`.
 
     A maximal repeat begins where an interval is left-diverse; those occurrences are heads. One that
     began in another bucket continues in the intervals that hold the first suffix of a segment. Each

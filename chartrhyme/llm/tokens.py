@@ -1,11 +1,12 @@
 """Exact BPE token counts that skip the merges wherever a pre-token is a whole token.
 
 Being in the vocabulary does not make a string one token: its merges may never be reached. So every
-vocabulary string is encoded alone, once, before the job. Pre-tokens that are proven this way count 1
-directly, and only the rest go through the merges.
+vocabulary string is encoded alone, once, before the job. Pre-tokens that are proven this way count
+1 directly, and only the rest go through the merges.
 
-Counts equal those of the `tokenizers` library without added special tokens, truncation or padding; a
-special string inside a text is one token. A null or empty text has none. Each row is counted alone.
+Counts equal those of the `tokenizers` library without added special tokens, truncation or padding;
+a special string inside a text is one token. A null or empty text has none. Each row is counted
+alone.
 """
 
 import json
@@ -24,7 +25,10 @@ _SLICE_BYTES = 1 << 22
 _REMEMBERED_CHUNKS = 500_000
 
 # Words beside every kind of white space, to try whether a tokenizer ever looks across it.
-_PROBE = "It's 12  o'clock.\n\nNew line;\r\n\t(end) . ́x été  of the\x0b3 4!\n"
+_PROBE = (
+    "It's 12  o'clock.\n\nNew line;\r\n\t(end) . \N{COMBINING ACUTE ACCENT}x"
+    " été \N{NO-BREAK SPACE}of the\x0b3 4!\n"
+)
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -43,7 +47,9 @@ class TokenCounter:
         settings = json.loads(self._definition)
         if settings["model"].get("type") != "BPE" or settings["model"].get("dropout"):
             raise ValueError(f"{path} is not a deterministic BPE tokenizer")
-        context = ["lstrip", "rstrip", "single_word"] + ["normalized"] * bool(settings["normalizer"])
+        context = ["lstrip", "rstrip", "single_word"]
+        if settings["normalizer"]:
+            context.append("normalized")
         if any(token[flag] for token in settings["added_tokens"] for flag in context):
             raise ValueError(f"{path} has added tokens that depend on the text around them")
 

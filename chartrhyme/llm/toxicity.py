@@ -1,11 +1,13 @@
 """Toxicity scores for texts whose disguised words have been restored first.
 
-The classifier is a noisy-OR: each distinct word has some chance of making its document toxic, so one
-insult counts as much in a long text as in a short one. A word's evidence is that of its terms, which
-are the word itself and its first few letters; the latter carry over to forms that no label has shown.
+The classifier is a noisy-OR: each distinct word has some chance of making its document toxic, so
+one insult counts as much in a long text as in a short one. A word's evidence is that of its terms,
+which are the word itself and its first few letters; the latter carry over to forms that no label
+has shown.
 
 A null or empty text has no evidence and gets the model's base rate. Each row is scored alone, from
-its text only. Null labels, and labels without an id, teach nothing; with no toxic label all score 0.
+its text only. Null labels, and labels without an id, teach nothing; with no toxic label all score
+0.
 """
 
 import math
@@ -88,7 +90,9 @@ def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> pa.
     """
     toxic, clean = F.col("in_toxic"), F.col("in_clean")
     uses = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    uses = uses.agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+    uses = uses.agg(
+        F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
+    )
     recurring = store(uses.where(toxic >= 2))
 
     share = toxic / (toxic + clean)
@@ -113,8 +117,8 @@ def _numbered_terms(sample: DataFrame, names: pa.Array) -> pa.ChunkedArray:
 def _fit_noisy_or(rows: np.ndarray, terms: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The evidence of each term that makes the labels likeliest, by multiplicative updates.
 
-    Toxic row `rows[i]` holds term `terms[i]`. Clean rows matter only through `costs`: how often each
-    term occurs in them, plus its penalty. The problem is convex.
+    Toxic row `rows[i]` holds term `terms[i]`. Clean rows matter only through `costs`: how often
+    each term occurs in them, plus its penalty. The problem is convex.
     """
     evidence = np.full(len(costs), 0.01)
     for _ in range(_PASSES):

@@ -46,7 +46,7 @@ class TreeField:
     pairwise: np.ndarray
 
     def marginals(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's distribution over states, and the expected count of each parent-child pair."""
+        """Each node's distribution of states, and the expected counts of parent-child pairs."""
         beliefs = sum(self.unary[column] for column in forest.features.T)
         roots, *below = forest.levels
         given_parent = []

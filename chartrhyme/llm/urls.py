@@ -1,12 +1,13 @@
 """URL filtering with rules that are indexed by their rarest literal token.
 
 Every rule is compiled to a regular expression and to the tokens that any URL it fits must contain.
-It is filed under the one that the fewest URLs of the corpus contain. A URL's tokens then fetch a few
-candidate rules, and only their expressions run. Rules are a DataFrame, so lists may be of any size.
+It is filed under the one that the fewest URLs of the corpus contain. A URL's tokens then fetch a
+few candidate rules, and only their expressions run. Rules are a DataFrame, so lists may be of any
+size.
 
-The host is what follows the first `://` up to `/`, `?`, `#` or the end, with A to Z lower-cased. The
-path runs from there to `?`, `#` or the end. A null URL, or one without `://`, has neither, fits no
-rule and is allowed. Null and empty rules fit nothing. Repeated pages get the same verdict.
+The host is what follows the first `://` up to `/`, `?`, `#` or the end, with A to Z lower-cased.
+The path runs from there to `?`, `#` or the end. A null URL, or one without `://`, has neither, fits
+no rule and is allowed. Null and empty rules fit nothing. Repeated pages get the same verdict.
 """
 
 import string
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from chartrhyme.llm.corpus import broadcast_if_small, store
 from chartrhyme.operators.skew import lookup_join
 
+_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
 _TOKEN = "[a-z0-9]+"
 # In a rule, a token is certain only between literal separators or anchors, never beside a wildcard.
 _CERTAIN_TOKEN = f"(?<=[^a-z0-9*]){_TOKEN}(?=[^a-z0-9*])"
@@ -38,7 +40,9 @@ def _joined(*parts: Column | str) -> Column:
     return F.concat(*map(F.lit, parts))
 
 
-def _compiled(rules: DataFrame, rule: Column, is_site: bool, regex: Column, fixed: Column):
+def _compiled(
+    rules: DataFrame, rule: Column, is_site: bool, regex: Column, fixed: Column
+) -> DataFrame:
     tokens = F.regexp_extract_all(_lower(fixed), F.lit(_CERTAIN_TOKEN), 0)
     return rules.select(
         rule.alias("rule"),
@@ -62,13 +66,15 @@ def site_rules(rules: DataFrame) -> DataFrame:
 def pattern_rules(rules: DataFrame) -> DataFrame:
     """Compile rows of `verdict` and `pattern`, in the notation of advert blockers.
 
-    A pattern is sought in all that follows `://`, in either case. `*` is any text and `^` a separator
-    or the end. A leading `||` ties it to the host or a parent domain, and `|` to the start or the end.
+    A pattern is sought in all that follows `://`, in either case. `*` is any text and `^` a
+    separator or the end. A leading `||` ties it to the host or a parent domain, and `|` to the
+    start or the end.
     """
     pattern = F.col("pattern")
     body = _escaped(F.regexp_replace(pattern, r"\A\|\|?|\|\z", ""))
-    # Taking the first place for each part is enough, and atomic groups keep matching linear in them.
-    body = F.replace(F.replace(body, F.lit(r"\*"), F.lit(")(?>.*?")), F.lit(r"\^"), F.lit(_SEPARATOR))
+    body = F.replace(body, F.lit(r"\^"), F.lit(_SEPARATOR))
+    # The first place that fits a part is as good as any, so atomic groups rule out backtracking.
+    body = F.replace(body, F.lit(r"\*"), F.lit(")(?>.*?"))
     lead = F.when(pattern.startswith("||"), _SUBDOMAINS).when(pattern.startswith("|"), "")
     close = F.when(pattern.endswith("|"), r"\z)").otherwise(")")
     regex = _joined(r"(?is)\A(?>", lead.otherwise(".*?"), body, close)
@@ -76,9 +82,9 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
 
 
 def _address() -> Column:
-    """The parts of `url`, and as `target` all that follows its scheme, with the host lower-cased."""
+    """The `host` and `path` of `url`, and as `target` both with all that follows them."""
     url = F.coalesce("url", F.lit(""))
-    host, path, rest = (F.regexp_extract(url, r"(?s)://([^/?#]*)([^?#]*)(.*)", i) for i in (1, 2, 3))
+    host, path, rest = (F.regexp_extract(url, _PARTS, i) for i in (1, 2, 3))
     target = _joined(_lower(host), path, rest).alias("target")
     return F.inline(F.array(F.struct(_lower(host).alias("host"), path.alias("path"), target)))
 
@@ -111,7 +117,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = _tokens_of(addresses).join(index, "token").where(F.rlike("target", "regex"))
 
     size, allows = F.length("rule"), F.col("verdict") == "allow"
-    precedence = F.struct("is_site", F.when(F.col("is_site"), size), allows, size, "rule", "verdict")
+    site_size = F.when(F.col("is_site"), size)
+    precedence = F.struct("is_site", site_size, allows, size, "rule", "verdict")
     winners = fitting.groupBy("target").agg(F.max(precedence).alias("winner"))
     return lookup_join(addresses, winners, ["target"], "left").selectExpr(
         "page_id",

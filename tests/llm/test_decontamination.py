@@ -35,10 +35,12 @@ def by_every_alignment(texts):
 def test_overlaps_equal_those_of_every_alignment(spark):
     rng, texts = random.Random(5), []
     for seed in range(100, 300):
-        words = tokens(rng.choice(ITEMS[:4])[1])[rng.choice([0, 0, 2]) : rng.choice([None, None, -2])]
+        quoted = slice(rng.choice([0, 0, 2]), rng.choice([None, None, -2]))
+        words = tokens(rng.choice(ITEMS[:4])[1])[quoted]
         rate = rng.choice([0, 0.1, 0.2, 0.3])
         damaged = " ".join("other" if rng.random() < rate else word for word in words)
-        texts.append(f"{prose(seed, rng.choice([0, 30]))} {damaged} {prose(-seed, rng.choice([0, 9]))}")
+        before, after = prose(seed, rng.choice([0, 30])), prose(seed + 500, rng.choice([0, 9]))
+        texts.append(f"{before} {damaged} {after}")
     found = decontamination.benchmark_overlaps(documents(spark, numbered(texts)), benchmark(spark))
     expected = in_order(by_every_alignment(texts))
     assert rows_of(found.drop("text_hash")) == expected
@@ -51,7 +53,7 @@ def test_case_punctuation_and_substitutions_hide_nothing_and_odd_rows_stay(spark
     leaks = [(1, f"Q: {' -- '.join(words).upper()}?", "a"), (None, every_fifth, "a")] * 2
     docs, items = documents(spark, leaks + ODD_ROWS), benchmark(spark, ITEMS * 2)
 
-    report = rows_of(decontamination.contamination(docs, items), "doc_id", "contaminated", "n_items")
+    report = [row[:3] for row in rows_of(decontamination.contamination(docs, items))]
     clean = [(row[0], False, 0) for row in ODD_ROWS]
     assert report == in_order([(1, True, 1), (None, True, 1)] * 2 + clean)
     kept = decontamination.drop_contaminated(docs, items)
@@ -60,7 +62,8 @@ def test_case_punctuation_and_substitutions_hide_nothing_and_odd_rows_stay(spark
 
 
 def test_an_item_without_an_id_still_counts(spark):
-    docs, items = documents(spark, numbered([prose(1, 40)])), benchmark(spark, [(None, prose(1, 40))])
+    text = prose(1, 40)
+    docs, items = documents(spark, numbered([text])), benchmark(spark, [(None, text)])
     assert rows_of(decontamination.contamination(docs, items)) == [(0, True, 1, 40, None, 0, 40)]
 
 

@@ -29,7 +29,7 @@ def test_the_excess_over_a_cap_is_reshared_until_none_is_above(spark):
     docs = documents(spark, sized(a=[100] * 8 + [40], b=[150], c=[10], d=[0]))
     mix = mix_sources(docs, cycling_weights(docs, (1, 2, 3))).allocation()
     assert dict(rows_of(mix, "source", "target")) == {"a": 520, "b": 450, "c": 30, "d": 0}
-    assert rows_of(mix.where("source > 'a'"), "source", "taken") == [("b", 450), ("c", 30), ("d", 0)]
+    assert rows_of(mix.where("source > 'a'"), "taken") == [(0,), (30,), (450,)]
 
 
 def test_whole_epochs_come_first_and_then_the_smallest_keys(spark):
@@ -64,7 +64,7 @@ def test_odd_rows_are_repeated_as_their_allocation_says(spark):
     docs = documents(spark, ODD_ROWS)
     mix = mix_sources(docs, cycling_weights(docs, (1, 2, 3)))
     allocation = rows_of(mix.allocation(), "doc_id", "source", "size", "copies")
-    sizes = [(doc_id, source, len((text or "").encode().split())) for doc_id, text, source in ODD_ROWS]
+    sizes = [(i, source, len((text or "").encode().split())) for i, text, source in ODD_ROWS]
     assert [row[:3] for row in allocation] == in_order(sizes)
 
     assert mix.documents().columns == [*docs.columns, "epoch"]

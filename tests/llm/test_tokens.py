@@ -39,13 +39,13 @@ def test_counts_equal_the_library_on_any_text(vocabulary, texts):
 def test_odd_rows_and_an_empty_table(spark, vocabulary):
     path, _, tokenizer = vocabulary
     texts = [(doc_id, text or "") for doc_id, text, _ in ODD_ROWS]
-    expected = in_order((i, len(text.encode()), encoded_length(tokenizer, text)) for i, text in texts)
+    expected = in_order((i, len(t.encode()), encoded_length(tokenizer, t)) for i, t in texts)
     assert rows_of(count_tokens(documents(spark, ODD_ROWS), path).drop("n_direct")) == expected
     assert count_tokens(documents(spark, []), path).count() == 0
 
 
 def test_common_words_need_no_merges(vocabulary):
-    (direct, merged), = vocabulary[1].count(pa.array(["the cat sat on the qzxvkj"]))
+    ((direct, merged),) = vocabulary[1].count(pa.array(["the cat sat on the qzxvkj"]))
     assert direct == 5 and merged > 1
 
 

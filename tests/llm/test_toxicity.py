@@ -32,9 +32,8 @@ def insulting(seed, disguise=str):
 
 
 def labels(spark, rows):
-    return with_clashes(frame(spark, "doc_id long, label int", rows)).drop("toxic").withColumnRenamed(
-        "label", "toxic"
-    )
+    table = with_clashes(frame(spark, "doc_id long, label int", rows))
+    return table.drop("toxic").withColumnRenamed("label", "toxic")
 
 
 @pytest.fixture(scope="module")

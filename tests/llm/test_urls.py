@@ -43,7 +43,8 @@ def fits(pattern, target):
 def test_site_rules_equal_trying_each(spark):
     hosts = ["net", "a.NET", "planet", "example.net", "M.Example.Net", "myexample.net", "É.org"]
     hosts += ["example.com", "example.net:80", "u@example.com", ".org", "net.", "", "a\n.net"]
-    paths = ["", "/", "/en", "/en/", "/EN/x", "/de/1?q#f", "/fr/\n", "?x.net/", "#/fr/", "/a.org/fr/"]
+    paths = ["", "/", "/en", "/en/", "/EN/x", "/de/1?q#f", "/fr/\n"]
+    paths += ["?x.net/", "#/fr/", "/a.org/fr/"]
     urls = [f"http://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, "", "example.net/en/", "x/y://a.net/z://b", "http://a.org/fr/" + "x/" * 50_000]
     rows = [*enumerate(urls), (0, urls[0]), (None, "ftp://a.net/")]
@@ -71,7 +72,8 @@ def test_the_index_misses_no_pattern(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_certain_token(spark):
-    table = pages(spark, enumerate(["http://shop.com/banner/", "http://shop.com/", "http://a.com/"]))
+    urls = ["http://shop.com/banner/", "http://shop.com/", "http://a.com/"]
+    table = pages(spark, enumerate(urls))
     index = index_rules(table, patterns(spark, ["||shop.com/banner/", "||shop.com/bann*", "anner"]))
     expected = [("anner", ""), ("||shop.com/bann*", "shop"), ("||shop.com/banner/", "banner")]
     assert rows_of(index, "rule", "token") == expected
