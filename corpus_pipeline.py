@@ -38,7 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until the sources weigh 1, 2, 3 in turn; `epoch` counts copies."""
+    """Repeat and sample documents to weigh the sources 1, 2, 3 in turn; `epoch` counts copies."""
     return mixing.mix_sources(docs, mixing.cycling_weights(docs, SOURCE_WEIGHT_CYCLE)).documents()
 
 
