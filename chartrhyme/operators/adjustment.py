@@ -17,8 +17,8 @@ def adjustment_steps(actions: DataFrame, as_of: date) -> DataFrame:
     """Per symbol its `steps`, latest first: the `factor` and `action_count` of bars `before` a day.
 
     An action counts once per id, if it names a symbol, has a positive finite factor and took effect
-    by `as_of`. Factors are multiplied one by one from the latest action back, so every run agrees to
-    the last digit. A symbol has one step per day, however many actions it has.
+    by `as_of`. Factors are multiplied one by one from the latest action back, so every run agrees
+    to the last digit. A symbol has one step per day, however many actions it has.
     """
     day, factor = F.col("effective_date"), F.col("price_factor")
     usable = actions.where(F.col("symb").isNotNull() & is_traded_price(factor) & (day <= as_of))

@@ -1,9 +1,9 @@
 """The stored search index: every window of every history, scaled once.
 
 A row of the index is a block of a series (see `Series.blocks`) with one more column, `scaled`: the
-scaled values of the block's windows, window after window, as little-endian 32-bit millionths.
-That is exact, half the size of doubles, and a task can use it as a matrix without decoding it.
-Blocks are stored in buckets by a hash of their symbol, and a search reads only its symbols' buckets.
+scaled values of the block's windows, window after window, as little-endian 32-bit millionths. That
+is exact, half the size of doubles, and a task can use it as a matrix without decoding it. Blocks
+are stored in buckets by a hash of their symbol, and a search reads only its symbols' buckets.
 """
 
 from __future__ import annotations

@@ -50,7 +50,7 @@ def _better_of(held: pa.RecordBatch, new: pa.RecordBatch) -> pa.RecordBatch:
 def _running_best(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], size: int, earlier_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    """For each non-flat window, its best match in a task's tiles of a `later` and an `earlier` block."""
+    """Each non-flat window's best match in a task's tiles of a `later` and an `earlier` block."""
     best: dict[tuple, pa.RecordBatch] = {}
     for *key, later, earlier in (tile for batch in batches for tile in zip(*batch.columns)):
         blocks = later, earlier

@@ -5,8 +5,8 @@ pivots that divide the shapes into cells: a window belongs to the cell of its cl
 snapshot is compared only with the windows in its closest cells (an inverted file, as in Jegou et
 al., 2011). The candidates found there are then scored exactly.
 
-How many cells that takes depends on the data: few for trending charts, most for noise. So a sample of
-snapshots is first searched in every cell, which shows how far down its true neighbours lie.
+How many cells that takes depends on the data: few for trending charts, most for noise. So a sample
+of snapshots is first searched in every cell, which shows how far down its true neighbours lie.
 """
 
 import math
@@ -83,7 +83,8 @@ def _windows_by_cell(blocks: DataFrame, pivots: np.ndarray, size: int) -> DataFr
 
 def _packed(pieces: DataFrame, cell_sizes: np.ndarray) -> DataFrame:
     """Gather each cell's pieces into as many rows as its number of windows calls for."""
-    rows_per_cell = F.from_json(F.lit(str((cell_sizes // _WINDOWS_PER_ROW + 1).tolist())), "array<long>")
+    counts = (cell_sizes // _WINDOWS_PER_ROW + 1).tolist()
+    rows_per_cell = F.from_json(F.lit(str(counts)), "array<long>")
     lane = F.pmod(F.xxhash64("owner", "block", "units"), rows_per_cell[F.col("cell")])
     piece = F.struct("owner", "block", "units")
     rows = pieces.withColumn("lane", lane).repartition(task_count(pieces), "cell", "lane")
@@ -124,7 +125,7 @@ def _closest_windows(
 
 
 def _depth_for_recall(estimates: DataFrame, count: int, slack: float, recall: float) -> int:
-    """From searches of all cells, the depth that finds the share `recall` of good enough windows."""
+    """From searches of all cells, the depth that finds the share `recall` of good windows."""
     leaders = top_per_key(estimates, ["symb"], [F.desc("estimate")], count)
     bars = leaders.groupBy("symb").agg((F.min("estimate") - slack).alias("bar"))
     good = estimates.join(bars, "symb").where("estimate >= bar")
@@ -144,7 +145,8 @@ def nearest_other_symbols(
     """For each snapshot, close windows from `count` blocks of other symbols, with true scores.
 
     About the share `recall` of them score no more than `slack` below the true `count`-th best, as
-    measured on up to `calibration_snapshots`. Every window is indexed, and no snapshot is left short.
+    measured on up to `calibration_snapshots`. Every window is indexed, and no snapshot is left
+    short.
     """
     owner = F.xxhash64("symb")
     targets = materialize(blocks.withColumn("owner", owner).withColumnRenamed("symb", "match_symb"))
@@ -185,7 +187,7 @@ def nearest_other_symbols(
 
 
 def market_matches(series: Series, size: int = RT_SIZE, slack: float = 0.025) -> DataFrame:
-    """For each symbol's snapshot, a match in another's past that is mostly within `slack` of the best."""
+    """For each snapshot, a match in another symbol's past, mostly within `slack` of the best."""
     past = series.without_last(size).window_blocks(size)
     found = nearest_other_symbols(past, series.snapshots(size), size, 1, slack)
     return found.select("symb", "match_symb", "start_idx", "start_ts", "end_ts", "similarity")

@@ -83,9 +83,11 @@ def _with_last_bar(questions: DataFrame, blocks: DataFrame, block_size: int) ->
     """Add `stop`, the number of bars at or before each question's `as_of`, if there are any.
 
     This as-of lookup is an equi-join: a question tries the blocks that begin on its day, and the
-    one before them. A symbol's window holds one row per day on which there is a block or a question.
+    one before them. A symbol's window holds one row per day on which there is a block or a
+    question.
     """
-    periods = blocks.selectExpr("symb", "block", "ts[0] AS since", f"get(ts, {block_size}) AS until")
+    period = "ts[0] AS since", f"get(ts, {block_size}) AS until"
+    periods = blocks.selectExpr("symb", "block", *period)
     dated = questions.withColumn("day", F.col("as_of").cast("date"))
     marks = periods.selectExpr("symb", "date(since) AS day", "block")
     days = marks.union(dated.select("symb", "day", F.lit(0))).groupBy("symb", "day")
@@ -97,7 +99,8 @@ def _with_last_bar(questions: DataFrame, blocks: DataFrame, block_size: int) ->
     )
     tried = lookup_join(dated, ranges, ["symb", "day"])
     tried = tried.select(*_QUESTION, F.explode(F.sequence("first", "last")).alias("block"))
-    placed = tried.join(periods, ["symb", "block"]).where("since <= as_of AND nvl(as_of < until, true)")
+    is_within = "since <= as_of AND (until IS NULL OR as_of < until)"
+    placed = tried.join(periods, ["symb", "block"]).where(is_within)
     beside = grid_join(materialize(placed), blocks.drop("price"), ["symb", "block"], _BLOCK_CELL)
     return beside.selectExpr(*_QUESTION, "first_idx + size(filter(ts, t -> t <= as_of)) AS stop")
 

@@ -160,8 +160,8 @@ def _grid_sizes(
 def attach_probes(blocks: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each block the probes that share its keys, as an array of bounded size `probes`.
 
-    A probe is a row with the prices to look for in `shape`; `probes` must be cheap to read twice.
-    A key's probes are cut into packs, and a block occurs once for each, spread over a grid of tasks.
+    A probe is a row with the prices to look for in `shape`; `probes` must be cheap to read twice. A
+    key's probes are cut into packs, and a block occurs once for each, spread over a grid of tasks.
     If the probes' measured size is within `BROADCAST_SETTING`, those of keys with a single pack are
     broadcast instead, and their blocks stay where they are.
     """

@@ -61,8 +61,9 @@ def split_adjusted_history(
     as_of: date = inputs.PRICE_BASIS_DAY,
 ) -> DataFrame:
     """Store the history restated for splits and dividends, beside its raw prices."""
-    history, steps = inputs.daily_history(spark, data_dir), inputs.price_steps(spark, data_dir, as_of)
     folder = inputs.output_folder(spark, output_dir)
+    history = inputs.daily_history(spark, data_dir)
+    steps = inputs.price_steps(spark, data_dir, as_of)
     return write_table(adjusted_bars(history, steps), folder, "adjusted_history")
 
 

@@ -17,6 +17,10 @@ from chartrhyme.streaming.service import LiveOptions
 _RECORD = ("topic", *messages.RECORD_ID)
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 class SnapshotIntake:
     """Lands the bars of accepted snapshots, and puts each record with a refusal in `quarantine`."""
 
@@ -39,7 +43,7 @@ class SnapshotIntake:
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume the intake. Records may come in any order, and any number of times."""
         records = messages.of_topics(feed.records, self._options.topics)
-        return feed.start(records, self._folder, self._land, condense=lambda rows: rows.distinct())
+        return feed.start(records, self._folder, self._land, condense=_distinct)
 
     def read(self) -> DataFrame:
         """The bars landed so far, with their `topic` if there are several."""
@@ -90,14 +94,14 @@ class BatchLog:
         }
         verdicts = messages.validate(records, self._options.rt_size).withColumns(facts)
         objects = verdicts.select(*self._objects.schema.names)
-        return feed.start(objects, self._folder, self._revise, condense=lambda rows: rows.distinct())
+        return feed.start(objects, self._folder, self._revise, condense=_distinct)
 
     def read(self) -> DataFrame:
         """The lines of all batches so far."""
         return self._log.read()
 
     def _revise(self, new: DataFrame, trigger: int) -> None:
-        hours = self._objects.merge(new, lambda rows: rows.distinct(), trigger)
+        hours = self._objects.merge(new, _distinct, trigger)
         objects, verdict = self._objects.read(hours), F.col("verdict")
         versions = objects.groupBy("batch_start").agg(F.max("last_label").alias("version"))
         batches = lookup_join(objects, versions, ["batch_start"]).groupBy("batch_start", "version")

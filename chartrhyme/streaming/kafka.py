@@ -46,8 +46,8 @@ def kafka_feed(
 ) -> Feed:
     """Subscribe to topics.
 
-    Polls fall on multiples of `poll_seconds`, as batches do, so by default a batch is reported as it
-    ends. With shorter polls it is reported early, and revised by each of them.
+    Polls fall on multiples of `poll_seconds`, as batches do, so by default a batch is reported as
+    it ends. With shorter polls it is reported early, and revised by each of them.
     """
     source = spark.readStream.format("kafka").options(**kafka_options(servers, topics, group_id))
     return Feed(as_messages(source.load()), {"processingTime": f"{poll_seconds} seconds"})

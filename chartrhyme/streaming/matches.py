@@ -158,11 +158,12 @@ class ForecastOutcomes(_Timeline):
         A symbol's timeline has one small entry per open forecast and per batch, however many
         messages it had.
         """
+        move = F.col("next_price") - last_of("past.price")
         new = batches.select(
             "symb",
             "batch_start",
             "recency.last_label",
-            F.signum(F.col("next_price") - last_of("past.price")).cast("int").alias("forecast_sign"),
+            F.signum(move).cast("int").alias("forecast_sign"),
             last_of("live.price").alias("last_price"),
         )
         entries = new.union(unsettled.select(*new.columns))

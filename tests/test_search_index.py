@@ -58,4 +58,5 @@ def test_a_revised_batch_deletes_the_documents_that_it_no_longer_has(spark, tmp_
 
     sink = SearchIndex("http://search.invalid", "charts", post=post)
     sink.publish(frame(spark, SCHEMA, ROWS[1:]), frame(spark, SCHEMA, ROWS[:2]), trigger=1)
-    assert sorted(path.name.split("-")[0] for path in tmp_path.iterdir()) == ["delete", *["index"] * 2]
+    sent = sorted(path.name.split("-")[0] for path in tmp_path.iterdir())
+    assert sent == ["delete", "index", "index"]

@@ -76,12 +76,13 @@ def run_out_of_order_with_a_crash(job, inbox, archive, parts):
 
 
 def disorder(arrival, lane, early_cut, late_cut):
-    """One lane's latest rows come first, then all older rows, and last what the lanes still owe.
+    """One lane's latest rows come first, then older ones, and last what the other lane owes.
 
     The cuts fall in mid-batch.
     """
     early, late = (f"{arrival} >= TIMESTAMP_NTZ '{cut}'" for cut in (early_cut, late_cut))
-    return f"{late} AND {lane}", f"NOT {late} AND ({lane} OR NOT {early})", f"{early} AND NOT {lane}"
+    older = f"NOT {late} AND ({lane} OR NOT {early})"
+    return f"{late} AND {lane}", older, f"{early} AND NOT {lane}"
 
 
 @pytest.fixture(scope="module")
@@ -129,7 +130,7 @@ def test_trade_streams_take_any_order(spark, market, tmp_path, result, job_type)
     assert_same_table(job.read().toArrow(), run_sql(statement(result), market))
 
 
-def test_the_drill_stops_the_service_and_a_restart_changes_nothing(spark, market, service, tmp_path):
+def test_after_the_drill_a_further_restart_changes_nothing(spark, market, service, tmp_path):
     replay = inputs.message_replay(spark, market, str(tmp_path))
     reports = ReportFolder(spark, str(tmp_path))
     assert restart_drill(service, replay, reports)
@@ -158,7 +159,8 @@ def test_empty_batches_write_nothing_and_a_late_record_revises_only_its_batch(sp
     assert report_after((2, 11, SNAPSHOT)) == [(now, label, "9") for label in "234"] + future
     newer = json.dumps({"8": 9, "9": 1, "99": 2, "symb": "A"})
     assert report_after((3, 10, newer)) == [(now, label, "99") for label in "123"] + future
-    assert [folder.split("/")[-2] for folder in reports.batch_folders()] == ["trigger=3", "trigger=1"]
+    writers = [folder.split("/")[-2] for folder in reports.batch_folders()]
+    assert writers == ["trigger=3", "trigger=1"]
 
 
 def test_intake_takes_each_record_once_in_any_order_and_keeps_refusals(spark, tmp_path):

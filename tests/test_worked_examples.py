@@ -60,7 +60,8 @@ def test_returns_match_ignores_the_trend_that_decides_on_price_levels(spark):
 def test_requested_searches(spark):
     last_day = datetime(9999, 12, 30)
     bars = [("A", at(minute), float(price)) for minute, price in enumerate(PRICES)]
-    bars = frame(spark, "symb string, ts timestamp_ntz, price double", [*bars, ("A", last_day, 40.0)])
+    bars.append(("A", last_day, 40.0))
+    bars = frame(spark, "symb string, ts timestamp_ntz, price double", bars)
     asked = [(at(11), 3, None), (at(11), 3, 4), (at(6.5), 3, 3), (at(4), 3, 9), (at(11), 1, 9)]
     asked += [(last_day, 3, 5)]
     requests = frame(spark, SCHEMAS["search_requests"], [(i, "A", *r) for i, r in enumerate(asked)])
@@ -113,10 +114,10 @@ def test_roll_forward(spark):
         spark,
         f"symb string, msg_offset long, live {LABELLED}, last_label string,"
         " arrived_at timestamp_ntz, topic string, msg_partition int, object_pos int",
-        [(s, offset, {"ts": ["3", "4"], "price": p}, "4", at(0), "t", 0, 0) for s, offset, p in sent],
+        [(s, i, {"ts": ["3", "4"], "price": p}, "4", at(0), "t", 0, 0) for s, i, p in sent],
     )
-    merged = roll_forward(frame(spark, "symb string, label string, price double", stored), snapshots, 3)
-    assert rounded(merged) == [
+    history = frame(spark, "symb string, label string, price double", stored)
+    assert rounded(roll_forward(history, snapshots, hist_size=3)) == [
         ("A", "2", 20.0, "unchanged"),
         ("A", "3", 33.0, "updated"),
         ("A", "4", 44.0, "inserted"),
@@ -152,8 +153,8 @@ def test_a_split_hides_a_steady_rise_until_prices_are_adjusted(spark):
     split, planned = (1, "A", date(2024, 1, 3), "split", 0.5), (2, "A", date(2025, 1, 1), None, 0.1)
     actions = frame(spark, SCHEMAS["corporate_actions"], [split, split, planned])
     steps = adjustment.adjustment_steps(actions, as_of=date(2024, 6, 1))
-    adjusted = rounded(adjustment.adjusted_bars(history, steps), "label", "action_count", "adjusted_price")
-    assert [row[1:] for row in adjusted] == [(1, 10), (1, 11), (0, 12), (0, 10), (0, 14)]
+    adjusted = [row[3:] for row in rounded(adjustment.adjusted_bars(history, steps))]
+    assert adjusted == [(1, 0.5, 10), (1, 0.5, 11), (0, 1, 12), (0, 1, 10), (0, 1, 14)]
 
     live = {"ts": ["20240201", "20240202", "20240203"], "price": [1, 2, 3]}
     snapshots = frame(spark, f"symb string, live {LABELLED}", [("A", live)])
@@ -169,5 +170,5 @@ def test_price_jumps(spark):
 
 def test_offset_gaps(spark):
     records = [("t", 0, offset) for offset in (3, 4, 4, 8, 10)] + [("t", 1, 5), ("u", 0, 6)]
-    gaps = quality.offset_gaps(frame(spark, "topic string, msg_partition int, msg_offset long", records))
-    assert rounded(gaps) == [("t", 0, 5, 7, 3), ("t", 0, 9, 9, 1)]
+    archive = frame(spark, "topic string, msg_partition int, msg_offset long", records)
+    assert rounded(quality.offset_gaps(archive)) == [("t", 0, 5, 7, 3), ("t", 0, 9, 9, 1)]
