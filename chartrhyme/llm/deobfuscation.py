@@ -25,6 +25,7 @@ _ORDER = 4
 _SMOOTHING = 5.0
 _UNSEEN_LETTER = 1e-4
 _REMEMBERED = 200_000
+_REMEMBERED_LENGTH = 64
 
 # Characters and the letters they stand in for: leetspeak, then Cyrillic and Greek look-alikes.
 _STANDS_FOR = {
@@ -44,6 +45,8 @@ _SPELLED_OUT = rf"{_UNIT}(?: {{1,2}}(?:{_UNIT}|!)(?!{_UNIT})){{2,}}"
 _GREEK_OR_CYRILLIC = "[α-ωа-џ]"
 _MIXED_SCRIPT = f"[a-z]{_GREEK_OR_CYRILLIC}|{_GREEK_OR_CYRILLIC}[a-z]"
 _ODDITY = rf"[\d@$]|({_LETTER})\1|{_INNER}{_UNIT}|{_MIXED_SCRIPT}"
+# No word has a letter four times in a row, so longer runs add no reading to the lattice.
+_OVERSTRETCHED = re.compile(rf"({_LETTER})\1{{3,}}+")
 _SUSPICIOUS = re.compile(
     rf"(?<![^\W_])(?<![@$])"
     rf"(?:{_SPELLED_OUT}|(?={_LETTER}*?(?:{_ODDITY})){_UNIT}++(?:{_INNER}{_UNIT}++)*+)"
@@ -137,13 +140,16 @@ class Deobfuscator:
 
     def _replacement(self, match: re.Match) -> str:
         stretch = match[0]
-        if stretch not in self._decoded:
-            if len(self._decoded) + len(self._steps) > _REMEMBERED:
-                self._decoded.clear()
-                self._steps.clear()
-            is_word = any(map(str.isalpha, stretch))
-            self._decoded[stretch] = self.decode(stretch) if is_word else stretch
-        return self._decoded[stretch]
+        if stretch in self._decoded:
+            return self._decoded[stretch]
+        if len(self._decoded) + len(self._steps) > _REMEMBERED:
+            self._decoded.clear()
+            self._steps.clear()
+        is_word = any(map(str.isalpha, stretch))
+        decoded = self.decode(_OVERSTRETCHED.sub(r"\1\1\1", stretch)) if is_word else stretch
+        if len(stretch) <= _REMEMBERED_LENGTH:
+            self._decoded[stretch] = decoded
+        return decoded
 
     def restore(self, text: str) -> str:
         """The text in NFKC and lower case, with its suspicious stretches decoded. Numbers stay."""

@@ -25,15 +25,17 @@ from chartrhyme.llm.tree_field import Forest, TreeField
 from chartrhyme.operators.skew import spread_scan
 
 MAX_TRAINING_PAGES = 1000
+MAX_TRAINING_PAGE_BYTES = 200_000
 
 FURNITURE, CONTENT, FRAME = range(3)
 _PAGES_PER_STEP = 20
 _TREE = "digest long, names array<string>, parent array<int>, depth array<int>, state array<int>"
 
 
-def sample_pages(pages: DataFrame, max_pages: int) -> DataFrame:
-    """At most `max_pages` distinct pages, chosen by hash. Only the hashes are sorted."""
-    digest = F.xxhash64(whole_text("html"))
+def sample_pages(pages: DataFrame, max_pages: int, max_bytes: int) -> DataFrame:
+    """At most `max_pages` distinct pages of at most `max_bytes` each, chosen by hash."""
+    pages = pages.where(F.octet_length("html") <= max_bytes)
+    digest = F.xxhash64("html")
     chosen = store(pages.select(digest.alias("drawn")).distinct().orderBy("drawn").limit(max_pages))
     return pages.join(F.broadcast(chosen), digest == chosen.drawn, "semi").dropDuplicates(["html"])
 
@@ -54,14 +56,17 @@ def _marked_up_text(page: Page) -> str | None:
     return "\n".join(nodes[place].text for place in sorted(inside) if nodes[place].text)
 
 
-def label_by_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
+def label_by_markup(
+    pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_bytes: int = MAX_TRAINING_PAGE_BYTES
+) -> DataFrame:
     """Labelled pages (`html`, `main_text`) for free: those of a sample with one `<article>`."""
 
     def label(rows: pa.RecordBatch) -> list:
         return [rows["html"], [_marked_up_text(parse(html)) for html in rows["html"].to_pylist()]]
 
-    marked = sample_pages(pages.select("html").where(F.col("html").contains("<article")), max_pages)
-    labelled = map_slices(marked, label, "html string, main_text string", sized_by="html")
+    marked = pages.select("html").where(F.col("html").contains("<article"))
+    sample = sample_pages(marked, max_pages, max_bytes)
+    labelled = map_slices(sample, label, "html string, main_text string", sized_by="html")
     return labelled.where("main_text != ''")
 
 
@@ -113,10 +118,15 @@ class Extractor:
         return map_slices(source, compute, schema, sized_by="html")
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Extractor:
+def fit_extractor(
+    labelled: DataFrame,
+    max_pages: int = MAX_TRAINING_PAGES,
+    max_bytes: int = MAX_TRAINING_PAGE_BYTES,
+) -> Extractor:
     """Train on a hash sample of at most `max_pages` rows of `html` and its `main_text`.
 
-    Pages without a `main_text` are passed over. With no page at all, nothing counts as content.
+    Pages without a `main_text` or of more than `max_bytes` stay out of the sample. With no page at
+    all, nothing counts as content.
     """
 
     def describe(rows: pa.RecordBatch) -> list:
@@ -130,7 +140,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> E
         ]
 
     usable = labelled.select("html", "main_text").dropna()
-    sample = sample_pages(usable, max_pages).withColumn("digest", F.xxhash64("html"))
+    sample = sample_pages(usable, max_pages, max_bytes).withColumn("digest", F.xxhash64("html"))
     trees = map_slices(sample, describe, _TREE, sized_by="html").toArrow().sort_by("digest")
 
     known = pc.unique(pc.list_flatten(trees["names"]))

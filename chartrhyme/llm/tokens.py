@@ -23,6 +23,7 @@ from chartrhyme.llm.corpus import byte_view, map_slices, texts
 
 _SLICE_BYTES = 1 << 22
 _REMEMBERED_CHUNKS = 500_000
+_REMEMBERED_LENGTH = 32
 
 # Words beside every kind of white space, to try whether a tokenizer ever looks across it.
 _PROBE = (
@@ -89,7 +90,7 @@ class TokenCounter:
                     direct += 1
                 else:
                     merged += len(merge(pre_token))
-        if len(chunk) <= 32:
+        if len(chunk) <= _REMEMBERED_LENGTH:
             self._remembered[chunk] = direct, merged
         return direct, merged
 
