@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.operators.skew import lookup_join
-from chartrhyme.sources.scratch import materialize
+from chartrhyme.sources.scratch import iterate, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = edges.where("high != low")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    return iterate(edges.where("high != low"), _both_stars, _are_stars)
+
+
+def _both_stars(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

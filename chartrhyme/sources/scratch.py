@@ -5,7 +5,7 @@ A written table outlives any executor, cuts the lineage, and tells the planner i
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -52,6 +52,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Repeat a step, storing each result and removing the tables of the pass before it."""
+    spark, previous = rows.sparkSession, None
+    while not is_done(rows):
+        path = f"{scratch_folder(spark)}/rows"
+        with scratch_scope(spark):
+            advanced = step(rows)
+            advanced.write.parquet(path)
+        file_system, location = hadoop_path(spark, path)
+        if previous is not None:
+            file_system.delete(previous, True)
+        rows, previous = spark.read.schema(advanced.schema).parquet(path), location
+    return rows
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and read it back, in `spark` if given."""
     spark = spark or rows.sparkSession

@@ -13,7 +13,7 @@ from chartrhyme.sources.catalog import read_table
 from chartrhyme.sources.documents import ReportDocuments
 from chartrhyme.sources.folders import child_names, publish
 from chartrhyme.sources.report_csv import report_schema
-from chartrhyme.sources.scratch import scratch_folder, scratch_scope
+from chartrhyme.sources.scratch import iterate, materialize, scratch_folder, scratch_scope
 from chartrhyme.sources.stored import AppendTable, KeyedTable, bucket_of
 from tests import brute_force
 from tests.support import frame, rows_of, series_of
@@ -129,3 +129,13 @@ def test_a_scratch_scope_removes_only_its_own_folders(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert outside.startswith(shared) and inside.startswith(shared)
     assert [Path(urlparse(folder).path).exists() for folder in (outside, inside)] == [True, False]
+
+
+def test_an_iteration_keeps_only_its_last_table(spark):
+    def count_up(rows):
+        return materialize(rows).selectExpr("id + 1 AS id")
+
+    with scratch_scope(spark):
+        result = iterate(spark.range(1), count_up, lambda rows: rows.first().id == 3)
+        scope = Path(urlparse(scratch_folder(spark)).path).parent
+        assert rows_of(result) == [(3,)] and len(list(scope.rglob("_SUCCESS"))) == 1
