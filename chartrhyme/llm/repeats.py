@@ -5,8 +5,9 @@ repeated if it lies in a window that also starts anywhere else, in the same docu
 
 1. Texts are cut into segments whose windows share an anchor. Equal windows have equal anchors, so
    only segments whose anchor recurs can hold a repeat, and only their bytes are fetched.
-2. Equal segments are counted before they are bucketed by anchor, so any number of copies is one entry.
-   A bucket that still holds many different segments is cut again with longer anchors.
+2. Equal texts and segments are merged, so any number of copies is one entry of an anchor's bucket.
+   The segments of a bucket that is still crowded go through all these steps again, as texts of their
+   own, with longer anchors.
 3. Each bucket's suffixes are sorted, and a stack scan of their common-prefix intervals tests left
    diversity. It yields every occurrence of every repeat, not only neighbours in the array.
 
@@ -16,7 +17,7 @@ A null or empty text has no bytes. Repeated rows are copies of each other, and a
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -26,11 +27,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartrhyme.llm.corpus import (
-    KEY,
     broadcast_if_small,
     byte_view,
-    join_by_key,
-    keyed_texts,
     let,
     map_slices,
     record_batch,
@@ -50,92 +48,60 @@ from chartrhyme.operators.skew import lookup_join
 MIN_BYTES = 200
 BUCKET_SEGMENTS = 500
 
-_CUT = "doc_id long, text_hash long, start int, size int, anchor long, periodic boolean"
 _ROWS_PER_BATCH = 10_000
 
 
-def _anchor_sizes(min_bytes: int) -> list[int]:
-    """From a third of a window up to a whole one, where a bucket is a single string."""
-    slack = [2 * min_bytes // 3]
-    while slack[-1]:
-        slack.append(slack[-1] // 6)
-    return [min_bytes - free for free in slack]
-
-
 def _with_id(segments: DataFrame) -> DataFrame:
+    """Address segments by their `bytes` and the byte `before` them."""
     digest = F.sha2(F.concat(F.rpad(F.hex("before"), 2, "-").cast("binary"), "bytes"), 256)
     return segments.withColumn("segment_id", F.unhex(F.left(digest, F.lit(32))))
 
 
-def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Read the `bytes` of each document's `cuts`, and the byte `before` them."""
-    joined, found = join_by_key(texts(docs), wanted, "inner")
-    raw = joined.select(f"{found}.*", F.col("text").cast("binary").alias("raw"))
-    start = F.col("start")
-    cut = raw.select(*KEY, "raw", F.inline("cuts")).withColumns(
-        {
-            "before": F.substring("raw", start, F.least(start, F.lit(1))),
-            "bytes": F.substring("raw", start + 1, F.col("size")),
-        }
-    )
-    return _with_id(cut.drop("raw", "size"))
+def _whole_texts(docs: DataFrame) -> DataFrame:
+    """Each document as one copy of a segment."""
+    columns = "doc_id", "X'' AS before", "binary(text) AS bytes", "1L AS copies"
+    return _with_id(texts(docs).selectExpr(*columns))
 
 
-def _recurring_cuts(docs: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """Per document, the places of the segments whose anchor occurs more than once."""
+def _recurring_cuts(parents: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+    """For each parent, the `cuts` of those of its segments whose anchor occurs more than once."""
 
     def cut(rows: pa.RecordBatch) -> list:
-        owners, *columns = cut_segments(*byte_view(rows["text"]), min_bytes, anchor_bytes)
-        return [*rows.select(KEY).take(owners).columns, *columns]
+        owners, *columns = cut_segments(*byte_view(rows["bytes"]), min_bytes, anchor_bytes)
+        return [*rows.select(["segment_id", "copies"]).take(owners).columns, *columns]
 
-    cuts = store(map_slices(keyed_texts(docs), cut, _CUT))
-    seen = cuts.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("times"))
-    recurring = lookup_join(cuts, seen.where("times > 1").select("anchor"), ["anchor"])
+    schema = "parent_id binary, copies long, start int, size int, anchor long, periodic boolean"
+    cuts = store(map_slices(parents.select("segment_id", "copies", "bytes"), cut, schema, "bytes"))
+    times = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("times")
+    recurring = cuts.groupBy("anchor").agg(times).where("times > 1").select("anchor")
     listed = F.collect_set(F.struct("start", "size", "anchor", "periodic")).alias("cuts")
-    return recurring.groupBy(*KEY).agg(listed)
+    return lookup_join(cuts, recurring, ["anchor"]).groupBy("parent_id").agg(listed)
 
 
-def _cut_again(segments: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    def cut(rows: pa.RecordBatch) -> list:
-        owners, offsets, sizes, *rest = cut_segments(
-            *byte_view(rows["bytes"]), min_bytes, anchor_bytes
-        )
-        befores, whole = rows["before"].to_pylist(), rows["bytes"].to_pylist()
-        places = list(zip(owners.tolist(), offsets.tolist(), sizes.tolist()))
-        return [
-            *rows.select(KEY).take(owners).columns,
-            rows["start"].to_numpy()[owners] + offsets,
-            sizes,
-            *rest,
-            [whole[i][at - 1 : at] if at else befores[i] for i, at, _ in places],
-            [whole[i][at : at + size] for i, at, size in places],
-        ]
-
-    schema = f"{_CUT}, before binary, bytes binary"
-    return _with_id(map_slices(segments, cut, schema, sized_by="bytes").drop("size"))
-
-
-def _bounded_buckets(docs: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
-    """Every occurrence of a segment that may hold a repeat, under an anchor that is not crowded."""
-    spark, (shortest, *longer) = docs.sparkSession, _anchor_sizes(min_bytes)
-    wanted = store_result(spark, lambda: _recurring_cuts(docs, min_bytes, shortest))
-    settled, segments = [], store(_fetch(docs, wanted))
-    for anchor_bytes in longer:
-        kinds = segments.select("anchor", "segment_id").distinct().groupBy("anchor").count()
-        crowded = store(kinds.where(F.col("count") > bucket_segments).select("anchor"))
-        if crowded.isEmpty():
-            break
-        crowded = broadcast_if_small(crowded)
-        settled.append(segments.join(crowded, "anchor", "left_anti"))
-        unsettled = segments.join(crowded, "anchor", "left_semi")
-        segments = store(_cut_again(unsettled, min_bytes, anchor_bytes))
-    return reduce(DataFrame.unionByName, settled, segments)
+def _fetch(parents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The segments that the `cuts` take out of each distinct parent, with its `copies`."""
+    distinct = parents.groupBy(F.col("segment_id").alias("parent_id")).agg(
+        F.first("before").alias("outside"),
+        F.first("bytes").alias("whole"),
+        F.sum("copies").alias("copies"),
+    )
+    cut = distinct.join(wanted, "parent_id").select("*", F.inline("cuts"))
+    contents = {
+        "before": F.expr("IF(start = 0, outside, substring(whole, start, 1))"),
+        "bytes": F.expr("substring(whole, start + 1, size)"),
+    }
+    return store(_with_id(cut.withColumns(contents).drop("outside", "whole", "cuts", "size")))
+
+
+def _distinct(segments: DataFrame) -> DataFrame:
+    same = segments.groupBy("anchor", "segment_id", "before", "bytes", "periodic")
+    return same.agg(F.sum("copies").alias("copies"))
 
 
 def _scan(
-    segments: DataFrame, scan: Callable[[Sequence[Segment]], Iterable[tuple]], schema: str
+    distinct: DataFrame, scan: Callable[[Sequence[Segment]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Scan the distinct segments of each anchor, and join what is found to all their occurrences."""
+    """Scan the bucket of each anchor. Every hit is a `segment_id` with the columns of `schema`."""
     fields = StructType.fromDDL(f"segment_id binary, {schema}")
     layout = to_arrow_schema(fields)
 
@@ -146,9 +112,29 @@ def _scan(
         while some := list(islice(found, _ROWS_PER_BATCH)):
             yield record_batch(list(zip(*some)), layout)
 
-    distinct = segments.groupBy("anchor", "segment_id", "before", "bytes", "periodic").count()
-    hits = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(apply, fields)
-    return segments.select(*KEY, "start", "segment_id").join(store(hits), "segment_id")
+    return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(apply, fields)
+
+
+def _occurrences(parents: DataFrame, min_bytes: int, slack: int, bucket_segments: int) -> DataFrame:
+    """The repeats in the parents: `segment_id`, `offset`, `length` and `is_head` of each occurrence.
+
+    Anchors are `slack` bytes shorter than a window. Without slack a bucket holds just one window.
+    """
+    cuts = partial(_recurring_cuts, parents, min_bytes, min_bytes - slack)
+    segments = _fetch(parents, store_result(parents.sparkSession, cuts))
+    distinct = store(_distinct(segments))
+    sizes = distinct.groupBy("anchor").count()
+    crowded = store(sizes.where((F.col("count") > bucket_segments) & (slack > 0)).select("anchor"))
+
+    def buckets(how: str) -> DataFrame:
+        return distinct.join(broadcast_if_small(crowded), "anchor", how)
+
+    scan = partial(scan_bucket, window=min_bytes)
+    hits = _scan(buckets("left_anti"), scan, "offset int, length int, is_head boolean")
+    if not crowded.isEmpty():
+        hits = hits.union(_occurrences(buckets("left_semi"), min_bytes, slack // 6, bucket_segments))
+    placed = segments.select("parent_id", "start", "segment_id").join(store(hits), "segment_id")
+    return placed.selectExpr("parent_id AS segment_id", "start + offset AS offset", "length", "is_head")
 
 
 def _merged(starts: Column, ends: Column) -> Column:
@@ -162,11 +148,11 @@ def _merged(starts: Column, ends: Column) -> Column:
 class Repeats:
     """The repeats of a corpus.
 
-    `found` has a row for each document with any: its `KEY`, the maximal repeated runs `spans`, and
-    `heads`, the places at which maximal repeats begin. Places count bytes, and ends are exclusive.
+    `found` has a row for each distinct text with any: the maximal repeated runs `spans`, and `heads`,
+    the places at which maximal repeats begin. Places count bytes, and ends are exclusive.
     """
 
-    docs: DataFrame
+    whole_texts: DataFrame
     min_bytes: int
     found: DataFrame
 
@@ -175,18 +161,16 @@ class Repeats:
 
         A run may begin or end inside a character, so `kept` need not be valid UTF-8.
         """
-        known = broadcast_if_small(self.found.drop("heads"), 64 + 32 * F.size("spans"))
-        joined, found = join_by_key(texts(self.docs), known, "left")
-        raw, spans = F.col("text").cast("binary"), F.col(f"{found}.spans")
+        raw, spans = F.col("bytes"), F.col("spans")
 
         def between_spans(whole: Column) -> Column:
             froms, tos = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(whole))
             gaps = F.zip_with(froms, tos, lambda a, b: F.substring(whole, a + 1, b - a))
             return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 
-        return joined.select(
+        return self.whole_texts.join(self.found, "segment_id", "left").select(
             "doc_id",
-            F.octet_length("text").cast("long").alias("n_bytes"),
+            F.length(raw).cast("long").alias("n_bytes"),
             F.coalesce(spans, F.array()).alias("spans"),
             F.when(spans.isNull(), raw).otherwise(let(raw, between_spans)).alias("kept"),
         )
@@ -213,31 +197,31 @@ class Repeats:
                     for *_, number, _ in suffixes[first:end]:
                         yield segments[number].segment_id, name, length
 
-        wanted = self.found.select(*KEY, F.transform("heads", to_end_of_run).alias("cuts"))
+        cuts = F.transform("heads", to_end_of_run).alias("cuts")
+        wanted = self.found.select(F.col("segment_id").alias("parent_id"), cuts)
         first_window = F.xxhash64(F.substring("bytes", 1, min_bytes))
-        heads = _fetch(self.docs, wanted).withColumns(
-            {"anchor": first_window, "periodic": F.lit(False)}
-        )
-        grouped = _scan(store(heads), groups, "repeat_id string, length int")
-        return grouped.select("repeat_id", "length", "doc_id", "start")
+        heads = _fetch(self.whole_texts, wanted)
+        bucketed = heads.withColumns({"anchor": first_window, "periodic": F.lit(False)})
+        members = store(_scan(_distinct(bucketed), groups, "repeat_id string, length int"))
+        holders = self.whole_texts.select("doc_id", F.col("segment_id").alias("parent_id"))
+        placed = heads.join(holders, "parent_id").join(members, "segment_id")
+        return placed.select("repeat_id", "length", "doc_id", "start")
 
 
 def find_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments: int = BUCKET_SEGMENTS
 ) -> Repeats:
     """Find all repeats of at least `min_bytes`. `bucket_segments` changes the work, not the result."""
-
-    def per_document() -> DataFrame:
-        segments = _bounded_buckets(docs, min_bytes, bucket_segments)
-        schema = "offset int, length int, is_head boolean"
-        occurrences = _scan(segments, lambda bucket: scan_bucket(bucket, min_bytes), schema)
-        place = F.col("start") + F.col("offset")
-        gathered = occurrences.groupBy(*KEY).agg(
-            F.sort_array(F.collect_list(place)).alias("starts"),
-            F.sort_array(F.collect_list(place + F.col("length"))).alias("ends"),
-            F.sort_array(F.collect_set(F.when(F.col("is_head"), place))).alias("heads"),
+    whole_texts = _whole_texts(docs)
+
+    def per_text() -> DataFrame:
+        occurrences = _occurrences(whole_texts, min_bytes, 2 * min_bytes // 3, bucket_segments)
+        gathered = occurrences.groupBy("segment_id").agg(
+            F.expr("sort_array(collect_list(offset)) AS starts"),
+            F.expr("sort_array(collect_list(offset + length)) AS ends"),
+            F.expr("sort_array(collect_list(offset) FILTER (WHERE is_head)) AS heads"),
         )
         spans = let(F.struct("starts", "ends"), lambda both: _merged(both.starts, both.ends))
-        return gathered.select(*KEY, spans.alias("spans"), "heads")
+        return gathered.select("segment_id", spans.alias("spans"), "heads")
 
-    return Repeats(docs, min_bytes, store_result(docs.sparkSession, per_document))
+    return Repeats(whole_texts, min_bytes, store_result(docs.sparkSession, per_text))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from chartrhyme.llm import repeats
 from chartrhyme.llm.repeats import find_repeats
-from chartrhyme.llm.suffix_array import cut_segments
+from chartrhyme.llm.suffix_array import cut_segments, scan_bucket
 from tests.llm.corpora import ODD_ROWS, documents, in_order, numbered, prose
 from tests.support import rows_of
 
@@ -68,13 +68,17 @@ def test_all_maximal_repeats_come_with_all_occurrences(spark, bucket_segments):
     assert listed == all_maximal_repeats(texts, 10)
 
 
-def test_a_passage_in_every_document_crowds_no_bucket(spark):
+def test_a_passage_in_every_document_crowds_no_bucket(spark, monkeypatch):
     rows = numbered([f"{prose(i, 40)} {prose(0, 50)} {prose(-i - 999, 40)}" for i in range(1, 300)])
-    docs = documents(spark, rows)
-    segments = repeats._bounded_buckets(docs, 200, bucket_segments=40)
-    sizes = Counter(anchor for anchor, _ in set(rows_of(segments, "anchor", "segment_id")))
-    assert max(sizes.values()) <= 40
-    assert rows_of(find_repeats(docs, bucket_segments=40).removed()) == by_counting(rows, 200)
+
+    def scan_if_small(segments, window):
+        if len(segments) > 40:
+            raise OverflowError("a crowded bucket reached a task")
+        return scan_bucket(segments, window)
+
+    monkeypatch.setattr(repeats, "scan_bucket", scan_if_small)
+    found = find_repeats(documents(spark, rows), bucket_segments=40)
+    assert rows_of(found.removed()) == by_counting(rows, 200)
 
 
 @settings(deadline=None, database=None)
