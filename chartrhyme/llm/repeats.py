@@ -6,8 +6,8 @@ repeated if it lies in a window that also starts anywhere else, in the same docu
 1. Texts are cut into segments whose windows share an anchor. Equal windows have equal anchors, so
    only segments whose anchor recurs can hold a repeat, and only their bytes are fetched.
 2. Equal texts and segments are merged, so any number of copies is one entry of an anchor's bucket.
-   The segments of a bucket that is still crowded go through all these steps again, as texts of their
-   own, with longer anchors.
+   The segments of a bucket that is still crowded go through all these steps again, as texts of
+   their own, with longer anchors.
 3. Each bucket's suffixes are sorted, and a stack scan of their common-prefix intervals tests left
    diversity. It yields every occurrence of every repeat, not only neighbours in the array.
 
@@ -116,7 +116,7 @@ def _scan(
 
 
 def _occurrences(parents: DataFrame, min_bytes: int, slack: int, bucket_segments: int) -> DataFrame:
-    """The repeats in the parents: `segment_id`, `offset`, `length` and `is_head` of each occurrence.
+    """Each occurrence of a repeat in the parents: `segment_id`, `offset`, `length`, `is_head`.
 
     Anchors are `slack` bytes shorter than a window. Without slack a bucket holds just one window.
     """
@@ -132,9 +132,12 @@ def _occurrences(parents: DataFrame, min_bytes: int, slack: int, bucket_segments
     scan = partial(scan_bucket, window=min_bytes)
     hits = _scan(buckets("left_anti"), scan, "offset int, length int, is_head boolean")
     if not crowded.isEmpty():
-        hits = hits.union(_occurrences(buckets("left_semi"), min_bytes, slack // 6, bucket_segments))
+        finer = _occurrences(buckets("left_semi"), min_bytes, slack // 6, bucket_segments)
+        hits = hits.union(finer)
     placed = segments.select("parent_id", "start", "segment_id").join(store(hits), "segment_id")
-    return placed.selectExpr("parent_id AS segment_id", "start + offset AS offset", "length", "is_head")
+    return placed.selectExpr(
+        "parent_id AS segment_id", "start + offset AS offset", "length", "is_head"
+    )
 
 
 def _merged(starts: Column, ends: Column) -> Column:
@@ -148,8 +151,8 @@ def _merged(starts: Column, ends: Column) -> Column:
 class Repeats:
     """The repeats of a corpus.
 
-    `found` has a row for each distinct text with any: the maximal repeated runs `spans`, and `heads`,
-    the places at which maximal repeats begin. Places count bytes, and ends are exclusive.
+    `found` has a row for each distinct text with any: the maximal repeated runs `spans`, and
+    `heads`, the places at which maximal repeats begin. Places count bytes, and ends are exclusive.
     """
 
     whole_texts: DataFrame
@@ -211,7 +214,7 @@ class Repeats:
 def find_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments: int = BUCKET_SEGMENTS
 ) -> Repeats:
-    """Find all repeats of at least `min_bytes`. `bucket_segments` changes the work, not the result."""
+    """Find all repeats of at least `min_bytes`. `bucket_segments` changes only the work."""
     whole_texts = _whole_texts(docs)
 
     def per_text() -> DataFrame:
