@@ -63,13 +63,14 @@ def test_published_credential_formats_are_found(spark, ledger):
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     schema = "doc_id long, path string, revision int, text string"
     history = [(1, "a.cfg", 1, HEX), (1, "a.cfg", 2, "pin 1234"), (2, "copy.cfg", 1, HEX)]
+    history.append((1, "a.cfg", 3, "pin 1234"))
 
     def scan(rows, rules):
         found = ledger.scan(frame(spark, schema, rows), rules, labels=["path", "revision"])
         pairs = ledger.entries().select(F.explode("rule_versions")).count()
         return rows_of(found, "labels.*", "findings.kind"), pairs
 
-    first = [("a.cfg", 1, ["hex"]), ("a.cfg", 2, []), ("copy.cfg", 1, ["hex"])]
+    first = [("a.cfg", 1, ["hex"]), ("a.cfg", 2, []), ("a.cfg", 3, []), ("copy.cfg", 1, ["hex"])]
     assert scan(history, BASE_RULES) == (first, 2 * 3)
     assert scan(history, BASE_RULES) == (first, 2 * 3)
 
@@ -78,7 +79,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     found, pairs = scan(history, [*BASE_RULES, SecretRule("pin", r"pin \d+")])
     assert ([kinds for *_, kinds in found][-2:], pairs) == ([["hex"], ["pin"]], 3 * 4)
     found, pairs = scan(history, [SecretRule("pin", r"pin \d{4}")])
-    assert ([kinds for *_, kinds in found], pairs) == ([[], ["pin"], [], [], []], 3 * 5)
+    assert ([kinds for *_, kinds in found], pairs) == ([[], ["pin"], ["pin"], [], [], []], 3 * 5)
 
 
 def test_redaction_replaces_overlapping_findings_once_and_nothing_else(spark, ledger):
