@@ -15,6 +15,9 @@ from chartrhyme.llm.jobs import SOURCE_WEIGHT_CYCLE
 from chartrhyme.sources.catalog import read_table
 from chartrhyme.sources.scratch import scratch_folder
 
+LEDGER_SETTING = "spark.chartrhyme.llm.secretLedger"
+"""Names a lasting folder for the secret scan's ledger, so that later runs scan only new texts."""
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them."""
@@ -33,7 +36,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the secrets in each text, and keep `n_chars` true to the texts that change."""
-    ledger = secrets.SecretLedger(spark, scratch_folder(spark))
+    folder = spark.conf.get(LEDGER_SETTING, None) or scratch_folder(spark)
+    ledger = secrets.SecretLedger(spark, folder)
     return secrets.redact_secrets(docs, ledger, length_column="n_chars")
 
 
