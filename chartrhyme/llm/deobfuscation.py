@@ -44,13 +44,11 @@ _INNER = f"[!|+{re.escape(_SPACERS.strip())}]{{1,3}}"
 _SPELLED_OUT = rf"{_UNIT}(?: {{1,2}}(?:{_UNIT}|!)(?!{_UNIT})){{2,}}"
 _GREEK_OR_CYRILLIC = "[α-ωа-џ]"
 _MIXED_SCRIPT = f"[a-z]{_GREEK_OR_CYRILLIC}|{_GREEK_OR_CYRILLIC}[a-z]"
-_ODDITY = rf"[\d@$]|({_LETTER})\1|{_INNER}{_UNIT}|{_MIXED_SCRIPT}"
+_ODDITY = rf"[\d@$|+]|({_LETTER})\1|{_INNER}{_UNIT}|{_MIXED_SCRIPT}"
 # No word has a letter four times in a row, so longer runs add no reading to the lattice.
 _OVERSTRETCHED = re.compile(rf"({_LETTER})\1{{3,}}+")
-_SUSPICIOUS = re.compile(
-    rf"(?<![^\W_])(?<![@$])"
-    rf"(?:{_SPELLED_OUT}|(?={_LETTER}*?(?:{_ODDITY})){_UNIT}++(?:{_INNER}{_UNIT}++)*+)"
-)
+_ODD_WORD = rf"(?={_LETTER}*?(?:{_ODDITY}))[!|+]?{_UNIT}++(?:{_INNER}{_UNIT}++)*+[|+]?"
+_SUSPICIOUS = re.compile(rf"(?<![^\W_])(?<![@$])(?:{_SPELLED_OUT}|{_ODD_WORD})")
 
 
 def character_counts(docs: DataFrame, max_grams: int = MAX_GRAMS) -> dict[str, int]:

@@ -18,6 +18,7 @@ INSULTS = ["idiot", "moron", "loser", "stupid", "fool"]
 DISGUISES = {
     "none": str,
     "leetspeak": lambda word: word.translate(str.maketrans("eios", "310$")),
+    "symbols": lambda word: word.translate(str.maketrans("ilt", "!|+")),
     "spaces": " ".join,
     "dots": ".".join,
     "stretching": lambda word: re.sub("([aeiou])", r"\1\1\1", word).upper(),
