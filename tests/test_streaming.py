@@ -179,7 +179,7 @@ def test_intake_takes_each_record_once_in_any_order_and_keeps_refusals(spark, tm
 
 
 def test_minute_bars_take_trades_in_any_order_and_set_late_ones_aside(spark, market, tmp_path):
-    inbox = Inbox(spark, tmp_path, "ticks", "received_at")
+    inbox = Inbox(spark, tmp_path, "ticks")
     job = ticks.MinuteBars(spark, f"{tmp_path}/out")
     for overlapping_part in ("tick_id % 3 > 0", "tick_id % 3 < 2"):
         inbox.put(read_table(spark, market, "ticks").where(overlapping_part))
