@@ -13,8 +13,9 @@ from chartrhyme.llm.tokens import TokenCounter, count_tokens, whole_tokens
 from tests.llm.corpora import ODD_ROWS, documents, in_order
 from tests.support import rows_of
 
-AWKWARD = [" ", "  ", "\n", "\r\n", "\x0b", "\x85", "\xa0", " ", "the", "It's", "'LL", "42"]
-AWKWARD += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "é", "́", "é", "ΟΔΟΣ", "İ"]
+AWKWARD = [" ", "  ", "\n", "\r\n", "\x0b", "\x85", "\xa0", "\N{EM SPACE}", "the", "It's", "'LL"]
+AWKWARD += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "42", "é", "ΟΔΟΣ", "İ"]
+AWKWARD += ["e\N{COMBINING ACUTE ACCENT}", "\N{COMBINING ACUTE ACCENT}"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=20).map("".join)
 
 
