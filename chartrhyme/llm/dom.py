@@ -181,13 +181,23 @@ def parse(html: str) -> Page:
     return builder.page
 
 
-def _headline(page: Page) -> int:
+def _zone(node: Node, around: str, page_chars: int) -> str:
+    """Where a node lies: in page `furniture`, in the `main` part, in an `inset` of it, or none.
+
+    A furniture name on most of the page belongs to a wrapper, and a header in the main part to it.
+    """
+    if node.hint != "furniture":
+        return around or node.hint
+    if around == "main":
+        return "inset" if node.tag != "header" and node.blocks > 1 else around
+    is_wrapper = node.tag != "header" and node.blocks > 3 and 2 * node.chars > page_chars
+    return around or ("" if is_wrapper else node.hint)
+
+
+def _headline(page: Page, zones: list[str]) -> int:
     """The heading that most likely opens the article, or 0. A site's name in its header is none."""
-    nodes, zones, merits = page.nodes, [""], []
+    nodes, merits = page.nodes, []
     for place, node in enumerate(nodes[1:], 1):
-        is_wrapper = node.hint == "furniture" and node.blocks > 3 and node.tag != "header"
-        is_wrapper = is_wrapper and 2 * node.chars > nodes[0].chars
-        zones.append(zones[node.parent] or ("" if is_wrapper else node.hint))
         heading = nodes[node.parent]
         if node.text and heading.tag in ("h1", "h2") and zones[place] != "furniture":
             weight = 3 * (node.text in page.title) + (heading.tag == "h1")
@@ -231,12 +241,16 @@ def _relation(place: int, node: Node, landmark: int, landmark_end: int) -> str:
 
 def node_features(page: Page) -> list[tuple[str, ...]]:
     """The same number of named features for each node: its own, and where it lies in the page."""
-    nodes, headline = page.nodes, _headline(page)
+    nodes, zones = page.nodes, [""]
+    for node in nodes[1:]:
+        zones.append(_zone(node, zones[node.parent], nodes[0].chars))
+    headline = _headline(page, zones)
     story = core = _core(nodes, headline)
     while headline and not story <= headline < nodes[story].end:
         story = nodes[story].parent
     landmarks = [(place, nodes[place].end) for place in (core, story, headline)]
     in_furniture = _in_furniture(nodes, headline)
+    has_layout = any(node.hint or node.tag in ("div", "table") for node in nodes)
 
     features, cue = [], False
     for place in range(len(nodes) - 1, -1, -1):
@@ -256,6 +270,7 @@ def node_features(page: Page) -> list[tuple[str, ...]]:
                 f"links {links} {shape}",
                 f"block size {block_size} {shape}",
                 f"place {to_core} {to_story} {in_furniture[place]}",
+                f"zone {zones[place]} {in_furniture[place]} {has_layout}",
                 f"headline {to_headline} {to_story}",
                 f"cue {cue and not is_central} {shape} {node.tag in ('div', 'section')}",
             )
