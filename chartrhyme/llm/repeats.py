@@ -14,14 +14,13 @@ repeated if it lies in a window that also starts anywhere else, in the same docu
 A null or empty text has no bytes. Repeated rows are copies of each other, and all copies go.
 """
 
-import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,11 +36,12 @@ from chartrhyme.llm.corpus import (
     texts,
 )
 from chartrhyme.llm.suffix_array import (
+    ID_DIGITS,
     Segment,
+    common_prefix,
     cut_segments,
-    prefix_intervals,
     scan_bucket,
-    suffix_array,
+    scan_heads,
 )
 from chartrhyme.operators.skew import lookup_join
 
@@ -51,10 +51,18 @@ BUCKET_SEGMENTS = 500
 _ROWS_PER_BATCH = 10_000
 
 
+def _digest(content: Column) -> Column:
+    return F.left(F.sha2(content, 256), F.lit(ID_DIGITS))
+
+
+def _prefix_id(length: Column | int) -> Column:
+    return _digest(F.substring("bytes", 1, length))
+
+
 def _with_id(segments: DataFrame) -> DataFrame:
     """Address segments by their `bytes` and the byte `before` them."""
-    digest = F.sha2(F.concat(F.rpad(F.hex("before"), 2, "-").cast("binary"), "bytes"), 256)
-    return segments.withColumn("segment_id", F.unhex(F.left(digest, F.lit(32))))
+    content = F.concat(F.rpad(F.hex("before"), 2, "-").cast("binary"), "bytes")
+    return segments.withColumn("segment_id", F.unhex(_digest(content)))
 
 
 def _whole_texts(docs: DataFrame) -> DataFrame:
@@ -140,6 +148,58 @@ def _occurrences(parents: DataFrame, min_bytes: int, slack: int, bucket_segments
     )
 
 
+def _forks(suffixes: DataFrame) -> DataFrame:
+    """Add the `depth` at which each suffix parts from a pseudo-random pivot of its bucket."""
+
+    @F.arrow_udf("int")
+    def shared_bytes(own: pa.Array, pivot: pa.Array) -> pa.Array:
+        return pa.array(map(common_prefix, own.to_pylist(), pivot.to_pylist()), pa.int32())
+
+    pivots = suffixes.groupBy("anchor").agg(F.min_by("bytes", "segment_id").alias("pivot"))
+    beside = lookup_join(suffixes, pivots, ["anchor"])
+    return store(beside.withColumn("depth", shared_bytes("bytes", "pivot")).drop("pivot"))
+
+
+def _repeats_along_pivots(forks: DataFrame) -> DataFrame:
+    """The members of the maximal repeats with which a pivot begins.
+
+    Its intervals are nested: that of a depth holds the suffixes that part there or deeper. So a
+    bucket has at most a row per byte of its pivot here, however many suffixes it holds.
+    """
+    depths = forks.groupBy("anchor", "depth", _prefix_id(F.col("depth")).alias("repeat_id")).agg(
+        F.min("before").alias("least"), F.max("before").alias("most"), F.sum("copies").alias("n")
+    )
+    interval = Window.partitionBy("anchor").orderBy(F.desc("depth"))
+    least, most = F.min("least").over(interval), F.max("most").over(interval)
+    is_maximal = (F.sum("n").over(interval) > 1) & ((least != most) | (F.length(least) == 0))
+    listed = F.collect_list(F.struct("repeat_id", F.col("depth").alias("length"))).alias("nested")
+    maximal = depths.withColumn("is_maximal", is_maximal).where("is_maximal")
+    beside = lookup_join(forks, maximal.groupBy("anchor").agg(listed), ["anchor"])
+    reached = F.filter("nested", lambda repeat: repeat.length <= F.col("depth"))
+    return beside.select("segment_id", F.inline(reached))
+
+
+def _repeat_members(suffixes: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
+    """`segment_id`, `repeat_id` and `length` of each maximal repeat with which a suffix begins.
+
+    A crowded bucket is split as in quicksort. The intervals on the path to a pivot are settled by
+    aggregation, and each subtree beside that path becomes a bucket of its own.
+    """
+    members, scan = [], partial(scan_heads, window=min_bytes)
+    while True:
+        sizes = suffixes.groupBy("anchor").count()
+        crowded = store(sizes.where(F.col("count") > bucket_segments).select("anchor"))
+        crowded = broadcast_if_small(crowded, 2 * ID_DIGITS)
+        small = suffixes.join(crowded, "anchor", "left_anti")
+        members.append(_scan(small, scan, "repeat_id string, length int"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, members)
+        forks = _forks(suffixes.join(crowded, "anchor", "left_semi"))
+        members.append(_repeats_along_pivots(forks))
+        going_on = forks.where(F.length("bytes") > F.col("depth"))
+        suffixes = going_on.withColumn("anchor", _prefix_id(F.col("depth") + 1)).drop("depth")
+
+
 def _merged(starts: Column, ends: Column) -> Column:
     """The maximal runs that ranges cover, given their starts and their ends each in order."""
     opening = F.filter(starts, lambda at, i: F.nvl(at > F.get(ends, i - 1), F.lit(True)))
@@ -178,34 +238,29 @@ class Repeats:
             F.when(spans.isNull(), raw).otherwise(let(raw, between_spans)).alias("kept"),
         )
 
-    def maximal_repeats(self) -> DataFrame:
+    def maximal_repeats(self, bucket_segments: int = BUCKET_SEGMENTS) -> DataFrame:
         """Every occurrence (`doc_id`, `start`) of every maximal repeat (`repeat_id`, `length`).
 
         Segments show where repeats begin but not how far they reach. So the suffixes at the heads
         are read to the end of their runs, and scanned once more. The result can be far larger than
         the corpus: k variants of one passage have about k * k repeats, most of them in most copies.
-        A task holds the different continuations of one head, each once.
+        A task scans at most `bucket_segments` suffixes at a time, which changes only the work.
         """
-        min_bytes = self.min_bytes
 
         def to_end_of_run(head: Column) -> Column:
             end = F.array_min(F.filter("spans.end", lambda end: end > head))
             return F.struct(head.alias("start"), (end - head).alias("size"))
 
-        def groups(segments: Sequence[Segment]) -> Iterator[tuple]:
-            suffixes = suffix_array(segments, None)
-            for length, first, end, is_left_diverse in prefix_intervals(suffixes, min_bytes):
-                if is_left_diverse:
-                    name = hashlib.sha256(suffixes[first][0][:length]).hexdigest()[:32]
-                    for *_, number, _ in suffixes[first:end]:
-                        yield segments[number].segment_id, name, length
-
         cuts = F.transform("heads", to_end_of_run).alias("cuts")
         wanted = self.found.select(F.col("segment_id").alias("parent_id"), cuts)
-        first_window = F.xxhash64(F.substring("bytes", 1, min_bytes))
         heads = _fetch(self.whole_texts, wanted)
-        bucketed = heads.withColumns({"anchor": first_window, "periodic": F.lit(False)})
-        members = store(_scan(_distinct(bucketed), groups, "repeat_id string, length int"))
+        by_first_window = {"anchor": _prefix_id(self.min_bytes), "periodic": F.lit(False)}
+
+        def find_members() -> DataFrame:
+            suffixes = store(_distinct(heads.withColumns(by_first_window)))
+            return _repeat_members(suffixes, self.min_bytes, bucket_segments)
+
+        members = store_result(heads.sparkSession, find_members)
         holders = self.whole_texts.select("doc_id", F.col("segment_id").alias("parent_id"))
         placed = heads.join(holders, "parent_id").join(members, "segment_id")
         return placed.select("repeat_id", "length", "doc_id", "start")

@@ -1,5 +1,6 @@
 """What one task does to find repeats: cut bytes at minimizers, and scan a bucket's suffix array."""
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -8,6 +9,7 @@ import numpy as np
 
 # The left extension of a group whose members differ there, or of which one starts its document.
 DIVERSE = -1
+ID_DIGITS = 32
 
 _BASE = 0x9E3779B97F4A7C15
 _WINDOWS_AT_ONCE = 1 << 15
@@ -83,7 +85,8 @@ def cut_segments(
     return [np.concatenate(column) for column in zip(*found)]
 
 
-def _common_prefix(a: bytes, b: bytes) -> int:
+def common_prefix(a: bytes, b: bytes) -> int:
+    """The number of leading bytes that two strings share."""
     size = min(len(a), len(b))
     difference = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
     return size - (difference.bit_length() + 7) // 8
@@ -111,7 +114,7 @@ def prefix_intervals(suffixes: Sequence[tuple], window: int) -> Iterator[Interva
     Enhanced Suffix Arrays", 2004). An interval without such a byte is a maximal repeat.
     """
     neighbours = pairwise(suffix[0] for suffix in suffixes)
-    shared = [_common_prefix(a, b) if b.startswith(a[:window]) else 0 for a, b in neighbours] + [0]
+    shared = [common_prefix(a, b) if b.startswith(a[:window]) else 0 for a, b in neighbours] + [0]
     stack = [(0, 0, DIVERSE)]
     for rank, ((text, left, copies, _, _), with_next) in enumerate(zip(suffixes, shared)):
         if copies > 1 and len(text) > stack[-1][0]:
@@ -148,3 +151,13 @@ def scan_bucket(segments: Sequence[Segment], window: int) -> Iterator[tuple[byte
     for rank, length in lengths.items():
         *_, number, offset = suffixes[rank]
         yield segments[number].segment_id, offset, length, rank in heads
+
+
+def scan_heads(segments: Sequence[Segment], window: int) -> Iterator[tuple[bytes, str, int]]:
+    """The maximal repeats with which whole segments begin: segment id, repeat id and length."""
+    suffixes = suffix_array(segments, None)
+    for length, first, end, is_left_diverse in prefix_intervals(suffixes, window):
+        if is_left_diverse:
+            repeat_id = hashlib.sha256(suffixes[first][0][:length]).hexdigest()[:ID_DIGITS]
+            for *_, number, _ in suffixes[first:end]:
+                yield segments[number].segment_id, repeat_id, length

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from chartrhyme.llm import repeats
 from chartrhyme.llm.repeats import find_repeats
-from chartrhyme.llm.suffix_array import cut_segments, scan_bucket
+from chartrhyme.llm.suffix_array import cut_segments, scan_bucket, scan_heads
 from tests.llm.corpora import ODD_ROWS, documents, in_order, numbered, prose
 from tests.support import rows_of
 
@@ -46,6 +46,20 @@ def all_maximal_repeats(texts, size):
     return sorted((length, [(doc, start) for doc, start, _ in found]) for length, found in maximal)
 
 
+def listed(members):
+    groups = groupby(rows_of(members), lambda row: row[:2])
+    return sorted((length, [row[2:] for row in rows]) for (_, length), rows in groups)
+
+
+def refusing_crowds(scan, limit):
+    def scan_if_small(segments, window):
+        if len(segments) > limit:
+            raise OverflowError("a crowded bucket reached a task")
+        return scan(segments, window)
+
+    return scan_if_small
+
+
 def test_odd_rows_and_planted_passages_lose_exactly_their_repeats(spark):
     passage, edge = prose(1, 90), "".join(random.Random(2).choices("abcdefgh", k=200))
     texts = [f"{prose(seed, 40)} {passage} {prose(seed + 50, 40)}" for seed in range(10, 14)]
@@ -62,21 +76,21 @@ def test_all_maximal_repeats_come_with_all_occurrences(spark, bucket_segments):
     texts += ["ab" * 30, "b" * 40, texts[3], "c" + texts[4] + "c", texts[4][:-3]]
     found = find_repeats(documents(spark, numbered(texts)), 10, bucket_segments)
     assert rows_of(found.removed()) == by_counting(numbered(texts), 10)
+    assert listed(found.maximal_repeats(bucket_segments)) == all_maximal_repeats(texts, 10)
+
 
-    groups = groupby(rows_of(found.maximal_repeats()), lambda row: row[:2])
-    listed = sorted((length, [row[2:] for row in members]) for (_, length), members in groups)
-    assert listed == all_maximal_repeats(texts, 10)
+def test_many_continuations_of_one_passage_crowd_no_bucket(spark, monkeypatch):
+    rng = random.Random(3)
+    endings = ["".join(rng.choices("abcd", k=rng.randint(0, 14))) for _ in range(120)]
+    texts = [f"{rng.choice(['', 'x', 'y'])}common start {end}" for end in endings * 2]
+    monkeypatch.setattr(repeats, "scan_heads", refusing_crowds(scan_heads, 20))
+    found = find_repeats(documents(spark, numbered(texts)), 10)
+    assert listed(found.maximal_repeats(bucket_segments=20)) == all_maximal_repeats(texts, 10)
 
 
 def test_a_passage_in_every_document_crowds_no_bucket(spark, monkeypatch):
     rows = numbered([f"{prose(i, 40)} {prose(0, 50)} {prose(-i - 999, 40)}" for i in range(1, 300)])
-
-    def scan_if_small(segments, window):
-        if len(segments) > 40:
-            raise OverflowError("a crowded bucket reached a task")
-        return scan_bucket(segments, window)
-
-    monkeypatch.setattr(repeats, "scan_bucket", scan_if_small)
+    monkeypatch.setattr(repeats, "scan_bucket", refusing_crowds(scan_bucket, 40))
     found = find_repeats(documents(spark, rows), bucket_segments=40)
     assert rows_of(found.removed()) == by_counting(rows, 200)
 
