@@ -16,6 +16,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPENS_ARRAY = r"\A[ \t\r\n]*\["
 _OBJECT_BEFORE_LINE_BREAK = r"\}(?=[ \t\r]*\n[ \t\r\n]*\{)"
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+# No number, boolean, array or object is spelled like this.
+_SURELY_A_STRING = r"\A(?:(?!(?:true|false|Infinity)\z)\p{L}|0[0-9])"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -65,11 +67,11 @@ def _bar(entry: Column) -> Column:
     return F.struct(entry["key"].alias("ts"), price.alias("price"))
 
 
-def _decode_object(fields: Column, typed: Column) -> Column:
+def _decode_object(fields: Column, symb: Column) -> Column:
     has_one_symb = F.size(F.array_remove(F.map_keys(fields), "symb")) == F.size(fields) - 1
     entries = F.filter(F.map_entries(fields), lambda entry: entry["key"] != "symb")
     return F.struct(
-        F.when(has_one_symb, non_empty_string(typed["symb"])).alias("symb"),
+        F.when(has_one_symb, symb).alias("symb"),
         F.sort_array(F.transform(entries, _bar)).alias("bars"),
     )
 
@@ -80,6 +82,18 @@ def non_empty_string(value: Column) -> Column:
     return F.when((F.schema_of_variant(value) == "STRING") & (text != ""), text)
 
 
+def _symbols(objects: Column, array_text: Column) -> Column:
+    """Each parsed object's `symb` if that is a non-empty string.
+
+    A map of strings cannot tell "7" from 7. Only a text with such a doubt is parsed a second time.
+    """
+    spelled = F.transform(objects, lambda fields: fields["symb"])
+    is_doubtful = F.exists(spelled, lambda symb: ~symb.rlike(_SURELY_A_STRING))
+    typed = F.from_json(array_text, "array<struct<symb:variant>>", _STRICT)
+    checked = F.transform(typed, lambda fields: non_empty_string(fields["symb"]))
+    return F.when(is_doubtful, checked).otherwise(spelled)
+
+
 def decode_objects(rows: DataFrame, text: str) -> DataFrame:
     """Replace a text column by one row per object, with `object_pos`, `symb`, `ts` and `price`.
 
@@ -88,10 +102,11 @@ def decode_objects(rows: DataFrame, text: str) -> DataFrame:
     one, a non-empty string. A malformed text gives one row in which all four are null.
     """
     kept = [name for name in rows.columns if name != text]
-    objects = parse_objects(F.col(text))
-    # A map of strings cannot tell "7" from 7; a variant can.
-    typed = F.from_json(text, "array<struct<symb:variant>>", _STRICT)
-    decoded = F.posexplode_outer(F.zip_with(objects, typed, _decode_object))
+
+    def decode(objects: Column) -> Column:
+        return F.zip_with(objects, _symbols(objects, F.col(text)), _decode_object)
+
+    decoded = F.posexplode_outer(F.transform(F.array(parse_objects(F.col(text))), decode)[0])
     return (
         rows.withColumn(text, _as_array_text(F.col(text)))
         .select(*kept, decoded.alias("object_pos", "object"))

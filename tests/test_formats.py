@@ -124,3 +124,12 @@ def test_the_csv_report_comes_back_unchanged(spark, tmp_path, time_type, time):
     rows = [(f"#{i:02}", name, time, 1.2e7, time, 0.1, time, 1 / 3) for i, name in enumerate(names)]
     write_report(frame(spark, report_schema(time_type), rows), str(tmp_path))
     assert rows_of(read_report(spark, str(tmp_path), time_type)) == rows
+
+
+def test_only_json_strings_are_symbols_however_they_are_spelled(spark):
+    strings = ["A", "005930", "7", "-1", "true", "null", "Infinity", "{}", " A"]
+    others = ["7", "0", "-0.5", "1e999", "-1e999", "true", "false", "null", "{}", '["A"]', '""']
+    values = [*(f'"{text}"' for text in strings), *others]
+    texts = frame(spark, "n int, body string", list(enumerate(f'{{"symb":{v}}}' for v in values)))
+    symbols = [symb for _, symb in rows_of(decode_objects(texts, "body"), "n", "symb")]
+    assert symbols == strings + [None] * len(others)
