@@ -24,7 +24,7 @@ from chartrhyme.functions.columns import span_of, stretch
 from chartrhyme.functions.shapes import SCALE_STEPS, scale_to_steps, windows_of
 from chartrhyme.operators.corrections import apply_corrections
 from chartrhyme.operators.series import Series, bars_from, window_place, window_positions
-from chartrhyme.session import input_bytes, task_count
+from chartrhyme.session import input_bytes, setting
 from chartrhyme.sources.folders import read_json, write_json
 from chartrhyme.sources.scratch import materialize
 from chartrhyme.sources.stored import BUCKETS, KeyedTable, bucket_of
@@ -33,6 +33,7 @@ _STEP_TYPE = np.dtype("<i4")
 _HISTORY_BYTES_PER_BUCKET = 8 * 1024 * 1024
 _MAX_BUCKETS = 16_384
 _BLOCKS_PER_FILE = 256
+_OPEN_FILES_PER_TASK = 8
 
 # Rows are large, so keep pages and row groups, and with them the readers' buffers, small.
 _PARQUET_OPTIONS = {
@@ -78,7 +79,9 @@ class WindowIndex:
             "buckets": min(max(wanted // _HISTORY_BYTES_PER_BUCKET, BUCKETS), _MAX_BUCKETS),
         }
         index = cls(spark, path, **layout)
-        index._table.replace(index._scale(history), is_arranged=True)
+        # A task that can keep its few buckets open need not sort the scaled blocks by bucket.
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK):
+            index._table.replace(index._scale(history), is_arranged=True)
         write_json(spark, f"{path}/_index.json", layout)
         return index
 
@@ -164,9 +167,8 @@ class WindowIndex:
 
         # Blocks reach one bar beyond their last window, so that a match knows what came next. They
         # are brought to their files while they are still small.
-        files = bucket_of("symb", self.buckets), F.floor(F.col("block") / _BLOCKS_PER_FILE)
-        arranged = history.blocks(after=size).repartition(task_count(history.runs), *files)
-        blocks = arranged.select(
+        file = bucket_of("symb", self.buckets) + F.floor(F.col("block") / _BLOCKS_PER_FILE)
+        blocks = history.blocks(after=size, shard=file).select(
             "symb",
             "first_idx",
             F.least(F.size("price"), F.lit(history.block_size)).alias("own_bars"),

@@ -115,12 +115,13 @@ class Series:
         live = f"struct({', '.join(self.fields)}) AS live"
         return self._stitch(tails).selectExpr(*self.keys, "length", live)
 
-    def blocks(self, before: int = 0, after: int = 0) -> DataFrame:
+    def blocks(self, before: int = 0, after: int = 0, shard: Column | None = None) -> DataFrame:
         """Cut each series into blocks of `block_size` bars, with more bars on either side.
 
         `before` and `after` count those. A row has the keys, `length`, `block`, `lane`, one array
         per field, and `first_idx`, the position of the arrays' first bar. Blocks are spread evenly
-        over the tasks by their keys and lane.
+        over the tasks by their keys and lane, or dealt out by `shard`, a whole number that follows
+        from the keys and `block`.
         """
         size = self.block_size
         first = f"greatest(first_idx - {after}, 0) div {size}"
@@ -129,8 +130,12 @@ class Series:
         start, stop = f"block * {size} - {before}", f"(block + 1) * {size} + {after}"
         pieces = self._clip(reached, start, stop)
         lanes = pieces.selectExpr("*", f"block % {_LANES} AS lane")
-        spread = lanes.repartition(task_count(self.runs), *self.keys, "lane")
-        return self._stitch(spread, "lane", "block")
+        tasks = task_count(self.runs)
+        if shard is None:
+            return self._stitch(lanes.repartition(tasks, *self.keys, "lane"), "lane", "block")
+        dealt = lanes.withColumn("task", F.pmod(shard, F.lit(tasks)).cast("int"))
+        gathered = self._stitch(dealt.repartitionById(tasks, "task"), "task", "lane", "block")
+        return gathered.drop("task")
 
     def window_blocks(self, size: int, follow: int = 0) -> DataFrame:
         """Blocks in which at least one window starts, with up to `follow` bars after the last.

@@ -1,5 +1,8 @@
 """The session settings that the jobs are tuned for, and how many tasks they ask of a cluster."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -17,6 +20,17 @@ def session_builder(app_name: str = "chartrhyme") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give one of Spark's SQL settings another value until the block ends."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def task_count(*inputs: DataFrame) -> int:
     """Tasks for a stage whose work is far larger than its bytes, and which AQE must not merge.
 

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartrhyme.operators.bars import clean_bars
 from chartrhyme.plans.registry import JOBS
 from chartrhyme.sources.catalog import read_table
+from tests.support import rows_of, series_of
 
 
 def plan_of(rows, capsys):
@@ -34,6 +36,16 @@ def test_blocks_are_scored_once_and_never_brought_together(spark, market, capsys
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_blocks_reach_their_shards_in_one_shuffle(spark, capsys):
+    series = series_of(spark, A=range(400), B=range(100))
+    dealt = series.blocks(after=9, shard=F.col("block"))
+    assert operators_in(plan_of(dealt, capsys)).count("Exchange") == 1
+    assert rows_of(dealt) == rows_of(series.blocks(after=9))
+    placed = dealt.select("block", F.spark_partition_id()).collect()
+    assert all(task == block % spark.sparkContext.defaultParallelism for block, task in placed)
+
+
 def test_filters_do_not_repeat_the_parsing_of_messages(spark, market, capsys):
     plan = plan_of(JOBS["latest_snapshots"](spark, market), capsys)
     assert plan.count("from_json(") == 2
