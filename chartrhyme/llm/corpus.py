@@ -3,6 +3,7 @@
 import unicodedata
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,26 @@ def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+class Chunks(NamedTuple):
+    """Texts cut into pieces: text i is the `distinct` ones at `numbers[bounds[i]:bounds[i+1]]`."""
+
+    distinct: list[str]
+    numbers: np.ndarray
+    bounds: np.ndarray
+
+
+def cut_chunks(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> Chunks:
+    """Cut the texts of a `byte_view` at the given offsets, so that equal pieces can share work."""
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[bounds] = is_edge[cuts] = True
+    edges = np.flatnonzero(is_edge)
+    pieces = pa.LargeStringArray.from_buffers(
+        len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)
+    ).dictionary_encode()
+    distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Chunks(distinct, pieces.indices.to_numpy(), np.searchsorted(edges, bounds))
+
+
 def folding_table(categories: str) -> np.ndarray:
     """Each 16-bit code point's lower case, or 0 unless its Unicode major category is listed."""
     characters = map(chr, range(0x10000))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from chartrhyme.llm.corpus import byte_view, map_slices, texts
+from chartrhyme.llm.corpus import byte_view, cut_chunks, map_slices, texts
 
 _SLICE_BYTES = 1 << 22
 _REMEMBERED_CHUNKS = 500_000
@@ -101,17 +101,14 @@ class TokenCounter:
         there, and each distinct chunk is normalized and pre-tokenized once.
         """
         data, bounds = byte_view(values)
-        cuts = np.union1d(bounds, _word_ends(data)) if self._cuts_words else np.unique(bounds)
-        chunks = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        ).dictionary_encode()
+        chunks = cut_chunks(data, bounds, _word_ends(data) if self._cuts_words else bounds)
         if len(self._remembered) > _REMEMBERED_CHUNKS:
             self._remembered.clear()
         recall = self._remembered.get
-        counts = [recall(c) or self._count_chunk(c) for c in chunks.dictionary.to_numpy(False)]
-        totals = np.zeros((len(cuts), 2), np.int64)
-        totals[1:] = np.array(counts, np.int64).reshape(-1, 2)[chunks.indices.to_numpy()]
-        return np.diff(totals.cumsum(0)[np.searchsorted(cuts, bounds)], axis=0)
+        counts = [recall(c) or self._count_chunk(c) for c in chunks.distinct]
+        totals = np.zeros((len(chunks.numbers) + 1, 2), np.int64)
+        totals[1:] = np.array(counts, np.int64).reshape(-1, 2)[chunks.numbers]
+        return np.diff(totals.cumsum(0)[chunks.bounds], axis=0)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
