@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartrhyme.llm.corpus import fold, folding_table, map_slices, texts
+from chartrhyme.llm.corpus import (
+    Chunks,
+    byte_view,
+    cut_chunks,
+    fold,
+    folding_table,
+    map_slices,
+    texts,
+)
 
 MAX_GRAMS = 300_000
 
@@ -90,6 +98,15 @@ def readings(stretch: str, at: int) -> list[tuple[str, float]]:
     return options
 
 
+def _plain_breaks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The places that no suspicious stretch spans: line ends, and spaces beside two letters."""
+    is_letter = np.pad((data | 0x20) - np.uint8(ord("a")) < 26, 2)
+    ends_pair = is_letter[:-1] & is_letter[1:]
+    ends_pair[bounds + 1] = False
+    beside_pair = ends_pair[:-3] | ends_pair[3:]
+    return np.flatnonzero((data == ord("\n")) | ((data == ord(" ")) & beside_pair))
+
+
 class Deobfuscator:
     """Restores texts under the language model that `character_counts` define."""
 
@@ -152,3 +169,9 @@ class Deobfuscator:
     def restore(self, text: str) -> str:
         """The text in NFKC and lower case, with its suspicious stretches decoded. Numbers stay."""
         return _SUSPICIOUS.sub(self._replacement, unicodedata.normalize("NFKC", text).lower())
+
+    def restore_chunks(self, values: pa.Array) -> Chunks:
+        """As `restore` for many texts, in chunks of about a word, each distinct one done once."""
+        data, bounds = byte_view(values)
+        chunks = cut_chunks(data, bounds, _plain_breaks(data, bounds))
+        return chunks._replace(distinct=[self.restore(chunk) for chunk in chunks.distinct])

@@ -32,6 +32,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _PREFIXES = (4, 5, 6, 7)
 _PENALTY = 1.0
 _PASSES = 300
+_SLICE_BYTES = 1 << 22
 
 
 def _terms(word: str) -> list[str]:
@@ -53,17 +54,23 @@ class ToxicityModel:
         stem = _PREFIXES[0]
         stems = {term.rstrip()[:stem] for term in evidence}
 
+        def telling(text: str) -> list[str]:
+            return [word for word in _LETTERS.findall(text) if word[:stem] in stems]
+
         def total(text: str) -> float:
-            words = sorted(word for word in set(_LETTERS.findall(text)) if word[:stem] in stems)
+            words = sorted(set(telling(text)))
             return base + sum(evidence.get(term, 0.0) for word in words for term in _terms(word))
 
         def compute(rows: pa.RecordBatch) -> list:
-            restored = [restorer.restore(text) for text in rows["text"].to_pylist()]
-            scores = -np.expm1(-np.array([total(text) for text in restored]))
-            return [rows["doc_id"], scores] + [restored] * with_text
+            distinct, numbers, bounds = restorer.restore_chunks(rows["text"])
+            chunks, by_text = np.array(distinct, object), np.split(numbers, bounds[1:-1])
+            is_telling = np.array([bool(telling(chunk)) for chunk in distinct], bool)
+            totals = [total(" ".join(chunks[own[is_telling[own]]])) for own in by_text]
+            columns = [rows["doc_id"], -np.expm1(-np.array(totals))]
+            return [*columns, ["".join(chunks[own]) for own in by_text]] if with_text else columns
 
         schema = "doc_id long, score double" + ", restored string" * with_text
-        return map_slices(texts(docs), compute, schema)
+        return map_slices(texts(docs), compute, schema, slice_bytes=_SLICE_BYTES)
 
 
 def _labelled_terms(

@@ -5,8 +5,9 @@ The insults and their disguises are made up for the test.
 
 import random
 import re
-from itertools import product
+from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
 
 from chartrhyme.llm.deobfuscation import Deobfuscator, character_counts, readings
@@ -82,6 +83,15 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert min(map(cost, spelling_it)) == pytest.approx(min(map(cost, paths)))
 
 
+def test_restoring_in_chunks_equals_restoring_whole_texts(model):
+    restorer, rng = Deobfuscator(model.character_counts), random.Random(2)
+    parts = [*"mor0n!.$\nΣéİﬁ\xa0\N{COMBINING ACUTE ACCENT}", *" " * 8, "fool", "l o s"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    distinct, numbers, bounds = restorer.restore_chunks(pa.array(texts))
+    joined = ["".join(distinct[n] for n in numbers[start:end]) for start, end in pairwise(bounds)]
+    assert joined == [restorer.restore(text) for text in texts]
+
+
 def test_character_counts_cover_all_texts_under_any_partitioning(spark):
     docs = documents(spark, numbered(["Abcd, a", None, "a 12 abc"]))
     expected = {" a": 4, " a ": 2, " ab": 2, " abc": 2, "abcd": 1, "bcd ": 1, "abc ": 1}
