@@ -18,6 +18,7 @@ from chartrhyme.sources.catalog import write_table
 from chartrhyme.sources.scratch import scratch_folder, scratch_scope
 
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = b" \t\n\v\f\r"
 
 # Ids may be null or repeat, so a document is known by its id together with a hash of its text.
 KEY = ("doc_id", "text_hash")
@@ -135,6 +136,23 @@ def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def split_words(values: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts with A to Z lower-cased, and the positions that bound each text's.
+
+    A word is a maximal run of characters other than the ASCII `separators`.
+    """
+    data, bounds = byte_view(pc.ascii_lower(values))
+    in_word = np.isin(np.arange(256), list(separators), invert=True).take(data)
+    may_start = np.append(True, ~in_word)
+    may_start[bounds] = True
+    is_start, letters = in_word & may_start[:-1], data[in_word]
+    offsets = np.append(np.flatnonzero(is_start[in_word]), len(letters))
+    words = pa.LargeStringArray.from_buffers(
+        len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(letters)
+    )
+    return words, np.searchsorted(np.flatnonzero(is_start), bounds)
+
+
 class Chunks(NamedTuple):
     """Texts cut into pieces: text i is the `distinct` ones at `numbers[bounds[i]:bounds[i+1]]`."""
 

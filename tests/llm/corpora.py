@@ -14,6 +14,7 @@ SCHEMA = "doc_id long, text string, source string"
 CLASHING = (
     *("text_hash", "fingerprint", "size", "key", "plan", "origin", "words", "tokens", "findings"),
     *("count", "score", "toxic", "kept", "spans", "anchor", "weight", "token", "target", "a.b"),
+    *("node", "digest", "buckets", "terms", "length", "rank", "lot", "cluster", "distance"),
 )
 _SYLLABLES = "ka lo mi nu pe ra si to vu we an or el ish und ment é ü".split()
 
