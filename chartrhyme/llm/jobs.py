@@ -7,7 +7,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartrhyme.llm import decontamination, mixing, quality, repeats, secrets, simhash, urls
+from chartrhyme.llm import (
+    centroids,
+    decontamination,
+    minhash,
+    mixing,
+    quality,
+    ranking,
+    repeats,
+    secrets,
+    simhash,
+    urls,
+)
 from chartrhyme.llm.tokens import count_tokens
 from chartrhyme.llm.toxicity import fit_toxicity
 from chartrhyme.sources.catalog import read_table
@@ -17,6 +28,7 @@ SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 TOXIC_FROM = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+EMBEDDING_DIMENSIONS = 64
 
 SITE_RULES = (
     ("block", "net", "/"),
@@ -117,3 +129,28 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return groups.select("doc_id", digits, "component_id")
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their five-word shingles, and keep one of each."""
+    groups = minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the fifty documents that best match the words of each benchmark item."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return ranking.search(docs, benchmark)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the embeddings into eight clusters, and say how tightly each cluster holds together."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = centroids.cluster_vectors(embeddings, EMBEDDING_DIMENSIONS)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = found.clusters.select("cluster", "cluster_inertia", digest.alias("centroid_sha256"))
+    inertia = F.lit(found.inertia).cast("long").alias("inertia")
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia, "centroid_sha256"
+    )

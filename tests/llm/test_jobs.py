@@ -9,14 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from chartrhyme.llm import jobs
+from chartrhyme.llm import jobs, statements
 from tests.llm.test_decontamination import tokens
 from tests.llm.test_quality import plain_measures
 from tests.llm.test_repeats import by_counting
 from tests.llm.test_secrets import plain_findings
 from tests.llm.test_simhash import by_all_pairs
 from tests.llm.test_urls import by_every_site_rule
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of, run_sql
 
 
 def table(folder, name, *columns):
@@ -105,3 +105,16 @@ def test_quality_verdicts_keep_what_the_labels_call_good(spark, small, docs):
 def test_simhash_groups(spark, small, docs):
     expected = [(i, f"{own % 2**64:016x}", leader) for i, own, leader in by_all_pairs(docs)]
     assert rows_of(jobs.simhash_groups(spark, small)) == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (jobs.minhash_groups, statements.MINHASH_GROUPS),
+        (jobs.benchmark_search, statements.BENCHMARK_SEARCH),
+        (jobs.embedding_clusters, statements.EMBEDDING_CLUSTERS),
+    ],
+    ids=["minhash_groups", "benchmark_search", "embedding_clusters"],
+)
+def test_jobs_equal_their_sql(spark, sample_tables, job, statement):
+    assert_same_table(job(spark, sample_tables).toArrow(), run_sql(statement, sample_tables))
