@@ -4,10 +4,13 @@
 times that fall into a daylight-saving gap. These expressions give the same result in any zone.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3_600
+SECOND_MICROS = 1_000_000
 _SECONDS_BEFORE_1970 = 62_135_596_800
 _OPEN_HOUR = 999_999_999
 
@@ -18,6 +21,17 @@ def epoch_seconds(ts: Column) -> Column:
     return (ts - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("long") - _SECONDS_BEFORE_1970
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970."""
+    since = ts - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.call_function("div", since, F.expr("INTERVAL '0.000001' SECOND"))
+
+
+def from_epoch_micros(micros: Column | int) -> Column:
+    """The time a whole number of microseconds after the start of 1970."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
 def epoch_hour(ts: Column) -> Column:
     """Whole hours since 1970, rounded down."""
     return F.floor(epoch_seconds(ts) / HOUR_SECONDS)
@@ -28,6 +42,12 @@ def epoch_day(ts: Column) -> Column:
     return F.unix_date(ts.cast("date"))
 
 
+def is_on_days(ts: Column, first: date, last: date | None = None) -> Column:
+    """Whether a time falls on one day or a range of days, in a form that Parquet scans can apply."""
+    ends = f"{first} 00:00:00", f"{last or first} 23:59:59.999999"
+    return ts.between(*(F.expr(f"TIMESTAMP_NTZ '{end}'") for end in ends))
+
+
 def hour_or_open(ts: Column) -> Column:
     """Like `epoch_hour`, with a time that is not yet known counting as later than any other."""
     return F.coalesce(epoch_hour(ts), F.lit(_OPEN_HOUR))

@@ -23,12 +23,15 @@ def session_builder(app_name: str = "chartrhyme") -> SparkSession.Builder:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Give one of Spark's SQL settings another value until the block ends."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def task_count(*inputs: DataFrame) -> int:

@@ -44,6 +44,16 @@ def read_json(spark: SparkSession, path: str):
         return json.loads(bytes(stream.readAllBytes()))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free, making its parents as needed."""
+    file_system, location = hadoop_path(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    if not file_system.rename(hadoop_path(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> bool:
     """Create `folder/name` whole or not at all. If it is already there, leave it and return False.
 

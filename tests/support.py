@@ -1,6 +1,7 @@
 """Helpers for comparing results and for building small inputs."""
 
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -51,6 +52,13 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def executed_operators(result: DataFrame) -> list[str]:
+    """Run a query, and give the lines of its final physical plan from the root down."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return re.findall(r"^[ :+-]*(?:\*\(\d+\) )?(\w.*)", plan, flags=re.MULTILINE)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
