@@ -7,6 +7,7 @@ functions are the measures that `operators.search.best_own_match` accepts.
 import numpy as np
 
 from chartrhyme.functions.blockwise import Table, block_function
+from chartrhyme.functions.ranks import kendall, spearman
 from chartrhyme.functions.shapes import SCALE_STEPS, Shapes, best_position, windows_of
 
 
@@ -14,7 +15,8 @@ def _scores(values: np.ndarray, snapshot: np.ndarray) -> np.ndarray:
     return Shapes.from_prices(snapshot).correlate(Shapes.sliding(values, len(snapshot)))[0]
 
 
-def _winner(scores: np.ndarray, *details: np.ndarray) -> tuple[np.ndarray, ...]:
+def winner(scores: np.ndarray, *details: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The best window's `pos`, the number `scored`, its score and details; empty if none has one."""
     pos = best_position(scores)
     scored = np.full(len(pos), np.count_nonzero(~np.isnan(scores)))
     return pos, scored, scores[pos], *(detail[pos] for detail in details)
@@ -30,14 +32,26 @@ def window_scores(prices: np.ndarray, snapshot: np.ndarray) -> Table:
 @block_function(pos="int", scored="long", similarity="double")
 def best_by_price(prices: np.ndarray, snapshot: np.ndarray) -> Table:
     """The best window by Pearson correlation of scaled prices."""
-    yield _winner(_scores(prices, snapshot))
+    yield winner(_scores(prices, snapshot))
+
+
+@block_function(pos="int", scored="long", similarity="double")
+def best_by_spearman(prices: np.ndarray, snapshot: np.ndarray) -> Table:
+    """The best window by Pearson correlation of the prices' ranks."""
+    yield winner(spearman(prices, snapshot))
+
+
+@block_function(pos="int", scored="long", similarity="double")
+def best_by_kendall(prices: np.ndarray, snapshot: np.ndarray) -> Table:
+    """The best window by how many pairs of its bars are in the order of the snapshot's."""
+    yield winner(kendall(prices, snapshot))
 
 
 @block_function(pos="int", scored="long", similarity="double", correlation="double")
 def best_by_mirror(prices: np.ndarray, snapshot: np.ndarray) -> Table:
     """The window with the lowest `correlation`, which looks like the snapshot upside down."""
     scores = _scores(prices, snapshot)
-    yield _winner(-scores, scores)
+    yield winner(-scores, scores)
 
 
 @block_function(
@@ -52,7 +66,7 @@ def best_by_price_and_volume(
 ) -> Table:
     """The best window by the mean of its price score and its volume score."""
     by_price, by_volume = _scores(prices, live_prices), _scores(volumes, live_volumes)
-    yield _winner((by_price + by_volume) / 2, by_price, by_volume)
+    yield winner((by_price + by_volume) / 2, by_price, by_volume)
 
 
 def _centred_returns(prices: np.ndarray, size: int) -> np.ndarray:
@@ -67,7 +81,7 @@ def best_by_returns(prices: np.ndarray, snapshot: np.ndarray) -> Table:
     past, live = (_centred_returns(values, len(snapshot)) for values in (prices, snapshot))
     # Row sums instead of a matrix product, whose rounding would vary with a row's position.
     scores = (past * live).sum(axis=1) / np.sqrt((past * past).sum(axis=1) * (live * live).sum())
-    yield _winner(np.clip(scores, -1.0, 1.0))
+    yield winner(np.clip(scores, -1.0, 1.0))
 
 
 @block_function(pos="int", scored="long", similarity="double", warp_cost="double")
@@ -89,7 +103,7 @@ def best_by_warping(prices: np.ndarray, snapshot: np.ndarray, *, band: int) -> T
         for k in range(1, 2 * band + 1):
             np.minimum(costs[k], costs[k - 1] + errors[k], out=costs[k])
     totals = np.where(live.norms * windows.norms > 0, costs[band] / SCALE_STEPS**2, np.nan)
-    yield _winner(-totals, totals)
+    yield winner(-totals, totals)
 
 
 @block_function(pos="int", scored="long", similarity="double")
@@ -109,4 +123,4 @@ def best_by_screening(prices: np.ndarray, snapshot: np.ndarray) -> Table:
     shortlist[np.where(shortlist, -np.inf, estimates).argmax()] = True
     scores = np.full(len(spread), np.nan)
     scores[shortlist] = live.correlate(Shapes.from_prices(windows_of(prices, size)[shortlist]))[0]
-    yield _winner(scores)
+    yield winner(scores)
