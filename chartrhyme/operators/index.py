@@ -4,6 +4,9 @@ A row of the index is a block of a series (see `Series.blocks`) with one more co
 scaled values of the block's windows, window after window, as little-endian 32-bit millionths. That
 is exact, half the size of doubles, and a task can use it as a matrix without decoding it. Blocks
 are stored in buckets by a hash of their symbol, and a search reads only its symbols' buckets.
+
+A service *holds* its index in the executors between batches. An index that is built only to be held
+can be *compact*: it stores just the bars, and scales them once as they enter the cache.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ from pyspark.sql import functions as F
 from chartrhyme.defaults import RT_SIZE
 from chartrhyme.functions.blockwise import Table, block_function, numpy_rows, unfold
 from chartrhyme.functions.columns import span_of, stretch
-from chartrhyme.functions.shapes import SCALE_STEPS, scale_to_steps, windows_of
+from chartrhyme.functions.scoring import winner
+from chartrhyme.functions.shapes import SCALE_STEPS, Shapes, scale_to_steps, windows_of
 from chartrhyme.operators.corrections import apply_corrections
 from chartrhyme.operators.series import Series, bars_from, window_place, window_positions
-from chartrhyme.session import input_bytes, setting
+from chartrhyme.session import input_bytes, setting, task_count
 from chartrhyme.sources.folders import read_json, write_json
 from chartrhyme.sources.scratch import materialize
 from chartrhyme.sources.stored import BUCKETS, KeyedTable, bucket_of
@@ -36,7 +40,7 @@ _BLOCKS_PER_FILE = 256
 _OPEN_FILES_PER_TASK = 8
 
 # Rows are large, so keep pages and row groups, and with them the readers' buffers, small.
-_PARQUET_OPTIONS = {
+PARQUET_OPTIONS = {
     "parquet.block.size": str(8 * 1024 * 1024),
     "parquet.page.size.row.check.min": "4",
     "parquet.page.size.row.check.max": "16",
@@ -50,6 +54,31 @@ def unpack_steps(packed: bytes, size: int) -> np.ndarray:
     return np.frombuffer(packed, _STEP_TYPE).reshape(-1, size).astype(float)
 
 
+def with_scaled(blocks: DataFrame, size: int) -> DataFrame:
+    """Add `scaled` to blocks in whose `price` the first `windows` windows are wanted."""
+
+    def add_scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(numpy_rows(batch["price"]), numpy_rows(batch["windows"]))
+            for row, (prices, count) in enumerate(rows):
+                steps = scale_to_steps(windows_of(prices, size)[:count])
+                packed = pa.array([steps.astype(_STEP_TYPE).tobytes()], pa.binary())
+                yield batch.slice(row, 1).append_column("scaled", packed)
+
+    return blocks.mapInArrow(add_scaled, _unscaled(blocks).schema)
+
+
+def _unscaled(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("scaled", F.lit(None).cast("binary"))
+
+
+@block_function(pos="int", scored="long", similarity="double")
+def best_stored(packed: bytes, snapshot: np.ndarray, count: int) -> Table:
+    """The best of the first `count` windows of an index row."""
+    windows = Shapes.from_steps(unpack_steps(packed, len(snapshot))[: max(count, 0)])
+    yield winner(Shapes.from_prices(snapshot).correlate(windows)[0])
+
+
 @block_function(pos="int", scaled_sum="double", weighted_sum="double")
 def _window_sums(packed: bytes, *, size: int) -> Table:
     steps = unpack_steps(packed, size)
@@ -67,16 +96,20 @@ class WindowIndex:
     size: int
     time_type: str
     buckets: int
+    is_compact: bool = False
     held_blocks: DataFrame | None = None
 
     @classmethod
-    def build(cls, history: Series, path: str, size: int = RT_SIZE) -> WindowIndex:
+    def build(
+        cls, history: Series, path: str, size: int = RT_SIZE, is_compact: bool = False
+    ) -> WindowIndex:
         """Scale and store all windows of a history that is keyed by `symb`."""
         spark, wanted = history.runs.sparkSession, input_bytes(history.runs)
         layout = {
             "size": size,
             "time_type": history.runs.schema["ts"].dataType.elementType.simpleString(),
             "buckets": min(max(wanted // _HISTORY_BYTES_PER_BUCKET, BUCKETS), _MAX_BUCKETS),
+            "is_compact": is_compact,
         }
         index = cls(spark, path, **layout)
         # A task that can keep its few buckets open need not sort the scaled blocks by bucket.
@@ -104,7 +137,7 @@ class WindowIndex:
         buckets = range(self.buckets) if symbols is None else self._table.parts_of(symbols)
         if self.held_blocks is not None:
             return self.held_blocks.where(F.col("bucket").isin(*buckets)).drop("bucket")
-        return self._table.read(buckets).where("windows > 0")
+        return self._completed(self._table.read(buckets).where("windows > 0"))
 
     def windows(self) -> DataFrame:
         """One row per stored window: its place, `bars`, `lo`, `span` and two checksums.
@@ -143,7 +176,8 @@ class WindowIndex:
         bars = old.select("symb", F.inline(own_bars)).where(F.col("ts").isNotNull())
         rebuilt = self._scale(Series.from_bars(apply_corrections(bars, deciding)))
         self._table.upsert(rebuilt, delete=touched)
-        return self._differences(old, self._table.read(buckets).join(touched, "symb", "semi"))
+        new = self._table.read(buckets).join(touched, "symb", "semi")
+        return self._differences(self._completed(old), self._completed(new))
 
     @cached_property
     def _table(self) -> KeyedTable:
@@ -152,19 +186,10 @@ class WindowIndex:
             f" ts array<{self.time_type}>, price array<double>, scaled binary"
         )
         bucket = bucket_of("symb", self.buckets)
-        return KeyedTable(self.spark, self.path, schema, ["symb"], bucket, _PARQUET_OPTIONS)
+        return KeyedTable(self.spark, self.path, schema, ["symb"], bucket, PARQUET_OPTIONS)
 
     def _scale(self, history: Series) -> DataFrame:
         size = self.size
-
-        def add_scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = zip(numpy_rows(batch["price"]), numpy_rows(batch["windows"]))
-                for row, (prices, count) in enumerate(rows):
-                    steps = scale_to_steps(windows_of(prices, size)[:count])
-                    packed = pa.array([steps.astype(_STEP_TYPE).tobytes()], pa.binary())
-                    yield batch.slice(row, 1).append_column("scaled", packed)
-
         # Blocks reach one bar beyond their last window, so that a match knows what came next. They
         # are brought to their files while they are still small.
         file = bucket_of("symb", self.buckets) + F.floor(F.col("block") / _BLOCKS_PER_FILE)
@@ -176,7 +201,12 @@ class WindowIndex:
             "ts",
             "price",
         )
-        return blocks.mapInArrow(add_scaled, self._table.schema)
+        return _unscaled(blocks) if self.is_compact else with_scaled(blocks, size)
+
+    def _completed(self, stored: DataFrame) -> DataFrame:
+        if not self.is_compact:
+            return stored
+        return with_scaled(stored.drop("scaled").repartition(task_count(stored)), self.size)
 
     def _windows(self, blocks: DataFrame) -> DataFrame:
         prices = stretch("price", "pos", self.size)

@@ -84,9 +84,13 @@ def test_documents_keep_the_newest_batch_whatever_the_order_of_loads(spark, tmp_
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_refreshed_index_equals_a_new_one_and_rewrites_only_touched_symbols(spark, tmp_path):
+@pytest.mark.parametrize("is_compact", [False, True])
+def test_a_refreshed_index_equals_a_new_one_and_rewrites_only_touched_symbols(
+    spark, tmp_path, is_compact
+):
     prices = [i * i % 17 for i in range(120)] + [3, 3, 3]
-    index = WindowIndex.build(series_of(spark, A=prices, B=prices, C=[1, 5]), str(tmp_path), size=3)
+    history = series_of(spark, A=prices, B=prices, C=[1, 5])
+    index = WindowIndex.build(history, str(tmp_path), 3, is_compact)
     schema = "symb string, ts long, is_delete boolean, price double"
     index.refresh(frame(spark, schema, [("A", 0, True, None), ("C", 2, False, 2.0)]))
     assert rows_of(index.scaled_windows(), "symb", "start_idx", "scaled") == [
