@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
+from chartrhyme.functions.clock import epoch_micros
 from chartrhyme.functions.columns import best_first, comparable
+from chartrhyme.operators.intervals import overlap_join
 from chartrhyme.operators.probes import probe_blocks
 from chartrhyme.operators.search import best_own_match
 from chartrhyme.operators.series import Series
@@ -53,3 +55,28 @@ def match_across_list(series: Series, members: DataFrame, size: int = RT_SIZE) -
     return best.select(
         "list_id", "symb", "match_symb", "start_idx", "start_ts", "end_ts", "similarity"
     )
+
+
+def concurrent_episodes(episodes: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair of `similar_episodes` of two symbols on a common list that share an instant.
+
+    No table of symbol pairs is built: a list's episodes meet only where they are close in time.
+    """
+    details = ("symb", "first_idx", "start_ts", "end_ts", "peak_similarity")
+    own = materialize(episodes.select(*details))
+    listed = materialize(grid_join(members, own, ["symb"], cell=(256, 256)))
+    sides = (listed.selectExpr("list_id", *(f"{n} AS {n}_{side}" for n in details)) for side in "ab")
+    spans = (
+        (epoch_micros(F.col(f"start_ts_{side}")), epoch_micros(F.col(f"end_ts_{side}")))
+        for side in "ab"
+    )
+    pairs = overlap_join(*sides, ["list_id"], *spans).where("symb_a < symb_b")
+    return pairs.selectExpr(
+        "symb_a",
+        "first_idx_a",
+        "symb_b",
+        "first_idx_b",
+        "greatest(start_ts_a, start_ts_b) AS overlap_start",
+        "least(end_ts_a, end_ts_b) AS overlap_end",
+        "least(peak_similarity_a, peak_similarity_b) AS joint_similarity",
+    ).distinct()

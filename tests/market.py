@@ -2,7 +2,8 @@
 
 `HOT` holds over a third of the bars, `LOOP` repeats itself exactly, `HALT` stands still in the
 middle, `DEAD` at the end, `EDGE` has exactly one past window, `NEW` only a snapshot and `TINY` not
-even that. `ECHO` and `TWIN` follow `HOT`. One symbol is the empty string.
+even that. `ECHO` and `TWIN` follow `HOT`. An episode of `LOOP` begins just as one of `HALT` ends.
+One symbol is the empty string.
 """
 
 import json
@@ -32,7 +33,7 @@ def _minute_bars(rng: random.Random) -> list[dict]:
         "HOT": zip(times, hot),
         "ECHO": zip(times[250:510], (2 * price + rng.randint(0, 9) for price in hot[240:])),
         "TWIN": zip(times[::4], hot[::4]),
-        "LOOP": zip(times[300:], walk(rng, 31) * 8),
+        "LOOP": zip(times[269:], walk(rng, 31) * 8),
         "HALT": zip(times[::3], walk(rng, 70) + [900.0] * 75 + walk(rng, 70)),
         "DEAD": zip(times, walk(rng, 70) + [800.0] * 60),
         "EDGE": zip(times[::5], walk(rng, 118)),
@@ -192,6 +193,7 @@ def _watchlists() -> list[dict]:
         ["HOT", "TWIN", "HALT", "DEAD", "EDGE", "NEW", "TINY", "hot", "HOT ", "UNKNOWN"],
         ["LOOP"],
         [None],
+        ["LOOP", "HALT"],
     ]
     return [dict(list_id=i, symb=symb) for i, symbols in enumerate(lists) for symb in symbols]
 
