@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrhyme.functions import scoring
+from chartrhyme.functions.clock import HOUR_SECONDS
 from chartrhyme.operators import report, search, significance
 from chartrhyme.operators.bars import last_prices
+from chartrhyme.operators.long_windows import best_long_match, latest_periods
 from chartrhyme.operators.requests import answer_requests
 from chartrhyme.operators.search import best_own_match
 from chartrhyme.operators.series import Series
@@ -38,6 +40,12 @@ def tick_series_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("symb", *_PLACE, "similarity", "scored_windows")
 
 
+def long_snapshot_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each symbol's whole last hour against its past, trade by trade."""
+    series = inputs.tick_series(spark, data_dir)
+    return best_long_match(series, latest_periods(series, HOUR_SECONDS))
+
+
 def match_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align each symbol's latest bars with its best match: raw, scaled and on one price axis."""
     return report.overlay(best_own_match(inputs.minute_series(spark, data_dir)))
@@ -78,6 +86,20 @@ def returns_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("symb", *_PLACE, "similarity")
 
 
+def rank_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match on the ranks of the prices, so that one wild price does not decide the match."""
+    series = inputs.minute_series(spark, data_dir)
+    matches = best_own_match(series, measure=scoring.best_by_spearman)
+    return matches.select("symb", *_PLACE, "similarity")
+
+
+def kendall_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the past stretch in which most pairs of bars stand in the same order as they do now."""
+    series = inputs.minute_series(spark, data_dir)
+    matches = best_own_match(series, measure=scoring.best_by_kendall)
+    return matches.select("symb", *_PLACE, "similarity")
+
+
 def mirror_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the past stretch that ran most nearly opposite to each symbol's latest bars."""
     series = inputs.minute_series(spark, data_dir)
