@@ -17,6 +17,8 @@ from chartrhyme.sources.scratch import materialize
 SIMILARITY_BANDS = (-100, 0, 50, 70, 80, 90, 95)
 """Lower bounds, in percent, of the bands that `calibration` reports."""
 
+SCORECARD_DIMENSIONS = ("symb", "trial_date", "band_pct")
+
 
 def continuation(series: Series, size: int = RT_SIZE, horizon: int = HORIZON) -> DataFrame:
     """The up to `horizon` past bars after each best match, projected from the current price."""
@@ -106,17 +108,65 @@ def backtest(
     )
 
 
-def calibration(trials: DataFrame, bands: Sequence[int] = SIMILARITY_BANDS) -> DataFrame:
-    """Direction hits and mean errors of backtest trials, per band of similarity."""
+def _judged(trials: DataFrame, bands: Sequence[int]) -> DataFrame:
+    """Add each trial's `band_pct`, whether it `is_hit`, its `error`, and the actual `move`."""
     band = F.greatest(*(F.when(comparable("similarity") >= pct / 100, pct) for pct in bands))
     forecast, actual = F.col("forecast_growth"), F.col("actual_growth")
-    return trials.groupBy(band.alias("band_pct")).agg(
+    return trials.withColumns(
+        {
+            "band_pct": band,
+            "is_hit": F.signum(forecast - 1) == F.signum(actual - 1),
+            "error": F.abs(forecast - actual),
+            "move": F.abs(actual - 1),
+        }
+    )
+
+
+def calibration(trials: DataFrame, bands: Sequence[int] = SIMILARITY_BANDS) -> DataFrame:
+    """Direction hits and mean errors of backtest trials, per band of similarity."""
+    banded = _judged(trials, bands).groupBy("band_pct")
+    return banded.agg(
         F.count("*").alias("trial_count"),
         F.count_distinct("symb").alias("symbol_count"),
-        F.count_if(F.signum(forecast - 1) == F.signum(actual - 1)).alias("hit_count"),
-        F.avg(F.abs(forecast - actual)).alias("forecast_error"),
-        F.avg(F.abs(actual - 1)).alias("no_change_error"),
+        F.count_if("is_hit").alias("hit_count"),
+        F.avg("error").alias("forecast_error"),
+        F.avg("move").alias("no_change_error"),
+    )
+
+
+def scorecard(
+    trials: DataFrame,
+    levels: Sequence[Sequence[str]] | None = None,
+    bands: Sequence[int] = SIMILARITY_BANDS,
+) -> DataFrame:
+    """The measures of `calibration` by symbol, day and band, with subtotals, from one scan.
+
+    Each of `levels` names the `SCORECARD_DIMENSIONS` that it keeps; by default all eight subsets
+    are given. The others are totalled over and null, and `total_level` has a bit for each of them:
+    4 for the symbol, 2 for the day and 1 for the band. Trials are first summed into the finest
+    cells, so only those are copied to the levels.
+    """
+    dated = _judged(trials, bands).withColumn("trial_date", F.col("ts").cast("date"))
+    cells = dated.groupBy(*SCORECARD_DIMENSIONS).agg(
+        F.count("*").alias("trials"),
+        F.count_if("is_hit").alias("hits"),
+        F.sum("error").alias("errors"),
+        F.sum("move").alias("moves"),
+    )
+    cells = cells.withColumn("member", F.col("symb"))
+    if levels is None:
+        grouped = cells.cube(*SCORECARD_DIMENSIONS)
+    else:
+        grouped = cells.groupingSets(levels, *SCORECARD_DIMENSIONS)
+    totals = grouped.agg(
+        F.grouping_id().cast("int").alias("total_level"),
+        F.sum("trials").alias("trial_count"),
+        F.count_distinct("member").alias("symbol_count"),
+        F.sum("hits").alias("hit_count"),
+        (F.sum("errors") / F.sum("trials")).alias("forecast_error"),
+        (F.sum("moves") / F.sum("trials")).alias("no_change_error"),
     )
+    return totals.select("total_level", *(name for name in totals.columns if name != "total_level"))
 
 
 @block_function(pos="int", equity="double", peak="double", hold_equity="double")

@@ -38,6 +38,11 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.calibration(walk_forward_backtest(spark, data_dir))
 
 
+def backtest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the backtest's hits and errors by symbol, day and similarity, with every subtotal."""
+    return forecast.scorecard(walk_forward_backtest(spark, data_dir))
+
+
 def forecast_trading_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what buying on close, rising matches would have made, beside always holding."""
     return forecast.trading_curve(materialize(walk_forward_backtest(spark, data_dir)))
