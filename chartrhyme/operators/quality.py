@@ -82,15 +82,20 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(ticks: DataFrame) -> DataFrame:
+    """Each trade with a symbol and a time once, with the `delay` of its receipt in seconds."""
+    placed = ticks.where(F.col("symb").isNotNull() & F.col("ts").isNotNull())
+    trades = placed.select("tick_id", "symb", "ts", "received_at").distinct()
+    return trades.withColumn("delay", seconds_between(F.col("ts"), F.col("received_at")))
+
+
 def feed_delays(ticks: DataFrame, seconds: int = BATCH_SECONDS, accuracy: int = 1000) -> DataFrame:
     """Per period of receipt: trades, active symbols, and the delays of delivery in seconds.
 
     Symbols and quantiles come from mergeable sketches, so a busy period is summarised by all the
     tasks that read it. Quantiles are off by at most `1 / accuracy` in rank.
     """
-    placed = ticks.where(F.col("symb").isNotNull() & F.col("ts").isNotNull())
-    trades = placed.select("tick_id", "symb", "ts", "received_at").distinct()
-    delayed = trades.withColumn("delay", seconds_between(F.col("ts"), F.col("received_at")))
+    delayed = delivery_delays(ticks)
     quantiles = F.percentile_approx("delay", [0.5, 0.99], accuracy)
     return delayed.groupBy(period_start(F.col("received_at"), seconds).alias("batch_start")).agg(
         F.count("*").alias("tick_count"),

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import HIST_SIZE, RT_SIZE
-from chartrhyme.functions.clock import epoch_day
+from chartrhyme.functions.clock import epoch_day, is_on_days
 from chartrhyme.functions.columns import first_of, last_of
-from chartrhyme.operators import corrections, quality
-from chartrhyme.operators.bars import is_usable, last_prices, minute_prices, resample
+from chartrhyme.operators import corrections, frames, quality
+from chartrhyme.operators.bars import clean_ticks, is_usable, last_prices, minute_prices, resample
 from chartrhyme.operators.calendar import fill_gaps, session_coverage
 from chartrhyme.operators.export import read_exported, wide_objects
 from chartrhyme.operators.index import WindowIndex
+from chartrhyme.operators.summaries import FeedSummaries
 from chartrhyme.operators.windows import latest_bars, scaled_snapshot_bars, sliding_windows
 from chartrhyme.plans import inputs
 from chartrhyme.sources.catalog import read_table, write_table
@@ -95,6 +96,12 @@ def tick_window_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.select("symb", "start_idx", "start_tick_id", "start_ts", "end_ts", "lo", "span")
 
 
+def trailing_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every trade its symbol's volume-weighted price over the last five minutes."""
+    ticks = clean_ticks(read_table(spark, data_dir, "ticks"), "volume")
+    return frames.trailing_vwap(materialize(ticks))
+
+
 def session_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the minutes of each session that a symbol's bars cover, and find the longest gap."""
     bars = read_table(spark, data_dir, "minute_bars").where(is_usable())
@@ -110,3 +117,27 @@ def gap_filled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the active symbols and delivery delays in every five minutes of the trade feed."""
     return quality.feed_delays(read_table(spark, data_dir, "ticks"))
+
+
+def _feed_summaries(spark: SparkSession, data_dir: str, output_dir: str | None) -> FeedSummaries:
+    """Summarise the earlier days of the trade feed as a backfill, and then add the latest day."""
+    summaries = FeedSummaries(spark, inputs.output_folder(spark, output_dir))
+    ticks, received = read_table(spark, data_dir, "ticks"), F.col("received_at")
+    if latest := ticks.agg(F.max(received).cast("date")).first()[0]:
+        summaries.add(ticks.where(~is_on_days(received, latest)))
+        summaries.add(ticks.where(is_on_days(received, latest)))
+    return summaries
+
+
+def approx_feed_trends(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a sketch of each hour of the trade feed; estimate weekly delays and symbols from them."""
+    return _feed_summaries(spark, data_dir, output_dir).trends()
+
+
+def approx_symbol_turnover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate from the hourly sketches how many symbols each day's feed kept, gained and lost."""
+    return _feed_summaries(spark, data_dir, output_dir).turnover()
