@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from chartrhyme.functions.blockwise import Table, block_function, unfold
 from chartrhyme.functions.columns import best_first, first_of
-from chartrhyme.functions.shapes import Shapes, best_in_range, windows_of
+from chartrhyme.functions.shapes import Shapes, best_in_range, best_position, windows_of
 from chartrhyme.operators.index import unpack_steps
 from chartrhyme.operators.series import bars_from, window_place
 from chartrhyme.operators.skew import attach_probes, top_per_key
+from chartrhyme.sources.scratch import materialize
 
 MATCH_COLUMNS = ("start_idx", "start_ts", "end_ts", "similarity", "past", "next_price")
 
@@ -129,3 +130,38 @@ def past_only_matches(blocks: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.max(F.when(past_only, F.col("similarity"))).alias("past_similarity"),
         F.bool_and(is_past).alias("best_is_past"),
     )
+
+
+@block_function(end="int", similarity="double", leads="boolean")
+def _scores_by_end(prices: np.ndarray, shape: np.ndarray, windows: int, bars: int) -> Table:
+    """The scored windows within the first `bars`: where each ends, and if it leads the block."""
+    past = Shapes.from_prices(windows_of(prices[:bars], len(shape))[:windows])
+    scores = Shapes.from_prices(shape).correlate(past)[0]
+    pos = np.flatnonzero(~np.isnan(scores))
+    yield pos + len(shape) - 1, scores[pos], np.isin(pos, best_position(scores))
+
+
+def analog_dates(blocks: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Pool all symbols' scores by the label at which their windows end, before their snapshots.
+
+    A row has `end_label`, the `symbol_count` and `mean_similarity` of its scored windows, and
+    `best_count`, the symbols whose best window ends there. Scores are summed where they are
+    computed; only each block's leader keeps its symbol through the shuffle.
+    """
+    probes = snapshots.select(
+        "symb", F.col("live.price").alias("shape"), first_of("live.ts").alias("live_from")
+    )
+    snapshot = first_of("probes")
+    earlier_bars = F.size(F.filter("ts", lambda ts: ts < snapshot["live_from"]))
+    tiles = attach_probes(blocks, probes, ["symb"]).withColumn("bars", earlier_bars)
+    scored = unfold(tiles, _scores_by_end("price", snapshot["shape"], "windows", "bars"))
+    groups = scored.groupBy(F.expr("ts[end] AS end_label"), F.expr("if(leads, symb, NULL) AS leader"))
+    sums = materialize(groups.agg(F.count("*").alias("windows"), F.sum("similarity").alias("total")))
+    leaders = sums.where(F.col("leader").isNotNull())
+    best = top_per_key(leaders, ["leader"], best_first("end_label", score="total"))
+    pooled = sums.groupBy("end_label").agg(
+        F.sum("windows").alias("symbol_count"),
+        (F.sum("total") / F.sum("windows")).alias("mean_similarity"),
+    )
+    wins = best.groupBy("end_label").agg(F.count("*").alias("best_count"))
+    return pooled.join(wins, "end_label", "left").fillna({"best_count": 0})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartrhyme.operators import comovement, neighbours, patterns, watchlists
+from chartrhyme.operators import comovement, neighbours, patterns, probes, search, watchlists
 from chartrhyme.operators.bars import clean_bars
 from chartrhyme.operators.series import Series
 from chartrhyme.plans import inputs
@@ -29,6 +29,18 @@ def cross_symbol_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.match_across_list(Series.from_bars(bars), members)
 
 
+def concurrent_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods in which two symbols on a common list both looked as they do now."""
+    members, bars = _watched(spark, data_dir)
+    return watchlists.concurrent_episodes(search.similar_episodes(Series.from_bars(bars)), members)
+
+
+def market_analog_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on which past dates the market as a whole looked most like today."""
+    blocks = inputs.daily_blocks(spark, data_dir)
+    return probes.analog_dates(blocks, inputs.newest_snapshots(spark, data_dir))
+
+
 def pair_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely symbols on a common list move together, and which one moves first."""
     members, bars = _watched(spark, data_dir)
