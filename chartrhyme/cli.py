@@ -1,21 +1,27 @@
-"""The command line: the live service, its replay, a one-off report, and the table jobs."""
+"""The command line: the live service, its replay, a one-off report, and the other jobs."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartrhyme.defaults import BATCH_SECONDS, LIVE_TOPICS, RT_SIZE
+from chartrhyme.functions.clock import is_on_days
+from chartrhyme.operators.bars import clean_bars, minute_prices
 from chartrhyme.operators.history import read_history
 from chartrhyme.operators.index import WindowIndex
+from chartrhyme.operators.messages import POOLED_RECORD_ID
+from chartrhyme.operators.nightly import MinuteArchive
 from chartrhyme.plans.inputs import output_folder, stream_folder
 from chartrhyme.plans.registry import JOBS
 from chartrhyme.session import session_builder
-from chartrhyme.sources.catalog import SCHEMAS
+from chartrhyme.sources.catalog import SCHEMAS, read_table
+from chartrhyme.sources.folders import child_names
 from chartrhyme.sources.report_csv import ReportFolder
 from chartrhyme.sources.search_index import SearchIndex
 from chartrhyme.streaming.feed import Feed
@@ -80,8 +86,8 @@ def _service(
         paths = args.hist_path, args.names_path
         service = MatchService.from_files(spark, *paths, options, args.hist_size)
     sink = SearchIndex(*args.search_index) if args.search_index else ReportFolder(spark, folder)
-    with nullcontext(service.index) if args.no_cache else service.index.held() as index:
-        yield lambda feed: replace(service, index=index).start(feed, sink, folder)
+    with nullcontext(service) if args.no_cache else service.held() as ready:
+        yield lambda feed: ready.start(feed, sink, folder)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +100,8 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     folder = stream_folder(spark, args.output_dir)
     with _service(spark, args, folder) as start:
-        Replay(_archive(spark, args), "arrived_at", folder, deliveries=1).run(start)
+        replay = Replay(_archive(spark, args), POOLED_RECORD_ID, "arrived_at", folder, deliveries=1)
+        replay.run(start)
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +115,14 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     report_backlog(_archive(spark, args), *paths, options, args.hist_size)
 
 
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    if not child_names(spark, args.archive_dir):
+        bars = clean_bars(read_table(spark, args.data_dir, "minute_bars"))
+        MinuteArchive.create(bars, args.name, args.archive_dir, buckets=args.buckets)
+    ticks = read_table(spark, args.data_dir, "ticks").where(is_on_days(F.col("ts"), args.date))
+    MinuteArchive(spark, args.name, args.archive_dir).load(args.date, minute_prices(ticks))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job, folder = JOBS[args.job], output_folder(spark, args.output_dir)
     writes = "output_dir" in inspect.signature(job).parameters
@@ -145,6 +160,14 @@ def build_parser() -> argparse.ArgumentParser:
     _add_history_options(index)
     index.add_argument("--output-dir", required=True, help="new folder for the index")
 
+    nightly = commands.add_parser("nightly", help="add a day's trades to the archive and match them")
+    nightly.set_defaults(action=_nightly)
+    nightly.add_argument("date", type=date.fromisoformat, help="the day of the trades")
+    nightly.add_argument("--data-dir", required=True, help="folder of the input tables")
+    nightly.add_argument("--archive-dir", required=True, help="filled with the minute bars if new")
+    nightly.add_argument("--name", default="minutes", help="start of the table names (%(default)s)")
+    nightly.add_argument("--buckets", type=_at_least(1), help="tasks that search a new archive")
+
     summaries = (f"  {name:29}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     run = commands.add_parser(
         "run",

@@ -15,6 +15,7 @@ from chartrhyme.operators.skew import spread_scan
 from chartrhyme.sources.wide_json import decode_objects, has_bad_price, repeats_a_label
 
 RECORD_ID = ("msg_partition", "msg_offset")
+POOLED_RECORD_ID = ("topic", *RECORD_ID)
 SNAPSHOT_ID = (*RECORD_ID, "object_pos")
 
 RECENCY = ("last_label", "arrived_at", "topic", *SNAPSHOT_ID)

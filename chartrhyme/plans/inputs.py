@@ -1,5 +1,6 @@
 """The cleaned inputs that many jobs start from."""
 
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,9 +70,10 @@ def daily_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_history(spark, data_dir).window_blocks(RT_SIZE, follow=1)
 
 
-def daily_index(spark: SparkSession, data_dir: str) -> WindowIndex:
-    """The daily history as a window index in a scratch folder."""
-    return WindowIndex.build(daily_history(spark, data_dir), scratch_folder(spark))
+def held_index(history: Series) -> AbstractContextManager[WindowIndex]:
+    """A history as a window index that the executors hold until the block ends."""
+    folder = scratch_folder(history.runs.sparkSession)
+    return WindowIndex.build(history, folder, is_compact=True).held()
 
 
 def names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +122,9 @@ def match_service(spark: SparkSession, data_dir: str) -> MatchService:
 def message_replay(spark: SparkSession, data_dir: str, folder: str) -> Replay:
     """The archived live topics, ready to be streamed again to the job in `folder`."""
     archive = spread_scan(read_table(spark, data_dir, "snapshot_messages"))
-    return Replay(archive, "arrived_at", folder)
+    return Replay(archive, messages.POOLED_RECORD_ID, "arrived_at", folder)
 
 
 def tick_replay(spark: SparkSession, data_dir: str, folder: str) -> Replay:
     """The archived trades, ready to be streamed again to the job in `folder`."""
-    return Replay(read_table(spark, data_dir, "ticks"), "received_at", folder)
+    return Replay(read_table(spark, data_dir, "ticks"), ["tick_id"], "received_at", folder)

@@ -14,7 +14,7 @@ from chartrhyme.streaming.feed import Feed
 from chartrhyme.streaming.ledger import Ledger
 from chartrhyme.streaming.service import LiveOptions
 
-_RECORD = ("topic", *messages.RECORD_ID)
+_RECORD = messages.POOLED_RECORD_ID
 
 
 def _distinct(rows: DataFrame) -> DataFrame:

@@ -71,6 +71,12 @@ def test_run_writes_the_result_beside_what_the_job_stores(spark, market, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/result").count() == stored.count() > 0
 
 
+def test_the_nightly_command_starts_an_archive_and_matches_its_day(spark, market, tmp_path):
+    main(["nightly", "2024-03-18", f"--data-dir={market}", f"--archive-dir={tmp_path}"])
+    days = spark.sql("SELECT DISTINCT string(trade_date) FROM minutes_matches").collect()
+    assert days == [("2024-03-18",)]
+
+
 def test_a_replay_refuses_the_folder_of_an_earlier_run(options, tmp_path):
     (tmp_path / "output-dir" / "_checkpoint").mkdir(parents=True)
     with pytest.raises(FileExistsError, match="not empty"):

@@ -1,58 +1,32 @@
 """Streams give the same results however they are cut, stopped and resumed."""
 
 import json
-from datetime import datetime, timedelta
+import shutil
+from contextlib import suppress
+from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartrhyme.operators.index import WindowIndex
-from chartrhyme.plans import inputs
+from chartrhyme.plans import inputs, streams
 from chartrhyme.plans.sql import statement
-from chartrhyme.sources.catalog import SCHEMAS, read_table
-from chartrhyme.sources.report_csv import ReportFolder
+from chartrhyme.sources import report_csv
+from chartrhyme.sources.catalog import read_table
+from chartrhyme.sources.report_csv import REPORT_COLUMNS, ReportFolder, report_schema
 from chartrhyme.streaming import intake, kafka, matches, ticks
 from chartrhyme.streaming.drill import restart_drill
-from chartrhyme.streaming.feed import Feed
 from chartrhyme.streaming.replay import Replay
 from chartrhyme.streaming.service import LiveOptions, MatchService
+from tests.feeds import NINE, CrashingFeed, Inbox
 from tests.support import assert_same_table, frame, rows_of, run_sql
 
-NINE = datetime(2024, 1, 2, 9)
 SNAPSHOT = json.dumps({"7": 1, "8": 2, "9": 4, "symb": "A"})
 
 
-class CrashingFeed(Feed):
-    """Fails its first trigger with rows after the job has handled them."""
-
-    def start(self, stream, folder, handle, **options):
-        def handle_and_crash(rows, trigger):
-            handle(rows, trigger)
-            raise OSError("simulated crash")
-
-        return super().start(stream, folder, handle_and_crash, **options)
-
-
-class Inbox:
-    """A feed that a test fills by hand."""
-
-    def __init__(self, spark, folder, table="snapshot_messages"):
-        self._spark, self._folder, self._schema = spark, folder, SCHEMAS[table]
-        (folder / "records").mkdir()
-        records = spark.readStream.schema(self._schema).parquet(str(folder / "records"))
-        self.feed = Feed(records, {"availableNow": True})
-
-    def put(self, rows):
-        rows.write.parquet(str(self._folder / "records"), "append")
-
-    def send(self, *messages):
-        rows = [
-            (offset, 0, "live_bars", NINE + timedelta(minutes=minute), None, payload)
-            for offset, minute, payload in messages
-        ]
-        self.put(frame(self._spark, self._schema, rows))
-
-
 class Reports:
     """The service with its CSV folder, in the form of the other stream jobs."""
 
@@ -87,7 +61,15 @@ def disorder(arrival, lane, early_cut, late_cut):
 
 @pytest.fixture(scope="module")
 def service(spark, market):
-    return inputs.match_service(spark, market)
+    with inputs.match_service(spark, market).held() as held:
+        yield held
+
+
+def plain_read(spark, folder):
+    """A report folder as a loader that knows nothing of this library would read it."""
+    options = {"escape": '"', "multiLine": True}
+    lines = spark.read.csv(str(folder), f"{report_schema()}, batch_start timestamp_ntz", **options)
+    return lines.select("batch_start", *REPORT_COLUMNS)
 
 
 @pytest.mark.parametrize(
@@ -137,7 +119,75 @@ def test_after_the_drill_a_further_restart_changes_nothing(spark, market, servic
     files = sorted(tmp_path.rglob("*.csv"))
     service.start(replay.feed, reports, reports.path).awaitTermination()
     assert sorted(tmp_path.rglob("*.csv")) == files
-    assert_same_table(reports.read().toArrow(), run_sql(statement("stream_match_report"), market))
+    assert list(tmp_path.glob("_superseded/**/*.csv")), "the stop must fall inside a batch"
+    for lines in (reports.read(), plain_read(spark, tmp_path)):
+        assert_same_table(lines.toArrow(), run_sql(statement("stream_match_report"), market))
+
+
+@pytest.mark.parametrize("moves_before_the_crash", range(5))
+def test_a_revision_that_breaks_off_anywhere_ends_with_each_row_once(
+    spark, tmp_path, monkeypatch, moves_before_the_crash
+):
+    def report(**versions):
+        lines = [
+            (NINE + timedelta(hours=ord(batch)), "A", None, "1", 1.0, "0", 2.0, version, 0.5)
+            for batch, version in versions.items()
+        ]
+        return frame(spark, f"batch_start timestamp_ntz, {report_schema()}", lines)
+
+    allowed, move = iter(range(moves_before_the_crash)), report_csv.move
+
+    def move_until_the_crash(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("simulated crash")
+        move(*arguments)
+
+    reports = ReportFolder(spark, str(tmp_path))
+    reports.publish(report(a="old", b="old", c="old"), report(), 0)
+    revision = report(b="new", d="new"), report(b="old", c="old"), 1
+    with monkeypatch.context() as patch, suppress(OSError):
+        patch.setattr(report_csv, "move", move_until_the_crash)
+        reports.publish(*revision)
+    shown = rows_of(plain_read(spark, tmp_path), "batch_start")
+    assert len(shown) == len(set(shown))
+    reports.publish(*revision)
+    assert rows_of(plain_read(spark, tmp_path)) == rows_of(report(a="old", b="new", d="new"))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "record"),
+    [
+        (streams.stream_match_report, "snapshot_messages", "msg_offset"),
+        (streams.stream_minute_bars, "ticks", "tick_id"),
+    ],
+)
+def test_a_resume_takes_up_what_the_archive_gained_in_any_hour(
+    spark, market, tmp_path, job, table, record
+):
+    earlier = shutil.copytree(market, tmp_path / "earlier")
+    whole = pq.read_table(earlier / f"{table}.parquet")
+    pq.write_table(whole.filter(whole[record].to_numpy() % 2 == 0), earlier / f"{table}.parquet")
+    expected = run_sql(statement(job.__name__), market)
+    assert 0 < job(spark, str(earlier), f"{tmp_path}/out").count() < expected.num_rows
+    assert_same_table(job(spark, market, f"{tmp_path}/out").toArrow(), expected)
+
+
+def test_a_held_index_is_read_from_storage_for_the_first_trigger_only(spark, tmp_path):
+    symbols = [f"S{number}" for number in range(300)]
+    history = (json.dumps({"1": 9, "2": 1, "3": 2, "4": 4, "symb": symb}) for symb in symbols)
+    (tmp_path / "history.json").write_text("\n".join(history))
+    (tmp_path / "names.json").write_text("[]")
+    paths = (f"{tmp_path}/{name}.json" for name in ("history", "names"))
+    inbox, reports = Inbox(spark, tmp_path), ReportFolder(spark, f"{tmp_path}/out")
+    with MatchService.from_files(spark, *paths, LiveOptions(rt_size=3)).held() as service:
+        stored = list(Path(urlparse(service.index.path).path).rglob("*.parquet"))
+        for turn in range(3):
+            payload = ",".join(SNAPSHOT.replace("A", symb) for symb in symbols[turn::3])
+            inbox.send((turn, 5 * turn, payload))
+            service.start(inbox.feed, reports, reports.path).awaitTermination()
+            for file in stored:
+                file.write_text("made unreadable for the test")
+    assert stored and reports.read().count() == 3 * len(symbols)
 
 
 def test_empty_batches_write_nothing_and_a_late_record_revises_only_its_batch(spark, tmp_path):
@@ -159,8 +209,8 @@ def test_empty_batches_write_nothing_and_a_late_record_revises_only_its_batch(sp
     assert report_after((2, 11, SNAPSHOT)) == [(now, label, "9") for label in "234"] + future
     newer = json.dumps({"8": 9, "9": 1, "99": 2, "symb": "A"})
     assert report_after((3, 10, newer)) == [(now, label, "99") for label in "123"] + future
-    writers = [folder.split("/")[-2] for folder in reports.batch_folders()]
-    assert writers == ["trigger=3", "trigger=1"]
+    superseded = [path.parts[-2:] for path in tmp_path.glob("out/_superseded/*/*")]
+    assert superseded == [("trigger-3", "batch_start=2024-01-02 09%3A10%3A00")]
 
 
 def test_intake_takes_each_record_once_in_any_order_and_keeps_refusals(spark, tmp_path):
@@ -196,12 +246,12 @@ def test_a_replay_resumes_from_its_folder_and_delivers_every_row_once(spark, mar
         spans.append(rows.selectExpr("min(received_at)", "max(received_at)", "count(*)").first())
 
     folder = str(tmp_path)
-    broken_off = Replay(archive, "received_at", folder, deliveries=3)
+    broken_off = Replay(archive, ["tick_id"], "received_at", folder, deliveries=3)
     broken_off.deliver()
     broken_off.feed.start(broken_off.feed.records, folder, note).awaitTermination()
     broken_off.deliver()
 
-    resumed = Replay(archive, "received_at", inputs.stream_folder(spark, folder))
+    resumed = Replay(archive, ["tick_id"], "received_at", inputs.stream_folder(spark, folder))
     resumed.run(lambda feed: feed.start(feed.records, folder, note))
     assert len(spans) > 1 and sum(span[2] for span in spans) == archive.count()
     assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
