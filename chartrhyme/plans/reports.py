@@ -1,5 +1,6 @@
 """Jobs that produce the side-by-side report, and views of the live service's matches."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from chartrhyme.operators import messages, report
 from chartrhyme.operators.adjustment import raw_and_adjusted_matches
 from chartrhyme.operators.bars import minute_prices
 from chartrhyme.operators.index import WindowIndex
+from chartrhyme.operators.nightly import MinuteArchive
 from chartrhyme.operators.probes import match_snapshots, past_only_matches
 from chartrhyme.operators.series import Series
 from chartrhyme.operators.windows import latest_bars
@@ -48,6 +50,22 @@ def minute_match_report(
     return read_report(spark, folder, "timestamp_ntz")
 
 
+def nightly_archive_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Add each day's trades to the archive's catalog tables, and match every closing chart.
+
+    The tables' names start with `name`, or else with one that is made up for this run.
+    """
+    folder, name = inputs.output_folder(spark, output_dir), name or f"minutes_{uuid.uuid4().hex}"
+    archive = MinuteArchive.create(inputs.minute_bars(spark, data_dir), name, folder)
+    traded = materialize(minute_prices(read_table(spark, data_dir, "ticks")))
+    for (day,) in sorted(traded.select(F.col("ts").cast("date")).distinct().collect()):
+        archive.load(day, traded)
+    matches = archive.matches.read()
+    return matches.select("symb", "trade_date", *matches.drop("symb", "trade_date").columns)
+
+
 def supplier_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the search and report to each supplier's daily top line price, in cents."""
     lines = read_table(spark, data_dir, "lineitem").where(is_finite(F.col("l_extendedprice")))

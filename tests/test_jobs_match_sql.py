@@ -14,10 +14,13 @@ SPECIFIED = [name for name in JOBS if (Path(sql.__file__).parent / f"{name}.sql"
 ONE_OF_EACH_KIND = [
     "batch_match_report",
     "best_match",
+    "concurrent_episodes",
     "cross_symbol_match",
     "gap_filled_bars",
     "history_rejects",
+    "long_snapshot_match",
     "match_chains",
+    "nightly_archive_match",
     "pair_lead_lag",
     "resampled_bars",
     "snapshot_replay_matches",
@@ -44,7 +47,21 @@ def test_on_the_sample_tables(spark, sample_tables, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["approx_market_match", "batch_match_report", "shape_clusters", "stream_match_restart"],
+    [
+        "approx_feed_trends",
+        "approx_market_match",
+        "approx_symbol_turnover",
+        "backtest_scorecard",
+        "batch_match_report",
+        "concurrent_episodes",
+        "long_snapshot_match",
+        "market_analog_dates",
+        "nightly_archive_match",
+        "shape_clusters",
+        "stream_match_restart",
+        "stream_trailing_snapshots",
+        "trailing_vwap",
+    ],
 )
 def test_empty_tables_give_no_rows(spark, market, tmp_path, name):
     for table in Path(market).iterdir():
