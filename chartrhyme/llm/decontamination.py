@@ -6,12 +6,12 @@ joined, each hit aligns an item with a document, and the tokens along that align
 compared.
 
 Tokens are runs of letters and digits, or single ideographs, after NFKC and lower-casing, so case,
-punctuation and line breaks hide nothing. A null or empty text has none and overlaps nothing. Nor
-does an item with fewer tokens than the shortest mask, which could not be told from chance.
+punctuation and line breaks hide nothing. A null or empty text has none and overlaps nothing. An
+item that is shorter than every mask is a seed of its own.
 """
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -46,12 +46,15 @@ class Tolerance:
     """An overlap is `window` aligned tokens of which at most `substitutions` differ.
 
     Places beyond the end of a text count as differing, except that an item which is too short for
-    that overlaps where it occurs whole. The masks must be able to dodge any such substitutions.
+    that overlaps where it occurs whole. One of fewer than `telling_tokens`, such as "yes", occurs
+    in clean texts by chance, and so overlaps only a document that has no other token. The masks
+    must be able to dodge any allowed substitutions.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11101111", "111110011", "11010010111")
+    telling_tokens: int = 4
 
     def __post_init__(self) -> None:
         placed = [
@@ -92,18 +95,27 @@ def _seeds(tokens: np.ndarray, mask: str) -> np.ndarray:
 
 
 def _seeded(
-    docs: DataFrame, tolerance: Tolerance, select: Callable[[np.ndarray], np.ndarray]
+    docs: DataFrame,
+    masks: Sequence[str],
+    whole_sizes: Sequence[int],
+    select: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """Store each text's `key`, 32-bit `tokens` and the `seeds` that `select` picks, if any."""
+    """Store each text's `key`, 32-bit `tokens` and the `seeds` that `select` picks, if any.
+
+    The masks are laid on every place. A text with one of `whole_sizes` tokens is a seed as well.
+    """
     letters = folding_table("LMN")
+    solid = ["1" * size for size in whole_sizes]
 
     def compute(rows: pa.RecordBatch) -> list:
         tokens, bounds = _tokens(rows["text"].to_pylist(), letters)
         found = []
-        for mask in tolerance.masks:
+        for number, mask in enumerate([*masks, *solid]):
             seeds = _seeds(tokens, mask)
             places = select(seeds)
-            places = places[places + len(mask) <= bounds[np.searchsorted(bounds, places, "right")]]
+            ends = np.searchsorted(bounds, places, "right")
+            applies = (number < len(masks)) | (bounds[ends] - bounds[ends - 1] == len(mask))
+            places = places[applies & (places + len(mask) <= bounds[ends])]
             found.append((places, seeds[places].view(np.int64)))
         places, seeds = map(np.concatenate, zip(*found))
         order = np.argsort(places, kind="stable")
@@ -169,10 +181,15 @@ def benchmark_overlaps(
     `end_token` in the document, and its `matched_tokens`. Repeated rows on either side count once.
     """
     as_docs = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    items = _seeded(as_docs, tolerance, lambda seeds: np.arange(len(seeds)))
+    too_short = range(1, min(map(len, tolerance.masks)))
+    items = _seeded(as_docs, tolerance.masks, too_short, lambda seeds: np.arange(len(seeds)))
     items = items.toDF("item", "item_tokens", "seeds")
     item_seeds = items.selectExpr("item", "length(item_tokens) AS item_bytes", "inline(seeds)")
-    suspects = _seeded(docs, tolerance, _bloom_filter(item_seeds))
+    sizes = items.selectExpr("length(item_tokens) div 4 AS size").distinct()
+    short = {size for (size,) in sizes.where(F.col("size") < too_short.stop).collect()}
+    telling = {size for size in short if size >= tolerance.telling_tokens}
+    masks = [*tolerance.masks, *("1" * size for size in sorted(telling))]
+    suspects = _seeded(docs, masks, sorted(short - telling), _bloom_filter(item_seeds))
 
     hits = grid_join(
         suspects.select("key", F.inline("seeds")),
@@ -212,7 +229,10 @@ def benchmark_overlaps(
 def contamination(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
-    """Per document: whether it is `contaminated`, by how many items, and its longest overlap."""
+    """Per document: whether it is `contaminated`, by how many items, and its longest overlap.
+
+    Among equally long overlaps the smallest `item_id` wins, null first, and then the earliest.
+    """
     longest = F.struct((-F.col("matched_tokens")), "item_id", "start_token", "end_token")
     found = benchmark_overlaps(docs, benchmark, tolerance).groupBy(F.struct(*KEY).alias("key"))
     found = found.agg(

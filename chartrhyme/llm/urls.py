@@ -111,6 +111,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     `rules` is any union of `site_rules` and `pattern_rules`. Site rules go before patterns, and the
     longest of them wins. Among patterns, and among equal site rules, allowing goes before blocking.
+    Then the longer pattern wins, and of two equally long ones that which sorts last.
     """
     index = broadcast_if_small(index_rules(pages, rules), 64 + 3 * F.octet_length("regex"))
     addresses = pages.select("page_id", _address())

@@ -11,6 +11,7 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order, numbered, prose, wi
 from tests.support import frame, rows_of
 
 ITEMS = [(0, prose(1, 40)), (1, prose(2, 14)), (2, prose(3, 9)), (3, prose(4, 5)), (4, None)]
+ITEMS += [(5, "What is the capital of Burkina Faso?"), (6, "Yes."), (7, "None of these")]
 
 
 def benchmark(spark, items=ITEMS):
@@ -24,7 +25,7 @@ def tokens(text):
 def by_every_alignment(texts):
     for doc_id, own in enumerate(map(tokens, texts)):
         for item_id, item in ((item_id, tokens(text)) for item_id, text in ITEMS):
-            for shift in range(-len(item), len(own)) if len(item) >= 8 else ():
+            for shift in range(-len(item), len(own)) if len(item) >= 4 or item == own else ():
                 facing = range(max(shift, 0), min(shift + len(item), len(own)))
                 equal = [at for at in facing if own[at] == item[at - shift]]
                 windows = ([at for at in equal if first <= at < first + 13] for first in equal)
@@ -61,6 +62,29 @@ def test_case_punctuation_and_substitutions_hide_nothing_and_odd_rows_stay(spark
     assert rows_of(kept, "doc_id", "text", "source") == in_order(ODD_ROWS)
 
 
+def test_short_items_are_matched_whole(spark):
+    question = ITEMS[5][1]
+    texts = [question, f"Quiz: {question.upper()} Go on.", question.replace("capital", "flag")]
+    texts += ["yes!", "Yes, and no.", "none", "of these", "(None of these)", "None of these fit."]
+    found = decontamination.benchmark_overlaps(documents(spark, numbered(texts)), benchmark(spark))
+    assert rows_of(found.drop("text_hash")) == in_order(by_every_alignment(texts))
+    assert rows_of(found, "doc_id", "item_id") == [(0, 5), (1, 5), (3, 6), (7, 7)]
+
+
+def test_of_equally_long_overlaps_the_first_of_the_smallest_item_is_reported(spark):
+    one, other = prose(1, 20), prose(2, 20)
+    docs = documents(spark, numbered([f"{other} {one} {one}"]))
+    found = decontamination.contamination(docs, benchmark(spark, [(8, other), (3, one)]))
+    assert rows_of(found) == [(0, True, 2, 20, 3, 20, 40)]
+
+
+def test_a_very_long_item_is_found_whole_and_by_its_end(spark):
+    words = tokens(prose(1, 60_000))
+    docs = documents(spark, numbered([" ".join(words), " ".join(words[-15:])]))
+    found = decontamination.contamination(docs, benchmark(spark, [(1, " ".join(words))]))
+    assert rows_of(found, "doc_id", "matched_tokens") == [(0, 60_000), (1, 15)]
+
+
 def test_an_item_without_an_id_still_counts(spark):
     text = prose(1, 40)
     docs, items = documents(spark, numbered([text])), benchmark(spark, [(None, text)])
