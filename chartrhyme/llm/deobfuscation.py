@@ -3,14 +3,18 @@
 Each character of a suspicious stretch has a few readings: itself, a letter that it resembles, or
 nothing. A reading costs what the channel charges for it, plus its surprise under a character
 language model of the corpus. The Viterbi algorithm finds the cheapest path through this lattice.
+
+A stretch is suspicious if it has symbols, repeats or mixed scripts, if it is spelled out letter by
+letter, or if its pieces spell a word of a given lexicon.
 """
 
 import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,10 +28,11 @@ from chartrhyme.llm.corpus import (
     fold,
     folding_table,
     map_slices,
+    store,
     texts,
 )
 
-MAX_GRAMS = 300_000
+MAX_GRAMS_PER_LENGTH = 300_000
 
 _ORDER = 4
 _SMOOTHING = 5.0
@@ -41,15 +46,17 @@ _STANDS_FOR = {
     **{"9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"},
     **dict(zip("асеіјорѕхуαειον", "aceijopsxyaeiov")),
 }
+_AS_LETTERS = bytes.maketrans(b"0134579@$", b"oieastgas")
 _SPACERS = " ._*-\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
 # What the channel charges, in nats.
 _SUBSTITUTED, _LITERAL_SYMBOL, _SPACED, _STRETCHED, _DOUBLED = 1.5, 4.0, 1.0, 0.3, 8.0
+_WIDENED = 0.01
 
 _LETTER = r"[^\W\d_]"
 _UNIT = r"(?:[^\W_]|[@$])"
 _INNER = f"[!|+{re.escape(_SPACERS.strip())}]{{1,3}}"
-_SPELLED_OUT = rf"{_UNIT}(?: {{1,2}}(?:{_UNIT}|!)(?!{_UNIT})){{2,}}"
+_SPELLED_OUT = rf"{_UNIT}(?: ++(?:{_UNIT}|!)(?!{_UNIT})){{2,}}"
 _GREEK_OR_CYRILLIC = "[α-ωа-џ]"
 _MIXED_SCRIPT = f"[a-z]{_GREEK_OR_CYRILLIC}|{_GREEK_OR_CYRILLIC}[a-z]"
 _ODDITY = rf"[\d@$|+]|({_LETTER})\1|{_INNER}{_UNIT}|{_MIXED_SCRIPT}"
@@ -59,10 +66,12 @@ _ODD_WORD = rf"(?={_LETTER}*?(?:{_ODDITY}))[!|+]?{_UNIT}++(?:{_INNER}{_UNIT}++)*
 _SUSPICIOUS = re.compile(rf"(?<![^\W_])(?<![@$])(?:{_SPELLED_OUT}|{_ODD_WORD})")
 
 
-def character_counts(docs: DataFrame, max_grams: int = MAX_GRAMS) -> dict[str, int]:
-    """Count the four-character sequences of all texts, and return the `max_grams` most frequent.
+def character_counts(docs: DataFrame, max_grams: int = MAX_GRAMS_PER_LENGTH) -> dict[str, int]:
+    """Count every character of all texts together with the three before it.
 
-    Letters are lower-cased, and each run of anything else is one space.
+    Letters are lower-cased, and each run of anything else is one space. Every task needs the whole
+    model, so it spells out at most `max_grams` sequences of each length above one. No occurrence is
+    dropped for that: rarer sequences are counted under their last three, two or one characters.
     """
     letters = folding_table("L")
 
@@ -78,11 +87,24 @@ def character_counts(docs: DataFrame, max_grams: int = MAX_GRAMS) -> dict[str, i
     for place in range(1, _ORDER - 1):
         is_space = F.col("gram").bitwiseAND(0xFFFF << 16 * place) == 0
         gram = F.when(is_space, F.col("gram").bitwiseAND(-1 << 16 * place)).otherwise(gram)
-    totals = counted.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"))
-    top = totals.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
-    spelled = top["gram"].to_numpy().astype("<i8").tobytes().decode("utf-16-le").replace("\0", " ")
-    grams = (re.sub(" +", " ", spelled[at : at + _ORDER]) for at in range(0, len(spelled), _ORDER))
-    return dict(zip(grams, top["n"].to_pylist()))
+    rest, counts = counted.withColumn("gram", gram), Counter()
+    for length in range(_ORDER, 0, -1):
+        suffix = F.col("gram").bitwiseAND(-1 << 16 * (_ORDER - length)).alias("gram")
+        totals = store(rest.groupBy(suffix).agg(F.sum("n").alias("n")))
+        limit = max_grams if length > 1 else 1 << 16
+        top = totals.orderBy(F.desc("n"), "gram").limit(limit).toArrow()
+        for spelled, n in zip(_spelled(top["gram"].to_numpy()), top["n"].to_pylist()):
+            counts[spelled[-length:]] += n
+        if len(top) < limit:
+            break
+        last_gram, least = (column[-1].as_py() for column in top.columns)
+        rest = totals.where(f"n < {least} OR n = {least} AND gram > {last_gram}")
+    return dict(counts)
+
+
+def _spelled(grams: np.ndarray) -> list[str]:
+    joined = grams.astype("<i8").tobytes().decode("utf-16-le").replace("\0", " ")
+    return [re.sub(" +", " ", joined[at : at + _ORDER]) for at in range(0, len(joined), _ORDER)]
 
 
 def readings(stretch: str, at: int) -> list[tuple[str, float]]:
@@ -91,7 +113,7 @@ def readings(stretch: str, at: int) -> list[tuple[str, float]]:
     options = [(seen, 0.0 if seen.isalpha() or seen in _SPACERS else _LITERAL_SYMBOL)]
     options += [(letter, _SUBSTITUTED) for letter in _STANDS_FOR.get(seen, "")]
     if seen in _SPACERS:
-        options.append(("", _SPACED))
+        options.append(("", _WIDENED if at and stretch[at - 1] == seen else _SPACED))
     elif at and stretch[at - 1] == seen:
         is_stretched = seen * 3 in stretch[max(at - 2, 0) : at + 2]
         options.append(("", _STRETCHED if is_stretched else _DOUBLED))
@@ -107,10 +129,24 @@ def _plain_breaks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero((data == ord("\n")) | ((data == ord(" ")) & beside_pair))
 
 
+def _stands_alone(raw: bytes, start: int, end: int) -> bool:
+    """Whether no letter or digit touches some bytes of UTF-8 text."""
+    before, after = raw[max(start - 4, 0) : start], raw[end : end + 4]
+    neighbours = before.decode(errors="ignore")[-1:], after.decode(errors="ignore")[:1]
+    return not any(map(str.isalnum, neighbours))
+
+
 class Deobfuscator:
-    """Restores texts under the language model that `character_counts` define."""
+    """Restores texts under the language model that `character_counts` define.
+
+    Spaces between longer pieces enter the lattice where the pieces spell a word of `lexicon`.
+    """
 
-    def __init__(self, counts: Mapping[str, int]):
+    def __init__(self, counts: Mapping[str, int], lexicon: Iterable[str] = ()):
+        self._lexicon = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for word in lexicon:
+            self._lexicon.add_word(word.encode().decode("latin-1"))
+        self._lexicon.make_automaton()
         self._grams: Counter[str] = Counter()
         self._contexts: Counter[str] = Counter()
         for gram, count in counts.items():
@@ -166,12 +202,31 @@ class Deobfuscator:
             self._decoded[stretch] = decoded
         return decoded
 
+    def _decode_suspicious(self, text: str) -> str:
+        return _SUSPICIOUS.sub(self._replacement, unicodedata.normalize("NFKC", text).lower())
+
+    def _rejoined(self, raw: bytes) -> bytes:
+        """Decode the runs of pieces that spell a word of the lexicon, in lower-cased UTF-8."""
+        if not len(self._lexicon):
+            return raw
+        hits = list(self._lexicon.iter(raw.translate(_AS_LETTERS, b" ").decode("latin-1")))
+        if not hits:
+            return raw
+        places, pieces, done = np.flatnonzero(np.frombuffer(raw, np.uint8) != ord(" ")), [], 0
+        for last, size in hits:
+            start, end = places[last - size + 1], places[last] + 1
+            if start >= done and end - start > size and _stands_alone(raw, start, end):
+                pieces += raw[done:start], self.decode(raw[start:end].decode()).encode()
+                done = end
+        return b"".join([*pieces, raw[done:]])
+
     def restore(self, text: str) -> str:
         """The text in NFKC and lower case, with its suspicious stretches decoded. Numbers stay."""
-        return _SUSPICIOUS.sub(self._replacement, unicodedata.normalize("NFKC", text).lower())
+        return self._decode_suspicious(self._rejoined(text.encode().lower()).decode())
 
     def restore_chunks(self, values: pa.Array) -> Chunks:
         """As `restore` for many texts, in chunks of about a word, each distinct one done once."""
-        data, bounds = byte_view(values)
+        encoded = pc.ascii_lower(values).cast(pa.large_binary()).to_pylist()
+        data, bounds = byte_view(pa.array(map(self._rejoined, encoded), pa.large_binary()))
         chunks = cut_chunks(data, bounds, _plain_breaks(data, bounds))
-        return chunks._replace(distinct=[self.restore(chunk) for chunk in chunks.distinct])
+        return chunks._replace(distinct=list(map(self._decode_suspicious, chunks.distinct)))

@@ -2,8 +2,8 @@
 
 The classifier is a noisy-OR: each distinct word has some chance of making its document toxic, so
 one insult counts as much in a long text as in a short one. A word's evidence is that of its terms,
-which are the word itself and its first few letters; the latter carry over to forms that no label
-has shown.
+which are the word itself and its stems. A stem is a toxic word, or a prefix after which toxic words
+go on in different ways. It carries over to forms that no label has shown.
 
 A null or empty text has no evidence and gets the model's base rate. Each row is scored alone, from
 its text only. Null labels, and labels without an id, teach nothing; with no toxic label all score
@@ -26,7 +26,6 @@ from chartrhyme.llm.deobfuscation import Deobfuscator, character_counts
 from chartrhyme.sources.scratch import scratch_scope
 
 MAX_TRAINING_ROWS = 30_000
-MAX_TERMS = 20_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _PREFIXES = (4, 5, 6, 7)
@@ -50,7 +49,9 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame, with_text: bool = False) -> DataFrame:
         """Per document: its `score` from 0 to 1 and, if asked for, the `restored` text."""
-        restorer, evidence, base = Deobfuscator(self.character_counts), self.evidence, self.base
+        evidence, base = self.evidence, self.base
+        lexicon = (term.rstrip() for term in evidence if term.endswith(" "))
+        restorer = Deobfuscator(self.character_counts, lexicon)
         stem = _PREFIXES[0]
         stems = {term.rstrip()[:stem] for term in evidence}
 
@@ -90,8 +91,8 @@ def _labelled_terms(
     return store(map_slices(sample, compute, "toxic boolean, terms array<string>"))
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
-    """The terms that lean most significantly towards toxic rows, with their uses in clean ones.
+def _telling_terms(sample: DataFrame, toxic_share: float) -> pa.Table:
+    """The terms that lean significantly towards toxic rows, with their uses in clean ones.
 
     Among n terms, chance alone gives about one a likelihood ratio of n, so a term must exceed that.
     """
@@ -100,13 +101,22 @@ def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> pa.
     uses = uses.agg(
         F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
     )
-    recurring = store(uses.where(toxic >= 2))
+    uses, share = store(uses.where(toxic > 0)), toxic / (toxic + clean)
+    is_word = F.col("term").endswith(" ")
+    cut = uses.where(is_word & (share > toxic_share)).select(
+        "term", F.explode(F.lit(list(_PREFIXES))).alias("size")
+    )
+    forks = cut.where("size < length(term)").groupBy(F.expr("left(term, size) AS term"))
+    following = F.expr("substring(term, size + 1, 1)")
+    is_stem = (F.min(following) == " ") | (F.min(following) != F.max(following))
+    stems = forks.agg(is_stem.alias("is_stem")).where("is_stem")
+    recurring = uses.where(toxic >= 2)
+    admitted = recurring.where(is_word).union(recurring.join(stems, "term", "left_semi"))
 
-    share = toxic / (toxic + clean)
     against = F.nvl(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0.0))
     log_ratio = toxic * F.log(share / toxic_share) + against
-    leaning = recurring.where((share > toxic_share) & (log_ratio > math.log1p(recurring.count())))
-    return leaning.orderBy(log_ratio.desc(), "term").limit(max_terms).toArrow()
+    leaning = admitted.where((share > toxic_share) & (log_ratio > math.log1p(recurring.count())))
+    return leaning.toArrow().sort_by("term")
 
 
 def _numbered_terms(sample: DataFrame, names: pa.Array) -> pa.ChunkedArray:
@@ -136,15 +146,12 @@ def _fit_noisy_or(rows: np.ndarray, terms: np.ndarray, costs: np.ndarray) -> np.
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_training_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
     """Learn the character model from all documents, and the classifier from `labels.toxic`.
 
-    The classifier sees a hash sample of at most `max_training_rows` labelled ids, and has at most
-    `max_terms` terms. An id that is labelled both ways counts as toxic.
+    The classifier sees a hash sample of at most `max_training_rows` labelled ids, and keeps every
+    term that is significant there. An id that is labelled both ways counts as toxic.
     """
     counts = character_counts(docs)
     with scratch_scope(docs.sparkSession):
@@ -152,7 +159,7 @@ def fit_toxicity(
         n_toxic, n_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         if not n_toxic:
             return ToxicityModel(counts, {}, 0.0)
-        telling = _telling_terms(sample, n_toxic / (n_toxic + n_clean + 1), max_terms)
+        telling = _telling_terms(sample, n_toxic / (n_toxic + n_clean + 1))
         names = telling["term"].combine_chunks()
         held = _numbered_terms(sample.where("toxic"), names)
 

@@ -3,6 +3,7 @@
 The insults and their disguises are made up for the test.
 """
 
+import math
 import random
 import re
 from itertools import pairwise, product
@@ -21,6 +22,9 @@ DISGUISES = {
     "leetspeak": lambda word: word.translate(str.maketrans("eios", "310$")),
     "symbols": lambda word: word.translate(str.maketrans("ilt", "!|+")),
     "spaces": " ".join,
+    "wide_spaces": "   ".join,
+    "two_pieces": lambda word: f"{word[:2]} {word[2:]}",
+    "three_pieces": lambda word: f"{word[:2]} {word[2:-1]}  {word[-1]}".replace("o", "0"),
     "dots": ".".join,
     "stretching": lambda word: re.sub("([aeiou])", r"\1\1\1", word).upper(),
     "look_alikes": lambda word: word.translate(str.maketrans("oi", "оі")),
@@ -61,6 +65,22 @@ def test_one_insult_at_the_end_of_a_long_text_counts_and_odd_rows_are_clean(spar
     assert [(i, score >= 0.3) for i, score in scores] == in_order((r[0], r[0] == 1) for r in rows)
 
 
+def test_scores_are_the_noisy_or_of_the_distinct_restored_words(spark, model):
+    def plain_score(restored):
+        words = {word + " " for word in re.findall(r"[^\W\d_]+", restored)}
+        found = (v for term, v in model.evidence.items() for word in words if word.startswith(term))
+        return 1 - math.exp(-model.base - sum(found))
+
+    texts = [insulting(n, way) * 2 + insulting(n + 50) for n, way in enumerate(DISGUISES.values())]
+    scored = rows_of(model.score(documents(spark, numbered(texts) + ODD_ROWS), with_text=True))
+    assert [row[1] for row in scored] == pytest.approx([plain_score(row[2]) for row in scored])
+
+
+def test_words_that_merely_begin_like_an_insult_or_hold_its_pieces_are_clean(spark, model):
+    texts = ["a common idiom", "good food", "a morose mood", "stupendous", "a demo ronda"]
+    assert all(score < 0.3 for _, score in rows_of(model.score(documents(spark, numbered(texts)))))
+
+
 def test_restored_text_keeps_numbers_and_true_double_letters(spark, model):
     docs = documents(spark, numbered(["F00L, m o r o n! 2024: foool"]))
     assert rows_of(model.score(docs, with_text=True), "restored") == [("fool, moron! 2024: fool",)]
@@ -84,8 +104,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 
 
 def test_restoring_in_chunks_equals_restoring_whole_texts(model):
-    restorer, rng = Deobfuscator(model.character_counts), random.Random(2)
-    parts = [*"mor0n!.$\nΣéİﬁ\xa0\N{COMBINING ACUTE ACCENT}", *" " * 8, "fool", "l o s"]
+    restorer, rng = Deobfuscator(model.character_counts, INSULTS), random.Random(2)
+    parts = [*"mor0n!.$\nΣéİﬁ\xa0\N{COMBINING ACUTE ACCENT}", *" " * 8, "fool", "l o s", "MO R0N"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
     distinct, numbers, bounds = restorer.restore_chunks(pa.array(texts))
     joined = ["".join(distinct[n] for n in numbers[start:end]) for start, end in pairwise(bounds)]
@@ -98,6 +118,13 @@ def test_character_counts_cover_all_texts_under_any_partitioning(spark):
     assert character_counts(docs) == character_counts(docs.repartition(5)) == expected
 
 
+def test_a_full_character_model_counts_rare_sequences_by_their_ends(spark):
+    docs = documents(spark, numbered(["abcd " * 9, prose(1, 50), "щи"]))
+    whole, tight = character_counts(docs), character_counts(docs, max_grams=5)
+    assert sum(tight.values()) == sum(whole.values()) and len(tight) < len(whole) / 3
+    assert (tight["abcd"], tight["щ"], tight["и"]) == (9, 1, 1)
+
+
 def test_without_toxic_labels_all_score_zero_and_an_empty_table_stays_empty(spark):
     docs, nothing = documents(spark, numbered(["idiot", None])), documents(spark, [])
     assert rows_of(fit_toxicity(docs, labels(spark, [(0, 0)])).score(docs)) == [(0, 0), (1, 0)]
