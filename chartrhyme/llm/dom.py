@@ -5,6 +5,7 @@ from bisect import bisect
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 # Kinds of HTML element, by what they mean for the visible text.
 _BLOCKS = frozenset(
@@ -33,15 +34,24 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Words by which tags, classes, ids and roles announce page furniture or the main text.
-_FURNITURE = re.compile(
-    r"\b(?:ads?|adv|nav|side|rail|foot|tags|aside|form|dialog|alert|search|login|pager)\b"
-    r"|advert|adsby|adslot|adbox|sponsor|promo|banner|menu|navbar|navig|topbar|toolbar|masthead"
-    r"|header|footer|contentinfo|sidebar|complementary|widget|crumb|pagination|cookie|consent|gdpr"
-    r"|notice|popup|modal|overlay|legal|copyright|disclaimer|comment|discuss|disqus|repl[yi]"
-    r"|respond|related|recommend|teaser|trending|popular|share|sharing|social|newsletter|subscri"
-    r"|signup"
+# Words by which tags, classes, ids and roles announce page furniture. Those of the second kind are
+# also what a section of an article may be about. Either may be glued to words for a place or a box.
+_ROLE_WORDS = (
+    r"ads?|adv|advert\w*|adsby\w+|sponsor(?:s|ed)?|promo(?:s|tions?)?|banners?"
+    r"|menus?|nav|navigation|topbar|toolbar|(?:bread)?crumbs?|pager|pagination"
+    r"|masthead|header|foot|footer|contentinfo|side|rail|aside|complementary|widgets?|teasers?|tags"
+    r"|cookies?|consent|gdpr|notices?|alert|dialog|popup|modal|overlay|copyright|disclaimer"
+    r"|comments?|disqus|reply|replies|respond"
+    r"|newsletter|subscribe|subscription|signup|login|search|form"
 )
+_TOPIC_WORDS = r"legal|discuss(?:ions?)?|related|recommend\w*|trending|popular|share|sharing|social"
+_PLACES = "site|page|main|top|bottom|left|right|sub|user|post"
+_BOXES = "bar|box|list|area|wrap|wrapper|links|posts|buttons|slot|unit|section|container|block|form"
+_ROLE, _TOPIC = (
+    re.compile(rf"\b(?:{_PLACES})?(?:{words}){{1,2}}(?:{_BOXES})?\b")
+    for words in (_ROLE_WORDS, _TOPIC_WORDS)
+)
+_LAYOUT = re.compile(rf"\b(?:{_PLACES}|{_BOXES})\b")
 _MAIN = re.compile(r"\b(?:article|main|content|post|entry|story|body|text|prose)\b")
 # Words with which furniture tends to open, in English, German, French and Spanish.
 _FURNITURE_CUE = re.compile(
@@ -75,29 +85,57 @@ class Page:
     title: str = ""
 
 
-def _hint(names: str) -> str:
-    words = " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", names)).lower()
-    return "furniture" if _FURNITURE.search(words) else "main" if _MAIN.search(words) else ""
+def _words(names: str) -> str:
+    return " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", names)).lower()
+
+
+def _hint(tag: str, classes: str = "", anchor: str = "") -> str:
+    """What an element's names announce: `furniture`, the `main` text, or nothing.
+
+    Ids, and the classes of sections, often name a subject, as in `social-policy`. If they hold a
+    word for furniture all the same, the element is `doubtful`.
+    """
+    roles, subject = _words(f"{tag} {classes}"), _words(anchor)
+    is_section = tag == "section"
+    is_phrase = is_section and _LAYOUT.sub("", _ROLE.sub("", subject)).strip()
+    if _ROLE.search(roles if is_phrase else f"{roles} {subject}"):
+        return "furniture"
+    if _TOPIC.search(roles):
+        return "doubtful" if is_section else "furniture"
+    if _TOPIC.search(subject) or _ROLE.search(subject):
+        return "doubtful"
+    return "main" if _MAIN.search(f"{roles} {subject}") else ""
 
 
 _TAG_HINTS = {tag: _hint(tag) for tag in _BLOCKS}
 
 
+class _Open(NamedTuple):
+    """An element that has not ended yet: its nearest block `node`, and what its text inherits."""
+
+    tag: str
+    node: int
+    is_link: bool = False
+    is_hidden: bool = False
+    is_inline_furniture: bool = False
+
+
 class _TreeBuilder:
     """Follows start and end tags as leniently as a browser: unclosed and stray ones do no harm."""
 
     def __init__(self) -> None:
         self.page = Page()
-        self._open = [("#root", 0, False, False)]
+        self._open = [_Open("#root", 0)]
         self._places: dict[str, list[int]] = defaultdict(lambda: [0])
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._plain_chars = 0
 
     def text(self, raw: str) -> None:
-        *_, is_link, is_hidden = self._open[-1]
-        if not is_hidden:
+        if not (around := self._open[-1]).is_hidden:
             self._pieces.append(piece := unescape(raw))
-            self._link_chars += len(piece.strip()) * is_link
+            chars = len(piece.strip())
+            self._link_chars += chars * around.is_link
+            self._plain_chars += chars * (not around.is_inline_furniture)
 
     def start(self, tag: str, raw_attributes: str) -> None:
         if tag in _BLOCKS or tag in _BREAKS:
@@ -106,31 +144,38 @@ class _TreeBuilder:
             return
         if tag in _BLOCKS:
             self._imply_ends(tag)
-        _, node, is_link, is_hidden = self._open[-1]
+        _, node, is_link, is_hidden, is_furniture = self._open[-1]
         attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(raw_attributes)}
         is_hidden = is_hidden or tag in _NOT_PROSE or "hidden" in attributes
         is_hidden = is_hidden or bool(_INVISIBLE.search(attributes.get("style", "")))
+        classes, role, anchor = (attributes.get(name, "") for name in ("class", "role", "id"))
+        is_named = classes or role or anchor
+        hint = _hint(tag, f"{classes} {role}", anchor) if is_named else _TAG_HINTS.get(tag, "")
         if tag in _BLOCKS:
-            names = [attributes[name] for name in ("class", "id", "role") if name in attributes]
-            hint = _hint(" ".join([tag, *names])) if names else _TAG_HINTS[tag]
             node = self._add(node, tag, hint)
+        is_furniture = tag not in _BLOCKS and (is_furniture or hint == "furniture")
+        is_link = is_link or (tag == "a" and "href" in attributes)
         self._places[tag].append(len(self._open))
-        self._open.append((tag, node, is_link or (tag == "a" and "href" in attributes), is_hidden))
+        self._open.append(_Open(tag, node, is_link, is_hidden, is_furniture))
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _BREAKS:
             self.end_block()
         place = self._places[tag][-1]
-        _, node, _, is_hidden = self._open[place]
-        if place and (tag in _BLOCKS or is_hidden or node == self._open[-1][1]):
+        opened = self._open[place]
+        if place and (tag in _BLOCKS or opened.is_hidden or opened.node == self._open[-1].node):
             self._close_from(place)
 
     def end_block(self) -> None:
+        """Close the running text. Inline furniture that fills a block counts as a box around it."""
         if text := " ".join("".join(self._pieces).split()):
-            block = self.page.nodes[self._add(self._open[-1][1], "#text", "")]
+            parent = self._open[-1].node
+            if not self._plain_chars:
+                parent = self._add(parent, "div", "furniture")
+            block = self.page.nodes[self._add(parent, "#text", "")]
             block.text, block.chars, block.blocks = text, len(text), 1
             block.link_chars = min(self._link_chars, len(text))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._plain_chars = [], 0, 0
 
     def _add(self, parent: int, tag: str, hint: str) -> int:
         nodes = self.page.nodes
@@ -139,7 +184,7 @@ class _TreeBuilder:
 
     def _imply_ends(self, tag: str) -> None:
         paragraph = self._places["p"][-1]
-        if paragraph and self._open[paragraph][3] == self._open[-1][3]:
+        if paragraph and self._open[paragraph].is_hidden == self._open[-1].is_hidden:
             self._close_from(paragraph)
         if tag in _IMPLIED_ENDS:
             ended, container = (max(self._places[t][-1] for t in ts) for ts in _IMPLIED_ENDS[tag])
@@ -152,7 +197,10 @@ class _TreeBuilder:
 
 
 def parse(html: str) -> Page:
-    """Read any text as HTML. Blocks have their references decoded and white space collapsed."""
+    """Read any text as HTML. Blocks have their references decoded and white space collapsed.
+
+    A name stays `doubtful` only inside an element that announces the main text.
+    """
     builder, at = _TreeBuilder(), 0
     while found := _MARKUP.search(html, at):
         if found.start() > at:
@@ -171,7 +219,11 @@ def parse(html: str) -> Page:
     builder.end_block()
 
     nodes = builder.page.nodes
-    nodes[0].end = len(nodes)
+    nodes[0].end, in_main = len(nodes), [False]
+    for node in nodes[1:]:
+        if node.hint == "doubtful" and not in_main[node.parent]:
+            node.hint = "furniture"
+        in_main.append(in_main[node.parent] or node.hint == "main")
     for node in nodes[:0:-1]:
         parent = nodes[node.parent]
         parent.chars += node.chars
@@ -182,10 +234,12 @@ def parse(html: str) -> Page:
 
 
 def _zone(node: Node, around: str, page_chars: int) -> str:
-    """Where a node lies: in page `furniture`, in the `main` part, in an `inset` of it, or none.
+    """Where a node lies: in `furniture`, the `main` part, an `inset` or `doubtful` part of it.
 
     A furniture name on most of the page belongs to a wrapper, and a header in the main part to it.
     """
+    if node.hint == "doubtful" and around == "main":
+        return node.hint
     if node.hint != "furniture":
         return around or node.hint
     if around == "main":
@@ -217,7 +271,7 @@ def _in_furniture(nodes: list[Node], headline: int) -> list[bool]:
     return inside
 
 
-def _core(nodes: list[Node], headline: int) -> int:
+def _core(nodes: list[Node], headline: int, zones: list[str]) -> int:
     """The element with most running text close beneath it, preferring that near the headline."""
     near = max(nodes[headline].parent, 0)
     while near and nodes[near].blocks <= 1:
@@ -227,7 +281,8 @@ def _core(nodes: list[Node], headline: int) -> int:
         in_main[place] = in_main[node.parent] or node.hint == "main"
         if node.text:
             is_near = near < place < nodes[near].end
-            trust = 0.001**is_furniture * 5 ** in_main[place] * 10**is_near
+            is_suspect = is_furniture or zones[place] == "doubtful"
+            trust = 0.001**is_suspect * 5 ** in_main[place] * 10**is_near
             holder = node.parent if nodes[node.parent].blocks > 1 else nodes[node.parent].parent
             merits[max(holder, 0)] += trust * (node.chars - node.link_chars)
     return merits.index(max(merits))
@@ -245,12 +300,13 @@ def node_features(page: Page) -> list[tuple[str, ...]]:
     for node in nodes[1:]:
         zones.append(_zone(node, zones[node.parent], nodes[0].chars))
     headline = _headline(page, zones)
-    story = core = _core(nodes, headline)
+    story = core = _core(nodes, headline, zones)
     while headline and not story <= headline < nodes[story].end:
         story = nodes[story].parent
     landmarks = [(place, nodes[place].end) for place in (core, story, headline)]
     in_furniture = _in_furniture(nodes, headline)
     has_layout = any(node.hint or node.tag in ("div", "table") for node in nodes)
+    with_prose = {n.parent for n in nodes if n.tag in ("p", "#text") and n.chars > n.link_chars}
 
     features, cue = [], False
     for place in range(len(nodes) - 1, -1, -1):
@@ -263,10 +319,11 @@ def node_features(page: Page) -> list[tuple[str, ...]]:
         links = bisect((0.01, 0.25, 0.5, 0.8), node.link_chars / max(node.chars, 1))
         block_size = bisect((15, 40, 100), node.chars / max(node.blocks, 1))
         is_central = to_core in ("is", "holds") or to_headline in ("is", "holds")
+        doubt = (to_story, links, place in with_prose) if node.hint == "doubtful" else ""
         features.append(
             (
                 f"tag {node.tag}",
-                f"hint {node.hint} {to_core if is_central else ''} {to_headline == 'holds'}",
+                f"hint {node.hint} {to_core if is_central else doubt} {to_headline == 'holds'}",
                 f"links {links} {shape}",
                 f"block size {block_size} {shape}",
                 f"place {to_core} {to_story} {in_furniture[place]}",

@@ -63,6 +63,35 @@ def test_text_blocks(html, blocks):
     assert [node.text for node in parse(html).nodes if node.text] == blocks
 
 
+@pytest.mark.parametrize(
+    "opening, hint",
+    [
+        *((f"section id={name}", "") for name in ("shareholders", "correspondence", "formation")),
+        *((f"section id={name}", "doubtful") for name in ("legal-history", "cookie-recipes")),
+        *((f"section id={name}", "furniture") for name in ("comments", "comment-list")),
+        *((f"div class={name}", "furniture") for name in ("sitefooter", "shareBar", "ad-300x250")),
+        ("div id=discussion", "doubtful"),
+        ("span class=advert", "furniture"),
+    ],
+)
+def test_names_are_read_in_whole_words(opening, hint):
+    assert parse(f"<article><{opening}>text").nodes[2].hint == hint
+
+
+def test_what_a_doubtful_name_means_is_learned_from_the_labelled_pages(spark):
+    def page(seed, name):
+        html, text = made_up_page(seed)
+        section = f"<section id={name}><h2>Part {seed}</h2><p>It goes on.</p></section>"
+        links = f"<section id={name}><a href=/>Send</a> <a href=/>Print</a></section>"
+        ending = f"{section}<span class=advert>Buy now</span>{links}</article>"
+        return html.replace("</article>", ending), f"{text}\nPart {seed}\nIt goes on."
+
+    trained = fit_extractor(frame(spark, LABELLED, [page(i, "share-prices") for i in range(60)]))
+    cases = [page(100, "social-policy"), page(101, "legal-history"), page(102, "discussion")]
+    found = trained.extract(pages(spark, [(i, None, html) for i, (html, _) in enumerate(cases)]))
+    assert rows_of(found, "page_id", "text") == [(i, text) for i, (_, text) in enumerate(cases)]
+
+
 def test_omitted_end_tags_make_siblings():
     nodes = parse("<ul><li><p>a<p>b<li>c<ul><li>d</ul></ul>").nodes
     assert [node.depth for node in nodes if node.text] == [4, 4, 3, 5]
