@@ -137,12 +137,18 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mixed corpus: each document once per copy, with `epoch` set to count them from 0."""
+        """The mixed corpus: each document once per copy, with `epoch` set to count them from 0.
+
+        If the documents have a column of that name, it stays, and the count gets underscores added.
+        """
+        epoch = "epoch"
+        while epoch in map(str.lower, self.docs.columns):
+            epoch += "_"
         name = "_" * max(map(len, self.docs.columns)) + "plan"
         plans = self.plans.select(F.struct("origin", "plan").alias(name))
         planned = self.docs.join(plans, _origin() == F.col(name).origin)
         slots = F.array_repeat(F.lit(0), _copies(self.key, F.col(name).plan).cast("int"))
-        return planned.withColumn("epoch", F.explode(F.transform(slots, lambda _, i: i))).drop(name)
+        return planned.withColumn(epoch, F.explode(F.transform(slots, lambda _, i: i))).drop(name)
 
 
 def mix_sources(

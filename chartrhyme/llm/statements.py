@@ -1,4 +1,4 @@
-"""Results of corpus jobs in plain DuckDB SQL, by brute force, as a specification to test against."""
+"""Results of corpus jobs in plain DuckDB SQL, as a specification to test against."""
 
 _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"

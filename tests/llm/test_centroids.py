@@ -19,7 +19,8 @@ def plain_clusters(rows, dimensions, count=8, rounds=10):
     kept = [
         (vec_id, [math.floor(1024 * x) for x in vector])
         for vec_id, vector in rows
-        if len(vector or []) == dimensions and None not in vector and all(map(math.isfinite, vector))
+        if len(vector or []) == dimensions
+        if None not in vector and all(map(math.isfinite, vector))
     ]
 
     def lot(row):

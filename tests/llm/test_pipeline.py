@@ -9,7 +9,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import frame, rows_of
 
 QUESTION = prose(50, 30)
-CLEAN = [(doc_id, prose(doc_id, 300), "ab"[doc_id % 2]) for doc_id in range(10)]
+CLEAN = [(i, f"{prose(i, 300)} 3.14159265358979323846", "ab"[i % 2]) for i in range(10)]
 PLANTED = [
     (20, "### ".join(prose(20, 100).split()), "a"),
     (21, CLEAN[0][1].replace(" ", "  "), "b"),
@@ -20,7 +20,7 @@ PLANTED = [
 
 def write_tables(spark, folder, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.withColumn("epoch", F.lit("mine")).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id long, text string", [(0, QUESTION)]).write.parquet(
         f"{folder}/benchmark.parquet"
     )
@@ -47,7 +47,7 @@ def test_each_stage_acts_on_its_case_and_leaves_the_rest(spark, tmp_path):
 
     copies = dict(mixed.groupBy("doc_id").count().collect())
     assert [copies[doc_id] for doc_id in (1, 3, 23, 910)] == [3] * 4
-    assert mixed.drop("epoch").subtract(redacted).isEmpty()
+    assert mixed.drop("epoch_").subtract(redacted).isEmpty()
 
 
 @pytest.mark.parametrize("rows", [[], CLEAN[:1] * 2])

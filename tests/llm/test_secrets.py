@@ -92,6 +92,12 @@ def test_redaction_replaces_overlapping_findings_once_and_nothing_else(spark, le
     assert rows_of(redacted, "doc_id", "text", "n_chars") == expected
 
 
+def test_long_numbers_are_not_redacted(spark, ledger):
+    numbers = "3.14159265358979323846, 6.0221407600000000e23 and 18446744073709551616"
+    redacted = redact_secrets(documents(spark, numbered([f"{numbers} {HEX}"])), ledger)
+    assert rows_of(redacted, "text") == [(f"{numbers} [SECRET]",)]
+
+
 def test_a_long_text_full_of_secrets_is_redacted_whole(spark, ledger):
     clear = "\N{ZERO WIDTH NO-BREAK SPACE}\U0001f600 " * 10
     redacted = redact_secrets(documents(spark, numbered([f"{clear}{HEX}" * 50_000])), ledger)
