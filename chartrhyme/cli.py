@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartrhyme.defaults import BATCH_SECONDS, LIVE_TOPICS, RT_SIZE
-from chartrhyme.functions.clock import is_on_days
+from chartrhyme.functions.clock import is_on_day
 from chartrhyme.operators.bars import clean_bars, minute_prices
 from chartrhyme.operators.history import read_history
 from chartrhyme.operators.index import WindowIndex
@@ -119,7 +119,7 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     if not child_names(spark, args.archive_dir):
         bars = clean_bars(read_table(spark, args.data_dir, "minute_bars"))
         MinuteArchive.create(bars, args.name, args.archive_dir, buckets=args.buckets)
-    ticks = read_table(spark, args.data_dir, "ticks").where(is_on_days(F.col("ts"), args.date))
+    ticks = read_table(spark, args.data_dir, "ticks").where(is_on_day(F.col("ts"), args.date))
     MinuteArchive(spark, args.name, args.archive_dir).load(args.date, minute_prices(ticks))
 
 
@@ -160,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_history_options(index)
     index.add_argument("--output-dir", required=True, help="new folder for the index")
 
-    nightly = commands.add_parser("nightly", help="add a day's trades to the archive and match them")
+    nightly = commands.add_parser("nightly", help="archive a day's trades and match them")
     nightly.set_defaults(action=_nightly)
     nightly.add_argument("date", type=date.fromisoformat, help="the day of the trades")
     nightly.add_argument("--data-dir", required=True, help="folder of the input tables")

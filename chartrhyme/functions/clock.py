@@ -42,9 +42,9 @@ def epoch_day(ts: Column) -> Column:
     return F.unix_date(ts.cast("date"))
 
 
-def is_on_days(ts: Column, first: date, last: date | None = None) -> Column:
-    """Whether a time falls on one day or a range of days, in a form that Parquet scans can apply."""
-    ends = f"{first} 00:00:00", f"{last or first} 23:59:59.999999"
+def is_on_day(ts: Column, day: date) -> Column:
+    """Whether a time falls on a day, in a form that Parquet scans can apply."""
+    ends = f"{day} 00:00:00", f"{day} 23:59:59.999999"
     return ts.between(*(F.expr(f"TIMESTAMP_NTZ '{end}'") for end in ends))
 
 

@@ -16,7 +16,7 @@ def _scores(values: np.ndarray, snapshot: np.ndarray) -> np.ndarray:
 
 
 def winner(scores: np.ndarray, *details: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The best window's `pos`, the number `scored`, its score and details; empty if none has one."""
+    """The best window's `pos`, the number `scored`, its score and details, if there is one."""
     pos = best_position(scores)
     scored = np.full(len(pos), np.count_nonzero(~np.isnan(scores)))
     return pos, scored, scores[pos], *(detail[pos] for detail in details)

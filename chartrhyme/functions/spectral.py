@@ -19,7 +19,7 @@ from chartrhyme.functions.shapes import SCALE_STEPS, TIE_DECIMALS, windows_of
 _EPSILON = np.finfo(float).eps
 _UNDERFLOW = 1e-290
 # An FFT correlation is off by about 13 log2(length) roundings of the product of its inputs' norms
-# (Percival, "Rapid Multiplication Modulo the Sum and Difference of Highly Composite Numbers", 2003).
+# (Percival, Mathematics of Computation 72, 2003).
 _FFT_ROUNDINGS = 512
 _VALUES_PER_SLAB = 2**20
 

@@ -7,7 +7,6 @@ could still be their series' best, and so finds the winner of the exhaustive sea
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
 from itertools import chain
 
 import numpy as np
@@ -55,7 +54,7 @@ def _tiles(series: Series, snapshots: DataFrame, blocks: DataFrame, size: int) -
     """Each row of `blocks` once per segment `live` of its snapshot, with the `price` under it."""
     keys, described = list(series.keys), ("rt_size", "live_lo", "live_hi")
     runs = series.runs.drop("ts").join(snapshots.select(*keys, *described), keys)
-    prices = replace(series, runs=runs, keys=(*keys, *described), fields=("price",), block_size=size)
+    prices = Series(runs, (*keys, *described), ("price",), size)
     segments = prices.last("rt_size").blocks()
     segments = segments.selectExpr(*keys, *described[1:], "block AS segment", "price AS live")
     past = prices.without_last("rt_size").blocks(after=f"(least(rt_size, {size}) - 1)")
@@ -114,9 +113,9 @@ def _rescore(block: pa.RecordBatch, tiles: Iterator[Tile]) -> Sequence[np.ndarra
 def screen_windows(series: Series, snapshots: DataFrame, size: int) -> DataFrame:
     """The windows at `pos` of a `block` of `size` starts that no other in the block rules out."""
     starts = "length - 2 * rt_size + 1"
-    numbered = snapshots.selectExpr("*", f"explode(sequence(0, ({starts} - 1) div {size})) AS block")
+    block = f"explode(sequence(0, ({starts} - 1) div {size})) AS block"
     windows = f"least({starts} - block * {size}, {size}) AS windows"
-    blocks = numbered.selectExpr(*series.keys, "block", windows)
+    blocks = snapshots.selectExpr("*", block).selectExpr(*series.keys, "block", windows)
     return _per_block(_tiles(series, snapshots, blocks, size), series.keys, _screen, _SCREENED)
 
 
@@ -131,7 +130,9 @@ def _with_times(series: Series, matches: DataFrame) -> DataFrame:
     return placed.groupBy(*matches.columns).agg(*(F.max(name).alias(name) for name in ends))
 
 
-def best_long_match(series: Series, snapshots: DataFrame, tile_size: int | None = None) -> DataFrame:
+def best_long_match(
+    series: Series, snapshots: DataFrame, tile_size: int | None = None
+) -> DataFrame:
     """Each series' best window wholly before its snapshot; no row if none has a score.
 
     `snapshots` has the columns of `latest_periods`. The result has the keys, `rt_size`, the place

@@ -104,7 +104,7 @@ class MinuteArchive:
         self.catch_up()
 
     def catch_up(self) -> None:
-        """Index and match the days whose bars are newer. This also finishes a load that broke off."""
+        """Index and match the days whose bars are newer. This also finishes a broken load."""
         bars, indexed, matched = self.bars.loads(), self.windows.loads(), self.matches.loads()
         if stale := [day for day, load in bars.items() if indexed.get(day, -1) < load]:
             with scratch_scope(self._spark):
@@ -177,10 +177,10 @@ class MinuteArchive:
     def _blocks(self, first_day: date, last_day: date) -> DataFrame:
         """The index rows of some consecutive days, led in by what is indexed before them."""
         size, day = self._size, F.col("bar_date")
-        bars = self.bars.read().where(day.between(first_day, last_day)).select("symb", "ts", "price")
+        bars = self.bars.read().where(day.between(first_day, last_day))
         earlier = materialize(self._latest(day < first_day))
         lead_in = earlier.select("symb", F.inline(F.arrays_zip("live.ts", "live.price")))
-        series = Series.from_bars(bars.union(lead_in))
+        series = Series.from_bars(lead_in.union(bars.select(*lead_in.columns)))
 
         own = f"int(block * {series.block_size} - first_idx)"
         opens_day = f"pos = {own} OR date(ts[pos]) != date(get(ts, pos - 1))"

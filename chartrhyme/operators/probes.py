@@ -155,8 +155,12 @@ def analog_dates(blocks: DataFrame, snapshots: DataFrame) -> DataFrame:
     earlier_bars = F.size(F.filter("ts", lambda ts: ts < snapshot["live_from"]))
     tiles = attach_probes(blocks, probes, ["symb"]).withColumn("bars", earlier_bars)
     scored = unfold(tiles, _scores_by_end("price", snapshot["shape"], "windows", "bars"))
-    groups = scored.groupBy(F.expr("ts[end] AS end_label"), F.expr("if(leads, symb, NULL) AS leader"))
-    sums = materialize(groups.agg(F.count("*").alias("windows"), F.sum("similarity").alias("total")))
+    placed = scored.selectExpr("ts[end] AS end_label", "if(leads, symb, NULL) AS leader", "*")
+    sums = materialize(
+        placed.groupBy("end_label", "leader").agg(
+            F.count("*").alias("windows"), F.sum("similarity").alias("total")
+        )
+    )
     leaders = sums.where(F.col("leader").isNotNull())
     best = top_per_key(leaders, ["leader"], best_first("end_label", score="total"))
     pooled = sums.groupBy("end_label").agg(

@@ -65,7 +65,7 @@ def concurrent_episodes(episodes: DataFrame, members: DataFrame) -> DataFrame:
     details = ("symb", "first_idx", "start_ts", "end_ts", "peak_similarity")
     own = materialize(episodes.select(*details))
     listed = materialize(grid_join(members, own, ["symb"], cell=(256, 256)))
-    sides = (listed.selectExpr("list_id", *(f"{n} AS {n}_{side}" for n in details)) for side in "ab")
+    sides = (listed.selectExpr("list_id", *(f"{n} AS {n}_{s}" for n in details)) for s in "ab")
     spans = (
         (epoch_micros(F.col(f"start_ts_{side}")), epoch_micros(F.col(f"end_ts_{side}")))
         for side in "ab"

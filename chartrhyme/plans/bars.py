@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import HIST_SIZE, RT_SIZE
-from chartrhyme.functions.clock import epoch_day, is_on_days
+from chartrhyme.functions.clock import epoch_day, is_on_day
 from chartrhyme.functions.columns import first_of, last_of
 from chartrhyme.operators import corrections, frames, quality
 from chartrhyme.operators.bars import clean_ticks, is_usable, last_prices, minute_prices, resample
@@ -124,15 +124,15 @@ def _feed_summaries(spark: SparkSession, data_dir: str, output_dir: str | None)
     summaries = FeedSummaries(spark, inputs.output_folder(spark, output_dir))
     ticks, received = read_table(spark, data_dir, "ticks"), F.col("received_at")
     if latest := ticks.agg(F.max(received).cast("date")).first()[0]:
-        summaries.add(ticks.where(~is_on_days(received, latest)))
-        summaries.add(ticks.where(is_on_days(received, latest)))
+        summaries.add(ticks.where(~is_on_day(received, latest)))
+        summaries.add(ticks.where(is_on_day(received, latest)))
     return summaries
 
 
 def approx_feed_trends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each hour of the trade feed; estimate weekly delays and symbols from them."""
+    """Sketch each hour of the trade feed, and estimate weekly delays and symbols from that."""
     return _feed_summaries(spark, data_dir, output_dir).trends()
 
 

@@ -18,8 +18,8 @@ FRAME = timedelta(minutes=5)
 @pytest.fixture(scope="module")
 def ticks():
     rng, start = random.Random(6), datetime(1969, 12, 31, 22)
-    seconds = [rng.uniform(0, 4 * 3600) for _ in range(700)]
-    seconds += [rng.randrange(0, 4 * 3600, 150) + rng.choice([0, 0, -1e-6, 1e-6]) for _ in range(400)]
+    seconds = [rng.uniform(0, 14_400) for _ in range(700)]
+    seconds += [rng.randrange(0, 14_400, 150) + rng.choice([0, 0, -1e-6, 1e-6]) for _ in range(400)]
     seconds += [7_000] * 40 + [7_000 + rng.uniform(0, 0.05) for _ in range(40)] + [7_300.02]
     volumes = [None, -3, 0, 1, 20, 2**33]
     rows = [
@@ -31,7 +31,8 @@ def ticks():
 
 def by_every_frame(ticks):
     for tick_id, symb, ts, price, _ in sorted(ticks):
-        held = [(p, max(v or 0, 0)) for _, s, at, p, v in ticks if s == symb and ts - FRAME < at <= ts]
+        own = (tick[2:] for tick in ticks if tick[1] == symb)
+        held = [(p, max(volume or 0, 0)) for at, p, volume in own if ts - FRAME < at <= ts]
         volume = sum(weight for _, weight in held)
         vwap = math.fsum(p * weight for p, weight in held) / volume if volume else None
         yield tick_id, symb, ts, price, len(held), volume, vwap and pytest.approx(vwap, rel=1e-13)

@@ -77,7 +77,8 @@ def test_touching_episodes_meet_once_however_many_lists_their_symbols_share(spar
         ],
     )
     lists = [(1, "A"), (1, "B"), (2, "B"), (2, "A"), (3, "C")]
-    assert rows_of(concurrent_episodes(episodes, frame(spark, "list_id long, symb string", lists))) == [
+    members = frame(spark, "list_id long, symb string", lists)
+    assert rows_of(concurrent_episodes(episodes, members)) == [
         ("A", 0, "B", 3, at(1), at(1), 0.88),
         ("A", 7, "B", 3, at(1), at(2), 0.85),
     ]

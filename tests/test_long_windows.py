@@ -26,7 +26,8 @@ def exhaustive_scores(past, live):
         return np.floor((values - values.min()) / np.ptp(values) * 1e6)
 
     windows = np.lib.stride_tricks.sliding_window_view(past, len(live))
-    return np.array([np.corrcoef(scaled(live), scaled(w))[0, 1] if np.ptp(w) else np.nan for w in windows])
+    scores = (np.corrcoef(scaled(live), scaled(w))[0, 1] if np.ptp(w) else np.nan for w in windows)
+    return np.fromiter(scores, float)
 
 
 PRICES = st.one_of(
@@ -80,7 +81,7 @@ def test_winners_equal_brute_force(spark, tile_size):
     snapshots = frame(
         spark,
         "symb string, length long, rt_size long, live_lo double, live_hi double",
-        [(symb, len(p), size, p[-size:].min(), p[-size:].max()) for symb, (p, size) in cases.items()],
+        [(symb, len(p), n, p[-n:].min(), p[-n:].max()) for symb, (p, n) in cases.items()],
     )
     expected = []
     for symb, (prices, size) in sorted(cases.items()):

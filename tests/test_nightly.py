@@ -113,7 +113,8 @@ def test_a_load_that_breaks_off_is_finished_in_a_new_catalog(
 
 def test_a_batch_of_any_size_is_joined_without_moving_the_index(spark, tmp_path, archive):
     live = {"ts": [datetime(2024, 1, 3)] * SIZE, "price": [1.0, 3.0, 2.0, 5.0, 4.0]}
-    schema = "symb string, stored_bars long, live struct<ts array<timestamp_ntz>, price array<double>>"
+    bars = "struct<ts array<timestamp_ntz>, price array<double>>"
+    schema = f"symb string, stored_bars long, live {bars}"
     snapshots = frame(spark, schema, [(symb, 300, live) for symb in ("HOT", "SLOW", "OTHER")])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = executed_operators(archive.search(snapshots, before=date(2024, 1, 3)))

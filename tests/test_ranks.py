@@ -29,13 +29,13 @@ def plain_kendall(first, second):
     return sum(a * b for a, b in zip(x, y)) / math.sqrt(untied) if untied else math.nan
 
 
-TIED_PRICES = st.sampled_from([1.0, 2.0, 2.5, 3.0, 1e300])
+PRICES = st.sampled_from([1.0, 2.0, 2.5, 3.0, 1e300])
 
 
 @pytest.mark.parametrize(
     ("sliding", "plain"), [(ranks.spearman, plain_spearman), (ranks.kendall, plain_kendall)]
 )
-@given(st.lists(TIED_PRICES, min_size=8, max_size=30), st.lists(TIED_PRICES, min_size=2, max_size=8))
+@given(st.lists(PRICES, min_size=8, max_size=30), st.lists(PRICES, min_size=2, max_size=8))
 def test_sliding_scores_equal_those_of_each_window_alone(sliding, plain, past, live):
     expected = [plain(live, window) for window in brute_force.windows(past, len(live))]
     assert sliding(np.array(past), np.array(live)) == pytest.approx(expected, nan_ok=True)

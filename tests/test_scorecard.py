@@ -24,8 +24,8 @@ def test_every_level_covers_all_trials_and_the_bands_equal_the_calibration(trial
     card = materialize(scorecard(trials))
     totals = dict(card.groupBy("total_level").sum("trial_count").collect())
     assert totals == dict.fromkeys(range(8), trials.count())
-    bands = calibration(trials)
-    assert_same_table(card.where("total_level = 6").select(bands.columns).toArrow(), bands.toArrow())
+    bands = calibration(trials).toArrow()
+    assert_same_table(card.where("total_level = 6").select(bands.column_names).toArrow(), bands)
 
 
 def test_chosen_levels_are_those_rows_of_the_whole_cube(trials):

@@ -4,7 +4,6 @@ import math
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -35,7 +34,8 @@ def assert_trends_hold(trends, ticks):
     rows = trends.collect()
     assert sorted(row.hour_start for row in rows) == sorted(ticks.hour.unique())
     for row in rows:
-        assert_describes(row, ticks[ticks.hour.between(row.hour_start - 167 * HOUR, row.hour_start)])
+        in_week = ticks.hour.between(row.hour_start - 167 * HOUR, row.hour_start)
+        assert_describes(row, ticks[in_week])
         own, before = ({*ticks.symb[ticks.hour == row.hour_start - n * HOUR]} for n in (0, 1))
         slack = math.ceil(0.03 * len(own | before)) if before else 0
         assert abs(row.shared_symbols - len(own & before)) <= slack
@@ -56,7 +56,8 @@ def assert_turnover_holds(turnover, ticks):
 def busy_feed(tmp_path_factory):
     rng, count = np.random.default_rng(8), 400_000
     hours = rng.choice([0, 1, 2, 30, 167, 168, 169, 400], count)
-    received = np.datetime64("2024-01-01T20", "us") + (hours * 3600 + np.arange(count) % 3600) * 10**6
+    seconds = hours * 3600 + np.arange(count) % 3600
+    received = np.datetime64("2024-01-01T20", "us") + seconds * 10**6
     columns = {
         "tick_id": np.arange(count),
         "symb": (rng.integers(0, 60_000, count) + 150 * hours).astype(str),
