@@ -186,7 +186,8 @@ class MinuteArchive:
         opens_day = f"pos = {own} OR date(ts[pos]) != date(get(ts, pos - 1))"
         starts = f"filter(sequence({own}, size(ts) - 1), pos -> {opens_day})"
         cut = series.blocks(before=size - 1).selectExpr("*", f"{starts} AS starts")
-        days = cut.selectExpr("*", "posexplode(starts) AS (nth, start)").selectExpr(
+        # The inner generator would add a filter that stitches the block anew for each of its bars.
+        days = cut.selectExpr("*", "posexplode_outer(starts) AS (nth, start)").selectExpr(
             "*",
             "coalesce(get(starts, nth + 1), size(ts)) AS stop",
             f"greatest(start - {size - 1}, 0) AS lead_from",

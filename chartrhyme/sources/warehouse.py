@@ -12,8 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartrhyme.session import setting
 from chartrhyme.sources.folders import child_names, exists, write_json
 
+_OPEN_FILES_PER_TASK = 8
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -67,7 +70,9 @@ class DayTable:
         writer = rows.withColumn("load_id", F.lit(load)).write.partitionBy("load_id", self._day)
         if self._bucket_keys:
             writer = writer.bucketBy(self._buckets, *self._bucket_keys)
-        writer.saveAsTable(self.name, "parquet", "append")
+        # A task that can keep its few files open need not sort its rows by day.
+        with setting(self._spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK):
+            writer.saveAsTable(self.name, "parquet", "append")
         write_json(self._spark, self._seal(load), {})
         self._drop_outdated()
 
