@@ -28,14 +28,12 @@ from chartrhyme.functions.scoring import winner
 from chartrhyme.functions.shapes import SCALE_STEPS, Shapes, scale_to_steps, windows_of
 from chartrhyme.operators.corrections import apply_corrections
 from chartrhyme.operators.series import Series, bars_from, window_place, window_positions
-from chartrhyme.session import input_bytes, setting, task_count
+from chartrhyme.session import setting, task_count
 from chartrhyme.sources.folders import read_json, write_json
 from chartrhyme.sources.scratch import materialize
-from chartrhyme.sources.stored import BUCKETS, KeyedTable, bucket_of
+from chartrhyme.sources.stored import KeyedTable, bucket_count, bucket_of
 
 _STEP_TYPE = np.dtype("<i4")
-_HISTORY_BYTES_PER_BUCKET = 8 * 1024 * 1024
-_MAX_BUCKETS = 16_384
 _BLOCKS_PER_FILE = 256
 _OPEN_FILES_PER_TASK = 8
 
@@ -104,11 +102,11 @@ class WindowIndex:
         cls, history: Series, path: str, size: int = RT_SIZE, is_compact: bool = False
     ) -> WindowIndex:
         """Scale and store all windows of a history that is keyed by `symb`."""
-        spark, wanted = history.runs.sparkSession, input_bytes(history.runs)
+        spark = history.runs.sparkSession
         layout = {
             "size": size,
             "time_type": history.runs.schema["ts"].dataType.elementType.simpleString(),
-            "buckets": min(max(wanted // _HISTORY_BYTES_PER_BUCKET, BUCKETS), _MAX_BUCKETS),
+            "buckets": bucket_count(history.runs),
             "is_compact": is_compact,
         }
         index = cls(spark, path, **layout)

@@ -15,7 +15,7 @@ from chartrhyme.operators.windows import scaled_snapshot_bars
 from chartrhyme.plans import inputs
 from chartrhyme.sources.catalog import read_table, write_table
 from chartrhyme.sources.scratch import materialize
-from chartrhyme.sources.stored import KeyedTable, bucket_of
+from chartrhyme.sources.stored import KeyedTable, bucket_count, bucket_of
 from chartrhyme.sources.wide_json import read_files
 
 
@@ -37,14 +37,14 @@ def history_roll_forward(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the live bars into the stored history, and drop the bars that have grown too old."""
+    history = inputs.daily_history(spark, data_dir)
     table = KeyedTable(
         spark,
         inputs.output_folder(spark, output_dir),
         "symb string, label string, price double, origin string",
         ["symb"],
-        bucket_of("symb"),
+        bucket_of("symb", bucket_count(history.runs)),
     )
-    history = inputs.daily_history(spark, data_dir)
     table.replace(labelled_bars(history).withColumn("origin", F.lit("unchanged")))
     snapshots = materialize(inputs.snapshots(spark, data_dir))
     too_long = history.runs.where(F.col("length") > HIST_SIZE)

@@ -21,6 +21,7 @@ from chartrhyme.sources.catalog import read_table
 from chartrhyme.sources.documents import ReportDocuments
 from chartrhyme.sources.report_csv import ReportFolder, read_report, write_report
 from chartrhyme.sources.scratch import materialize
+from chartrhyme.sources.stored import bucket_count
 from chartrhyme.streaming.service import report_backlog
 
 
@@ -96,7 +97,8 @@ def report_documents_upsert(
         batch=["batch_start"],
     )
     reports.publish(rows, replaced=reports.read(), trigger=0)
-    documents, batches = ReportDocuments(spark, f"{folder}/documents"), reports.batch_folders()
+    documents = ReportDocuments(spark, f"{folder}/documents", bucket_count(reports.read()))
+    batches = reports.batch_folders()
     half = len(batches) // 2
     for load in (batches[half:], batches[:half]):
         documents.load(reports.read(load))

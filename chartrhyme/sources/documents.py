@@ -11,18 +11,24 @@ _KEYS = ["symb", "version"]
 
 
 class ReportDocuments:
-    """A keyed table that takes the service's batches in any order, and any number of times."""
+    """A keyed table that takes the service's batches in any order, and any number of times.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Each version has `buckets` partitions of its own, and a load reads and writes only those that
+    it has reports for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int):
         schema = f"batch_start timestamp_ntz, {report_schema()}"
-        self._table = KeyedTable(spark, path, schema, _KEYS, bucket_of("version"))
+        part = F.xxhash64("version", bucket_of("symb", buckets))
+        self._table = KeyedTable(spark, path, schema, _KEYS, part)
 
     def load(self, batches: DataFrame) -> None:
         """Replace all rows of each symbol and version for which `batches` has a newer report."""
         batches = materialize(batches)
+        touched = self._table.read(self._table.parts_of(batches))
         offered, stored = (
             rows.groupBy(*_KEYS).agg(F.max("batch_start").alias(name))
-            for rows, name in ((batches, "batch_start"), (self.read(), "stored_start"))
+            for rows, name in ((batches, "batch_start"), (touched, "stored_start"))
         )
         is_newer = F.nvl(F.col("batch_start") > F.col("stored_start"), F.lit(True))
         winners = offered.join(stored, _KEYS, "left").where(is_newer)

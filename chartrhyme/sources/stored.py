@@ -14,13 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartrhyme.session import input_bytes
 from chartrhyme.sources.folders import child_names, hadoop_path, publish, read_json, write_json
 from chartrhyme.sources.scratch import materialize
 
-BUCKETS = 16
+_BYTES_PER_BUCKET = 8 * 1024 * 1024
+_LEAST_BUCKETS, _MOST_BUCKETS = 16, 16_384
+_VERSION = "version-"
 
 
-def bucket_of(column: str, buckets: int = BUCKETS) -> Column:
+def bucket_count(rows: DataFrame) -> int:
+    """The number of buckets for a table made from these rows, by the size of their input."""
+    return min(max(input_bytes(rows) // _BYTES_PER_BUCKET, _LEAST_BUCKETS), _MOST_BUCKETS)
+
+
+def bucket_of(column: str, buckets: int) -> Column:
     """A partition number from a hash of a column."""
     return F.pmod(F.xxhash64(column), F.lit(buckets))
 
@@ -47,21 +55,21 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
-class Partitions:
-    """Sub-folders that are replaced several at a time, as `<path>/<prefix><commit>/<name>`.
+class _Partitions:
+    """Sub-folders that are replaced several at a time, as `<path>/version-<commit>/<name>`.
 
     A commit lists in `_partitions.json` which commit holds the current version of each name. A
     version that this object wrote is removed one commit after it was replaced; those of earlier
     runs are never touched.
     """
 
-    def __init__(self, spark: SparkSession, path: str, prefix: str):
-        self._spark, self._path, self._prefix = spark, path, prefix
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._written: dict[int, set[str]] = {}
 
     def next_commit(self) -> int:
         """The number after that of the last commit."""
-        return max(_commits(self._spark, self._path, self._prefix), default=-1) + 1
+        return max(_commits(self._spark, self._path, _VERSION), default=-1) + 1
 
     def folders(self, before: float = math.inf) -> dict[str, str]:
         """The folder of each partition as it is, or as it was before the given commit."""
@@ -78,15 +86,15 @@ class Partitions:
             current.update(dict.fromkeys(made, commit))
             write_json(self._spark, f"{draft}/_partitions.json", current)
 
-        if publish(self._spark, self._path, f"{self._prefix}{commit}", write_and_list):
+        if publish(self._spark, self._path, f"{_VERSION}{commit}", write_and_list):
             self._expire(earlier)
             self._written[commit] = {name for name, holder in current.items() if holder == commit}
 
     def _folder(self, commit: int) -> str:
-        return f"{self._path}/{self._prefix}{commit}"
+        return f"{self._path}/{_VERSION}{commit}"
 
     def _listing(self, before: float) -> dict[str, int]:
-        commits = [n for n in _commits(self._spark, self._path, self._prefix) if n < before]
+        commits = [n for n in _commits(self._spark, self._path, _VERSION) if n < before]
         if not commits:
             return {}
         return read_json(self._spark, f"{self._folder(commits[-1])}/_partitions.json")
@@ -118,7 +126,7 @@ class KeyedTable:
     ):
         self.schema, self._keys, self._part = StructType.fromDDL(schema), list(keys), part
         self._spark, self._options = spark, options or {}
-        self._partitions = Partitions(spark, path, "version-")
+        self._partitions = _Partitions(spark, path)
 
     def parts(self, since: float = -math.inf, before: float = math.inf) -> list[int]:
         """The partitions from number `since` on that hold rows, or did before a commit."""
@@ -173,6 +181,15 @@ class KeyedTable:
         kept = self._fitted(self.read(parts, commit).join(keys, self._keys, "anti"))
         self.replace(kept.union(rows), parts, commit)
 
+    def exchange(self, old: DataFrame, new: DataFrame, commit: int) -> None:
+        """Put new rows in the place of stored ones, in just the partitions where the two differ."""
+        taken, given = (self._fitted(r).withColumn("n", F.lit(n)) for r, n in ((old, -1), (new, 1)))
+        balance = taken.union(given).groupBy(*self.schema.names).agg(F.sum("n").alias("n"))
+        changed = materialize(balance.where("n != 0"))
+        parts = self.parts_of(changed)
+        kept = self._fitted(self.read(parts, commit).join(changed, self._keys, "anti"))
+        self.replace(kept.union(self._fitted(changed.where("n > 0"))), parts, commit)
+
     def _fitted(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)
 

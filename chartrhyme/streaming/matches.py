@@ -29,7 +29,7 @@ class CurrentMatches:
             "symb string, last_label string, last_price double, start_label string,"
             " end_label string, similarity double",
             ["symb"],
-            bucket_of("symb"),
+            bucket_of("symb", index.buckets),
         )
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -50,8 +50,8 @@ class CurrentMatches:
 class _Timeline(ABC):
     """Entries that one batch of a symbol opens and a later one, `settled_in`, closes.
 
-    They are stored by the hour in which they were settled. To go over the batches from some hour on
-    again, as a late record demands, it is enough to read the entries that were unsettled then.
+    They are stored by the hour in which they were settled. A record has its own symbol's batches
+    gone over again from its batch on, for which the entries that were unsettled then are enough.
     """
 
     columns: str
@@ -78,13 +78,14 @@ class _Timeline(ABC):
     def _continue(self, unsettled: DataFrame, batches: DataFrame) -> DataFrame:
         """The unsettled entries and those of the batches after them."""
 
-    def _revise(self, _: DataFrame, hours: list[int], trigger: int) -> None:
-        since, kept = hours[0], self._matches.table
-        parts = self._entries.parts(since, before=trigger)
-        is_earlier = epoch_hour(F.col("batch_start")) < since
-        unsettled = self._entries.read(parts, before=trigger).where(is_earlier)
-        entries = self._continue(unsettled, kept.read(kept.parts(since)))
-        self._entries.replace(entries, parts, trigger)
+    def _revise(self, snapshots: DataFrame, hours: list[int], trigger: int) -> None:
+        kept, entries = self._matches.table, self._entries
+        starts = snapshots.groupBy("symb").agg(F.min("batch_start").alias("since"))
+        batches = kept.read(kept.parts(hours[0])).join(starts, "symb").where("batch_start >= since")
+        stored = entries.read(entries.parts(hours[0], trigger), trigger).join(starts, "symb")
+        old = stored.where("nvl(settled_in >= since, true)")
+        unsettled = old.where("batch_start < since").drop("since")
+        entries.exchange(old, self._continue(unsettled, batches), trigger)
 
 
 class MatchAlerts(_Timeline):

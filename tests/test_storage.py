@@ -72,12 +72,35 @@ def test_only_touched_partitions_are_rewritten_and_own_old_versions_expire(spark
     assert rows_of(opened().read()) == [("a", 4), ("bb", 1)]
 
 
+def test_an_exchange_rewrites_only_the_partitions_that_differ(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.col("value"))
+    table.replace(frame(spark, SCHEMA, [("a", 1), ("b", 2), ("c", 2), ("d", 3)]))
+    table.exchange(table.read().where("key < 'c'"), frame(spark, SCHEMA, [("a", 1), ("b", 4)]), 1)
+    assert rows_of(table.read()) == [("a", 1), ("b", 4), ("c", 2), ("d", 3)]
+    assert {path.name for path in tmp_path.glob("version-1/part=*")} == {"part=2", "part=4"}
+
+
+def test_documents_of_other_versions_are_neither_read_nor_written(spark, tmp_path):
+    def report(version):
+        line = datetime(2024, 1, 1), "A", None, "1", 1.0, "0", 2.0, version, 0.5
+        return frame(spark, f"batch_start timestamp_ntz, {report_schema()}", [line])
+
+    documents = ReportDocuments(spark, str(tmp_path), buckets=4)
+    documents.load(report("1"))
+    (earlier,) = tmp_path.rglob("*.parquet")
+    content = earlier.read_bytes()
+    earlier.write_text("made unreadable for the test")
+    documents.load(report("2"))
+    earlier.write_bytes(content)
+    assert rows_of(documents.read(), "version") == [("1",), ("2",)]
+
+
 def test_documents_keep_the_newest_batch_whatever_the_order_of_loads(spark, tmp_path):
     def batch(minute, labels):
         start = datetime(2024, 1, 1, 9, minute)
         return [(start, "A", None, label, 1.0, "0", 2.0, "9", 0.5) for label in labels]
 
-    documents = ReportDocuments(spark, str(tmp_path))
+    documents = ReportDocuments(spark, str(tmp_path), buckets=4)
     for rows in (batch(5, "129"), batch(10, "789"), batch(0, "349"), batch(10, "789")):
         documents.load(frame(spark, f"batch_start timestamp_ntz, {report_schema()}", rows))
     assert rows_of(documents.read()) == batch(10, "789")

@@ -12,10 +12,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartrhyme.operators.index import WindowIndex
+from chartrhyme.operators.series import Series
 from chartrhyme.plans import inputs, streams
 from chartrhyme.plans.sql import statement
 from chartrhyme.sources import report_csv
-from chartrhyme.sources.catalog import read_table
+from chartrhyme.sources.catalog import SCHEMAS, read_table
 from chartrhyme.sources.report_csv import REPORT_COLUMNS, ReportFolder, report_schema
 from chartrhyme.streaming import intake, kafka, matches, ticks
 from chartrhyme.streaming.drill import restart_drill
@@ -213,6 +214,23 @@ def test_empty_batches_write_nothing_and_a_late_record_revises_only_its_batch(sp
     assert superseded == [("trigger-3", "batch_start=2024-01-02 09%3A10%3A00")]
 
 
+def test_a_late_trade_leaves_other_symbols_and_later_hours_alone(spark, tmp_path):
+    def send(*trades):
+        times = [(symb, minute, NINE + timedelta(minutes=minute)) for symb, minute in trades]
+        rows = [(int(2 * at), symb, ts, ts, 1.0 + at * at % 7, 1) for symb, at, ts in times]
+        inbox.put(frame(spark, SCHEMAS["ticks"], rows))
+        job.start(inbox.feed).awaitTermination()
+
+    past = [(symb, NINE - timedelta(days=day), day % 3 + 1.0) for symb in "AB" for day in range(9)]
+    history = Series.from_bars(frame(spark, "symb string, ts timestamp_ntz, price double", past))
+    index, inbox = WindowIndex.build(history, f"{tmp_path}/ix", 3), Inbox(spark, tmp_path, "ticks")
+    job = ticks.TickMatches(index, f"{tmp_path}/out")
+    send(*(("A", at) for at in range(0, 30, 5)), *(("B", at) for at in range(1, 300, 5)))
+    send(("A", 7.5), ("B", 301))
+    rewritten = [len(list(tmp_path.glob(f"out/{t}/version-1/part=*"))) for t in ("bars", "matches")]
+    assert rewritten == [3, 2]
+
+
 def test_intake_takes_each_record_once_in_any_order_and_keeps_refusals(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     job = intake.SnapshotIntake(spark, f"{tmp_path}/out", LiveOptions(rt_size=3))
