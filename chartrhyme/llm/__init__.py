@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 Documents are DataFrames with an integer `doc_id` and a `text`; web pages have `page_id`, `url` and
-`html`. All operators share these rules, and their docstrings add the rest:
+`html`, and embeddings `vec_id` and `embedding`. All operators share these rules, and their
+docstrings add the rest:
 
 - A null text is an empty text, and every text is read whole.
 - A result per document has one row for each input row, also where ids are null or rows repeat.

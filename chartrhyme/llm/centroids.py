@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -183,11 +183,15 @@ def _page_assignments(centroids: np.ndarray, page: Page, stored: pa.RecordBatch)
     return [stored["vec_id"].flatten(), *page.nearest(centroids)]
 
 
+def _exact_sum(column: str) -> Column:
+    return F.sum(F.col(column).cast("decimal(28)"))
+
+
 def _moved(pages: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """One round: each centroid that has vectors moves to their mean, rounded down."""
     schema = "cell long, vectors long, total long"
     sums = _map_pages(pages.drop("vec_id"), partial(_page_sums, centroids), schema)
-    totals = sums.groupBy("cell").agg(F.sum(F.col("total").cast("decimal(28)")), F.sum("vectors"))
+    totals = sums.groupBy("cell").agg(_exact_sum("total"), F.sum("vectors"))
     moved = centroids.copy()
     for cell, total, count in totals.collect():
         moved.flat[cell] = int(total) // count
@@ -238,9 +242,9 @@ def cluster_vectors(
     schema = "vec_id long, cluster int, distance long"
     assignments = store(_map_pages(pages, partial(_page_assignments, centroids), schema))
     sizes, inertias = np.zeros((2, len(centroids)), np.int64)
-    measured = assignments.groupBy("cluster").agg(F.count("*"), F.sum("distance"))
+    measured = assignments.groupBy("cluster").agg(F.count("*"), _exact_sum("distance"))
     for cluster, size, inertia in measured.collect():
-        sizes[cluster], inertias[cluster] = size, inertia
+        sizes[cluster], inertias[cluster] = size, int(inertia)
     summary = {
         "cluster": np.arange(len(centroids), dtype=np.int32),
         "centroid": pa.array(list(centroids), pa.list_(pa.int64())),

@@ -97,13 +97,12 @@ def _query_terms(queries: DataFrame) -> DataFrame:
 
 
 def _blocks(asked: DataFrame, top: int, block_bytes: int) -> list[DataFrame]:
-    """Split stored queries so that a block's terms and results fit, or it is a single query."""
+    """Split stored queries so that each block's terms and results fit, but for its largest."""
     entries = (F.size("terms").cast("long") + top) * _ENTRY_BYTES
     size, count = entries + F.octet_length(F.array_join("terms", "")), 1
     while True:
         block = F.pmod(F.xxhash64("item_id"), count)
-        load = F.when(F.count("*") > 1, F.sum(size)).otherwise(0)
-        loads = dict(asked.groupBy(block).agg(load).collect())
+        loads = dict(asked.groupBy(block).agg(F.sum(size) - F.max(size)).collect())
         if (fullest := max(loads.values(), default=0)) <= block_bytes:
             return [asked.where(block == number) for number in sorted(loads)]
         count = math.ceil(1.1 * count * fullest / block_bytes)
