@@ -13,11 +13,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartrhyme.defaults import BATCH_SECONDS
 from chartrhyme.functions.clock import SECOND_MICROS, epoch_micros
 from chartrhyme.operators.skew import lookup_join
 from chartrhyme.sources.scratch import materialize
 
+VWAP_SECONDS = 300
 MAX_BUCKET_ROWS = 1_000_000
 
 
@@ -96,7 +96,7 @@ def trailing_sums(
 
 
 def trailing_vwap(
-    ticks: DataFrame, seconds: int = BATCH_SECONDS, max_bucket_rows: int = MAX_BUCKET_ROWS
+    ticks: DataFrame, seconds: int = VWAP_SECONDS, max_bucket_rows: int = MAX_BUCKET_ROWS
 ) -> DataFrame:
     """Give each stored clean trade the `tick_count`, `traded_volume` and `vwap` of its frame.
 
