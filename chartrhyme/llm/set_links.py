@@ -12,7 +12,7 @@ from chartrhyme.operators.graphs import connected_components
 from chartrhyme.operators.skew import grid_join
 
 _HUB_CELL = (32, 1)
-_SHINGLE_CELL = (256, 256)
+_SHINGLE_CELL = (64, 64)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
