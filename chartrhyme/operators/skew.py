@@ -135,14 +135,15 @@ def _grid_sizes(
 ) -> DataFrame | None:
     """Lane counts of the keys with the most pairs, or None if no key needs splitting.
 
-    The table is bounded: a key that misses the cut holds under 1/20,000 of all pairs.
+    A large key is split even if the other side lacks it, as its rows are shuffled all the same. The
+    table is bounded: a key that misses the cut holds under 1/20,000 of all pairs.
     """
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(
         right.select(*keys, F.lit(False))
     )
     sizes = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("is_left") / cell[0]).alias("rows"),
-        F.ceil(F.count_if(~F.col("is_left")) / cell[1]).alias("columns"),
+        F.greatest(F.ceil(F.count_if("is_left") / cell[0]), F.lit(1)).alias("rows"),
+        F.greatest(F.ceil(F.count_if(~F.col("is_left")) / cell[1]), F.lit(1)).alias("columns"),
     )
     rows, columns = F.col("rows"), F.col("columns")
     left_lanes = F.least(rows, F.lit(cells), F.ceil(F.sqrt(cells * rows / columns)))

@@ -53,6 +53,12 @@ def test_a_grid_join_gives_every_pair_once_and_spreads_them(spark):
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_hot_key_is_split_even_if_it_has_no_partner(spark):
+    others = skewed(spark, 200).where("symb != 'hot'")
+    grids = skew._grid_sizes(skewed(spark, 300), others, ["symb"], cell=(30, 30), cells=100)
+    assert rows_of(grids) == [("hot", 9, 1)]
+
+
 def test_a_lookup_join_lets_a_hot_key_be_split(spark, capsys):
     rows = skewed(spark, 30_000)
     thresholds = {
