@@ -43,12 +43,13 @@ from chartrhyme.llm.suffix_array import (
     scan_bucket,
     scan_heads,
 )
-from chartrhyme.operators.skew import lookup_join
+from chartrhyme.operators.skew import grid_join, lookup_join
 
 MIN_BYTES = 200
 BUCKET_SEGMENTS = 500
 
 _ROWS_PER_BATCH = 10_000
+_SEGMENT_CELL = (128, 256)
 
 
 def _digest(content: Column) -> Column:
@@ -142,7 +143,8 @@ def _occurrences(parents: DataFrame, min_bytes: int, slack: int, bucket_segments
     if not crowded.isEmpty():
         finer = _occurrences(buckets("left_semi"), min_bytes, slack // 6, bucket_segments)
         hits = hits.union(finer)
-    placed = segments.select("parent_id", "start", "segment_id").join(store(hits), "segment_id")
+    holders = segments.select("parent_id", "start", "segment_id")
+    placed = grid_join(holders, store(hits), ["segment_id"], _SEGMENT_CELL)
     return placed.selectExpr(
         "parent_id AS segment_id", "start + offset AS offset", "length", "is_head"
     )
