@@ -22,7 +22,7 @@ from chartrhyme.functions.columns import best_first, last_of, stretch
 from chartrhyme.functions.shapes import best_position
 from chartrhyme.functions.spectral import Tile, exact_scores, score_bounds, to_steps
 from chartrhyme.operators.series import Series
-from chartrhyme.operators.skew import grid_join, top_per_key
+from chartrhyme.operators.skew import top_per_key
 from chartrhyme.session import task_count
 from chartrhyme.sources.scratch import materialize
 
@@ -51,14 +51,21 @@ def latest_periods(series: Series, seconds: int) -> DataFrame:
 
 
 def _tiles(series: Series, snapshots: DataFrame, blocks: DataFrame, size: int) -> DataFrame:
-    """Each row of `blocks` once per segment `live` of its snapshot, with the `price` under it."""
+    """Each row of `blocks` once per segment `live` of its snapshot, with the `price` under it.
+
+    A series' blocks take turns in as many lanes as tasks, and each lane gets the segments.
+    """
     keys, described = list(series.keys), ("rt_size", "live_lo", "live_hi")
-    runs = series.runs.drop("ts").join(snapshots.select(*keys, *described), keys)
-    prices = Series(runs, (*keys, *described), ("price",), size)
+    lanes = task_count(series.runs)
+    last_lane = f"least((length - 2 * rt_size) div {size}, {lanes - 1}) AS last_lane"
+    runs = series.runs.drop("ts").join(snapshots.selectExpr(*keys, *described, last_lane), keys)
+    prices = Series(runs, (*keys, *described, "last_lane"), ("price",), size)
     segments = prices.last("rt_size").blocks()
-    segments = segments.selectExpr(*keys, *described[1:], "block AS segment", "price AS live")
+    lane = "explode(sequence(0, last_lane)) AS lane"
+    copies = segments.selectExpr(*keys, *described, "block AS segment", "price AS live", lane)
     past = prices.without_last("rt_size").blocks(after=f"(least(rt_size, {size}) - 1)")
-    paired = grid_join(blocks, segments, keys, cell=(4, 4))
+    in_lanes = blocks.withColumn("lane", F.col("block") % lanes)
+    paired = in_lanes.join(copies.hint("merge"), [*keys, "lane"])
     tiles = paired.withColumn("under", F.col("block") + F.col("segment")).join(
         past.selectExpr(*keys, "block AS under", "price").hint("merge"), [*keys, "under"]
     )
