@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartrhyme.functions.blockwise import Table, block_function, unfold
-from chartrhyme.functions.clock import epoch_hour, hour_or_open
+from chartrhyme.functions.clock import hour_or_open
 from chartrhyme.functions.columns import comparable, first_of, last_of
 from chartrhyme.operators import messages
 from chartrhyme.operators.index import WindowIndex
