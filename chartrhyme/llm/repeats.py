@@ -50,6 +50,8 @@ BUCKET_SEGMENTS = 500
 
 _ROWS_PER_BATCH = 10_000
 _SEGMENT_CELL = (128, 256)
+_SEGMENT = ("anchor", "segment_id", "before", "bytes", "periodic")
+_PLACES = ("starts", "ends", "heads")
 
 
 def _digest(content: Column) -> Column:
@@ -103,14 +105,26 @@ def _fetch(parents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _distinct(segments: DataFrame) -> DataFrame:
-    same = segments.groupBy("anchor", "segment_id", "before", "bytes", "periodic")
-    return same.agg(F.sum("copies").alias("copies"))
+    return segments.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"))
+
+
+def _by_bucket_size(segments: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """The stored segments whose anchor has at most `most` rows, and the others if there are any."""
+    large = store(segments.groupBy("anchor").count().where(F.col("count") > most).select("anchor"))
+    rows = segments.select(*_SEGMENT, "copies")
+    if large.isEmpty():
+        return rows, None
+    large = broadcast_if_small(large, 2 * ID_DIGITS)
+    return rows.join(large, "anchor", "left_anti"), rows.join(large, "anchor", "left_semi")
 
 
 def _scan(
-    distinct: DataFrame, scan: Callable[[Sequence[Segment]], Iterable[tuple]], schema: str
+    segments: DataFrame, scan: Callable[[Sequence[Segment]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Scan the bucket of each anchor. Every hit is a `segment_id` with the columns of `schema`."""
+    """Scan the bucket of each anchor. Every hit is a `segment_id` with the columns of `schema`.
+
+    One shuffle both gathers a bucket and brings its equal segments together.
+    """
     fields = StructType.fromDDL(f"segment_id binary, {schema}")
     layout = to_arrow_schema(fields)
 
@@ -121,33 +135,46 @@ def _scan(
         while some := list(islice(found, _ROWS_PER_BATCH)):
             yield record_batch(list(zip(*some)), layout)
 
-    return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(apply, fields)
+    buckets = _distinct(segments.repartition("anchor")).sortWithinPartitions("anchor")
+    return buckets.mapInArrow(apply, fields)
 
 
-def _occurrences(parents: DataFrame, min_bytes: int, slack: int, bucket_segments: int) -> DataFrame:
-    """Each occurrence of a repeat in the parents: `segment_id`, `offset`, `length`, `is_head`.
+def _covers(parents: DataFrame, min_bytes: int, slack: int, bucket_segments: int) -> DataFrame:
+    """The `segment_id`, repeated `spans` and `heads` of each parent that holds a repeat.
 
     Anchors are `slack` bytes shorter than a window. Without slack a bucket holds just one window.
     """
+    spark = parents.sparkSession
     cuts = partial(_recurring_cuts, parents, min_bytes, min_bytes - slack)
-    segments = _fetch(parents, store_result(parents.sparkSession, cuts))
-    distinct = store(_distinct(segments))
-    sizes = distinct.groupBy("anchor").count()
-    crowded = store(sizes.where((F.col("count") > bucket_segments) & (slack > 0)).select("anchor"))
-
-    def buckets(how: str) -> DataFrame:
-        return distinct.join(broadcast_if_small(crowded), "anchor", how)
-
-    scan = partial(scan_bucket, window=min_bytes)
-    hits = _scan(buckets("left_anti"), scan, "offset int, length int, is_head boolean")
-    if not crowded.isEmpty():
-        finer = _occurrences(buckets("left_semi"), min_bytes, slack // 6, bucket_segments)
-        hits = hits.union(finer)
+    segments = _fetch(parents, store_result(spark, cuts))
+    (small, large), crowded = _by_bucket_size(segments, bucket_segments), None
+    if large is not None:
+        thinned = store(_distinct(large))
+        if slack > 0:
+            thinned, crowded = _by_bucket_size(thinned, bucket_segments)
+        small = small.union(thinned)
+
+    schema = ", ".join(f"{name} array<int>" for name in _PLACES)
+    covers = _scan(small, partial(scan_bucket, window=min_bytes), schema)
+    if crowded is not None:
+        again = partial(_covers, crowded, min_bytes, slack // 6, bucket_segments)
+        finer = store_result(spark, again)
+        covers = covers.union(finer.select("segment_id", "spans.start", "spans.end", "heads"))
+    return _in_parents(segments, store(covers))
+
+
+def _in_parents(segments: DataFrame, covers: DataFrame) -> DataFrame:
+    """Move each segment's cover to all places at which it was cut, and join those that touch."""
     holders = segments.select("parent_id", "start", "segment_id")
-    placed = grid_join(holders, store(hits), ["segment_id"], _SEGMENT_CELL)
-    return placed.selectExpr(
-        "parent_id AS segment_id", "start + offset AS offset", "length", "is_head"
-    )
+    placed = grid_join(holders, covers, ["segment_id"], _SEGMENT_CELL)
+
+    def in_order(name: str) -> Column:
+        moved = F.transform(name, lambda at: at + F.col("start"))
+        return F.sort_array(F.flatten(F.collect_list(moved))).alias(name)
+
+    gathered = placed.groupBy(F.col("parent_id").alias("segment_id")).agg(*map(in_order, _PLACES))
+    spans = let(F.struct("starts", "ends"), lambda both: _merged(both.starts, both.ends))
+    return gathered.select("segment_id", spans.alias("spans"), "heads")
 
 
 def _forks(suffixes: DataFrame) -> DataFrame:
@@ -189,14 +216,11 @@ def _repeat_members(suffixes: DataFrame, min_bytes: int, bucket_segments: int) -
     """
     members, scan = [], partial(scan_heads, window=min_bytes)
     while True:
-        sizes = suffixes.groupBy("anchor").count()
-        crowded = store(sizes.where(F.col("count") > bucket_segments).select("anchor"))
-        crowded = broadcast_if_small(crowded, 2 * ID_DIGITS)
-        small = suffixes.join(crowded, "anchor", "left_anti")
+        small, crowded = _by_bucket_size(suffixes, bucket_segments)
         members.append(_scan(small, scan, "repeat_id string, length int"))
-        if crowded.isEmpty():
+        if crowded is None:
             return reduce(DataFrame.union, members)
-        forks = _forks(suffixes.join(crowded, "anchor", "left_semi"))
+        forks = _forks(crowded)
         members.append(_repeats_along_pivots(forks))
         going_on = forks.where(F.length("bytes") > F.col("depth"))
         suffixes = going_on.withColumn("anchor", _prefix_id(F.col("depth") + 1)).drop("depth")
@@ -273,15 +297,5 @@ def find_repeats(
 ) -> Repeats:
     """Find all repeats of at least `min_bytes`. `bucket_segments` changes only the work."""
     whole_texts = _whole_texts(docs)
-
-    def per_text() -> DataFrame:
-        occurrences = _occurrences(whole_texts, min_bytes, 2 * min_bytes // 3, bucket_segments)
-        gathered = occurrences.groupBy("segment_id").agg(
-            F.expr("sort_array(collect_list(offset)) AS starts"),
-            F.expr("sort_array(collect_list(offset + length)) AS ends"),
-            F.expr("sort_array(collect_list(offset) FILTER (WHERE is_head)) AS heads"),
-        )
-        spans = let(F.struct("starts", "ends"), lambda both: _merged(both.starts, both.ends))
-        return gathered.select("segment_id", spans.alias("spans"), "heads")
-
-    return Repeats(whole_texts, min_bytes, store_result(docs.sparkSession, per_text))
+    find = partial(_covers, whole_texts, min_bytes, 2 * min_bytes // 3, bucket_segments)
+    return Repeats(whole_texts, min_bytes, store_result(docs.sparkSession, find))

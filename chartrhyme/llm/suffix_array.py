@@ -2,7 +2,8 @@
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,15 @@ class Interval(NamedTuple):
     is_left_diverse: bool
 
 
+class Cover(NamedTuple):
+    """The runs of a segment that repeats cover, and the `heads` at which maximal ones begin."""
+
+    segment_id: bytes
+    starts: list[int]
+    ends: list[int]
+    heads: list[int]
+
+
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Combine each `width` consecutive values, in a logarithmic number of passes."""
     covered = 1
@@ -129,12 +139,11 @@ def prefix_intervals(suffixes: Sequence[tuple], window: int) -> Iterator[Interva
             stack.append((with_next, first, left))
 
 
-def scan_bucket(segments: Sequence[Segment], window: int) -> Iterator[tuple[bytes, int, int, bool]]:
-    """Every occurrence of the repeats in one bucket: segment id, offset, length and `is_head`.
+def scan_bucket(segments: Sequence[Segment], window: int) -> Iterator[Cover]:
+    """Every occurrence of the repeats in one bucket, gathered into one `Cover` per segment.
 
     A maximal repeat begins where an interval is left-diverse; those occurrences are heads. One that
-    began in another bucket continues in the intervals that hold the first suffix of a segment. Each
-    occurrence comes once, with the longest repeat at its place.
+    began in another bucket continues in the intervals that hold the first suffix of a segment.
     """
     # With a lone segment, all later suffixes merely repeat what the first one shows.
     is_lone = len(segments) == 1 and not segments[0].periodic
@@ -148,9 +157,18 @@ def scan_bucket(segments: Sequence[Segment], window: int) -> Iterator[tuple[byte
         if is_left_diverse or openings[end] > openings[first]:
             for rank in range(first, end):
                 lengths.setdefault(rank, length)
-    for rank, length in lengths.items():
-        *_, number, offset = suffixes[rank]
-        yield segments[number].segment_id, offset, length, rank in heads
+    occurrences = sorted((*suffixes[rank][-2:], rank) for rank in lengths)
+    for number, own in groupby(occurrences, itemgetter(0)):
+        cover = Cover(segments[number].segment_id, [], [], [])
+        for _, offset, rank in own:
+            if cover.ends and offset <= cover.ends[-1]:
+                cover.ends[-1] = max(cover.ends[-1], offset + lengths[rank])
+            else:
+                cover.starts.append(offset)
+                cover.ends.append(offset + lengths[rank])
+            if rank in heads:
+                cover.heads.append(offset)
+        yield cover
 
 
 def scan_heads(segments: Sequence[Segment], window: int) -> Iterator[tuple[bytes, str, int]]:
