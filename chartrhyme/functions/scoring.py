@@ -106,9 +106,8 @@ def best_by_warping(prices: np.ndarray, snapshot: np.ndarray, *, band: int) -> T
     yield winner(-totals, totals)
 
 
-@block_function(pos="int", scored="long", similarity="double")
-def best_by_screening(prices: np.ndarray, snapshot: np.ndarray) -> Table:
-    """A nearly best window with its true score, found without scaling every window.
+def screened_scores(prices: np.ndarray, snapshot: np.ndarray) -> np.ndarray:
+    """The true scores of a few windows, among them a nearly best one; NaN for all others.
 
     Correlation ignores scale, so running sums over the raw prices estimate every score up to the
     effect of truncation. Only the leader is scaled and scored, together with any window that
@@ -123,4 +122,10 @@ def best_by_screening(prices: np.ndarray, snapshot: np.ndarray) -> Table:
     shortlist[np.where(shortlist, -np.inf, estimates).argmax()] = True
     scores = np.full(len(spread), np.nan)
     scores[shortlist] = live.correlate(Shapes.from_prices(windows_of(prices, size)[shortlist]))[0]
-    yield winner(scores)
+    return scores
+
+
+@block_function(pos="int", scored="long", similarity="double")
+def best_by_screening(prices: np.ndarray, snapshot: np.ndarray) -> Table:
+    """A nearly best window with its true score, found without scaling every window."""
+    yield winner(screened_scores(prices, snapshot))

@@ -11,6 +11,7 @@ from chartrhyme.operators import report, search, significance
 from chartrhyme.operators.bars import last_prices
 from chartrhyme.operators.long_windows import best_long_match, latest_periods
 from chartrhyme.operators.requests import answer_requests
+from chartrhyme.operators.screening import nearly_best_matches
 from chartrhyme.operators.search import best_own_match
 from chartrhyme.operators.series import Series
 from chartrhyme.plans import inputs
@@ -128,9 +129,7 @@ def warped_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find a nearly best past window for each symbol without scaling every window."""
-    series = inputs.minute_series(spark, data_dir)
-    matches = best_own_match(series, measure=scoring.best_by_screening)
-    return matches.select("symb", *_PLACE, "similarity")
+    return nearly_best_matches(read_table(spark, data_dir, "minute_bars"))
 
 
 def requested_searches(spark: SparkSession, data_dir: str) -> DataFrame:
