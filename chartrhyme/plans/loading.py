@@ -117,5 +117,10 @@ def history_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the offsets that the message archive lacks, before a replay relies on it."""
-    return quality.offset_gaps(read_table(spark, data_dir, "snapshot_messages"))
+    """Find the offsets that the message archive lacks, before a replay relies on it.
+
+    The older records, which are kept without payloads, are numbered along with the recent ones.
+    """
+    older = read_table(spark, data_dir, "archived_records")
+    recent = read_table(spark, data_dir, "snapshot_messages").select(*older.columns)
+    return quality.offset_gaps(older.union(recent))

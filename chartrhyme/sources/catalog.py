@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _RAW_FILES = "file_id long, file_name string, body string"
+_RECORD = "msg_offset long, msg_partition int, topic string, arrived_at timestamp_ntz"
 
 SCHEMAS = {
     "history_files": _RAW_FILES,
     "name_files": _RAW_FILES,
-    "snapshot_messages": (
-        "msg_offset long, msg_partition int, topic string, arrived_at timestamp_ntz,"
-        " msg_key string, payload string"
-    ),
+    "snapshot_messages": f"{_RECORD}, msg_key string, payload string",
+    "archived_records": _RECORD,
     "ticks": (
         "tick_id long, symb string, ts timestamp_ntz, received_at timestamp_ntz,"
         " price double, volume long"

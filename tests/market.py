@@ -173,6 +173,20 @@ def _messages(rng: random.Random, daily: dict[str, list[float]]) -> list[dict]:
     return [*rows, *rows[::5], trial, tied, trial | {"topic": "other", "arrived_at": OPENINGS[2]}]
 
 
+def _older_records() -> list[dict]:
+    offsets = {
+        ("live_bars", 0): [-(2**33), *range(-200, -130), *range(-128, -3), -4],
+        ("live_bars", 1): range(-70, 0),
+        ("LIVE_BARS", 0): [5, 7],
+    }
+    return [
+        dict(msg_offset=offset, msg_partition=partition, topic=topic, arrived_at=arrived_at)
+        for (topic, partition), own in offsets.items()
+        for offset in own
+        for arrived_at in [OPENINGS[0] if offset % 9 else None]
+    ]
+
+
 def _actions() -> list[dict]:
     day = date(2023, 3, 1)
     actions = [("HOT", day, 0.5), ("HOT", day, 0.97), ("HOT", date(2024, 1, 9), 0.9)]
@@ -262,6 +276,7 @@ def write_market(folder: Path, seed: int = 1) -> str:
         "lineitem": _line_items(rng),
         "supplier": [dict(s_suppkey=1, s_name="Supplier 1"), dict(s_suppkey=9, s_name=None)],
         "corporate_actions": _actions(),
+        "archived_records": _older_records(),
     }
     for name, rows in tables.items():
         table = pa.Table.from_pylist(rng.sample(rows, len(rows)))
