@@ -45,7 +45,7 @@ def _names(text: str) -> tuple[str, ...]:
 
 def _add_history_options(parser: argparse.ArgumentParser, or_index: bool = False) -> None:
     source, add = parser.add_mutually_exclusive_group(required=True), parser.add_argument
-    source.add_argument("--hist-path", help="wide JSON history, a file or a folder")
+    source.add_argument("--hist-path", help="wide history: JSON files, or a table named *.parquet")
     if or_index:
         source.add_argument("--index-path", help="a window index that was saved before")
     add("--rt-size", type=_at_least(2), default=RT_SIZE, help="bars in a snapshot (%(default)s)")

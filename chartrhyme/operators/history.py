@@ -12,7 +12,13 @@ from chartrhyme.operators.messages import newest_prices
 from chartrhyme.operators.series import Series
 from chartrhyme.operators.skew import lookup_join, spread_scan, top_per_key
 from chartrhyme.sources.scratch import materialize
-from chartrhyme.sources.wide_json import decode_objects, has_bad_price, read_files, repeats_a_label
+from chartrhyme.sources.wide_json import (
+    decode_objects,
+    has_bad_price,
+    read_files,
+    repeats_a_label,
+    unpivot_wide,
+)
 
 
 @dataclass(frozen=True)
@@ -37,10 +43,10 @@ class HistoryFiles:
 
     def series(self) -> Series:
         """The good bars by symbol and label. Equal repeats collapse; conflicting ones all go."""
-        agreed = self._price_ranges().where(F.col("price") == F.col("highest"))
+        merged = _agreed_series(_price_ranges(self._repeated_prices()))
         whole = self.objects.where(F.col("symb").isNotNull()).join(self.repeated, "symb", "anti")
         priced = {name: _where_priced(name) for name in ("ts", "price")}
-        return Series.from_bars(agreed).with_whole_series(whole.withColumns(priced))
+        return merged.with_whole_series(whole.withColumns(priced))
 
     def rejects(self) -> DataFrame:
         """Every refused file, object and price: where it stood, and the `reason`."""
@@ -52,7 +58,7 @@ class HistoryFiles:
         )
         flawed = self.objects.where(F.col("symb").isNotNull() & has_bad_price())
         bad = _entries(flawed).where(F.col("price").isNull())
-        disputed = self._price_ranges().where(F.col("price") != F.col("highest"))
+        disputed = _price_ranges(self._repeated_prices()).where(F.col("price") != F.col("highest"))
         conflicting = lookup_join(self._repeated_prices(), disputed, ["symb", "ts"], "semi")
         prices = bad.select(*place, F.lit("bad_price")).union(
             conflicting.select(*place, F.lit("conflicting_price"))
@@ -63,9 +69,14 @@ class HistoryFiles:
         entries = _entries(self.objects.join(self.repeated, "symb", "semi"))
         return entries.where(F.col("price").isNotNull())
 
-    def _price_ranges(self) -> DataFrame:
-        bars = self._repeated_prices().groupBy("symb", "ts")
-        return bars.agg(F.min("price").alias("price"), F.max("price").alias("highest"))
+
+def _price_ranges(prices: DataFrame) -> DataFrame:
+    bars = prices.groupBy("symb", "ts")
+    return bars.agg(F.min("price").alias("price"), F.max("price").alias("highest"))
+
+
+def _agreed_series(ranges: DataFrame) -> Series:
+    return Series.from_bars(ranges.where(F.col("price") == F.col("highest")))
 
 
 def _entries(objects: DataFrame) -> DataFrame:
@@ -77,9 +88,20 @@ def _where_priced(array: str) -> Column:
     return F.when(has_bad_price(), priced).otherwise(F.col(array))
 
 
+def wide_table_series(wide: DataFrame) -> Series:
+    """The good bars of a table with `symb` and a price column per label, merged as files are."""
+    return _agreed_series(_price_ranges(unpivot_wide(wide)))
+
+
 def read_history(spark: SparkSession, path: str, hist_size: int | None = None) -> Series:
-    """Load the JSON files below a path; `hist_size` keeps only each symbol's latest bars."""
-    history = HistoryFiles.decode(read_files(spark, path)).series()
+    """Load the JSON files below a path, or the wide table at one that ends in `.parquet`.
+
+    The files of a table may differ in their labels. `hist_size` keeps each symbol's latest bars.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        history = wide_table_series(spark.read.parquet(path, mergeSchema=True))
+    else:
+        history = HistoryFiles.decode(read_files(spark, path)).series()
     return history if hist_size is None else history.last(hist_size)
 
 

@@ -52,6 +52,18 @@ def test_the_report_pairs_live_and_matched_bars(options, tmp_path, command):
     ]
 
 
+def test_history_may_be_a_wide_table_whose_exports_overlap(spark, options, tmp_path):
+    def export(days, *rows):
+        labels = ", ".join(f"`2024010{day}` long" for day in days)
+        table = frame(spark, f"symb string, {labels}", rows)
+        table.write.mode("append").parquet(f"{tmp_path}/history.parquet")
+
+    export("123", ("A", 10, 12, 11), ("B", 90, 1, 70), (None, 1, 2, 3))
+    export("2345", ("A", 12, None, 15, 14), ("B", 2, 70, 40, 50))
+    main(["report", f"--hist-path={tmp_path}/history.parquet", *options[1:]])
+    assert [line[4] for line in report_lines(tmp_path)] == [f"2024010{day}" for day in "12341345"]
+
+
 def test_the_service_starts_from_a_saved_index_and_takes_a_list_of_topics(options, tmp_path):
     main(["index", options[0], "--rt-size=4", f"--output-dir={tmp_path}/index"])
     (tmp_path / "hist-path").unlink()
