@@ -82,6 +82,19 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     assert ([kinds for *_, kinds in found], pairs) == ([[], ["pin"], ["pin"], [], [], []], 3 * 5)
 
 
+def test_mostly_new_blobs_spare_copies_and_what_the_ledger_knows(spark, ledger):
+    known = [(1, f"old {HEX}", "a"), (None, f"older {HEX}", "a")]
+    ledger.scan(documents(spark, known), BASE_RULES[:1])
+    ledger.scan(documents(spark, known[:1]), BASE_RULES)
+    new = [(doc_id, f"{doc_id} {HEX}", "a") for doc_id in range(10, 30)]
+    rows = known + new + [(99, new[0][1], "a"), (None, new[1][1], "a"), new[2]]
+    found = ledger.scan(documents(spark, rows), BASE_RULES)
+    expected = in_order((doc_id, plain_findings(text)) for doc_id, text, _ in rows)
+    assert rows_of(found, "doc_id", "findings") == expected
+    pairs = ledger.entries().select("blob_id", F.explode("rule_versions"))
+    assert pairs.count() == pairs.distinct().count() == 22 * len(BASE_RULES)
+
+
 def test_redaction_replaces_overlapping_findings_once_and_nothing_else(spark, ledger):
     leaks = [(1, f"é token=X{HEX}Y and {HEX}", "a")] * 2 + [(None, f"{HEX}!", "a")]
     docs = documents(spark, leaks + ODD_ROWS).withColumn("n_chars", F.lit(-1))
