@@ -104,16 +104,21 @@ def lookup_join(
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], cell: tuple[int, int]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    cell: tuple[int, int],
+    cells_per_task: int = 4,
 ) -> DataFrame:
     """Inner many-to-many join that spreads each large key over a grid of tasks.
 
     AQE judges skew by input size and misses keys whose output is large. Here a key with more than
     `cell` rows on a side is hashed into lanes on that side and copied across the other side's
     lanes, so that every pair meets exactly once. Both inputs are read twice, first for their keys.
+    More `cells_per_task` even out the tasks further, at the price of more copies.
     """
     tasks = task_count(left, right)
-    grids = _grid_sizes(left, right, keys, cell, cells=4 * tasks)
+    grids = _grid_sizes(left, right, keys, cell, cells=cells_per_task * tasks)
     cell_keys = list(keys) if grids is None else [*keys, "_left", "_right"]
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
