@@ -50,6 +50,8 @@ BUCKET_SEGMENTS = 500
 
 _ROWS_PER_BATCH = 10_000
 _SEGMENT_CELL = (128, 256)
+# A segment has one cover, so each further cell costs a single copied row.
+_CELLS_PER_TASK = 64
 _SEGMENT = ("anchor", "segment_id", "before", "bytes", "periodic")
 _PLACES = ("starts", "ends", "heads")
 
@@ -104,8 +106,8 @@ def _fetch(parents: DataFrame, wanted: DataFrame) -> DataFrame:
     return store(_with_id(cut.withColumns(contents).drop("outside", "whole", "cuts", "size")))
 
 
-def _distinct(segments: DataFrame) -> DataFrame:
-    return segments.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"))
+def _distinct(segments: DataFrame, *within: str) -> DataFrame:
+    return segments.groupBy(*within, *_SEGMENT).agg(F.sum("copies").alias("copies"))
 
 
 def _by_bucket_size(segments: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
@@ -123,7 +125,8 @@ def _scan(
 ) -> DataFrame:
     """Scan the bucket of each anchor. Every hit is a `segment_id` with the columns of `schema`.
 
-    One shuffle both gathers a bucket and brings its equal segments together.
+    One shuffle both gathers a bucket and brings its equal segments together. Buckets are lined up
+    in random order and cut into ranges, so that all tasks get about equally many segments.
     """
     fields = StructType.fromDDL(f"segment_id binary, {schema}")
     layout = to_arrow_schema(fields)
@@ -135,7 +138,8 @@ def _scan(
         while some := list(islice(found, _ROWS_PER_BATCH)):
             yield record_batch(list(zip(*some)), layout)
 
-    buckets = _distinct(segments.repartition("anchor")).sortWithinPartitions("anchor")
+    dealt = segments.withColumn("lot", F.xxhash64("anchor")).repartitionByRange("lot")
+    buckets = _distinct(dealt, "lot").drop("lot").sortWithinPartitions("anchor")
     return buckets.mapInArrow(apply, fields)
 
 
@@ -166,7 +170,7 @@ def _covers(parents: DataFrame, min_bytes: int, slack: int, bucket_segments: int
 def _in_parents(segments: DataFrame, covers: DataFrame) -> DataFrame:
     """Move each segment's cover to all places at which it was cut, and join those that touch."""
     holders = segments.select("parent_id", "start", "segment_id")
-    placed = grid_join(holders, covers, ["segment_id"], _SEGMENT_CELL)
+    placed = grid_join(holders, covers, ["segment_id"], _SEGMENT_CELL, _CELLS_PER_TASK)
 
     def in_order(name: str) -> Column:
         moved = F.transform(name, lambda at: at + F.col("start"))
