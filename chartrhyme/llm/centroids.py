@@ -253,3 +253,29 @@ def cluster_vectors(
     }
     table = embeddings.sparkSession.createDataFrame(pa.table(summary))
     return Clustering(assignments, table, sum(inertias.tolist()))
+
+
+def assign_vectors(
+    embeddings: DataFrame,
+    clusters: DataFrame,
+    scale: int = SCALE,
+    block_dimensions: int = BLOCK_DIMENSIONS,
+) -> DataFrame:
+    """The nearest of some saved `Clustering.clusters` for further vectors, with no shuffle.
+
+    Returns `vec_id`, `cluster` and `distance`. Unusable vectors and ties are treated as in
+    `cluster_vectors`, whose `scale` must be given again. Without clusters there are no rows.
+    """
+    saved = sorted(clusters.select("cluster", "centroid").collect())
+    schema = "vec_id long, cluster int, distance long"
+    if not saved:
+        return embeddings.sparkSession.createDataFrame([], schema)
+    numbers, centroids = (np.array(column, np.int64) for column in zip(*saved))
+
+    def assign(page: Page, stored: pa.RecordBatch) -> list:
+        ids, nearest, distances = _page_assignments(centroids, page, stored)
+        return [ids, numbers[nearest], distances]
+
+    count, dimensions = centroids.shape
+    pages = encode_pages(embeddings, dimensions, count, scale, block_dimensions=block_dimensions)
+    return _map_pages(pages, assign, schema)

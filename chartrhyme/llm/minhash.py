@@ -33,6 +33,7 @@ from chartrhyme.llm.corpus import (
     store,
     store_result,
     texts,
+    without,
 )
 from chartrhyme.llm.set_links import attach, complete_groups, confirm, in_groups, merge_groups
 
@@ -191,3 +192,13 @@ def near_duplicate_groups(
     return attach(sketched, led, "digest", "left").selectExpr(
         *KEY, "size AS n_shingles", "coalesce(leader, doc_id) AS component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
+    """The documents, with all their columns, that bear the smallest id of their group.
+
+    Rows that share that id all stay, and so do all texts without words. The `options` are those of
+    `near_duplicate_groups`.
+    """
+    groups = near_duplicate_groups(docs, **options)
+    return without(docs, groups.where("NOT doc_id <=> component_id"))

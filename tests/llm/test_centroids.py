@@ -89,3 +89,20 @@ def test_a_page_holds_each_distinct_subvector_once_and_loses_nothing():
 def test_distances_beyond_64_bits_are_refused_and_not_wrapped(spark):
     with pytest.raises(PythonException, match="smaller scale"):
         centroids.cluster_vectors(embeddings(spark, [(1, [1e7] * 7), (2, [0.0] * 7)]), 7)
+
+
+def test_further_vectors_go_to_the_nearest_saved_cluster(spark):
+    rng = random.Random(8)
+    rows = [(number, [rng.gauss(0, 1) for _ in range(7)]) for number in range(120)]
+    saved = centroids.cluster_vectors(embeddings(spark, rows[:60]), 7).clusters.where("cluster > 1")
+    centres = rows_of(saved, "cluster", "centroid")
+
+    def nearest(vector):
+        whole = [math.floor(1024 * x) for x in vector]
+        return min((sum((a - b) ** 2 for a, b in zip(whole, c)), n) for n, c in centres)[::-1]
+
+    later = [*rows[60:], rows[60], (None, rows[0][1])]
+    table = embeddings(spark, [*later, *enumerate(UNUSABLE, 500)])
+    expected = in_order((vec_id, *nearest(vector)) for vec_id, vector in later)
+    assert rows_of(centroids.assign_vectors(table, saved)) == expected
+    assert centroids.assign_vectors(table, saved.limit(0)).count() == 0
