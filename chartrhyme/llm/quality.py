@@ -7,7 +7,7 @@ rules see only what the cheap ones let through. The order changes the work, neve
 A null or empty text has no words and is rejected. Every row is judged alone, repeated ones alike.
 """
 
-import timeit
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +20,6 @@ from chartrhyme.sources.scratch import materialize, scratch_scope
 SAMPLE_ROWS = 1000
 _REPEAT_WINDOW = 5
 _CLOCK_NOISE_SECONDS = 0.01
-_TIMED_RUNS = 3
 
 
 def _word_chars(words: Column) -> Column:
@@ -187,11 +186,6 @@ def order_by_rejection_per_cost(
     return order
 
 
-def _least_seconds(verdicts: DataFrame) -> float:
-    """The fastest of a few runs over the sample. Only the first plans and generates code."""
-    return min(timeit.repeat(verdicts.collect, repeat=_TIMED_RUNS, number=1))
-
-
 def plan_cascade(
     docs: DataFrame,
     rules: Sequence[Rule] = DEFAULT_RULES,
@@ -210,7 +204,14 @@ def plan_cascade(
         verdicts = {rule.name: first_rejection([rule], known) for rule in rules}
         rejections = sample.groupBy(F.array_compact(F.array(*verdicts.values()))).count()
         outcomes = {frozenset(names): count for names, count in rejections.collect()}
-        spent = {name: _least_seconds(sample.select(verdict)) for name, verdict in verdicts.items()}
+
+        def seconds_for(value: Column) -> float:
+            job = sample.select(value).write.format("noop").mode("append")
+            started = time.perf_counter()
+            job.save()
+            return time.perf_counter() - started
+
+        spent = {name: seconds_for(verdict) for name, verdict in verdicts.items()}
     overhead = min(spent.values(), default=0.0) - _CLOCK_NOISE_SECONDS
     order = order_by_rejection_per_cost({n: s - overhead for n, s in spent.items()}, outcomes)
     return sorted(rules, key=lambda rule: order.index(rule.name))
