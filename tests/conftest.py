@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from chartrhyme.operators import running
 from chartrhyme.operators.series import BLOCK_SIZE_SETTING
 from chartrhyme.operators.skew import BROADCAST_SETTING
 from chartrhyme.session import session_builder
@@ -46,3 +47,10 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Take the paths of large data: series span partitions and blocks; probes are not broadcast."""
     with settings(spark, {BLOCK_SIZE_SETTING: 47, BROADCAST_SETTING: 0, **KEEP_PARTITIONS}):
         yield
+
+
+@pytest.fixture
+def thin_slices(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Cut running aggregates every few rows, so that even small keys span several slices."""
+    monkeypatch.setattr(running, "_SLICES_PER_TASK", 30)
+    monkeypatch.setattr(running, "_SAMPLED_PER_SLICE", 2)
