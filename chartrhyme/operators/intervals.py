@@ -1,4 +1,4 @@
-"""Join intervals that overlap, by an equi-join on bins.
+"""Join intervals that overlap, by an equi-join on bins, and find where many of them pile up.
 
 One bin width cannot suit both minutes and years: long intervals would be copied to countless bins,
 or short ones crowd into a few. Bins therefore come in *levels*, each eight times as wide as the one
@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartrhyme.operators.running import running
 from chartrhyme.operators.skew import grid_join
+from chartrhyme.sources.scratch import materialize
 
 Span = tuple[Column, Column]
 """The first and the last point of a row's interval, as whole numbers. Both belong to it."""
@@ -68,3 +70,26 @@ def overlap_join(
     begin = "greatest(_span_l.first, _span_r.first)"
     is_due = f"{begin} <= least(_span_l.last, _span_r.last) AND shiftright({begin}, _level) = _bin"
     return pairs.where(is_due).drop("_span_l", "_span_r", *_PLACE)
+
+
+def covered_spans(
+    rows: DataFrame, keys: Sequence[str], start: Column, end: Column, min_depth: Column | int = 1
+) -> DataFrame:
+    """The longest stretches that at least `min_depth` intervals of a key cover throughout.
+
+    Returns the keys, `start`, `end` and `peak_depth`. With the default depth this is the union of
+    the intervals; another must be positive and may depend on the keys. Ends have any orderable type
+    and are exclusive here, so intervals that touch leave no gap. Empty and reversed ones, and those
+    with a null end, cover nothing. The depth is a running sum over the ends, so no pair is formed.
+    """
+    edges = F.array(
+        F.struct(start.alias("_at"), F.lit(1).alias("_step")),
+        F.struct(end.alias("_at"), F.lit(-1).alias("_step")),
+    )
+    points = rows.where(start < end).select(*keys, F.inline(edges)).groupBy(*keys, "_at")
+    steps = materialize(points.agg(F.sum("_step").alias("_step")))
+    depths = running(steps.withColumn("_depth", F.col("_step")), keys, ["_at"], {"_depth": F.sum})
+    is_deep, was_deep = F.col("_depth") >= min_depth, F.expr("_depth - _step") >= min_depth
+    inside = depths.where(is_deep | was_deep).withColumn("start", F.when(~was_deep, F.col("_at")))
+    spans = running(materialize(inside), keys, ["_at"], {"start": F.max}).groupBy(*keys, "start")
+    return spans.agg(F.max("_at").alias("end"), F.max("_depth").alias("peak_depth"))

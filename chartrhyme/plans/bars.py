@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartrhyme.defaults import HIST_SIZE, RT_SIZE
 from chartrhyme.functions.clock import epoch_day, is_on_day
 from chartrhyme.functions.columns import first_of, last_of
-from chartrhyme.operators import corrections, frames, quality
+from chartrhyme.operators import corrections, frames, outages, outcomes, quality
 from chartrhyme.operators.bars import clean_ticks, is_usable, last_prices, minute_prices, resample
 from chartrhyme.operators.calendar import fill_gaps, session_coverage
 from chartrhyme.operators.export import read_exported, wide_objects
@@ -102,6 +102,24 @@ def trailing_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.trailing_vwap(materialize(ticks))
 
 
+def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every trade its symbol's price one and five minutes later."""
+    ticks = materialize(clean_ticks(read_table(spark, data_dir, "ticks")))
+    return outcomes.trade_markouts(ticks, read_table(spark, data_dir, "trading_sessions"))
+
+
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how stale the chart of each requested search was, and where its price went next."""
+    bars = materialize(inputs.minute_bars(spark, data_dir).drop("volume"))
+    return outcomes.request_outcomes(read_table(spark, data_dir, "search_requests"), bars)
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of a session in which the feed was silent for half of its symbols."""
+    sessions = read_table(spark, data_dir, "trading_sessions")
+    return outages.feed_outages(read_table(spark, data_dir, "ticks"), sessions)
+
+
 def session_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the minutes of each session that a symbol's bars cover, and find the longest gap."""
     bars = read_table(spark, data_dir, "minute_bars").where(is_usable())

@@ -1,12 +1,14 @@
-"""The overlap join against a nested loop."""
+"""The overlap join against a nested loop, and covered spans against counting at every point."""
 
 import random
 from datetime import datetime, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartrhyme.operators import intervals
+from chartrhyme.operators.outages import feed_outages
 from chartrhyme.operators.watchlists import concurrent_episodes
 from tests.support import executed_operators, frame, rows_of
 
@@ -82,3 +84,43 @@ def test_touching_episodes_meet_once_however_many_lists_their_symbols_share(spar
         ("A", 0, "B", 3, at(1), at(1), 0.88),
         ("A", 7, "B", 3, at(1), at(2), 0.85),
     ]
+
+
+def by_every_point(rows, min_depth):
+    for key in (None, "a", "b"):
+        own = [(lo, hi) for k, lo, hi in rows if k == key and lo is not None]
+        depths = {at: sum(lo <= at < hi for lo, hi in own) for at in range(-310, 400)}
+        for is_deep, points in groupby(depths, lambda at: depths[at] >= min_depth):
+            if is_deep:
+                span = list(points)
+                yield key, span[0], span[-1] + 1, max(map(depths.get, span))
+
+
+@pytest.mark.usefixtures("thin_slices")
+@pytest.mark.parametrize("min_depth", [1, 3])
+def test_covered_spans_equal_counting_at_every_point(spark, min_depth):
+    rng = random.Random(4)
+    starts = (rng.randint(-300, 300) for _ in range(200))
+    rows = [(rng.choice("aaab"), at, at + int(2 ** rng.uniform(-2, 5))) for at in starts]
+    rows += [*rows[:5], *ODD[:3], ("b", 350, 360), ("b", 360, 370), ("a", -250, -50)]
+    table = frame(spark, "key string, lo long, hi long", rows)
+    found = intervals.covered_spans(table, ["key"], F.col("lo"), F.col("hi"), min_depth)
+    assert rows_of(found) == list(by_every_point(rows, min_depth))
+
+
+def test_an_outage_needs_half_of_the_symbols_silent_at_once(spark):
+    def at(minutes):
+        return datetime(2024, 3, 19, 9) + timedelta(minutes=minutes)
+
+    received = {
+        "A": [-60, 0, 10, 40, 50],
+        "B": [5, 15, 35, 45, 500],
+        "C": [0, 10, 20, 20, 31, 41, 100],
+        "D": [0, 10, 20, 30, 40],
+        None: [0, 100],
+    }
+    receipts = [(symb, at(minutes)) for symb, times in received.items() for minutes in times]
+    ticks = frame(spark, "symb string, received_at timestamp_ntz", receipts)
+    schema = "session_date date, open_ts timestamp_ntz, close_ts timestamp_ntz"
+    sessions = frame(spark, schema, [(at(0).date(), at(0), at(390))])
+    assert rows_of(feed_outages(ticks, sessions)) == [(at(0).date(), at(15), at(35), 1200.0, 3, 4)]
