@@ -13,14 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from chartrhyme.session import setting
-from chartrhyme.sources.folders import child_names
+from chartrhyme.sources.folders import child_names, exists, publish
 from chartrhyme.sources.stored import AppendTable
 from chartrhyme.streaming.feed import CHECKPOINT, Feed
 
@@ -32,6 +32,7 @@ neither the order of delivery, nor repeats, nor the triggers show in the state.
 """
 
 _ROWS_PER_FOLD = 250_000
+_SEED = "seed"
 _STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -85,7 +86,7 @@ class KeyedState:
 
     `changes` logs each summary that a trigger altered, with a `revision` that counts from 1 per
     key. The state has as many `partitions` as it is first started with, by default the session's
-    shuffle partitions, and keeps that number for good.
+    shuffle partitions. To change that number, let a new state `take_over`.
     """
 
     def __init__(
@@ -106,17 +107,36 @@ class KeyedState:
         self._schema = f"{keys}, {self._state_schema}"
         self.changes = AppendTable(spark, f"{folder}/changes", self._schema)
 
+    def seed(self, rows: DataFrame) -> None:
+        """Have the first trigger fold these batch rows too, so that the state does not begin empty.
+
+        This must precede the first start. Only the first seed counts, so a job can ask at each one.
+        """
+        spark, folder = self._spark, self._folder
+        if not self._is_seeded() and exists(spark, f"{folder}/{CHECKPOINT}"):
+            raise ValueError(f"the state in {folder} was started without a seed")
+        publish(spark, folder, _SEED, self._condensed(rows).write.parquet)
+
+    def take_over(self, earlier: KeyedState, keep: Column | None = None) -> None:
+        """Seed this state with another of its kind, or with those of its keys that `keep` accepts.
+
+        The new stream has its own progress. Its feed may overlap what the earlier one saw.
+        """
+        summaries = earlier.read() if keep is None else earlier.read().where(keep)
+        unfolded = F.inline(F.arrays_zip(*self._folding.columns))
+        self.seed(summaries.select(*self._folding.keys, unfolded))
+
     def start(self, feed: Feed, rows: DataFrame) -> StreamingQuery:
         """Start or resume folding `rows`, which come from the feed and have no nulls."""
         folding = self._folding
 
-        def condense(frames):
-            return folding.condense(frames)
-
         def update(key, frames, state):
             return folding.update(key, frames, state)
 
-        summaries = rows.select(*self._row_schema.names).mapInPandas(condense, self._row_schema)
+        summaries = self._condensed(rows)
+        if self._is_seeded():
+            reader = feed.spark.readStream.schema(self._row_schema)
+            summaries = summaries.union(reader.parquet(f"{self._folder}/{_SEED}"))
         changed = summaries.groupBy(*folding.keys).applyInPandasWithState(
             update, self._schema, self._state_schema, "append", GroupStateTimeout.NoTimeout
         )
@@ -133,3 +153,14 @@ class KeyedState:
             return self._spark.createDataFrame([], self._schema)
         stored = self._spark.read.format("statestore").load(checkpoint)
         return stored.select("key.*", F.col("value.groupState.*"))
+
+    def _is_seeded(self) -> bool:
+        return exists(self._spark, f"{self._folder}/{_SEED}")
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        folding = self._folding
+
+        def condense(frames):
+            return folding.condense(frames)
+
+        return rows.select(*self._row_schema.names).mapInPandas(condense, self._row_schema)

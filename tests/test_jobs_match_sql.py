@@ -22,6 +22,7 @@ ONE_OF_EACH_KIND = [
     "match_chains",
     "nightly_archive_match",
     "pair_lead_lag",
+    "request_outcomes",
     "resampled_bars",
     "snapshot_replay_matches",
     "walk_forward_backtest",
@@ -54,12 +55,15 @@ def test_on_the_sample_tables(spark, sample_tables, name):
         "backtest_scorecard",
         "batch_match_report",
         "concurrent_episodes",
+        "feed_outages",
         "long_snapshot_match",
         "market_analog_dates",
         "nightly_archive_match",
         "shape_clusters",
         "stream_match_restart",
         "stream_trailing_snapshots",
+        "stream_warm_snapshots",
+        "trade_markouts",
         "trailing_vwap",
     ],
 )

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from chartrhyme.functions.folds import active_spans, latest_minutes
 from chartrhyme.sources.catalog import SCHEMAS
@@ -104,3 +105,43 @@ def test_a_late_receipt_shortens_and_then_withdraws_a_silence(spark, tmp_path):
         send(spark, inbox, *((minute, "A", minute, 1) for minute in minutes))
         job.start(inbox.feed).awaitTermination()
         assert rows_of(job.read(), "silent_seconds") == expected
+
+
+def test_a_seed_fills_the_snapshots_once_and_gives_way_to_trades(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "ticks"), TrailingSnapshots(spark, f"{tmp_path}/out", 3)
+
+    def seed(*bars):
+        rows = [(symb, NINE + timedelta(minutes=at), float(price)) for symb, at, price in bars]
+        job.seed(frame(spark, "symb string, ts timestamp_ntz, price double", rows))
+
+    seed(*(("A", minute, 10 + minute) for minute in range(5)), ("IDLE", 0, 7))
+    send(spark, inbox, (-5, "A", 4, 20))
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        job.start(CrashingFeed(**vars(inbox.feed))).awaitTermination()
+    seed(("A", 99, 1))
+    send(spark, inbox, (2, "A", 6, 21))
+    job.start(inbox.feed).awaitTermination()
+    assert rows_of(job.read_with_origin().drop("bar_ts")) == [
+        ("A", 0, 13, True, True),
+        ("A", 1, 20, True, False),
+        ("A", 2, 21, True, False),
+        ("IDLE", 0, 7, False, True),
+    ]
+
+
+def test_a_new_state_takes_over_chosen_keys_with_other_partitions(spark, tmp_path):
+    inbox, old = Inbox(spark, tmp_path, "ticks"), FeedSilences(spark, f"{tmp_path}/a", partitions=1)
+    send(spark, inbox, (1, "A", 0, 1), (2, "A", 25, 1), (3, "GONE", 0, 1), (4, "GONE", 25, 1))
+    old.start(inbox.feed).awaitTermination()
+    with pytest.raises(ValueError, match="without a seed"):
+        old.state.take_over(old.state)
+
+    (tmp_path / "later").mkdir()
+    later = Inbox(spark, tmp_path / "later", "ticks")
+    new = FeedSilences(spark, f"{tmp_path}/b", partitions=2)
+    new.state.take_over(old.state, keep=F.col("symb") != "GONE")
+    send(spark, later, (2, "A", 25, 1), (5, "A", 45, 1))
+    query = new.start(later.feed)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+    assert rows_of(new.read(), "symb", "silent_seconds") == [("A", 1200.0), ("A", 1500.0)]
