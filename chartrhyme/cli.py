@@ -123,6 +123,11 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     MinuteArchive(spark, args.name, args.archive_dir).load(args.date, minute_prices(ticks))
 
 
+def _rebucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    archive = MinuteArchive(spark, args.name, args.archive_dir)
+    archive.rebucketed(args.new_name, args.output_dir, args.buckets)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job, folder = JOBS[args.job], output_folder(spark, args.output_dir)
     writes = "output_dir" in inspect.signature(job).parameters
@@ -168,6 +173,14 @@ def build_parser() -> argparse.ArgumentParser:
     nightly.add_argument("--name", default="minutes", help="start of the table names (%(default)s)")
     nightly.add_argument("--buckets", type=_at_least(1), help="tasks that search a new archive")
 
+    rebucket = commands.add_parser("rebucket", help="copy a nightly archive into other buckets")
+    rebucket.set_defaults(action=_rebucket)
+    rebucket.add_argument("--archive-dir", required=True, help="the archive, which is not changed")
+    rebucket.add_argument("--name", default="minutes", help="its tables' prefix (%(default)s)")
+    rebucket.add_argument("--output-dir", required=True, help="new folder for the copy")
+    rebucket.add_argument("--new-name", required=True, help="start of the copy's table names")
+    rebucket.add_argument("--buckets", type=_at_least(1), required=True, help="tasks of a search")
+
     summaries = (f"  {name:29}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     run = commands.add_parser(
         "run",

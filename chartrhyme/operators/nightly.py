@@ -25,7 +25,7 @@ from chartrhyme.functions.columns import comparable, first_of, last_of, stretch
 from chartrhyme.operators.index import PARQUET_OPTIONS, best_stored, with_scaled
 from chartrhyme.operators.series import Series
 from chartrhyme.session import task_count
-from chartrhyme.sources.folders import read_json, write_json
+from chartrhyme.sources.folders import child_names, read_json, write_json
 from chartrhyme.sources.scratch import materialize, scratch_scope
 from chartrhyme.sources.warehouse import DayTable
 
@@ -48,21 +48,30 @@ def _dated(bars: DataFrame, is_traded: bool) -> DataFrame:
     return bars.select("symb", "ts", "price", flag, day)
 
 
+def _tables(spark: SparkSession, name: str, folder: str, buckets: int) -> list[DayTable]:
+    layouts = {
+        "bars": (_BARS, "bar_date"),
+        "windows": (_WINDOWS, "bar_date", ("symb", "lane"), buckets, PARQUET_OPTIONS),
+        "matches": (_MATCHES, "trade_date"),
+    }
+    return [
+        DayTable(spark, f"{name}_{kind}", f"{folder}/{kind}", *layout)
+        for kind, layout in layouts.items()
+    ]
+
+
+def _check_is_free(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(f"{name}_bars"):
+        raise ValueError(f"the catalog already has an archive named {name}")
+
+
 class MinuteArchive:
     """The archive that `create` made in `folder`, as tables whose names start with `name`."""
 
     def __init__(self, spark: SparkSession, name: str, folder: str):
         layout = read_json(spark, f"{folder}/_archive.json")
         self._spark, self._size, self._lane_bars = spark, layout["size"], layout["lane_bars"]
-
-        def table(kind: str, *details) -> DayTable:
-            return DayTable(spark, f"{name}_{kind}", f"{folder}/{kind}", *details)
-
-        self.bars = table("bars", _BARS, "bar_date")
-        self.windows = table(
-            "windows", _WINDOWS, "bar_date", ("symb", "lane"), layout["buckets"], PARQUET_OPTIONS
-        )
-        self.matches = table("matches", _MATCHES, "trade_date")
+        self.bars, self.windows, self.matches = _tables(spark, name, folder, layout["buckets"])
 
     @classmethod
     def create(
@@ -76,11 +85,10 @@ class MinuteArchive:
     ) -> MinuteArchive:
         """Store and index clean bars in a new folder.
 
-        A search runs in `buckets` tasks, for good; by default their number follows the bars' size.
+        A search runs in `buckets` tasks; by default their number follows the bars' size.
         """
         spark = bars.sparkSession
-        if spark.catalog.tableExists(f"{name}_bars"):
-            raise ValueError(f"the catalog already has an archive named {name}")
+        _check_is_free(spark, name)
         layout = {"size": size, "buckets": buckets or task_count(bars), "lane_bars": lane_bars}
         write_json(spark, f"{folder}/_archive.json", layout)
         archive = cls(spark, name, folder)
@@ -88,6 +96,23 @@ class MinuteArchive:
         archive.catch_up()
         return archive
 
+    def rebucketed(self, name: str, folder: str, buckets: int) -> MinuteArchive:
+        """A copy in a new folder with another number of buckets, for when the archive has grown.
+
+        Nothing is scaled or matched again, and the files of replaced days are left behind. The copy
+        cannot be opened before it is whole. This archive stays as it is.
+        """
+        spark = self._spark
+        _check_is_free(spark, name)
+        if child_names(spark, folder):
+            raise FileExistsError(f"{folder} is not empty")
+        sources = self.bars, self.windows, self.matches
+        for table, source in zip(_tables(spark, name, folder, buckets), sources):
+            table.copy_from(source)
+        layout = {"size": self._size, "buckets": buckets, "lane_bars": self._lane_bars}
+        write_json(spark, f"{folder}/_archive.json", layout)
+        return MinuteArchive(spark, name, folder)
+
     def load(self, day: date, traded: DataFrame) -> None:
         """Add the bars of one day among `traded`, index them, and match that day's closing charts.
 

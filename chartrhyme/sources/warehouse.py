@@ -6,7 +6,9 @@ therefore sees each day once, and no file is ever changed or removed. A table ha
 time.
 """
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,13 +69,22 @@ class DayTable:
 
     def replace(self, rows: DataFrame, load: int) -> None:
         """Make `rows` the content of the days that occur in them. `load` must be a new number."""
-        writer = rows.withColumn("load_id", F.lit(load)).write.partitionBy("load_id", self._day)
+        self._write(rows.withColumn("load_id", F.lit(load)), [load])
+
+    def copy_from(self, source: DayTable) -> None:
+        """Fill this new table with the current days of another, under their own load numbers."""
+        rows = self._spark.table(source.name)
+        self._write(self.arranged(rows) if self._bucket_keys else rows, source.loads().values())
+
+    def _write(self, rows: DataFrame, loads: Iterable[int]) -> None:
+        writer = rows.write.partitionBy("load_id", self._day)
         if self._bucket_keys:
             writer = writer.bucketBy(self._buckets, *self._bucket_keys)
         # A task that can keep its few files open need not sort its rows by day.
         with setting(self._spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK):
             writer.saveAsTable(self.name, "parquet", "append")
-        write_json(self._spark, self._seal(load), {})
+        for load in sorted(set(loads)):
+            write_json(self._spark, self._seal(load), {})
         self._drop_outdated()
 
     def _declare(self, columns: str, options: Mapping[str, str]) -> None:

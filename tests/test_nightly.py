@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from chartrhyme import cli
 from chartrhyme.operators.nightly import MinuteArchive
 from chartrhyme.sources import warehouse
 from tests import brute_force
@@ -133,3 +134,23 @@ def test_a_batch_of_any_size_is_joined_without_moving_the_index(spark, tmp_path,
 def test_a_name_that_is_taken_is_refused(spark, tmp_path, name, archive):
     with pytest.raises(ValueError, match="already has"):
         MinuteArchive.create(frame(spark, BARS, FIRST), name, f"{tmp_path}/other")
+
+
+def test_a_rebucketed_copy_goes_on_where_the_archive_stood(
+    spark, tmp_path, tmp_path_factory, name, archive
+):
+    restated, folder = bars_on(2, 9, HOT=150, SLOW=6), tmp_path_factory.mktemp("copy")
+    load(spark, archive, 2, restated)
+    with pytest.raises(FileExistsError):
+        archive.rebucketed(f"{name}_copy", str(tmp_path), 7)
+    source = ["--archive-dir", str(tmp_path), "--name", name]
+    target = ["--output-dir", str(folder), "--new-name", f"{name}_copy", "--buckets", "7"]
+    cli.main(["rebucket", *source, *target])
+
+    copy = MinuteArchive(spark, f"{name}_copy", str(folder))
+    assert rows_of(copy.windows.read()) == rows_of(archive.windows.read())
+    assert len(list(folder.glob("bars/*/*2024-01-02"))) == 1
+    assert ("Num Buckets", "7", "") in rows_of(spark.sql(f"DESC EXTENDED {copy.windows.name}"))
+    load(spark, copy, 3)
+    assert matches_of(copy) == by_brute_force([restated, TRADED[3]])
+    assert matches_of(archive) == by_brute_force([restated])
