@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartrhyme.llm.corpus import (
@@ -157,6 +157,23 @@ def _linked_groups(
     return complete_groups(attach(sets, unsettled, "node"), groups, min_percent)
 
 
+def _nodes(sketched: DataFrame, *more: Column) -> DataFrame:
+    """Store a `node` per distinct set, with its first document and `more` aggregates of all."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), *KEY, "size", "buckets")).alias("first")
+    distinct = sketched.where("size > 0").groupBy("digest").agg(first, *more)
+    numbered = distinct.select(
+        F.monotonically_increasing_id().alias("node"),
+        "*",
+        *(f"first.{name}" for name in (*KEY, "size", "buckets")),
+    )
+    return store(numbered.drop("first"))
+
+
+def _check_percent(min_percent: int) -> None:
+    if not 0 < min_percent <= 100:
+        raise ValueError(f"min_percent must be from 1 to 100, not {min_percent}")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -171,18 +188,9 @@ def near_duplicate_groups(
     words, a null one included, links with nothing. A lower `min_percent` needs more or shorter
     bands: a pair of similarity s shares a bucket with chance 1 - (1 - s^band_bins)^bands.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError(f"min_percent must be from 1 to 100, not {min_percent}")
+    _check_percent(min_percent)
     sketched = store(sketches(docs, shingle_words, bands, band_bins))
-    first = F.min(F.struct(F.col("doc_id").isNull(), *KEY, "size", "buckets")).alias("first")
-    distinct = sketched.where("size > 0").groupBy("digest").agg(first)
-    nodes = store(
-        distinct.select(
-            F.monotonically_increasing_id().alias("node"),
-            "digest",
-            *(f"first.{name}" for name in (*KEY, "size", "buckets")),
-        )
-    )
+    nodes = _nodes(sketched)
     groups = store_result(
         docs.sparkSession, lambda: _linked_groups(docs, nodes, shingle_words, min_percent)
     )
@@ -194,6 +202,54 @@ def near_duplicate_groups(
     )
 
 
+def _near_newcomers(nodes: DataFrame) -> DataFrame:
+    """The nodes in the buckets that hold a set without a `family`, each with only those buckets."""
+    members = nodes.select("node", "family", F.explode("buckets").alias("bucket"))
+    touched = members.where("family IS NULL").select("bucket").distinct()
+    buckets = F.collect_list("bucket").alias("buckets")
+    near = attach(members.drop("family"), touched, "bucket").groupBy("node").agg(buckets)
+    return store(nodes.drop("buckets").join(near, "node"))
+
+
+def extend_groups(
+    docs: DataFrame,
+    added: DataFrame,
+    earlier: DataFrame | None = None,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    bands: int = BANDS,
+    band_bins: int = BAND_BINS,
+) -> DataFrame:
+    """The `sketches` of a growing corpus, each with the `component_id` of `near_duplicate_groups`.
+
+    Save the result, and pass it as `earlier` with the next delivery and the same parameters. `docs`
+    is the whole corpus, the `added` rows included. Only those are sketched and only their buckets
+    are searched, so an earlier text is shingled again only if it is a candidate. A group is also
+    named by its least digest, `family`, since ids may be null or repeat.
+    """
+    _check_percent(min_percent)
+    sketched = store(sketches(added, shingle_words, bands, band_bins))
+    sketched = sketched.withColumn("family", F.lit(None).cast("binary"))
+    if earlier is not None:
+        sketched = sketched.union(earlier.select(*sketched.columns))
+    nodes = _nodes(sketched, F.max("family").alias("family"))
+
+    def regroup() -> DataFrame:
+        heads = nodes.where("family = digest").selectExpr("family", "node AS group")
+        known = attach(nodes.where("family != digest"), heads, "family").select("node", "group")
+        links = _linked_groups(docs, _near_newcomers(nodes), shingle_words, min_percent)
+        return merge_groups(links, store(known))
+
+    groups = store_result(docs.sparkSession, regroup)
+    grouped = in_groups(nodes.select("node", "digest", "doc_id"), groups)
+    names = F.min("doc_id").alias("leader"), F.min("digest").alias("family")
+    named = attach(grouped, grouped.groupBy("group").agg(*names), "group")
+    own, led = sketched.drop("family"), named.select("digest", "leader", "family")
+    return attach(own, led, "digest", "left").selectExpr(
+        *own.columns, "family", "coalesce(leader, doc_id) AS component_id"
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """The documents, with all their columns, that bear the smallest id of their group.
 
