@@ -1,9 +1,9 @@
 """Ranked lexical search: the best documents for each query by BM25, exactly and in integers.
 
 A score is the inner product of a query's term weights with a document's term impacts, so the best
-are found by `norm_buckets.top_products`. Queries are taken in blocks of a checked size. For each
-block the texts are read once and reduced to the block's terms, which keeps the vectors short and
-their lengths telling.
+are found by `norm_buckets.top_products`. Queries are taken in blocks of a checked size. The texts
+are reduced to the queries' terms, which keeps the vectors short and their lengths telling. Blocks
+share those vectors for as long as their terms fit one vocabulary, so texts are seldom read twice.
 
 Terms are the maximal runs of ASCII letters, digits and non-ASCII characters, with A to Z
 lower-cased. A text without terms, a null one included, finds nothing and is never found.
@@ -11,6 +11,7 @@ lower-cased. A text without terms, a null one included, finds nothing and is nev
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -108,10 +109,26 @@ def _blocks(asked: DataFrame, top: int, block_bytes: int) -> list[DataFrame]:
         count = math.ceil(1.1 * count * fullest / block_bytes)
 
 
-def _search_block(docs: DataFrame, block: pa.Table, top: int, formula: Bm25) -> DataFrame:
+def _vocabularies(blocks: list[DataFrame], limit: int) -> Iterator[tuple[pa.Array, list]]:
+    """Runs of blocks with their distinct terms, which take at most `limit` bytes or one block's."""
+    vocabulary, sharing = pa.array([], pa.large_string()), []
+    for block in blocks:
+        terms = block.select(F.explode("terms")).toArrow()[0]
+        own = pc.unique(terms.cast(pa.large_string()))
+        joint = pc.unique(pa.concat_arrays([vocabulary, own]))
+        if sharing and joint.nbytes > limit:
+            yield vocabulary, sharing
+            joint, sharing = own, []
+        vocabulary, sharing = joint, [*sharing, block]
+    if sharing:
+        yield vocabulary, sharing
+
+
+def _search_block(
+    vectors: DataFrame, vocabulary: pa.Array, weights: np.ndarray, block: pa.Table, top: int
+) -> DataFrame:
     lists = block["terms"].combine_chunks()
-    coded = lists.flatten().cast(pa.large_string()).dictionary_encode()
-    vectors, weights = impact_vectors(docs, coded.dictionary, formula)
+    codes = pc.index_in(lists.flatten().cast(pa.large_string()), value_set=vocabulary)
 
     def as_query(terms: np.ndarray) -> Query:
         terms = terms[weights[terms] > 0]
@@ -119,10 +136,10 @@ def _search_block(docs: DataFrame, block: pa.Table, top: int, formula: Bm25) ->
         return Query(terms, weights[terms])
 
     ends = np.cumsum(lists.value_lengths().to_numpy())
-    queries = [as_query(terms) for terms in np.split(coded.indices.to_numpy(), ends[:-1])]
+    queries = [as_query(terms) for terms in np.split(codes.to_numpy(), ends[:-1])]
     names = pa.table({"query": np.arange(len(queries)), "item_id": block["item_id"]})
     found = top_products(vectors, queries, len(weights), top)
-    named = found.join(F.broadcast(docs.sparkSession.createDataFrame(names)), "query")
+    named = found.join(F.broadcast(vectors.sparkSession.createDataFrame(names)), "query")
     return named.select("item_id", "rank", "doc_id", "score")
 
 
@@ -141,8 +158,12 @@ def search(
     """
     spark = docs.sparkSession
     folder, paths = scratch_folder(spark), []
-    for block in _blocks(store(_query_terms(queries)), top, block_bytes):
-        paths.append(f"{folder}/block-{len(paths)}")
+    blocks = _blocks(store(_query_terms(queries)), top, block_bytes)
+    for vocabulary, sharing in _vocabularies(blocks, block_bytes):
         with scratch_scope(spark):
-            _search_block(docs, block.toArrow(), top, formula).write.parquet(paths[-1])
+            vectors, weights = impact_vectors(docs, vocabulary, formula)
+            for block in sharing:
+                paths.append(f"{folder}/block-{len(paths)}")
+                found = _search_block(vectors, vocabulary, weights, block.toArrow(), top)
+                found.write.parquet(paths[-1])
     return spark.read.schema(_RESULT).parquet(*paths)

@@ -80,6 +80,22 @@ def test_queries_that_exceed_a_block_are_searched_in_several(spark, rows):
     assert len({path.split("/")[-2] for path in found.inputFiles()}) > 1
 
 
+@pytest.mark.parametrize("is_shared", [True, False], ids=["same terms", "other terms"])
+def test_blocks_read_the_texts_once_while_their_terms_fit(spark, monkeypatch, rows, is_shared):
+    impact_vectors, readings = ranking.impact_vectors, []
+
+    def counted(*arguments):
+        readings.append(arguments)
+        return impact_vectors(*arguments)
+
+    monkeypatch.setattr(ranking, "impact_vectors", counted)
+    items = [(n, f"{prose(n, 6)} {'x' * 900}{0 if is_shared else n}") for n in range(2)]
+    found = ranking.search(documents(spark, rows), queries(spark, items), block_bytes=1500)
+    assert rows_of(found) == by_scoring_all(rows, items)
+    assert len({path.split("/")[-2] for path in found.inputFiles()}) == 2
+    assert len(readings) == (1 if is_shared else 2)
+
+
 def test_empty_tables_give_no_rankings(spark, rows):
     assert ranking.search(documents(spark, []), queries(spark, ITEMS[:2])).count() == 0
     assert ranking.search(documents(spark, rows), queries(spark, [])).count() == 0
