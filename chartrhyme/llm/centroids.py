@@ -36,6 +36,7 @@ BLOCK_DIMENSIONS = 2
 _PAGE_VALUES = 1 << 21
 _MAX_PAGE_ROWS = 1 << 15
 _MAX_COMPONENT = 1 << 47
+_ASSIGNMENT = "vec_id long, cluster int, distance long"
 _PAGE = (
     "vec_id array<long>, value_type string, dictionaries array<binary>, codes array<binary>,"
     " seeds array<struct<lot: string, vector: array<long>>>"
@@ -179,8 +180,12 @@ def _page_sums(centroids: np.ndarray, page: Page, _: pa.RecordBatch) -> list:
     return [cells.ravel(), np.repeat(counts, sums.shape[1]), sums.ravel()]
 
 
-def _page_assignments(centroids: np.ndarray, page: Page, stored: pa.RecordBatch) -> list:
-    return [stored["vec_id"].flatten(), *page.nearest(centroids)]
+def _assigned(pages: DataFrame, numbers: np.ndarray, centroids: np.ndarray) -> DataFrame:
+    def assign(page: Page, stored: pa.RecordBatch) -> list:
+        nearest, distances = page.nearest(centroids)
+        return [stored["vec_id"].flatten(), numbers[nearest], distances]
+
+    return _map_pages(pages, assign, _ASSIGNMENT)
 
 
 def _exact_sum(column: str) -> Column:
@@ -212,6 +217,31 @@ class Clustering:
     inertia: int
 
 
+def _fitted(
+    pages: DataFrame, numbers: np.ndarray, centroids: np.ndarray, rounds: int
+) -> Clustering:
+    """Move the centroids, whose cluster `numbers` rise, and assign the stored pages to them."""
+    for _ in range(rounds):
+        previous, centroids = centroids, _moved(pages, centroids)
+        if np.array_equal(previous, centroids):
+            break
+
+    assignments = store(_assigned(pages, numbers, centroids))
+    sizes, inertias = np.zeros((2, len(centroids)), np.int64)
+    measured = assignments.groupBy("cluster").agg(F.count("*"), _exact_sum("distance"))
+    for cluster, size, inertia in measured.collect():
+        place = np.searchsorted(numbers, cluster)
+        sizes[place], inertias[place] = size, int(inertia)
+    summary = {
+        "cluster": numbers.astype(np.int32),
+        "centroid": pa.array(list(centroids), pa.list_(pa.int64())),
+        "cluster_size": sizes,
+        "cluster_inertia": inertias,
+    }
+    table = pages.sparkSession.createDataFrame(pa.table(summary))
+    return Clustering(assignments, table, sum(inertias.tolist()))
+
+
 def cluster_vectors(
     embeddings: DataFrame,
     dimensions: int,
@@ -234,25 +264,33 @@ def cluster_vectors(
     drawn = pages.select(F.inline("seeds")).orderBy(F.asc_nulls_last("lot"), "vector")
     first = [row.vector for row in drawn.limit(clusters).collect()]
     centroids = np.array(first, np.int64).reshape(-1, dimensions)
-    for _ in range(rounds):
-        previous, centroids = centroids, _moved(pages, centroids)
-        if np.array_equal(previous, centroids):
-            break
+    return _fitted(pages, np.arange(len(centroids)), centroids, rounds)
 
-    schema = "vec_id long, cluster int, distance long"
-    assignments = store(_map_pages(pages, partial(_page_assignments, centroids), schema))
-    sizes, inertias = np.zeros((2, len(centroids)), np.int64)
-    measured = assignments.groupBy("cluster").agg(F.count("*"), _exact_sum("distance"))
-    for cluster, size, inertia in measured.collect():
-        sizes[cluster], inertias[cluster] = size, int(inertia)
-    summary = {
-        "cluster": np.arange(len(centroids), dtype=np.int32),
-        "centroid": pa.array(list(centroids), pa.list_(pa.int64())),
-        "cluster_size": sizes,
-        "cluster_inertia": inertias,
-    }
-    table = embeddings.sparkSession.createDataFrame(pa.table(summary))
-    return Clustering(assignments, table, sum(inertias.tolist()))
+
+def _saved(clusters: DataFrame) -> list[np.ndarray]:
+    """The rising numbers of saved clusters and their centroids, or nothing if there are none."""
+    rows = sorted(clusters.select("cluster", "centroid").collect())
+    return [np.array(column, np.int64) for column in zip(*rows)]
+
+
+def refine_clusters(
+    embeddings: DataFrame,
+    clusters: DataFrame,
+    rounds: int = ROUNDS,
+    scale: int = SCALE,
+    block_dimensions: int = BLOCK_DIMENSIONS,
+) -> Clustering:
+    """Go on from some saved `Clustering.clusters`, on the same vectors or on a table that grew.
+
+    Clusters keep their numbers, so whatever was decided about them still applies. All else is as in
+    `cluster_vectors`, whose `scale` must be given again. There must be at least one cluster.
+    """
+    if not (saved := _saved(clusters)):
+        raise ValueError("there are no clusters to go on from")
+    numbers, centroids = saved
+    count, dimensions = centroids.shape
+    pages = encode_pages(embeddings, dimensions, count, scale, block_dimensions=block_dimensions)
+    return _fitted(store(pages), numbers, centroids, rounds)
 
 
 def assign_vectors(
@@ -266,16 +304,9 @@ def assign_vectors(
     Returns `vec_id`, `cluster` and `distance`. Unusable vectors and ties are treated as in
     `cluster_vectors`, whose `scale` must be given again. Without clusters there are no rows.
     """
-    saved = sorted(clusters.select("cluster", "centroid").collect())
-    schema = "vec_id long, cluster int, distance long"
-    if not saved:
-        return embeddings.sparkSession.createDataFrame([], schema)
-    numbers, centroids = (np.array(column, np.int64) for column in zip(*saved))
-
-    def assign(page: Page, stored: pa.RecordBatch) -> list:
-        ids, nearest, distances = _page_assignments(centroids, page, stored)
-        return [ids, numbers[nearest], distances]
-
+    if not (saved := _saved(clusters)):
+        return embeddings.sparkSession.createDataFrame([], _ASSIGNMENT)
+    numbers, centroids = saved
     count, dimensions = centroids.shape
     pages = encode_pages(embeddings, dimensions, count, scale, block_dimensions=block_dimensions)
-    return _map_pages(pages, assign, schema)
+    return _assigned(pages, numbers, centroids)

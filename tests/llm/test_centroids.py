@@ -106,3 +106,17 @@ def test_further_vectors_go_to_the_nearest_saved_cluster(spark):
     expected = in_order((vec_id, *nearest(vector)) for vec_id, vector in later)
     assert rows_of(centroids.assign_vectors(table, saved)) == expected
     assert centroids.assign_vectors(table, saved.limit(0)).count() == 0
+
+
+def test_going_on_from_saved_clusters_equals_one_long_run_and_keeps_their_numbers(spark):
+    rng = random.Random(9)
+    rows = list(enumerate([*([rng.gauss(0, 1) for _ in range(7)] for _ in range(200)), *UNUSABLE]))
+    begun = centroids.cluster_vectors(embeddings(spark, rows), 7, rounds=1)
+    saved = begun.clusters.selectExpr("10 * cluster AS cluster", "centroid")
+    found = centroids.refine_clusters(embeddings(spark, rows), saved, rounds=2)
+    assigned, centres = plain_clusters(rows, 7, rounds=3)
+    assert rows_of(found.assignments) == [(i, 10 * home, gap) for i, home, gap in assigned]
+    assert rows_of(found.clusters, "cluster", "centroid") == list(zip(range(0, 80, 10), centres))
+    assert found.inertia == sum(gap for *_, gap in assigned) < begun.inertia
+    with pytest.raises(ValueError, match="no clusters"):
+        centroids.refine_clusters(embeddings(spark, rows), saved.limit(0))
