@@ -24,7 +24,10 @@ def _active_periods(ticks: DataFrame, sessions: DataFrame, seconds: int) -> Data
 
 
 def feed_outages(
-    ticks: DataFrame, sessions: DataFrame, seconds: int = LATE_SECONDS, percent: int = OUTAGE_PERCENT
+    ticks: DataFrame,
+    sessions: DataFrame,
+    seconds: int = LATE_SECONDS,
+    percent: int = OUTAGE_PERCENT,
 ) -> DataFrame:
     """The stretches in which at least `percent` of a session's symbols were silent at once.
 

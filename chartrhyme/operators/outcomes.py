@@ -52,12 +52,13 @@ def request_outcomes(
 ) -> DataFrame:
     """Give each request the last of the stored clean `bars` up to `as_of`, and what followed.
 
-    `age_seconds` shows how stale the searched chart was. The outcome is the first bar from `seconds`
-    after `as_of` on, unless that takes over `max_wait_seconds` more. Every request keeps its row,
-    with nulls for the bars that it lacks.
+    `age_seconds` shows how stale the searched chart was. The outcome is the first bar from
+    `seconds` after `as_of` on, unless that takes over `max_wait_seconds` more. Every request keeps
+    its row, with nulls for the bars that it lacks.
     """
     as_of, ts = epoch_micros(F.col("as_of")), epoch_micros(F.col("ts"))
-    asked, prices = requests.select("request_id", "symb", "as_of"), bars.select("symb", "ts", "price")
+    asked = requests.select("request_id", "symb", "as_of")
+    prices = bars.select("symb", "ts", "price")
     priced = materialize(as_of_join(asked, prices, ["symb"], as_of, ts, "last"))
     due, wait = as_of + seconds * SECOND_MICROS, max_wait_seconds * SECOND_MICROS
     settled = as_of_join(priced, prices, ["symb"], due, ts, "outcome", forward=True, tolerance=wait)
