@@ -37,11 +37,14 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     place = F.struct(key.alias("key"), F.struct(*order).alias("order"))
     stored = _cuts(rows, place)
     cuts, count = stored.scalar(), stored.select(F.size("cuts")).first()[0]
-    sliced, found = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+    as_stored = place.cast(stored.schema["cuts"].dataType.elementType)
+    sliced, found = rows.withColumns({"_place": as_stored, "_slice": F.lit(0)}), F.col("_slice")
     for step in (1 << bit for bit in reversed(range(count.bit_length()))):
-        is_beyond = F.get(cuts, found + step - 1) <= place
+        is_beyond = F.get(cuts, found + (step - 1)) <= F.col("_place")
         sliced = sliced.withColumn("_slice", found + F.when(is_beyond, step).otherwise(0))
-    return sliced.withColumn("_goes_on", F.get(cuts, found)["key"] == key)
+    # The generator keeps a filter from being pushed through the search, doubling at every step.
+    goes_on = F.explode(F.array(F.get(cuts, found)["key"] == F.col("_place.key")))
+    return sliced.withColumn("_goes_on", goes_on).drop("_place")
 
 
 def running(

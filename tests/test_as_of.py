@@ -71,6 +71,12 @@ def test_one_busy_instant_spans_many_tasks_and_no_pair_is_formed(spark):
     assert len(tasks) > 12 and max(tasks.values()) < len(left) / 4
 
 
+def test_the_plan_grows_only_with_the_logarithm_of_the_slices(spark):
+    rows = frame(spark, SCHEMA, [(i, "a", i) for i in range(3000)])
+    plan = running(rows, ["key"], ["at"], {"id": F.sum})._jdf.queryExecution().optimizedPlan()
+    assert plan.subqueriesAll().size() <= 16
+
+
 def test_empty_sides(spark):
     assert rows_of(joined(spark, [(1, "a", 1)], [])) == [(1, "a", 1, None)]
     assert joined(spark, [], [(1, "a", 1)]).isEmpty()
