@@ -97,7 +97,9 @@ def hamming_links(
         .where(value.bitwiseAND(lowest_flip) == lowest_flip)
         .select("segment", looked_up.alias("bits"), value.alias("probe"), (flip == 0).alias("own"))
     )
-    occupied = lookup_join(probes, table.groupBy(*bucket).count(), bucket)
+    # Spark's size estimate ignores how many lookups a fingerprint makes, so without the hint it
+    # would collect them all for a broadcast.
+    occupied = lookup_join(probes.hint("merge"), table.groupBy(*bucket).count(), bucket)
     hits = store(occupied.where(~F.col("own") | (F.col("count") > 1)).drop("count"))
 
     is_close = F.bit_count(value.bitwiseXOR(F.col("probe"))) <= max_distance

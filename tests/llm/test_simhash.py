@@ -8,8 +8,9 @@ import pytest
 import xxhash
 
 from chartrhyme.llm import simhash
+from chartrhyme.llm.corpus import store
 from tests.llm.corpora import ODD_ROWS, documents, in_order, numbered, prose
-from tests.support import frame, rows_of
+from tests.support import executed_operators, frame, rows_of
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -83,5 +84,16 @@ def test_no_link_is_missed_even_in_a_crowded_bucket(spark, monkeypatch, max_dist
     assert {tuple(sorted(link)) for link in links} == expected
 
 
+def joins_of(result):
+    return [line.split()[0] for line in executed_operators(result) if "Join" in line.split()[0]]
+
+
+def test_the_lookups_of_a_small_stored_table_are_not_broadcast(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(simhash, "store", lambda step: steps.append(step) or store(step))
+    simhash.hamming_links(store(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint")))
+    assert [joins_of(step) for step in steps] == [["SortMergeJoin"]]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
