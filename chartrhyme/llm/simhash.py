@@ -155,7 +155,7 @@ def near_duplicate_groups(
     )
     leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
     led = lookup_join(rooted, leaders, ["root"]).select("fingerprint", "leader")
-    return lookup_join(prints, led, ["fingerprint"]).select(
+    return lookup_join(prints.hint("merge"), led, ["fingerprint"]).select(
         *KEY,
         "fingerprint",
         F.col("leader.doc_id").alias("component_id"),

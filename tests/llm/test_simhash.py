@@ -95,5 +95,10 @@ def test_the_lookups_of_a_small_stored_table_are_not_broadcast(spark, monkeypatc
     assert [joins_of(step) for step in steps] == [["SortMergeJoin"]]
 
 
+def test_documents_get_their_groups_without_being_broadcast(spark, rows):
+    groups = simhash.near_duplicate_groups(documents(spark, rows[-20:]))
+    assert joins_of(groups)[0] == "SortMergeJoin"
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
