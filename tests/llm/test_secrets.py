@@ -3,12 +3,14 @@
 Every credential here is made up for the test.
 """
 
+import hashlib
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from chartrhyme.llm.jobs import secret_findings
 from chartrhyme.llm.secrets import BASE_RULES, SecretLedger, SecretRule, redact_secrets
 from tests.llm.corpora import ODD_ROWS, documents, in_order, numbered
 from tests.support import frame, rows_of
@@ -25,7 +27,7 @@ def ledger(spark, tmp_path):
 def plain_findings(text):
     kinds = [("assign", ASSIGN, re.I | re.A, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 0, 18)]
     found = [
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, pattern, flags, group, least in [*kinds, ("hex", "[0-9a-f]+", 0, 0, 16)]
         for match in re.finditer(pattern, text, flags)
         if len(match[group]) >= least
@@ -44,6 +46,26 @@ def test_findings_equal_plain_matching(spark, ledger):
     assert rows_of(found, "doc_id", "findings") == expected
 
 
+def test_the_report_spans_a_whole_assignment_and_judges_its_value(spark, tmp_path):
+    rng = random.Random(2)
+    pieces = ["passwd:", 'ApiKey"  = "', "ſecret=", "token=", "AKIA", "akia", "ZZ99ZZ9", HEX]
+    pieces += [HEX[:11], "=", "'", " ", "\t", "\r\n", "\0", " ", "İ", "\U00010400", "a"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 60))) for _ in range(2000)]
+    rows = numbered([f'\U0001f600 token = "{HEX}"', "password = " + "x" * 11, *texts]) + ODD_ROWS
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def summary(text):
+        found = plain_findings(text or "")
+        kinds = [kind for _, kind, _ in found]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end in found)
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        return *map(kinds.count, ("assign", "access", "hex")), digest, listed
+
+    assert [summary(text)[-1] for _, text, _ in rows[:2]] == ["assign:2:27,hex:11:27", ""]
+    expected = in_order((doc_id, *summary(text)) for doc_id, text, _ in rows)
+    assert rows_of(secret_findings(spark, str(tmp_path))) == expected
+
+
 def test_published_credential_formats_are_found(spark, ledger):
     dashes = "-" * 5
     made_up = {
