@@ -12,7 +12,7 @@ from chartrhyme.functions.clock import hour_or_open
 from chartrhyme.functions.columns import comparable, first_of, last_of
 from chartrhyme.operators import messages
 from chartrhyme.operators.index import WindowIndex
-from chartrhyme.operators.probes import match_snapshots
+from chartrhyme.operators.probes import match_in_index
 from chartrhyme.sources.stored import KeyedTable, bucket_of
 from chartrhyme.streaming.feed import Feed
 from chartrhyme.streaming.service import BatchMatches, LiveOptions, snapshot_stream
@@ -42,7 +42,7 @@ class CurrentMatches:
         return self._matches.read()
 
     def _upsert(self, snapshots: DataFrame, trigger: int) -> None:
-        matches = match_snapshots(self._index.blocks(snapshots), snapshots, how="left")
+        matches = match_in_index(self._index, snapshots, how="left")
         renamed = matches.withColumnsRenamed({"start_ts": "start_label", "end_ts": "end_label"})
         self._matches.upsert(renamed.withColumn("last_price", last_of("live.price")), trigger)
 
