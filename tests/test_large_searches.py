@@ -57,3 +57,12 @@ def test_only_crowded_buckets_are_left_to_a_shuffle(spark, compact, snapshots):
     buckets = dict(rows_of(asking.select("symb", compact.bucket)))
     assert len(groups) == 2 and crowded == [buckets["S3"]]
     assert sorted(sum(groups, crowded)) == sorted(set(buckets.values()))
+
+
+def test_a_shuffled_search_has_tasks_in_proportion_to_its_probes(spark, monkeypatch, snapshots):
+    monkeypatch.setattr(skew, "_PROBE_BYTES_PER_TASK", 500)
+    asking = probes._as_probes(snapshots, ["symb", "turn"])
+    with settings(spark, {skew.BROADCAST_SETTING: 0}):
+        tiles = skew.attach_probes(frame(spark, "symb string", [("S1",)]), asking, ["symb"])
+    assert tiles.rdd.getNumPartitions() == 11
+    assert rows_of(tiles.selectExpr("explode(probes.turn)")) == [(1,), (14,)]
