@@ -38,6 +38,7 @@ _BLOCKS_PER_FILE = 256
 _OPEN_FILES_PER_TASK = 8
 _BYTES_PER_SHELF = 2 * 1024**3
 _MOST_SHELVES = 256
+_SCALED_BYTES_PER_TASK = 64 * 1024**2
 
 # Rows are large, so keep pages and row groups, and with them the readers' buffers, small.
 PARQUET_OPTIONS = {
@@ -136,7 +137,8 @@ class WindowIndex:
 
         def shelf(number: int) -> DataFrame:
             buckets = [b for b in range(self.buckets) if b * count // self.buckets == number]
-            blocks = self._completed(self._stored(buckets))
+            tasks = total // count // _SCALED_BYTES_PER_TASK
+            blocks = self._completed(self._stored(buckets), tasks)
             return blocks.withColumn("bucket", self.bucket).persist()
 
         shelves = tuple(map(shelf, range(count)))
@@ -245,10 +247,11 @@ class WindowIndex:
         )
         return _unscaled(blocks) if self.is_compact else with_scaled(blocks, size)
 
-    def _completed(self, stored: DataFrame) -> DataFrame:
+    def _completed(self, stored: DataFrame, least_tasks: int = 1) -> DataFrame:
         if not self.is_compact:
             return stored
-        return with_scaled(stored.drop("scaled").repartition(task_count(stored)), self.size)
+        tasks = max(task_count(stored), least_tasks)
+        return with_scaled(stored.drop("scaled").repartition(tasks), self.size)
 
     def _windows(self, blocks: DataFrame) -> DataFrame:
         prices = stretch("price", "pos", self.size)

@@ -66,3 +66,10 @@ def test_a_shuffled_search_has_tasks_in_proportion_to_its_probes(spark, monkeypa
         tiles = skew.attach_probes(frame(spark, "symb string", [("S1",)]), asking, ["symb"])
     assert tiles.rdd.getNumPartitions() == 11
     assert rows_of(tiles.selectExpr("explode(probes.turn)")) == [(1,), (14,)]
+
+
+def test_a_compact_index_is_held_in_partitions_by_its_scaled_size(monkeypatch, compact):
+    assert compact.scaled_bytes() == 12 * 2981 * 20 * 4
+    monkeypatch.setattr(indexes, "_SCALED_BYTES_PER_TASK", 400_000)
+    with compact.held() as held:
+        assert held.blocks().rdd.getNumPartitions() == 7
