@@ -13,7 +13,7 @@ from chartrhyme.operators.adjustment import raw_and_adjusted_matches
 from chartrhyme.operators.bars import minute_prices
 from chartrhyme.operators.index import WindowIndex
 from chartrhyme.operators.nightly import MinuteArchive
-from chartrhyme.operators.probes import match_snapshots, past_only_matches
+from chartrhyme.operators.probes import match_in_index, match_snapshots, past_only_matches
 from chartrhyme.operators.series import Series
 from chartrhyme.operators.windows import latest_bars
 from chartrhyme.plans import inputs
@@ -112,8 +112,7 @@ def snapshot_replay_matches(
     history = inputs.daily_history(spark, data_dir)
     index = WindowIndex.build(history, inputs.output_folder(spark, output_dir))
     snapshots = materialize(inputs.snapshots(spark, data_dir))
-    blocks = index.blocks(snapshots)
-    return match_snapshots(blocks, snapshots, messages.SNAPSHOT_ID, how="left").select(
+    return match_in_index(index, snapshots, messages.SNAPSHOT_ID, how="left").select(
         *messages.SNAPSHOT_ID,
         "symb",
         "last_label",

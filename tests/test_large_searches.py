@@ -73,3 +73,10 @@ def test_a_compact_index_is_held_in_partitions_by_its_scaled_size(monkeypatch, c
     monkeypatch.setattr(indexes, "_SCALED_BYTES_PER_TASK", 400_000)
     with compact.held() as held:
         assert held.blocks().rdd.getNumPartitions() == 7
+
+
+@pytest.mark.usefixtures("windows_stay")
+def test_a_saved_index_is_searched_in_place(spark, tmp_path, history, snapshots, expected):
+    saved = WindowIndex.build(history, str(tmp_path), 20)
+    with settings(spark, {skew.BROADCAST_SETTING: 4000}):
+        assert rows_of(probes.match_in_index(saved, snapshots, ["turn"], "left")) == expected
