@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartrhyme.functions.clock import period_start
 from chartrhyme.functions.columns import is_traded_price
+from chartrhyme.session import grouping_tasks
 
 GRAIN_SECONDS = {"minute": 60, "hour": 3_600, "day": 86_400}
 
@@ -16,10 +17,13 @@ def is_usable() -> Column:
     return F.col("symb").isNotNull() & F.col("ts").isNotNull() & is_traded_price(F.col("price"))
 
 
-def clean_bars(minute_bars: DataFrame) -> DataFrame:
-    """One usable bar per symbol and time: the one loaded last, which restates the others."""
+def clean_bars(minute_bars: DataFrame, *derived: str) -> DataFrame:
+    """One usable bar per symbol and time: the one loaded last, which restates the others.
+
+    The `derived` columns, which must follow from symbol and time, are kept.
+    """
     latest = [F.max_by(name, "bar_id").alias(name) for name in ("price", "volume")]
-    return minute_bars.where(is_usable()).groupBy("symb", "ts").agg(*latest)
+    return minute_bars.where(is_usable()).groupBy("symb", "ts", *derived).agg(*latest)
 
 
 def clean_ticks(ticks: DataFrame, *extra_columns: str) -> DataFrame:
@@ -40,6 +44,22 @@ def last_prices(
     return periods.agg(F.max_by("price", latest).alias("price")).withColumnRenamed("period", "ts")
 
 
+def coarse_prices(minute_bars: DataFrame, grains: Sequence[int]) -> DataFrame:
+    """The clean bars' `last_prices` per `symb` and `grain_minutes`, for grains that divide a day.
+
+    No period then crosses midnight, so one shuffle by symbol and day serves all the grouping.
+    """
+    day = GRAIN_SECONDS["day"]
+    if any(day % (60 * grain) for grain in grains):
+        raise ValueError(f"not all of the grains {grains} divide a day")
+    dated = minute_bars.where(is_usable()).withColumn("day", period_start(F.col("ts"), day))
+    tasks = grouping_tasks(dated)
+    days = dated.repartition(tasks, "symb", "day") if tasks else dated.repartition("symb", "day")
+    bars = clean_bars(days, "day").withColumn("grain_minutes", F.explode(F.lit(list(grains))))
+    keys = ("symb", "grain_minutes", "day")
+    return last_prices(bars, F.col("grain_minutes") * 60, keys).drop("day")
+
+
 def minute_prices(ticks: DataFrame) -> DataFrame:
     """The last traded price of each symbol and minute. Repeated trades cannot change it."""
     return last_prices(ticks.where(is_usable()), 60, order=("ts", "tick_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartrhyme.functions import scoring
 from chartrhyme.functions.clock import HOUR_SECONDS
 from chartrhyme.operators import report, search, significance
-from chartrhyme.operators.bars import last_prices
+from chartrhyme.operators.bars import coarse_prices
 from chartrhyme.operators.long_windows import best_long_match, latest_periods
 from chartrhyme.operators.requests import answer_requests
 from chartrhyme.operators.screening import nearly_best_matches
@@ -16,6 +16,7 @@ from chartrhyme.operators.search import best_own_match
 from chartrhyme.operators.series import Series
 from chartrhyme.plans import inputs
 from chartrhyme.sources.catalog import read_table
+from chartrhyme.sources.scratch import materialize
 
 COMPARED_SIZES = (20, 59, 120)
 COMPARED_GRAINS = (3, 5, 10)
@@ -74,9 +75,7 @@ def multi_length_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_grain_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the minute bars up to several coarser grains and run the search at each."""
     keys = ("symb", "grain_minutes")
-    grains = F.explode(F.lit(list(COMPARED_GRAINS)))
-    bars = inputs.minute_bars(spark, data_dir).withColumn("grain_minutes", grains)
-    coarse = last_prices(bars, F.col("grain_minutes") * 60, keys)
+    coarse = materialize(coarse_prices(read_table(spark, data_dir, "minute_bars"), COMPARED_GRAINS))
     return best_own_match(Series.from_bars(coarse, keys)).select(*keys, *_PLACE, "similarity")
 
 

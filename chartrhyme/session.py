@@ -13,6 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _BYTES_PER_TASK = 8 * 1024 * 1024
+_BYTES_PER_GROUPING_TASK = 2 * 1024 * 1024
 
 
 def session_builder(app_name: str = "chartrhyme") -> SparkSession.Builder:
@@ -47,6 +48,16 @@ def task_count(*inputs: DataFrame) -> int:
     return max(cores, min(sum(map(input_bytes, inputs)) // _BYTES_PER_TASK, most))
 
 
+def grouping_tasks(rows: DataFrame) -> int | None:
+    """Tasks for a stage that holds its rows in memory; None for an input that AQE can be left with.
+
+    Narrow rows take some forty times their file size in a hash table and a sort, which AQE does not
+    allow for. So the tasks grow with the files, also beyond the shuffle partitions.
+    """
+    tasks = input_bytes(rows) // _BYTES_PER_GROUPING_TASK
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that a plan reads, as far as Spark knows it."""
     unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()

@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
+from chartrhyme import session
 from chartrhyme.operators import index as indexes
 from chartrhyme.operators import probes, skew
+from chartrhyme.operators.bars import clean_bars, coarse_prices, last_prices
 from chartrhyme.operators.index import WindowIndex
-from tests.support import frame, rows_of, series_of, settings
+from chartrhyme.sources.catalog import read_table
+from tests.support import executed_operators, frame, rows_of, series_of, settings
 
 SNAPSHOTS = "symb string, turn int, live struct<price: array<double>>"
 
@@ -80,3 +83,21 @@ def test_a_saved_index_is_searched_in_place(spark, tmp_path, history, snapshots,
     saved = WindowIndex.build(history, str(tmp_path), 20)
     with settings(spark, {skew.BROADCAST_SETTING: 4000}):
         assert rows_of(probes.match_in_index(saved, snapshots, ["turn"], "left")) == expected
+
+
+@pytest.fixture
+def bars_for_five_tasks(spark, market, monkeypatch):
+    bars = read_table(spark, market, "minute_bars")
+    monkeypatch.setattr(session, "_BYTES_PER_GROUPING_TASK", session.input_bytes(bars) // 5)
+    return bars
+
+
+def test_bars_are_rolled_up_in_one_shuffle_whose_tasks_follow_the_input(bars_for_five_tasks):
+    coarse = coarse_prices(bars_for_five_tasks, (3, 10))
+    assert sum(line.startswith("Exchange") for line in executed_operators(coarse)) == 1
+    assert coarse.rdd.getNumPartitions() == 5
+    for grain in (3, 10):
+        plain = last_prices(clean_bars(bars_for_five_tasks), 60 * grain)
+        assert rows_of(coarse.where(f"grain_minutes = {grain}"), *plain.columns) == rows_of(plain)
+    with pytest.raises(ValueError, match="divide a day"):
+        coarse_prices(bars_for_five_tasks, (7,))
