@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartrhyme.session import file_count, input_bytes, task_count
+from chartrhyme.session import file_count, grouping_tasks, input_bytes, task_count
 from chartrhyme.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.chartrhyme.maxBroadcastProbeBytes"
@@ -89,7 +89,9 @@ def pack_runs(
         *keys, "0L AS part", "0L AS row", "0 AS run_size", *(f"array({f}) AS {f}" for f in fields)
     )
     names = layout.columns
-    ordered = condense(rows.repartitionByRange(*keys, *order)).sortWithinPartitions(*keys, *order)
+    tasks, by = grouping_tasks(rows), (*keys, *order)
+    ranges = rows.repartitionByRange(tasks, *by) if tasks else rows.repartitionByRange(*by)
+    ordered = condense(ranges).sortWithinPartitions(*by)
     return materialize(ordered.select(*keys, *fields).mapInArrow(pack, layout.schema))
 
 

@@ -101,3 +101,10 @@ def test_bars_are_rolled_up_in_one_shuffle_whose_tasks_follow_the_input(bars_for
         assert rows_of(coarse.where(f"grain_minutes = {grain}"), *plain.columns) == rows_of(plain)
     with pytest.raises(ValueError, match="divide a day"):
         coarse_prices(bars_for_five_tasks, (7,))
+
+
+def test_bars_are_numbered_in_tasks_that_follow_the_input(bars_for_five_tasks):
+    bars = bars_for_five_tasks
+    runs = skew.pack_runs(bars, ["symb"], ["ts"], ["price"], 100, condense=clean_bars)
+    totals = runs.selectExpr("count(DISTINCT part)", "sum(run_size)")
+    assert rows_of(totals) == [(5, clean_bars(bars).count())]
