@@ -75,17 +75,22 @@ class _Timeline(ABC):
         return self._entries.read().drop("settled_in")
 
     @abstractmethod
-    def _continue(self, unsettled: DataFrame, batches: DataFrame) -> DataFrame:
-        """The unsettled entries and those of the batches after them."""
+    def _outline(self, kept: DataFrame) -> DataFrame:
+        """What the timeline needs of kept snapshots, so that their bars are not shuffled."""
+
+    @abstractmethod
+    def _continue(self, unsettled: DataFrame, batches: DataFrame, kept: DataFrame) -> DataFrame:
+        """The unsettled entries and those of the batches after them, as outlined from `kept`."""
 
     def _revise(self, snapshots: DataFrame, hours: list[int], trigger: int) -> None:
-        kept, entries = self._matches.table, self._entries
+        table, entries = self._matches.table, self._entries
+        kept = table.read(table.parts(hours[0]))
         starts = snapshots.groupBy("symb").agg(F.min("batch_start").alias("since"))
-        batches = kept.read(kept.parts(hours[0])).join(starts, "symb").where("batch_start >= since")
+        batches = self._outline(kept).join(starts, "symb").where("batch_start >= since")
         stored = entries.read(entries.parts(hours[0], trigger), trigger).join(starts, "symb")
         old = stored.where("nvl(settled_in >= since, true)")
         unsettled = old.where("batch_start < since").drop("since")
-        entries.exchange(old, self._continue(unsettled, batches), trigger)
+        entries.exchange(old, self._continue(unsettled, batches.drop("since"), kept), trigger)
 
 
 class MatchAlerts(_Timeline):
@@ -103,7 +108,10 @@ class MatchAlerts(_Timeline):
         super().__init__(index, folder, options)
         self._threshold = threshold
 
-    def _continue(self, unsettled: DataFrame, batches: DataFrame) -> DataFrame:
+    def _outline(self, kept: DataFrame) -> DataFrame:
+        return kept
+
+    def _continue(self, unsettled: DataFrame, batches: DataFrame, kept: DataFrame) -> DataFrame:
         is_strong = comparable("similarity") >= self._threshold
         matches = batches.where(F.col("similarity").isNotNull()).select(
             "symb",
@@ -143,8 +151,18 @@ class ForecastOutcomes(_Timeline):
         """All forecasts so far; `outcome_label` and `actual_sign` are null for the open ones."""
         return super().read().drop("last_price")
 
-    def _continue(self, unsettled: DataFrame, batches: DataFrame) -> DataFrame:
-        shown = batches.select("symb", F.col("batch_start").alias("settled_in"), "live")
+    def _outline(self, kept: DataFrame) -> DataFrame:
+        move = F.col("next_price") - last_of("past.price")
+        return kept.select(
+            "symb",
+            "batch_start",
+            "recency.last_label",
+            F.signum(move).cast("int").alias("forecast_sign"),
+            last_of("live.price").alias("last_price"),
+        )
+
+    def _continue(self, unsettled: DataFrame, batches: DataFrame, kept: DataFrame) -> DataFrame:
+        shown = kept.select("symb", F.col("batch_start").alias("settled_in"), "live")
         pos = F.size(F.filter("live.ts", lambda label: label <= F.col("last_label")))
         outcome = {
             "outcome_label": F.get("live.ts", pos),
@@ -159,16 +177,8 @@ class ForecastOutcomes(_Timeline):
         A symbol's timeline has one small entry per open forecast and per batch, however many
         messages it had.
         """
-        move = F.col("next_price") - last_of("past.price")
-        new = batches.select(
-            "symb",
-            "batch_start",
-            "recency.last_label",
-            F.signum(move).cast("int").alias("forecast_sign"),
-            last_of("live.price").alias("last_price"),
-        )
-        entries = new.union(unsettled.select(*new.columns))
-        timeline = F.sort_array(F.collect_list(F.struct(*new.columns[1:])))
+        entries = batches.union(unsettled.select(*batches.columns))
+        timeline = F.sort_array(F.collect_list(F.struct(*batches.columns[1:])))
         timelines = entries.groupBy("symb").agg(timeline.alias("entries"))
         linked = unfold(timelines, _next_greater("entries.last_label")).select(
             "symb",
