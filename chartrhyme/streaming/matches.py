@@ -109,19 +109,18 @@ class MatchAlerts(_Timeline):
         self._threshold = threshold
 
     def _outline(self, kept: DataFrame) -> DataFrame:
-        return kept
-
-    def _continue(self, unsettled: DataFrame, batches: DataFrame, kept: DataFrame) -> DataFrame:
         is_strong = comparable("similarity") >= self._threshold
-        matches = batches.where(F.col("similarity").isNotNull()).select(
+        return kept.where(F.col("similarity").isNotNull()).select(
             "symb",
             "batch_start",
             F.when(is_strong, "raised").otherwise("cleared").alias("alert"),
             first_of("past.ts").alias("start_label"),
             "similarity",
         )
+
+    def _continue(self, unsettled: DataFrame, batches: DataFrame, kept: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("symb").orderBy("batch_start")
-        timeline = matches.union(unsettled.drop("settled_in"))
+        timeline = batches.union(unsettled.drop("settled_in"))
         before = F.lag("alert", default="cleared").over(in_order)
         changes = timeline.withColumn("before", before).where("alert != before")
         cleared_in = F.when(F.col("alert") == "raised", F.lead("batch_start").over(in_order))
