@@ -7,6 +7,9 @@ al., 2011). The candidates found there are then scored exactly.
 
 How many cells that takes depends on the data: few for trending charts, most for noise. So a sample
 of snapshots is first searched in every cell, which shows how far down its true neighbours lie.
+
+The windows' vectors are many times the size of their bars, so they are never stored. The sample
+meets them where the bars lie; for the search they are made again and shuffled once.
 """
 
 import math
@@ -14,7 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from chartrhyme.defaults import RT_SIZE
@@ -23,7 +26,7 @@ from chartrhyme.functions.columns import best_first, span_of
 from chartrhyme.functions.shapes import Shapes, windows_of
 from chartrhyme.operators.probes import probe_blocks, snapshot_blocks
 from chartrhyme.operators.series import Series
-from chartrhyme.operators.skew import attach_probes, spread_scan, top_per_key
+from chartrhyme.operators.skew import spread_scan, top_per_key
 from chartrhyme.operators.windows import sample_shapes
 from chartrhyme.session import task_count
 from chartrhyme.sources.scratch import materialize
@@ -35,6 +38,9 @@ _MAX_PIVOTS = 16_384
 _WINDOWS_PER_PASS = 16_384
 _WINDOWS_PER_PIECE = 128
 _WINDOWS_PER_ROW = 8192
+_WINDOWS_PER_TASK = 1_048_576
+_LANES_PER_TASK = 4
+_PROBES_PER_PACK = 2048
 _ROWS_PER_TILE = 256
 
 
@@ -47,59 +53,128 @@ def _tiles(count: int) -> Iterator[slice]:
     return (slice(start, start + _ROWS_PER_TILE) for start in range(0, count, _ROWS_PER_TILE))
 
 
+def _cell_order(shape: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """All cells, from the closest to a shape to the farthest."""
+    return np.argsort(-pivots @ _unit_vectors(Shapes.from_prices(shape))[0], kind="stable")
+
+
+def _assigned(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, size: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Non-flat windows, some at a time and by cell: cells, owners, blocks and half-float units."""
+    for batch in batches:
+        passes = np.cumsum(numpy_rows(batch["windows"])) // _WINDOWS_PER_PASS
+        _, starts, counts = np.unique(passes, return_index=True, return_counts=True)
+        for part in map(batch.slice, starts, counts):
+            windows = [windows_of(prices, size) for prices in numpy_rows(part["price"])]
+            shapes = Shapes.from_prices(np.concatenate(windows))
+            rows = np.repeat(np.arange(len(part)), list(map(len, windows)))[shapes.varying()]
+            units = _unit_vectors(shapes[shapes.varying()])
+            cells = np.empty(len(units), dtype=np.int32)
+            for tile in _tiles(len(units)):
+                cells[tile] = (units[tile] @ pivots.T).argmax(axis=1)
+            order = np.argsort(cells, kind="stable")
+            owners, blocks = (numpy_rows(part[name])[rows[order]] for name in ("owner", "block"))
+            if len(order):
+                yield cells[order], owners, blocks, units[order].astype(np.float16)
+
+
 def _windows_by_cell(blocks: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
     """All non-flat windows by `cell`, in pieces: their `owner`, `block` and half-float `units`."""
 
-    def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
-        windows = [windows_of(prices, size) for prices in numpy_rows(batch["price"])]
-        shapes = Shapes.from_prices(np.concatenate(windows))
-        rows = np.repeat(np.arange(len(batch)), list(map(len, windows)))[shapes.varying()]
-        units = _unit_vectors(shapes[shapes.varying()])
-        cells = np.empty(len(units), dtype=np.int32)
-        for tile in _tiles(len(units)):
-            cells[tile] = (units[tile] @ pivots.T).argmax(axis=1)
-        order = np.argsort(cells, kind="stable")
-        is_new_cell = np.diff(cells[order], prepend=-1) > 0
-        starts = np.flatnonzero(is_new_cell | (np.arange(len(order)) % _WINDOWS_PER_PIECE == 0))
-        offsets = np.append(starts, len(order)).astype(np.int32)
-        halves = np.split(units[order].astype(np.float16), offsets[1:])[:-1]
-        columns = {"cell": cells[order][starts]}
-        for name in ("owner", "block"):
-            columns[name] = pa.ListArray.from_arrays(offsets, batch[name].take(rows[order]))
-        columns["units"] = pa.array([piece.tobytes() for piece in halves], pa.binary())
-        return pa.record_batch(columns)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            passes = np.cumsum(numpy_rows(batch["windows"])) // _WINDOWS_PER_PASS
-            _, starts, counts = np.unique(passes, return_index=True, return_counts=True)
-            yield from (pieces(batch.slice(*part)) for part in zip(starts, counts))
-
-    assigned = blocks.select("owner", "block", "windows", "price").mapInArrow(
-        assign, "cell int, owner array<long>, block array<long>, units binary"
-    )
-    return materialize(assigned)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells, *places, units in _assigned(batches, pivots, size):
+            is_new_cell = np.diff(cells, prepend=-1) > 0
+            starts = np.flatnonzero(is_new_cell | (np.arange(len(cells)) % _WINDOWS_PER_PIECE == 0))
+            offsets = np.append(starts, len(cells)).astype(np.int32)
+            halves = [piece.tobytes() for piece in np.split(units, starts[1:])]
+            lists = (pa.ListArray.from_arrays(offsets, values) for values in places)
+            columns = [cells[starts], *lists, pa.array(halves, pa.binary())]
+            yield pa.record_batch(columns, ["cell", "owner", "block", "units"])
+
+    return blocks.mapInArrow(pieces, "cell int, owner array<long>, block array<long>, units binary")
+
+
+def _trial_search(
+    blocks: DataFrame, sample: list[Row], pivots: np.ndarray, count: int, slack: float
+) -> tuple[DataFrame, np.ndarray]:
+    """Compare a few snapshots with every window, and count the windows of each cell on the way.
+
+    A result row has a snapshot's `asker`, a cell's `depth` for it, and an `estimate` from there.
+    Cells are left out where they fall more than `slack` short of `count` windows seen before.
+    """
+    size, askers = pivots.shape[1], np.array([row.asker for row in sample], np.int64)
+    shapes = np.reshape([row.shape for row in sample], (-1, size))
+    names = ["cell", "windows", "asker", "depth", "estimate"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = _unit_vectors(Shapes.from_prices(shapes))
+        depths = np.array([_cell_order(shape, pivots).argsort() + 1 for shape in shapes], np.int32)
+        leaders, sizes = np.full((len(askers), count), -np.inf), np.zeros(len(pivots), np.int64)
+        for cells, owners, _, units in _assigned(batches, pivots, size):
+            present, starts, lengths = np.unique(cells, return_index=True, return_counts=True)
+            sizes[present] += lengths
+            estimates = queries @ units.astype(np.float32).T
+            estimates[askers[:, None] == owners] = -np.inf
+            tops = np.maximum.reduceat(estimates, starts, axis=1)
+            leaders = np.sort(np.hstack([leaders, tops]))[:, -count:]
+            is_close, found = tops >= leaders[:, :1] - slack, []
+            for column in np.flatnonzero(is_close.any(axis=0)):
+                rows, start = np.flatnonzero(is_close[:, column]), starts[column]
+                best = np.sort(estimates[rows, start : start + lengths[column]])[:, -count:]
+                rows = rows.repeat(best.shape[1])
+                found.append((askers[rows], depths[rows, present[column]], best.ravel()))
+            if found:
+                columns = list(map(np.concatenate, zip(*found)))
+                yield pa.record_batch([pa.nulls(len(columns[0]), pa.int64())] * 2 + columns, names)
+        blanks = (pa.nulls(len(sizes), kind) for kind in (pa.int64(), pa.int32(), pa.float32()))
+        yield pa.record_batch([np.arange(len(sizes)), sizes, *blanks], names)
+
+    schema = "cell long, windows long, asker long, depth int, estimate float"
+    trial, cell_sizes = materialize(blocks.mapInArrow(search, schema)), np.zeros(len(pivots), int)
+    for cell, windows in trial.where("windows > 0").groupBy("cell").sum("windows").collect():
+        cell_sizes[cell] = windows
+    estimates = trial.select("asker", "depth", F.col("estimate").cast("double"))
+    return estimates.where(F.col("estimate") > -math.inf), cell_sizes
 
 
-def _packed(pieces: DataFrame, cell_sizes: np.ndarray) -> DataFrame:
-    """Gather each cell's pieces into as many rows as its number of windows calls for."""
+def _beside_probes(pieces: DataFrame, probes: DataFrame, cell_sizes: np.ndarray) -> DataFrame:
+    """Bounded rows of each cell's windows, each beside every bounded pack of the cell's `probes`.
+
+    A large cell is spread over several lanes. Its probes are copied to each, its windows never.
+    """
+    total = int(cell_sizes.sum())
+    tasks = max(task_count(pieces), total // _WINDOWS_PER_TASK)
+    rows_per_lane = total // (tasks * _LANES_PER_TASK * _WINDOWS_PER_ROW) + 1
     counts = (cell_sizes // _WINDOWS_PER_ROW + 1).tolist()
-    rows_per_cell = F.from_json(F.lit(str(counts)), "array<long>")
-    lane = F.pmod(F.xxhash64("owner", "block", "units"), rows_per_cell[F.col("cell")])
-    piece = F.struct("owner", "block", "units")
-    rows = pieces.withColumn("lane", lane).repartition(task_count(pieces), "cell", "lane")
-    packs = rows.groupBy("cell", "lane").agg(F.collect_list(piece).alias("pieces"))
-    return materialize(packs.select("cell", "pieces.owner", "pieces.block", "pieces.units"))
+    row_count = F.from_json(F.lit(str(counts)), "array<long>")[F.col("cell")]
+    lane_count, keys = F.ceil(row_count / rows_per_lane), ["cell", "lane"]
+    rows = (
+        pieces.withColumn("row", F.pmod(F.xxhash64("owner", "block", "units"), row_count))
+        .withColumn("lane", F.col("row") % lane_count)
+        .repartition(tasks, *keys)
+        .groupBy(*keys, "row")
+        .agg(F.collect_list(F.struct("owner", "block", "units")).alias("pieces"))
+        .select(*keys, "pieces.owner", "pieces.block", "pieces.units")
+    )
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("asker"))
+    packs = (
+        probes.withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
+        .repartition(tasks, *keys)
+        .withColumn("pack", F.ceil(place / _PROBES_PER_PACK))
+        .groupBy(*keys, "pack")
+        .agg(F.collect_list(F.struct("symb", "asker", "shape")).alias("probes"))
+    )
+    return packs.join(rows.hint("merge"), keys)
 
 
-@block_function(cell="int", depth="int")
+@block_function(cell="int")
 def _closest_cells(
     shape: np.ndarray, needed: int, *, pivots: np.ndarray, cell_sizes: np.ndarray, depth: int
 ) -> Table:
     """The `depth` closest cells, or as many more as it takes to hold `needed` windows."""
-    order = np.argsort(-pivots @ _unit_vectors(Shapes.from_prices(shape))[0], kind="stable")
-    cells = order[: max(depth, np.searchsorted(np.cumsum(cell_sizes[order]), needed) + 1)]
-    yield cells, np.arange(1, len(cells) + 1)
+    order = _cell_order(shape, pivots)
+    yield (order[: max(depth, np.searchsorted(np.cumsum(cell_sizes[order]), needed) + 1)],)
 
 
 @block_function(probe="int", match_owner="long", match_block="long", estimate="double")
@@ -117,19 +192,22 @@ def _closest_windows(
     windows = np.frombuffer(b"".join(units), np.float16).reshape(len(owners), -1).astype(np.float32)
     queries, count = _unit_vectors(Shapes.from_prices(np.stack(shapes))), min(count, len(owners))
     for tile in _tiles(len(queries)):
-        estimates = np.where(askers[tile, None] == owners, -np.inf, queries[tile] @ windows.T)
-        closest = np.argpartition(estimates, -count, axis=1)[:, -count:]
-        rows, ranks = np.nonzero(np.take_along_axis(estimates, closest, axis=1) > -np.inf)
-        found = closest[rows, ranks]
-        yield tile.start + rows, owners[found], blocks[found], estimates[rows, found]
+        estimates = queries[tile] @ windows.T
+        estimates[askers[tile, None] == owners] = -np.inf
+        for _ in range(count):
+            closest = estimates.argmax(axis=1)
+            rows = np.flatnonzero(estimates[np.arange(len(closest)), closest] > -np.inf)
+            found = closest[rows]
+            yield tile.start + rows, owners[found], blocks[found], estimates[rows, found]
+            estimates[rows, found] = -np.inf
 
 
 def _depth_for_recall(estimates: DataFrame, count: int, slack: float, recall: float) -> int:
     """From searches of all cells, the depth that finds the share `recall` of good windows."""
-    leaders = top_per_key(estimates, ["symb"], [F.desc("estimate")], count)
-    bars = leaders.groupBy("symb").agg((F.min("estimate") - slack).alias("bar"))
-    good = estimates.join(bars, "symb").where("estimate >= bar")
-    found_first = top_per_key(good, ["symb"], ["depth"], count)
+    leaders = top_per_key(estimates, ["asker"], [F.desc("estimate")], count)
+    bars = leaders.groupBy("asker").agg((F.min("estimate") - slack).alias("bar"))
+    good = estimates.join(bars, "asker").where("estimate >= bar")
+    found_first = top_per_key(good, ["asker"], ["depth"], count)
     return math.ceil(found_first.agg(F.percentile("depth", recall)).first()[0] or 1)
 
 
@@ -160,27 +238,20 @@ def nearest_other_symbols(
     pivots = _unit_vectors(sample_shapes(queries, "shape", ["symb"], size, wanted, total))
     if not len(pivots):
         pivots = np.ones((1, size), dtype=np.float32)
-    pieces, cell_sizes = _windows_by_cell(targets, pivots, size), np.zeros(len(pivots), np.int64)
-    for cell, windows in pieces.groupBy("cell").agg(F.sum(F.size("owner"))).collect():
-        cell_sizes[cell] = windows
-    cells = _packed(pieces, cell_sizes)
-
-    def estimates(askers: DataFrame, depth: int) -> DataFrame:
-        needed = F.nvl("own_windows", F.lit(0)) + count
-        closest = _closest_cells("shape", needed, pivots=pivots, cell_sizes=cell_sizes, depth=depth)
-        tiles = attach_probes(cells, materialize(unfold(spread_scan(askers), closest)), ["cell"])
-        inputs = ("owner", "block", "units", "probes.asker", "probes.shape")
-        return unfold(tiles, _closest_windows(*inputs, count=2 * count)).selectExpr(
-            *(f"probes[probe].{name} AS {name}" for name in ("symb", "depth")),
-            "match_owner AS owner",
-            "match_block AS block",
-            "estimate",
-        )
-
-    sample = materialize(queries.orderBy("asker").limit(calibration_snapshots))
-    depth = _depth_for_recall(materialize(estimates(sample, len(pivots))), count, slack, recall)
-    order = [F.desc("estimate"), "owner", "block"]
-    candidates = top_per_key(estimates(queries, depth), ["symb"], order, 2 * count)
+    bars = targets.select("owner", "block", "windows", "price")
+    sample = queries.orderBy("asker").limit(calibration_snapshots).collect()
+    trial, cell_sizes = _trial_search(bars, sample, pivots, count, slack)
+    depth = _depth_for_recall(trial, count, slack, recall)
+
+    needed = F.nvl("own_windows", F.lit(0)) + count
+    closest = _closest_cells("shape", needed, pivots=pivots, cell_sizes=cell_sizes, depth=depth)
+    probes = unfold(spread_scan(queries), closest)
+    tiles = _beside_probes(_windows_by_cell(bars, pivots, size), probes, cell_sizes)
+    inputs = ("owner", "block", "units", "probes.asker", "probes.shape")
+    estimates = unfold(tiles, _closest_windows(*inputs, count=2 * count)).selectExpr(
+        "probes[probe].symb AS symb", "match_owner AS owner", "match_block AS block", "estimate"
+    )
+    candidates = top_per_key(estimates, ["symb"], [F.desc("estimate"), "owner", "block"], 2 * count)
     places = candidates.select("symb", "owner", "block").distinct()
     scored = probe_blocks(targets, materialize(places.join(queries, "symb")), ["owner", "block"])
     return top_per_key(scored, ["symb"], best_first("match_symb", "start_idx"), count, "match_rank")
